@@ -102,10 +102,13 @@ def assign_companies(registry: DataFrame, delivered: DataFrame) -> DataFrame:
     records = stage(with_serial_ids(stage(both), [*FILE_ORDER, "id"], name="record_no"))
     evidence = stage(records.select(F.col("record_no").alias("node"), *_evidence()))
 
-    # A record also goes by every smaller name that is a typo away, so near names share one.
+    # Two names that are a typo apart also go by a joint name, in which their records agree.
     names = stage(evidence.select(F.col("name").alias("text")).dropna().distinct())
-    typos = Lookup(near_pairs(names, MAX_TYPOS).toDF("variant", "name", "distance"), "name")
-    renamed = typos.attach(evidence, "inner").withColumn("name", F.col("variant"))
+    pair = F.array("text_a", "text_b")
+    typos = near_pairs(names, MAX_TYPOS).select(
+        F.explode(pair).alias("name"), F.array_join(pair, "/").alias("joint_name")
+    )
+    renamed = Lookup(typos, "name").attach(evidence, "inner").withColumn("name", F.col("joint_name"))
     evidence = evidence.unionByName(renamed.select(*evidence.columns))
 
     keys = F.array(*(_match_key(fields) for fields in sufficient_evidence()))

@@ -58,7 +58,8 @@ class SqlTable:
         unique index makes the repeated task fail instead of doubling its rows, and the next
         attempt sends only what is still missing.
         """
-        is_empty = self._create(rows)
+        if is_empty := not self.exists():
+            self._create(rows)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows if is_empty else stage(rows.join(self.read(), self.key, "left_anti"))
             writer = missing.repartition(self.connections, self.key).write
@@ -71,16 +72,18 @@ class SqlTable:
                 log.warning("inserting into %s failed; sending the missing rows", self.name)
                 is_empty = False
 
-    def _create(self, rows: DataFrame) -> bool:
+    def exists(self) -> bool:
+        """JDBC has no portable test for this, so like Spark we try to read the table."""
         try:
-            rows.limit(0).write.jdbc(self.url, self.name, "errorifexists", self._options())
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
+            self.spark.read.jdbc(self.url, self.name, properties=self._options())
+        except (AnalysisException, Py4JJavaError):
             return False
+        return True
+
+    def _create(self, rows: DataFrame) -> None:
+        rows.limit(0).write.jdbc(self.url, self.name, "errorifexists", self._options())
         index = f"key_{uuid.uuid4().hex[:16]}"
         self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({self._quoted(self.key)})")
-        return True
 
     def _execute(self, statement: str) -> None:
         java = self.spark._jvm.java

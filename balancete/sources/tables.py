@@ -167,3 +167,9 @@ def publish(rows: DataFrame, table: Table) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return them as stored."""
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table at a path, or else the plain Parquet data that lies there."""
+    table = Table(spark, path)
+    return table.read() if table.exists else spark.read.parquet(path)
