@@ -15,7 +15,8 @@ def split_fields(record: Column, delimiter: str) -> Column:
     anywhere else is an ordinary character. Unlike ``from_csv``, this needs no fixed number of
     fields, and tells an empty last field from an absent one.
     """
-    mark = rf"\x{{{ord(delimiter):x}}}"
+    # Java splits on a single, perhaps escaped, character without compiling a pattern.
+    mark = delimiter if delimiter.isalnum() else f"\\{delimiter}"
     simple_field = rf'(?:"[^"{mark}]*+"|[^"{mark}]*+)'
     is_simple = record.rlike(rf"\A{simple_field}(?:{mark}{simple_field})*+\z")
     any_field = rf'((?:"{_QUOTED_TEXT}")?+[^{mark}]*+){mark}'
@@ -29,9 +30,9 @@ def split_fields(record: Column, delimiter: str) -> Column:
 
 def has_more_fields(record: Column, delimiter: str, limit: Column) -> Column:
     """Tell whether the record has more than ``limit`` fields; most need no splitting for that."""
-    delimiters = F.length(record) - F.length(F.replace(record, F.lit(delimiter)))
+    delimiter_bytes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(delimiter)))
     too_many = F.size(split_fields(record, delimiter)) > limit
-    return F.when(delimiters >= limit, too_many).otherwise(False)
+    return (delimiter_bytes >= limit) & too_many
 
 
 def _unquote(field: Column) -> Column:

@@ -40,7 +40,8 @@ def fill_label(label: Column) -> Column:
 
 def null_if_marker(field: Column) -> Column:
     """Null where the whole, untrimmed field is one of ``NULL_MARKERS``."""
-    return F.when(~field.isin(*NULL_MARKERS), field)
+    is_longer = F.octet_length(field) > max(map(len, NULL_MARKERS))
+    return F.when(is_longer | (F.find_in_set(field, F.lit(",".join(NULL_MARKERS))) == 0), field)
 
 
 def is_malformed(text: Column, parsed: Column) -> Column:

@@ -44,7 +44,8 @@ def load_files(files: DataFrame, registry: Table, delimiter: str = DELIMITER) ->
     content = DelimitedFiles.plain(files, delimiter).staged()
     log_file_rejects(content.rejects(), registry)
     records, _ = content.all_records(REGISTRY_COLUMNS)
-    return append_numbered(clean_records(records).drop("member", "origin"), registry, FILE_ORDER)
+    cleaned = stage(clean_records(records).drop("member", "origin"))
+    return append_numbered(cleaned, registry, FILE_ORDER)
 
 
 def append_numbered(rows: DataFrame, registry: Table, order: Sequence[str]) -> DataFrame:

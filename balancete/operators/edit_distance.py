@@ -41,7 +41,8 @@ def near_matches(
 ) -> DataFrame:
     """Pair each ``text`` with every ``match`` in the dictionary within ``max_edits``.
 
-    Both inputs have the distinct column ``text``. The result also has the ``distance``.
+    Both inputs have the distinct column ``text``. The result also has the ``distance``. The
+    dictionary is the side that is looked up, so it should be the smaller one.
     """
     surpluses = range(-max_edits, max_edits + 1)
     return _matches(texts, dictionary, max_edits, surpluses, block_size).distinct()

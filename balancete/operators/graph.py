@@ -5,13 +5,24 @@ Each pass ends in a stored table, so plans stay short and a lost executor costs
 
 from __future__ import annotations
 
-from itertools import count
-
+import sys
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import compress, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
-from balancete.scratch import new_folder, stage
+from balancete.scratch import stage
+
+# Tasks receive this module's functions as code, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCHES_PER_RUN = 20
 
 
 def link_by_shared_value(members: DataFrame) -> DataFrame:
@@ -30,39 +41,56 @@ def link_by_shared_value(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of the edges ``(a, b)`` its ``component`` (smallest node) and its ``size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into whichever of itself and its neighbours has the least hash. A constant share of
-    the nodes vanishes each time, so even a long chain takes logarithmically many passes.
+    Nodes are 64-bit integers. This is randomised contraction (Bögeholz, Brand and Todor, 2020).
+    In each pass a node merges into the node of least hash that any one task can connect it to,
+    which is at worst a direct neighbour. A constant share of the nodes vanishes each time, so
+    even a long chain takes only logarithmically many passes.
     """
-    edges = stage(edges.select("a", "b"))
     merges: list[Lookup] = []
+    edges = stage(_distinct_edges(edges))
     while not merges or not edges.isEmpty():
         merges.append(Lookup(_merge_targets(edges, seed=len(merges)), "node"))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        distinct_ends = contracted.where(F.col("a") != F.col("b"))
-        ordered = distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = stage(ordered.distinct())
+        edges = stage(_distinct_edges(contracted.where(F.col("a") != F.col("b"))))
 
     # Going backwards, the tables grow: only the last join is as large as the graph.
-    final = merges.pop()
+    targets = merges.pop()
     while merges:
-        earlier = merges.pop().table.withColumnRenamed("node", "member")
-        final = Lookup(_relabel(earlier, "target", final).withColumnRenamed("member", "node"), "node")
+        earlier = _relabel(merges.pop().table.toDF("member", "root"), "root", targets)
+        targets = Lookup(earlier.toDF("node", "target"), "node")
 
-    groups = final.table.groupBy("target").agg(
+    groups = targets.table.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return Lookup(groups, "target").attach(final.table).select("node", "component", "size")
+    return Lookup(groups, "target").attach(targets.table).select("node", "component", "size")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    first_is_less = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(first_is_less, F.col("a")).otherwise(F.col("b")).alias("target"),
+    # On 64-bit integers this hash is one-to-one, so no two nodes share a rank.
+    ranks = (F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in ("a", "b"))
+    offers = edges.select("a", "b", *ranks).mapInArrow(
+        _offer_targets, "node bigint, target bigint, rank bigint"
     )
-    best = F.min_by("target", F.xxhash64("target", F.lit(seed)))
-    return offers.groupBy("node").agg(best.alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+
+
+def _offer_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each run of edges, offer each node the least-ranked one it is connected to."""
+    for run in _runs(batches):
+        a, b, rank_a, rank_b = (values.to_numpy() for values in run.columns)
+        ranks, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+        nodes, roots = np.r_[a, b][first], np.arange(len(ranks))
+        left, right = np.split(ends, 2)
+        while (left != right).any():
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            left, right = roots[left], roots[right]
+        yield pa.record_batch({"node": nodes, "target": nodes[roots], "rank": ranks[roots]})
 
 
 def _relabel(rows: DataFrame, name: str, merges: Lookup) -> DataFrame:
@@ -72,25 +100,44 @@ def _relabel(rows: DataFrame, name: str, merges: Lookup) -> DataFrame:
 
 
 def hop_distances(nodes: DataFrame) -> DataFrame:
-    """Count the hops to every node from the nearest start, breadth first.
+    """Count the hops to every node from the nearest start.
 
-    ``nodes`` has one row per ``node``, with the array ``targets`` it leads to and the flag
+    ``nodes`` has one row per text ``node``, with the array ``targets`` it leads to and the flag
     ``is_start``. The result has ``node`` and ``depth``, which is null where no path exists.
-    Nodes leave the search once they are reached, so each pass is smaller than the one before.
+
+    Nodes are kept in sorted order, in which the pages of a site lie together. A task follows
+    links as far as they stay among its own nodes (Tian et al., "From Think Like a Vertex to Think
+    Like a Graph", 2013), so a pass is needed per crossing between tasks and not per hop.
     """
-    spark = nodes.sparkSession
-    folder = new_folder(spark, "hops")
-    open_nodes = nodes.select("node", "targets", F.col("is_start").alias("reached"))
-    for depth in count():
-        level = stage(open_nodes, f"{folder}/depth={depth}")
-        frontier = level.where("reached")
-        if frontier.isEmpty():
-            break
-        targets = frontier.select(F.explode("targets").alias("node")).distinct()
-        waiting = level.where(~F.col("reached")).drop("reached")
-        marked = waiting.join(targets.withColumn("reached", F.lit(True)), "node", "left")
-        open_nodes = marked.fillna({"reached": False})
-
-    levels = spark.read.schema(level.schema).parquet(folder)
-    settled = levels.where(F.col("reached") | (F.col("depth") == depth))
-    return settled.select("node", F.when(F.col("reached"), F.col("depth")).alias("depth"))
+    start = F.when(F.col("is_start"), 0).alias("depth")
+    state = stage(nodes.select("node", "targets", start, F.col("is_start").alias("is_fresh")))
+    while not state.where("is_fresh").isEmpty():
+        in_order = state.repartitionByRange("node").sortWithinPartitions("node")
+        offers = in_order.mapInArrow(_offer_depths, "node string, offer int")
+        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        depth = F.least("depth", "offer")
+        improved = {"depth": depth, "is_fresh": ~depth.eqNullSafe(F.col("depth"))}
+        state = stage(state.join(best, "node", "left").withColumns(improved).drop("offer"))
+    return state.select("node", "depth")
+
+
+def _offer_depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each run of nodes, spread the depths that changed in the last pass, least first."""
+    for run in _runs(batches):
+        nodes, targets, depths, fresh = (values.to_pylist() for values in run.columns)
+        leads_to, known, offers = dict(zip(nodes, targets)), dict(zip(nodes, depths)), {}
+        queue = sorted(compress(zip(depths, nodes), fresh))
+        while queue:
+            depth, node = heappop(queue)
+            for target in leads_to.get(node) or ():
+                if known.get(target) is None or depth + 1 < known[target]:
+                    known[target] = offers[target] = depth + 1
+                    heappush(queue, (depth + 1, target))
+        columns = [pa.array(offers.keys(), pa.string()), pa.array(offers.values(), pa.int32())]
+        yield pa.record_batch(columns, ["node", "offer"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a task's rows into runs that are small enough to hold in memory."""
+    while run := list(islice(batches, _BATCHES_PER_RUN)):
+        yield pa.Table.from_batches(run)

@@ -1,8 +1,4 @@
-"""Trees in which a code's ancestors are its prefixes, as in a chart of accounts.
-
-Codes are unique and non-empty within a scope, such as one statement. The work is keyed by prefix
-and not by scope, so a scope with very many codes is spread over many tasks.
-"""
+"""Trees in which a code's ancestors are its prefixes, as in a chart of accounts."""
 
 from __future__ import annotations
 
@@ -12,36 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
+from balancete.operators.ranking import first_per_group
+from balancete.scratch import stage
 
 
 def with_prefixes(rows: DataFrame, code: str, name: str, longest: int | None = None) -> DataFrame:
-    """Repeat each row for every prefix of its code, the whole code included."""
+    """Repeat each row for every prefix of its non-empty code, the whole code included."""
     length = F.length(code) if longest is None else F.least(F.length(code), F.lit(longest))
     repeated = rows.withColumn("_length", F.explode(F.sequence(F.lit(1), length)))
     return repeated.withColumn(name, F.left(code, "_length")).drop("_length")
 
 
-def leaves(rows: DataFrame, scope: Sequence[str], code: str) -> DataFrame:
-    """The rows whose code is a prefix of no other code in their scope.
+def ancestry(codes: DataFrame, code: str) -> DataFrame:
+    """Each distinct code with its ``ancestors``: the other codes that begin it, longest first."""
+    known = Lookup(codes.select(F.col(code).alias("_prefix")).distinct(), "_prefix")
+    # Each code finds itself as well, so that codes without ancestors stay.
+    lineage = known.attach(with_prefixes(known.table.toDF(code), code, "_prefix"), "left_semi")
+    others = F.collect_list(F.nullif("_prefix", code))
+    return lineage.groupBy(code).agg(F.sort_array(others, asc=False).alias("ancestors"))
+
+
+class CodeTree:
+    """All codes in use, of which each scope, such as one statement, has some.
 
-    Every row visits all its prefixes; a leaf is a code that only its own row visits.
+    The tree is worked out once, so a row meets only its real ancestors and not every prefix. All
+    work is keyed by code as well as scope, which spreads a huge scope over many tasks.
     """
-    values = [name for name in rows.columns if name not in (*scope, code)]
-    visits = with_prefixes(rows, code, "_prefix").groupBy(*scope, "_prefix")
-    nodes = visits.agg(
-        F.max(F.length(code)).alias("_longest"), *(F.first(name).alias(name) for name in values)
-    )
-    only_own_row = F.col("_longest") == F.length("_prefix")
-    return nodes.where(only_own_row).withColumnRenamed("_prefix", code).select(*rows.columns)
-
-
-def with_parents(rows: DataFrame, scope: Sequence[str], code: str) -> DataFrame:
-    """Add ``parent``, the longest other code in scope that is a prefix, and ``depth`` from 1."""
-    codes = Lookup(rows.withColumnRenamed(code, "_prefix"), *scope, "_prefix")
-    stored = codes.table.withColumnRenamed("_prefix", code)
-    # Each code finds itself as well, so rows without a parent stay.
-    lineage = codes.attach(with_prefixes(stored, code, "_prefix"), "left_semi")
-    above = F.when(F.col("_prefix") != F.col(code), F.length("_prefix"))
-    return lineage.groupBy(*rows.columns).agg(
-        F.left(code, F.max(above)).alias("parent"), F.count("*").cast("int").alias("depth")
-    )
+
+    def __init__(self, codes: DataFrame, code: str):
+        self.code = code
+        self._ancestry = Lookup(ancestry(codes, code), code)
+
+    def inner_codes(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """Per scope, the distinct codes that begin a longer code of one of its rows."""
+        placed = self._ancestry.attach(rows.select(*scope, self.code))
+        return placed.select(*scope, F.explode("ancestors").alias(self.code)).distinct()
+
+    def child_totals(self, rows: DataFrame, scope: Sequence[str], value: str) -> DataFrame:
+        """Each row that has children, with ``n_children`` and their ``children_total`` of a value.
+
+        Codes are unique in a scope and values are not null. A row's parent is its longest ancestor
+        that has a row in the same scope.
+        """
+        code, key = self.code, [*scope, self.code]
+
+        def summed(reports: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in ("n_children", "children_total"))
+            return reports.groupBy(*key).agg(F.max(value).alias(value), *sums)
+
+        # Every row reports to its own code, and to its nearest ancestor in the tree.
+        as_itself = (code, value, F.lit(0), F.lit(None))
+        as_child = (F.get("ancestors", 0), F.lit(None), F.lit(1), value)
+        both = F.stack(F.lit(2), *as_itself, *as_child).alias(code, value, "n_children", "children_total")
+        reports = self._ancestry.attach(rows.select(*key, value)).select(*scope, both)
+        nodes = stage(summed(reports.dropna(subset=code)))
+        present = nodes.where(F.col(value).isNotNull())
+
+        # Now and then a scope lacks that ancestor. Its totals move on to the next that is there.
+        stranded = self._ancestry.attach(nodes.where(F.col(value).isNull()))
+        offers = stranded.withColumnRenamed(code, "_from").withColumn(code, F.explode("ancestors"))
+        takers = Lookup(offers.drop("ancestors", value), *key).attach(present.select(*key, value), "inner")
+        moved = first_per_group(takers, [*scope, "_from"], [F.desc(code)]).drop("_from")
+        return summed(present.where(F.col("n_children") > 0).unionByName(moved))

@@ -7,6 +7,7 @@ own and then corrected with one value that is carried over from the slices befor
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -100,6 +101,17 @@ class OrderedRows:
 def with_serial_ids(
     rows: DataFrame, order: Sequence[str], after: int = 0, name: str = "id"
 ) -> DataFrame:
-    """Number the rows in order and without gaps, starting at ``after + 1``."""
-    counted = OrderedRows.of(rows, order).with_running_sums(**{name: F.lit(1)}).rows
-    return counted.withColumn(name, F.col(name) + after)
+    """Number the rows in order and without gaps, starting at ``after + 1``.
+
+    Counting needs no window, so unlike a running sum this shuffles the rows only once.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # This id rises by one from row to row of a slice, and jumps between slices.
+    sliced = stage(ranged.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    shifts, next_id = {}, after + 1
+    for number, first, size in sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()):
+        shifts[number] = next_id - first
+        next_id += size
+    by_slice = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_slice), "array<bigint>")[F.col(_SLICE)]
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)

@@ -7,9 +7,12 @@ against the rows that hold this gram.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import any_of, with_computed
 from balancete.functions.text import literal_runs, matches_search
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
@@ -17,46 +20,49 @@ from balancete.scratch import stage
 _GRAM_LENGTH = 3
 
 
-def count_matches(terms: DataFrame, rows: DataFrame) -> DataFrame:
-    """Count for each term the rows in which some text matches ``LIKE '%term%'``.
+def count_matches(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Count for each term the rows in which one of the ``texts`` matches ``LIKE '%term%'``.
 
-    ``terms`` has the distinct, non-null column ``term``. ``rows`` has an ``id`` and the array
-    ``texts``, which holds no nulls. The empty term matches every row, even one without texts.
-    The result has ``term``, ``n_matches`` and ``first_id``; terms without a match are left out.
+    ``terms`` has the distinct, non-null column ``term``, and ``rows`` has an ``id``. The empty
+    term matches every row, even one whose texts are null. The result has ``term``, ``n_matches``
+    and ``first_id``; terms without a match are left out.
     """
     terms = stage(terms.select("term", literal_runs(F.col("term")).alias("runs")))
     has_literals = F.size("runs") > 0
-    by_gram = _count_by_gram(terms.where(has_literals), rows)
-    return by_gram.unionByName(_count_by_length(terms.where(~has_literals), rows))
+    by_gram = _count_by_gram(terms.where(has_literals), rows, texts)
+    return by_gram.unionByName(_count_by_length(terms.where(~has_literals), rows, texts))
 
 
-def _count_by_gram(terms: DataFrame, rows: DataFrame) -> DataFrame:
+def _count_by_gram(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     longest_run = F.array_max(F.transform("runs", lambda run: F.length(run)))
     sized = terms.withColumn("width", F.least(longest_run, F.lit(_GRAM_LENGTH)))
-    options = sized.select("term", F.explode(_grams(F.col("runs"), F.col("width"))).alias("gram"))
+    options = _with_grams(sized.withColumn("run", F.explode("runs")), "run")
 
-    widths = sized.agg(F.collect_set("width")).first()[0]
-    each_width = rows.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    postings = each_width.select(
-        "id", "texts", F.explode(_grams(F.col("texts"), F.col("width"))).alias("gram")
-    )
+    widths = F.lit(sized.agg(F.collect_set("width")).first()[0]).cast("array<int>")
+    joined = with_computed(rows, all_text=F.concat_ws("\n", *texts))
+    postings = _with_grams(joined.withColumn("width", F.explode(widths)), "all_text")
 
     rated = Lookup(postings.groupBy("gram").count(), "gram").attach(options)
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
-    rarest = Lookup(rated.groupBy("term").agg(F.min_by("gram", rarity).alias("gram")), "gram")
-    matches = rarest.attach(postings, "inner").where(
-        F.exists("texts", lambda text: matches_search(text, F.col("term")))
-    )
-    return matches.groupBy("term").agg(
-        F.count("*").alias("n_matches"), F.min("id").alias("first_id")
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram", "run")
+    rarest = rated.groupBy("term").agg(F.min(rarity).alias("rarest"))
+    chosen = Lookup(rarest.select("term", "rarest.gram", "rarest.run"), "gram")
+
+    # A row counts once, at the gram's first place in it. Cheap tests come before the pattern.
+    is_first_place = F.position("gram", "all_text") == F.col("place")
+    is_match = any_of(matches_search(F.col(text), F.col("term")) for text in texts)
+    return (
+        chosen.attach(postings, "inner")
+        .where(is_first_place & F.contains("all_text", "run") & is_match)
+        .groupBy("term")
+        .agg(F.count("*").alias("n_matches"), F.min("id").alias("first_id"))
     )
 
 
-def _count_by_length(terms: DataFrame, rows: DataFrame) -> DataFrame:
+def _count_by_length(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     """A term of only wildcards matches any text with at least one character per ``_``."""
     no_text = F.lit(-1)
-    longest = F.array_max(F.transform("texts", lambda text: F.length(text)))
-    lengths = rows.groupBy(F.coalesce(longest, no_text).alias("length")).agg(
+    longest = F.greatest(no_text, *map(F.length, texts))
+    lengths = rows.groupBy(longest.alias("length")).agg(
         F.count("*").alias("n_matches"), F.min("id").alias("first_id")
     )
     at_least = (
@@ -68,8 +74,8 @@ def _count_by_length(terms: DataFrame, rows: DataFrame) -> DataFrame:
     return terms.select("term", needed.alias("needed")).join(at_least, "needed").drop("needed")
 
 
-def _grams(texts: Column, width: Column) -> Column:
-    """The distinct runs of ``width`` characters in any of the texts."""
-    overlapping = F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))."))
-    per_text = F.transform(texts, lambda text: F.regexp_extract_all(text, overlapping, 1))
-    return F.array_distinct(F.flatten(per_text))
+def _with_grams(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every ``gram`` of ``width`` characters in its text, with its ``place``."""
+    last_place = F.length(text) - F.col("width") + 1
+    places = rows.where(last_place >= 1).withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
+    return places.withColumn("gram", F.substr(text, "place", "width"))

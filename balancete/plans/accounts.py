@@ -5,31 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.values import total, trimmed_key
-from balancete.operators.hierarchy import leaves, with_parents, with_prefixes
+from balancete.functions.values import TOTAL, total, trimmed_key
+from balancete.operators.hierarchy import CodeTree, ancestry, with_prefixes
 from balancete.plans import entries
-from balancete.plans.balances import ACCOUNT_KEY, STATEMENT_KEY, current_balances, where_different
+from balancete.plans.balances import (
+    ACCOUNT_KEY,
+    STATEMENT_KEY,
+    account_rows,
+    current_balances,
+    where_different,
+)
 
 
 def sum_mismatches(ledger: DataFrame) -> DataFrame:
     """Summary accounts whose closing balance is not the sum of their direct sub-accounts."""
-    accounts = current_balances(ledger).select(*ACCOUNT_KEY, "closing")
-    # Each account is counted once for itself and once for its parent.
-    roles = F.array(
-        F.struct("account", F.lit(False).alias("is_child")),
-        F.struct(F.col("parent").alias("account"), F.lit(True).alias("is_child")),
-    )
-    is_child = F.col("is_child")
-    sums = (
-        with_parents(accounts, STATEMENT_KEY, "account")
-        .select(*STATEMENT_KEY, "closing", F.inline(roles))
-        .dropna(subset="account")
-        .groupBy(*ACCOUNT_KEY)
-        .agg(
-            F.max(F.when(~is_child, F.col("closing"))).alias("closing"),
-            total(F.when(is_child, F.col("closing"))).alias("children_closing"),
-            F.count_if(is_child).alias("n_children"),
-        )
+    chart = CodeTree(entries.with_account(ledger), "account")
+    sums = chart.child_totals(current_balances(ledger), STATEMENT_KEY, "closing").select(
+        *ACCOUNT_KEY,
+        "closing",
+        F.col("children_total").cast(TOTAL).alias("children_closing"),
+        "n_children",
     )
     return where_different(sums, "closing", "children_closing")
 
@@ -39,8 +34,10 @@ def market_rollup(ledger: DataFrame, levels: int = 4) -> DataFrame:
 
     Only accounts without sub-accounts are summed, so nothing counts twice.
     """
-    accounts = current_balances(ledger).select(*ACCOUNT_KEY, "opening", "closing")
-    lowest = leaves(accounts, STATEMENT_KEY, "account")
+    chart = CodeTree(entries.with_account(ledger), "account")
+    # As stored, a statement's rows lie together, so repeats collapse before the shuffle.
+    summaries = chart.inner_codes(account_rows(ledger), STATEMENT_KEY)
+    lowest = current_balances(ledger).join(summaries, list(ACCOUNT_KEY), "left_anti")
     return (
         with_prefixes(lowest, "account", "account_prefix", levels)
         .groupBy("quarter_start", "account_prefix")
@@ -66,5 +63,9 @@ def chart_of_accounts(ledger: DataFrame) -> DataFrame:
     users = rows.groupBy("account").agg(
         F.count_distinct(trimmed_key(F.col("reg_ans"))).alias("n_insurers")
     )
-    placed = with_parents(users, [], "account").withColumnRenamed("parent", "parent_account")
-    return described.join(placed, "account")
+    places = ancestry(rows, "account").select(
+        "account",
+        F.get("ancestors", 0).alias("parent_account"),
+        (F.size("ancestors") + 1).alias("depth"),
+    )
+    return described.join(users, "account").join(places, "account")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from balancete.functions import periods
 from balancete.functions.periods import ALL_TIME, Period, date_literal, quarter_number
 from balancete.functions.values import TOTAL, ratio, total
-from balancete.operators.hierarchy import leaves
+from balancete.operators.hierarchy import with_prefixes
 from balancete.operators.lookup import Lookup
 from balancete.operators.ordered import OrderedRows
 from balancete.operators.ranking import first_per_group, top, top_per_group
@@ -109,11 +109,13 @@ def top_corrected_claims(
     rows = entries.usable_rows(entries.with_account(ledger), quarter)
     rows = rows.withColumn("is_claim", entries.is_claim())
     current = first_per_group(rows, ACCOUNT_KEY, [*newest_first(), F.desc("is_claim")])
-    accounts = current.where("is_claim").select(
-        "insurer", "account", entries.decrease().alias("claims")
+    accounts = stage(
+        current.where("is_claim").select("insurer", "account", entries.decrease().alias("claims"))
     )
+    prefixes = with_prefixes(accounts, "account", "prefix").where("prefix <> account")
+    summaries = prefixes.select("insurer", F.col("prefix").alias("account")).distinct()
     totals = (
-        leaves(accounts, ["insurer"], "account")
+        accounts.join(summaries, ["insurer", "account"], "left_anti")
         .groupBy("insurer")
         .agg(total("claims").alias("claims"))
     )

@@ -54,8 +54,8 @@ def answer_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
     Each distinct term is searched once, however often it was asked for.
     """
     term = F.lower(F.coalesce("filtro", F.lit(""))).alias("term")
-    names = registry.select("id", F.array_compact(F.array(*_lowered_names())).alias("texts"))
-    answers = Lookup(count_matches(requests.select(term).distinct(), names), "term")
+    names = registry.select("id", *_lowered_names()).toDF("id", *NAME_COLUMNS)
+    answers = Lookup(count_matches(requests.select(term).distinct(), names, NAME_COLUMNS), "term")
     asked = requests.select("request_id", "filtro").distinct().select("*", term)
     return answers.attach(asked).drop("term").fillna({"n_matches": 0})
 
@@ -70,20 +70,16 @@ def suggest_corrections(requests: DataFrame, registry: DataFrame, max_edits: int
     )
     row_words = F.array_distinct(words(F.concat_ws(" ", *_lowered_names())))
     vocabulary = Lookup(
-        registry.select(F.explode(row_words).alias("match")).groupBy("match").count(), "match"
-    )
-
-    known = vocabulary.table.select(F.col("match").alias("id"), F.array("match").alias("texts"))
-    unknown = stage(terms.join(count_matches(terms, known), "term", "left_anti"))
-    near = near_matches(
-        unknown.select(F.col("term").alias("text")),
-        vocabulary.table.select(F.col("match").alias("text")),
-        max_edits,
-    )
-    best = first_per_group(vocabulary.attach(near), ["text"], ["distance", F.desc("count"), "match"])
-    suggestions = best.select(
-        F.col("text").alias("term"), F.col("match").alias("suggestion"), "distance"
+        registry.select(F.explode(row_words).alias("word")).groupBy("word").count(), "word"
     )
+    all_words = vocabulary.table.select("word")
+
+    known = count_matches(terms, all_words.toDF("id"), ["id"])
+    unknown = stage(terms.join(known, "term", "left_anti"))
+    near = near_matches(all_words.toDF("text"), unknown.select("term").toDF("text"), max_edits)
+    rated = vocabulary.attach(near.toDF("word", "term", "distance"))
+    best = first_per_group(rated, ["term"], ["distance", F.desc("count"), "word"])
+    suggestions = best.select("term", F.col("word").alias("suggestion"), "distance")
     return unknown.join(suggestions, "term", "left")
 
 

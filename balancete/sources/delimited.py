@@ -115,10 +115,14 @@ class DelimitedFiles:
         file's ``header`` and ``modified_at`` and tells whether the record ``is_short``.
         """
         positions = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name))
-        blocks = self.blocks.where(F.col("fault").isNull()).withColumn("positions", positions)
-        # A generator keeps the optimizer from splitting the record again for the filter.
-        fields = F.explode(F.array(split_fields(F.col("record"), self.delimiter)))
-        split = _numbered(blocks).withColumn("fields", fields)
+        all_fields = F.transform("records", lambda record: split_fields(record, self.delimiter))
+        split = (
+            self.blocks.where(F.col("fault").isNull() & F.col("first_row_no").isNotNull())
+            .withColumns({"positions": positions, "records": all_fields})
+            # For an inner explode, Spark would split each block again to see if it is empty.
+            .select("*", F.posexplode_outer("records").alias("offset", "fields"))
+            .dropna(subset="offset")
+        )
         values = [
             null_if_marker(F.get("fields", (F.col("positions")[i] - 1).cast("int")))
             for i in range(len(names))
@@ -127,7 +131,7 @@ class DelimitedFiles:
         return split.where(F.size("fields") <= F.size("header")).select(
             "source_file",
             "member",
-            "row_no",
+            _row_no(),
             F.struct("header", "modified_at", is_short.alias("is_short")).alias("origin"),
             *(value.alias(stored_name(name)) for name, value in zip(names, values)),
             *([_other_fields(names).alias("other_fields")] if keep_others else []),
@@ -146,27 +150,32 @@ class DelimitedFiles:
 
     def rejects(self) -> DataFrame:
         """One row per archive, member or record that cannot be loaded, with its ``reason``."""
-        too_long = has_more_fields(F.col("record"), self.delimiter, F.size("header"))
+
+        def if_rejected(record: Column, offset: Column) -> Column:
+            too_long = has_more_fields(record, self.delimiter, F.size("header"))
+            place = F.struct(offset.alias("offset"), record.alias("raw"))
+            return F.when(F.col("fault").isNotNull() | too_long, place)
+
+        rejected = F.inline_outer(F.array_compact(F.transform("records", if_rejected)))
         width = F.format_string("the header has only %d fields", F.size("header"))
         return (
-            _numbered(self.blocks, keep_empty=True)
-            .where(F.col("fault").isNotNull() | too_long)
+            self.blocks.select("*", rejected)
+            .where(F.col("fault").isNotNull() | F.col("raw").isNotNull())
             .select(
                 "source_file",
                 "member",
-                "row_no",
+                _row_no(),
                 F.coalesce("fault", F.lit("too_many_fields")).alias("reason"),
                 F.coalesce("detail", width).alias("detail"),
-                F.col("record").alias("raw"),
+                "raw",
                 "modified_at",
             )
         )
 
 
-def _numbered(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = blocks.select("*", explode("records").alias("offset", "record")).drop("records")
-    return records.withColumn("row_no", F.col("first_row_no") + F.col("offset"))
+def _row_no() -> Column:
+    """A record's number in its file, counting from 1 after the header and including rejects."""
+    return (F.col("first_row_no") + F.col("offset")).alias("row_no")
 
 
 def _other_fields(names: Sequence[str]) -> Column:

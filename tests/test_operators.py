@@ -87,15 +87,19 @@ def test_upsert_and_insert_if_absent(spark):
 
 
 def test_hierarchy_skips_levels_and_keeps_scopes_apart(spark):
-    codes = [("a", "4"), ("a", "411"), ("a", "41199"), ("a", "42"), ("b", "41"), ("b", "5")]
-    rows = spark.createDataFrame(codes, "scope string, code string")
-    assert_same_rows(hierarchy.leaves(rows, ["scope"], "code"), codes[2:])
-    places = [(None, 1), ("4", 2), ("411", 3), ("4", 2), (None, 1), (None, 1)]
-    expected = [code + place for code, place in zip(codes, places)]
-    assert_same_rows(hierarchy.with_parents(rows, ["scope"], "code"), expected)
+    codes = [("a", "4"), ("a", "411"), ("a", "41199"), ("a", "42"), ("b", "41"), ("b", "5"), ("c", "4")]
+    valued = [(*code, 10**n) for n, code in enumerate([*codes, ("c", "41199")])]
+    rows = spark.createDataFrame(valued, "scope string, code string, value long")
+    tree = hierarchy.CodeTree(rows, "code")
+    summaries = rows.join(tree.inner_codes(rows, ["scope"]), ["scope", "code"])
+    assert_same_rows(summaries, [("a", "4", 1), ("a", "411", 10), ("c", "4", 10**6)])
+    assert_same_rows(
+        tree.child_totals(rows, ["scope"], "value"),
+        [("a", "4", 1, 2, 1010), ("a", "411", 10, 1, 100), ("c", "4", 10**6, 1, 10**7)],
+    )
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, as_if_large):
     random = Random(1)
     edges = [*pairwise(range(1000)), *((3000, leaf) for leaf in range(2000, 3000)), (9000, 9000)]
     edges += [(random.randrange(4000, 4600), random.randrange(4000, 4600)) for _ in range(300)]
@@ -104,11 +108,12 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert_same_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
-def test_hop_distances_with_cycles_shortcuts_and_dead_ends(spark):
-    nodes = [(n, [n + 1, 0, n], n == 0) for n in range(12)] + [(20, [5], True), (30, [0], False)]
-    rows = spark.createDataFrame(nodes, "node int, targets array<int>, is_start boolean")
-    depths = [0, 1, 2, 3, 4, 1, 2, 3, 4, 5, 6, 7]
-    assert_same_rows(graph.hop_distances(rows), [*enumerate(depths), (20, 0), (30, None)])
+def test_hop_distances_along_a_long_chain_with_cycles_shortcuts_and_dead_ends(spark, as_if_large):
+    links = {n: [n + 1, 0, n] for n in range(2000)} | {5000: [1500], 6000: [0]}
+    nodes = [(f"{n:04d}", [f"{t:04d}" for t in to], n in (0, 5000)) for n, to in links.items()]
+    rows = spark.createDataFrame(nodes, "node string, targets array<string>, is_start boolean")
+    depths = {n: n if n < 1500 else n - 1499 for n in range(2000)} | {5000: 0, 6000: None}
+    assert_same_rows(graph.hop_distances(rows), [(f"{n:04d}", d) for n, d in depths.items()])
 
 
 def near_duplicates(seed: int) -> list[str]:
