@@ -20,6 +20,7 @@ from balancete.jobs.reports import publish_from_folders
 from balancete.plans import deliveries, reports, search
 from balancete.plans.registry import json_records
 from balancete.queries.catalog import all_queries
+from balancete.scratch import temporary_stages
 from balancete.session import get_session
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.folders import read_folder, watch_folder
@@ -186,7 +187,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
-    args.run(get_session(), args)
+    with temporary_stages():
+        args.run(get_session(), args)
 
 
 def _parser() -> argparse.ArgumentParser:

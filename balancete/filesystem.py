@@ -63,3 +63,14 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+
+class TemporaryFolder(Location):
+    """A folder under a new, random name. No other kind of location can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/stage-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

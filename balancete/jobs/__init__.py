@@ -1 +1,4 @@
-"""Batch jobs that write tables. Each may be stopped anywhere and simply started again."""
+"""Batch jobs that write tables.
+
+Each may be stopped anywhere and simply started again, and removes its own intermediate results.
+"""

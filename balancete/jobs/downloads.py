@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from balancete.filesystem import Location
 from balancete.operators.lookup import Lookup
 from balancete.plans import listings
-from balancete.scratch import stage
+from balancete.scratch import stage, temporary_stages
 from balancete.sources.delimited import map_files
 from balancete.sources.file_tasks import unpack_members
 from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selected
@@ -26,6 +26,7 @@ _UNPACKED_COLUMNS = """
 """
 
 
+@temporary_stages()
 def write_plan(pages: DataFrame, held: DataFrame, plan: Table, year: int | None = None) -> DataFrame:
     """Store the ``link`` and ``destination`` of every file still to be downloaded in ``year``.
 
@@ -40,6 +41,7 @@ def write_plan(pages: DataFrame, held: DataFrame, plan: Table, year: int | None
     return publish(pending.withColumn("destination", F.concat_ws("/", *listings.FILE_KEY)), plan)
 
 
+@temporary_stages()
 def unpack(files: DataFrame, output: str) -> DataFrame:
     """Unpack the ``.csv`` members of all archives as UTF-8 files under ``output/files``.
 

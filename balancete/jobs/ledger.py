@@ -14,12 +14,14 @@ from balancete.operators.lookup import Lookup
 from balancete.plans.ledger import quarantined_rows, read_leniently, typed_rows
 from balancete.plans.quality import file_differences
 from balancete.schema import LEDGER_COLUMNS, text_columns
-from balancete.scratch import stage
+from balancete.scratch import stage, temporary_stages
+from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER, DelimitedFiles
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table, publish
 
 QUARANTINE = "quarantine"
+REPLACEMENTS = "replacements"
 
 _LOADED_FILES = "loaded_files"
 _SCHEMA = f"""
@@ -58,7 +60,8 @@ def load_in_instalments(
         files = files.join(loaded_files(ledger), "path", "left_anti")
     for number in range(instalments):
         share = files.where(F.pmod(F.xxhash64("path"), F.lit(instalments)) == number)
-        ledger.append(_read_rows(share, ledger, delimiter))
+        with temporary_stages():
+            ledger.append(_read_rows(share, ledger, delimiter))
         yield ledger.version
 
 
@@ -82,22 +85,25 @@ def loaded_files(ledger: Table) -> DataFrame:
     return last_loads(index.read()).withColumnRenamed("source_file", "path")
 
 
+@temporary_stages()
 def replace_republished(files: DataFrame, ledger: Table, delimiter: str = DELIMITER) -> DataFrame:
     """Replace the rows of archives that changed after they were loaded, all in one step.
 
-    An archive that gives no rows replaces nothing. Returns the differences per archive.
+    An archive that gives no rows replaces nothing. Returns the differences per archive, which the
+    ledger's companion table ``replacements`` holds until the next run.
     """
     loaded = files.join(loaded_files(ledger), "path")
     newer = loaded.where(F.col("modified_at") > F.col("loaded_at")).select(*files.columns)
     new_rows = _read_rows(newer, ledger, delimiter)
     names = Lookup(new_rows.select("source_file").distinct(), "source_file")
-    old_rows = names.attach(ledger.read(), "left_semi")
+    report = ledger.companion(REPLACEMENTS)
 
     def swap(stored: DataFrame) -> DataFrame:
+        report.replace(file_differences(names.attach(stored, "left_semi"), new_rows))
         return names.attach(stored, "left_anti").unionByName(new_rows, allowMissingColumns=True)
 
     ledger.rewrite(names, swap)
-    return file_differences(old_rows, new_rows)
+    return report.read()
 
 
 def _read_rows(files: DataFrame, ledger: Table, delimiter: str) -> DataFrame:
@@ -116,8 +122,12 @@ def build_typed(ledger: Table, typed: Table) -> DataFrame:
 
     Only rows that were loaded since the last run are parsed.
     """
-    create_typed(ledger.read(), typed).catch_up(ledger, typed_rows)
-    typed.companion(QUARANTINE).catch_up(ledger, quarantined_rows)
+    create_typed(ledger.read(), typed)
+    side_by_side(
+        typed.spark,
+        lambda: typed.catch_up(ledger, typed_rows),
+        lambda: typed.companion(QUARANTINE).catch_up(ledger, quarantined_rows),
+    )
     return typed.read()
 
 
@@ -126,6 +136,7 @@ def create_typed(ledger: DataFrame, typed: Table) -> Table:
     return typed.create(typed_rows(ledger).schema, partition_by=["quarter_start"])
 
 
+@temporary_stages()
 def replay(quarantine: DataFrame, recovered: Table, remaining: Table) -> DataFrame:
     """Read quarantined rows leniently, sort them into two tables and return both as stored."""
     attempts = stage(read_leniently(quarantine))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from balancete.operators.lookup import Lookup
 from balancete.operators.merge import upsert
+from balancete.scratch import temporary_stages
 from balancete.sources.tables import Table
 
 
+@temporary_stages()
 def merge_rows(
     changes: DataFrame, table: Table, keys: Sequence[str], recency: Sequence[str] = ()
 ) -> None:

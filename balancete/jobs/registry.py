@@ -22,7 +22,7 @@ from balancete.operators.ordered import with_serial_ids
 from balancete.operators.ranking import first_per_group
 from balancete.plans.registry import FILE_ORDER, clean_records
 from balancete.schema import REGISTRY_COLUMNS
-from balancete.scratch import stage
+from balancete.scratch import stage, temporary_stages
 from balancete.sources.delimited import DELIMITER, DelimitedFiles, stored_name
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table
@@ -33,6 +33,7 @@ def load_folder(spark: SparkSession, folder: str, table: str, delimiter: str = D
     return load_files(read_folder(spark, folder), Table(spark, table), delimiter)
 
 
+@temporary_stages()
 def load_files(files: DataFrame, registry: Table, delimiter: str = DELIMITER) -> DataFrame:
     """Append the cleaned records of files not yet loaded, and return the registry as stored.
 
@@ -44,10 +45,10 @@ def load_files(files: DataFrame, registry: Table, delimiter: str = DELIMITER) ->
     content = DelimitedFiles.plain(files, delimiter).staged()
     log_file_rejects(content.rejects(), registry)
     records, _ = content.all_records(REGISTRY_COLUMNS)
-    cleaned = stage(clean_records(records).drop("member", "origin"))
-    return append_numbered(cleaned, registry, FILE_ORDER)
+    return append_numbered(clean_records(records).drop("member", "origin"), registry, FILE_ORDER)
 
 
+@temporary_stages()
 def append_numbered(rows: DataFrame, registry: Table, order: Sequence[str]) -> DataFrame:
     """Append rows under new ids that follow their ``order`` and continue from the stored ones."""
     numbered = with_serial_ids(rows.drop("id"), order, after=_greatest_id(registry))
@@ -55,6 +56,7 @@ def append_numbered(rows: DataFrame, registry: Table, order: Sequence[str]) -> D
     return registry.read()
 
 
+@temporary_stages()
 def append_updates(updates: DataFrame, registry: Table) -> DataFrame:
     """Append each update as a new row, in order of arrival, unless its ``seq`` is stored."""
     if "seq" in registry.schema.names:
@@ -81,6 +83,7 @@ def insert_absent(updates: DataFrame, registry: Table) -> DataFrame:
     return registry.read().join(old_ids, "id", "left").fillna({"inserted": True})
 
 
+@temporary_stages()
 def refresh(files: DataFrame, registry: Table, delimiter: str = DELIMITER) -> DataFrame:
     """Merge registry files into the registry by registration number, and return it as stored.
 

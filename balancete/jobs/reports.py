@@ -13,7 +13,8 @@ from balancete.jobs import registry as registry_jobs
 from balancete.operators.ranking import first_per_group
 from balancete.plans.registry import FILE_ORDER
 from balancete.plans.reports import REPORTS, numbered_report
-from balancete.scratch import stage
+from balancete.scratch import stage, temporary_stages
+from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table, publish
@@ -32,6 +33,7 @@ def publish_from_folders(
     return publish_from_files(archives, registry_files, output, as_of, delimiter)
 
 
+@temporary_stages()
 def publish_from_files(
     archives: DataFrame,
     registry_files: DataFrame,
@@ -44,19 +46,24 @@ def publish_from_files(
     The folder ``output`` holds the tables ``ledger``, ``registry``, ``typed_ledger`` and
     ``reports``. Each step goes by what is stored, so a restart does only what is left to do.
     """
+    spark = archives.sparkSession
     ledger, registry, typed, reports = (
-        Table(archives.sparkSession, f"{output}/{name}")
+        Table(spark, f"{output}/{name}")
         for name in ("ledger", "registry", "typed_ledger", "reports")
     )
-    ledger_jobs.load_archives(archives, ledger, delimiter)
-    typed_rows = ledger_jobs.build_typed(ledger, typed)
-    records = registry_jobs.load_files(registry_files, registry, delimiter)
 
-    # Only an insurer's last record counts, so that no total is multiplied.
-    keyed = records.withColumn("registro_ans", F.trim("registro_ans"))
-    last = first_per_group(keyed, ["registro_ans"], [F.desc(name) for name in FILE_ORDER])
-    labels = stage(last.select("registro_ans", "cnpj", "razao_social"))
+    def load_ledger() -> DataFrame:
+        ledger_jobs.load_archives(archives, ledger, delimiter)
+        return ledger_jobs.build_typed(ledger, typed)
 
+    def load_labels() -> DataFrame:
+        records = registry_jobs.load_files(registry_files, registry, delimiter)
+        # Only an insurer's last record counts, so that no total is multiplied.
+        keyed = records.withColumn("registro_ans", F.trim("registro_ans"))
+        last = first_per_group(keyed, ["registro_ans"], [F.desc(name) for name in FILE_ORDER])
+        return stage(last.select("registro_ans", "cnpj", "razao_social"))
+
+    typed_rows, labels = side_by_side(spark, load_ledger, load_labels)
     day = as_of or date.today()
     rankings = (numbered_report(report, typed_rows, labels, day) for report in REPORTS)
     return publish(reduce(DataFrame.union, rankings), reports)

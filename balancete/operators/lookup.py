@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.filesystem import Location
 from balancete.functions.columns import column
-from balancete.scratch import new_folder, stage
+from balancete.scratch import stage, stage_and_measure
 from balancete.session import shuffle_width
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -22,11 +21,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str):
-        spark = table.sparkSession
-        folder = new_folder(spark, "lookup")
         self.keys = list(keys)
-        self.table = stage(table, folder)
-        self.is_small = Location(spark, folder).size() <= _broadcast_limit(spark)
+        self.table, n_bytes = stage_and_measure(table)
+        self.is_small = n_bytes <= _broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Give the same rows as ``rows.join(table, keys, how)``."""

@@ -15,6 +15,7 @@ from balancete.plans.balances import (
     current_balances,
     where_different,
 )
+from balancete.schema import ASSETS, EXPENSES, LIABILITIES
 
 
 def sum_mismatches(ledger: DataFrame) -> DataFrame:
@@ -29,6 +30,49 @@ def sum_mismatches(ledger: DataFrame) -> DataFrame:
     return where_different(sums, "closing", "children_closing")
 
 
+def unbalanced_statements(ledger: DataFrame) -> DataFrame:
+    """Statements that close with other ``assets`` than ``liabilities``, equity included.
+
+    The ``difference`` is null where a statement has a usable row for only one of the two.
+    """
+    sides = {"assets": ASSETS, "liabilities": LIABILITIES}
+    rows = current_balances(ledger.where(F.col("cd_conta_contabil").isin(*sides.values())))
+    closings = (
+        F.max(F.when(F.col("account") == code, F.col("closing"))).alias(side)
+        for side, code in sides.items()
+    )
+    assets, liabilities = map(F.col, sides)
+    return (
+        rows.groupBy(*STATEMENT_KEY)
+        .agg(*closings)
+        .where(~assets.eqNullSafe(liabilities))
+        .withColumn("difference", (assets - liabilities).cast(TOTAL))
+    )
+
+
+def expense_signs(ledger: DataFrame) -> DataFrame:
+    """Count each insurer's statements with negative and with positive total expenses.
+
+    Under the ``positive`` convention an insurer's claims come out negative, so that it ranks last
+    in the reports however large it is.
+    """
+    closing = F.col("closing")
+    totals = current_balances(ledger.where(F.col("cd_conta_contabil") == EXPENSES))
+    convention = (
+        F.when(F.col("n_positive") == 0, "negative")
+        .when(F.col("n_negative") == 0, "positive")
+        .otherwise("mixed")
+    )
+    return (
+        totals.where(closing != 0)
+        .groupBy("insurer")
+        .agg(
+            F.count_if(closing < 0).alias("n_negative"), F.count_if(closing > 0).alias("n_positive")
+        )
+        .withColumn("convention", convention)
+    )
+
+
 def market_rollup(ledger: DataFrame, levels: int = 4) -> DataFrame:
     """Market totals per quarter for every code prefix of up to ``levels`` characters.
 

@@ -184,6 +184,24 @@ def quarterly_growth(ledger: DataFrame) -> DataFrame:
     )
 
 
+def development(ledger: DataFrame) -> DataFrame:
+    """How the market's claims for each quarter grew as its statements arrived, month by month.
+
+    ``month_no`` is 1 for the month after the quarter. ``known_share`` relates the claims known by
+    the end of that month to today's, and so tells how far an early report can be trusted.
+    """
+    load_month = F.trunc(F.col("loaded_at").cast("date"), "month")
+    month_no = F.months_between(load_month, F.add_months("quarter_start", 2)).cast("int")
+    quarter = Window.partitionBy("quarter_start")
+    return (
+        entries.claims_rows(ledger)
+        .groupBy("quarter_start", month_no.alias("month_no"))
+        .agg(F.count("*").alias("n_rows"), total("claims").alias("claims"))
+        .withColumn("known_claims", F.sum("claims").over(quarter.orderBy("month_no")))
+        .withColumn("known_share", ratio(F.col("known_claims"), F.sum("claims").over(quarter)))
+    )
+
+
 def loss_ratios(ledger: DataFrame) -> DataFrame:
     """Yearly claims as a share of premium income; null unless that income is positive."""
     is_premium = F.col("descricao").contains(PREMIUMS_PHRASE)

@@ -1,16 +1,18 @@
-"""What is in the download folders, before anything is loaded."""
+"""What is in the download folders, and what a load makes of it."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import any_of
 from balancete.functions.values import trimmed_key
 from balancete.plans.registry import FIELD_WIDTHS, clean_records
-from balancete.schema import REGISTRY_COLUMNS
+from balancete.schema import LEDGER_FOLDER, REGISTRY_COLUMNS
 from balancete.sources.delimited import DELIMITER, DelimitedFiles
-from balancete.sources.folders import DELIMITED_SUFFIX, is_selected
+from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selected
 
 
 def registry_records(files: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
@@ -51,6 +53,47 @@ def audit_registry_files(files: DataFrame, delimiter: str = DELIMITER) -> DataFr
     return audited.unionByName(ignored, allowMissingColumns=True)
 
 
+def audit_archives(files: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
+    """Account for every file of the archive folder: its ``status``, members and records.
+
+    An archive has ``no_rows`` if it unpacks but holds no record that can be loaded.
+    """
+    counts = DelimitedFiles.zipped(files, delimiter).counts()
+    status = (
+        F.when(~is_selected(ARCHIVE_SUFFIX), "ignored")
+        .when(F.col("is_corrupt"), "bad_archive")
+        .when(F.col("n_accepted") > 0, "loaded")
+        .otherwise("no_rows")
+    )
+    counted = ["n_members", "n_bad_members", "n_accepted", "n_rejected"]
+    audited = files.join(counts, F.col("path") == F.col("source_file"), "left")
+    return audited.select("path", status.alias("status"), *counted).fillna(0, counted)
+
+
+def reconcile_archives(held: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Follow each archive name through the manifest, the download folder and the ledger.
+
+    Its ``status`` is ``loaded``, or else ``waiting`` in the folder, or else ``lost``. A lost
+    archive needs attention: as long as the manifest lists it, no download plan fetches it again.
+    """
+    places = {
+        "is_held": held.where(F.col("folder") == LEDGER_FOLDER).select("file_name"),
+        "is_in_folder": files.where(is_selected(ARCHIVE_SUFFIX)).select("path"),
+        "is_loaded": ledger.select("source_file"),
+    }
+    sightings = reduce(
+        DataFrame.union,
+        (names.withColumn("place", F.lit(place)) for place, names in places.items()),
+    )
+    archives = (
+        sightings.where(F.col("file_name").endswith(ARCHIVE_SUFFIX))
+        .groupBy("file_name")
+        .agg(*(F.bool_or(F.col("place") == place).alias(place) for place in places))
+    )
+    status = F.when(F.col("is_loaded"), "loaded").when(F.col("is_in_folder"), "waiting")
+    return archives.withColumn("status", status.otherwise("lost"))
+
+
 def header_variation(
     archives: DataFrame, registry_files: DataFrame, delimiter: str = DELIMITER
 ) -> DataFrame:

@@ -23,6 +23,9 @@ from balancete.scratch import stage
 
 MIX_CODE_LENGTH = 3
 
+# Three digits make a thousand codes, and the rest of this leaves room for mistyped ones.
+MAX_MIX_CODES = 10_000
+
 # Insurers whose number ends in one of these are kept out of training, to measure accuracy on.
 HELD_OUT_ENDINGS = ("0", "1")
 
@@ -38,8 +41,9 @@ def account_mixes(ledger: DataFrame, year: int) -> DataFrame:
         .agg((total(F.abs(entries.increase())) * 100).cast("double").alias("cents"))
         .where(F.col("cents") > 0)
     )
-    # One level of the chart of accounts: a thousand codes of digits at most.
-    codes = sorted(row.code for row in movements.select("code").distinct().collect())
+    codes = sorted(row.code for row in movements.select("code").distinct().take(MAX_MIX_CODES + 1))
+    if len(codes) > MAX_MIX_CODES:
+        raise ValueError(f"over {MAX_MIX_CODES} codes are not one level of a chart of accounts")
     insurers = movements.groupBy("insurer").agg(
         F.map_from_entries(F.collect_list(F.struct("code", "cents"))).alias("cents"),
         F.max("cents").alias("largest"),

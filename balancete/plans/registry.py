@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import any_of, column
+from balancete.functions.columns import any_of, column, with_computed
+from balancete.functions.tax_numbers import tax_number_fault
 from balancete.functions.values import fill_label, parse_whole_part
 from balancete.operators.ordered import OrderedRows
 from balancete.operators.ranking import first_per_group
@@ -63,6 +64,13 @@ def repaired_identifiers(registry: DataFrame) -> DataFrame:
     )
 
 
+def invalid_tax_numbers(registry: DataFrame) -> DataFrame:
+    """The rows whose tax number has a ``fault`` even when repaired and without punctuation."""
+    bare = with_computed(registry, number=F.translate(repaired_identifier("cnpj"), "./-", ""))
+    checked = with_computed(bare, fault=tax_number_fault(F.col("number")))
+    return checked.dropna(subset="fault").select("id", "registro_ans", "cnpj", "fault")
+
+
 def json_records(registry: DataFrame) -> DataFrame:
     """Each row as one JSON ``record`` with every column, nulls included."""
     record = F.to_json(F.struct(*map(column, registry.columns)), {"ignoreNullFields": "false"})

@@ -100,14 +100,14 @@ def frequent_terms(requests: DataFrame, share: Decimal = Decimal("0.01")) -> Dat
 def hourly_traffic(distinct_requests: DataFrame) -> DataFrame:
     """Per clock hour: all requests, those without a term and those with a wildcard."""
     term = F.col("filtro")
-    return distinct_requests.groupBy(hour_start().alias("hour_start")).agg(
+    return distinct_requests.groupBy(_hour_start().alias("hour_start")).agg(
         F.count("*").alias("n_requests"),
         F.count_if(term.isNull() | (term == "")).alias("n_unfiltered"),
         F.count_if(term.contains("%") | term.contains("_")).alias("n_patterns"),
     )
 
 
-def hour_start() -> Column:
+def _hour_start() -> Column:
     """The request's clock hour. ``date_trunc`` would pass through the session's time zone."""
     at = F.col("requested_at")
     return F.timestamp_add("HOUR", F.hour(at), at.cast("date").cast("timestamp_ntz"))

@@ -14,10 +14,11 @@ from balancete.functions.arrays import median
 from balancete.functions.periods import Period, date_literal, quarter_number
 from balancete.functions.values import clamp
 from balancete.plans import entries
+from balancete.schema import EXPENSES, REVENUE
 from balancete.scratch import stage
 
 # The summary accounts that the model looks at.
-_ACCOUNTS = {"revenue": "3", "expenses": "4", "care_costs": "41"}
+_ACCOUNTS = {"revenue": REVENUE, "expenses": EXPENSES, "care_costs": "41"}
 
 _HORIZON_QUARTERS = 4
 

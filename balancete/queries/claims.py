@@ -32,6 +32,11 @@ def claims_growth(spark: SparkSession, folder: str) -> DataFrame:
     return claims.quarterly_growth(Dataset(spark, folder).ledger)
 
 
+def claims_development(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each quarter's claims was known one, two or more months after it."""
+    return claims.development(Dataset(spark, folder).ledger)
+
+
 def loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Each insurer's yearly claims relative to its premium income."""
     return claims.loss_ratios(Dataset(spark, folder).ledger)

@@ -42,6 +42,17 @@ SELECT insurer, quarter_start, claims,
 FROM compared GROUP BY insurer, quarter_start, claims
 """
 
+CLAIMS_DEVELOPMENT = f"""{WITH_LEDGER},
+arrivals AS (
+    SELECT quarter_start, (date_diff('month', quarter_start, loaded_at) - 2)::INT AS month_no,
+           count(*) AS n_rows, sum(claims) AS claims
+    FROM claims_rows GROUP BY ALL
+)
+SELECT *, sum(claims) OVER (PARTITION BY quarter_start ORDER BY month_no) AS known_claims,
+       known_claims / nullif(sum(claims) OVER (PARTITION BY quarter_start), 0) AS known_share
+FROM arrivals
+"""
+
 LOSS_RATIO = f"""{WITH_LEDGER}
 SELECT insurer, year,
        sum(opening - closing) FILTER ({IS_CLAIM}) AS claims,

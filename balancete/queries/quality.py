@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.jobs.ledger import replay
-from balancete.plans import filing, quality
+from balancete.plans import accounts, deliveries, filing, quality
 from balancete.plans.ledger import quarantined_rows
 from balancete.queries.defaults import LAST_QUARTER
 from balancete.sources.dataset import Dataset
@@ -60,3 +60,19 @@ def filing_gaps(spark: SparkSession, folder: str, last_quarter: date = LAST_QUAR
 def filing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long after each quarter its statements arrive."""
     return filing.delays(Dataset(spark, folder).ledger)
+
+
+def archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each known archive is loaded, waits in the download folder or has been lost."""
+    data = Dataset(spark, folder)
+    return deliveries.reconcile_archives(data.held_files, data.archives, data.ledger)
+
+
+def balance_sheet_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements whose assets differ from their liabilities and equity, or that lack one side."""
+    return accounts.unbalanced_statements(Dataset(spark, folder).ledger)
+
+
+def expense_sign_conventions(spark: SparkSession, folder: str) -> DataFrame:
+    """With which sign each insurer books expenses; the claims reports assume a negative one."""
+    return accounts.expense_signs(Dataset(spark, folder).ledger)

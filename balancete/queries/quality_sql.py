@@ -95,3 +95,31 @@ SELECT quarter_start, count(*) AS n_insurers, quantile_disc(days, 0.5) AS median
        quantile_disc(days, 0.95) AS p95_days, max(days) AS max_days
 FROM delays GROUP BY quarter_start
 """
+
+ARCHIVE_RECONCILIATION = """
+WITH held AS (SELECT file_name FROM held_files WHERE folder = 'demonstracoes_contabeis'),
+in_folder AS (SELECT path FROM ledger_archives WHERE NOT contains(path, '/')),
+loaded AS (SELECT source_file FROM ledger_lines),
+archives AS (
+    SELECT file_name, file_name IN (FROM held) AS is_held,
+           file_name IN (FROM in_folder) AS is_in_folder, file_name IN (FROM loaded) AS is_loaded
+    FROM (FROM held UNION FROM in_folder UNION FROM loaded) WHERE file_name LIKE '%.zip'
+)
+SELECT *, if(is_loaded, 'loaded', if(is_in_folder, 'waiting', 'lost')) AS status FROM archives
+"""
+
+BALANCE_SHEET_CHECK = f"""{WITH_LEDGER}
+SELECT insurer, quarter_start, a.closing::DECIMAL(18, 2) AS assets,
+       l.closing::DECIMAL(18, 2) AS liabilities, a.closing - l.closing AS difference
+FROM (FROM current_rows WHERE account = '1') a
+FULL JOIN (FROM current_rows WHERE account = '2') l USING (insurer, quarter_start)
+WHERE a.closing IS DISTINCT FROM l.closing
+"""
+
+EXPENSE_SIGN_CONVENTIONS = f"""{WITH_LEDGER}
+SELECT insurer, count(*) FILTER (closing < 0) AS n_negative,
+       count(*) FILTER (closing > 0) AS n_positive,
+       CASE WHEN max(closing) < 0 THEN 'negative' WHEN min(closing) > 0 THEN 'positive'
+            ELSE 'mixed' END AS convention
+FROM current_rows WHERE account = '4' AND closing <> 0 GROUP BY insurer
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from balancete.jobs import registry as registry_jobs
 from balancete.plans import identity, registry
 from balancete.schema import REGISTRY_COLUMNS
 from balancete.scratch import new_folder
+from balancete.sources import sql_store
 from balancete.sources.dataset import Dataset
-from balancete.sources.sql_store import SqlTable, configured_url
 from balancete.sources.tables import publish
 
 # The columns by which an insurer is known and reached.
@@ -55,17 +53,21 @@ def repair_registry_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     return registry.repaired_identifiers(Dataset(spark, folder).registry)
 
 
+def invalid_tax_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry rows whose tax number is missing, malformed or fails its check digits."""
+    return registry.invalid_tax_numbers(Dataset(spark, folder).registry)
+
+
 def registry_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """Export the registry as JSON records keyed by column name."""
     return exports.export_json(Dataset(spark, folder).registry, new_folder(spark, "registry_json"))
 
 
 def sql_store_round_trip(
-    spark: SparkSession, folder: str, url: str | None = None, table: str | None = None
+    spark: SparkSession, folder: str, store: sql_store.SqlTable | None = None
 ) -> DataFrame:
     """Write the registry to an SQL table, by default a new one, and read it back."""
-    name = table or f"registry_{uuid.uuid4().hex[:16]}"
-    store = SqlTable(spark, url or configured_url(spark), name)
+    store = store or sql_store.new_table(spark, "registry")
     return exports.export_sql(Dataset(spark, folder).registry, store)
 
 

@@ -70,6 +70,25 @@ SELECT * EXCLUDE (before),
 FROM repaired
 """
 
+INVALID_TAX_NUMBERS = f"""
+WITH numbers AS (
+    SELECT id, regexp_replace(cnpj, '[./-]', '', 'g') AS number,
+           [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2] AS weights,
+           [TRY_CAST(number[n] AS INT) FOR n IN range(1, 15)] AS digits,
+           list_sum([digits[n] * weights[n + 1] FOR n IN range(1, 13)]) % 11 AS first_rest,
+           list_sum([digits[n] * weights[n] FOR n IN range(1, 14)]) % 11 AS second_rest
+    FROM ({REPAIR_REGISTRY_IDENTIFIERS})
+)
+SELECT id, registro_ans, cnpj,
+       CASE WHEN number IS NULL THEN 'missing'
+            WHEN NOT regexp_full_match(number, '[0-9]{{14}}') THEN 'malformed'
+            WHEN number = repeat(number[1], 14) THEN 'placeholder'
+            WHEN digits[13] <> if(first_rest < 2, 0, 11 - first_rest)
+              OR digits[14] <> if(second_rest < 2, 0, 11 - second_rest) THEN 'wrong_check_digits'
+       END AS fault
+FROM insurer_registry JOIN numbers USING (id) WHERE fault IS NOT NULL
+"""
+
 REGISTRY_JSON_RECORDS = "SELECT id, to_json(r)::VARCHAR AS record FROM insurer_registry r"
 
 SQL_STORE_ROUND_TRIP = "SELECT * FROM insurer_registry"

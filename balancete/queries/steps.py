@@ -19,6 +19,7 @@ from balancete.operators.ranking import first_per_group
 from balancete.plans import entries, listings, registry, reports, search
 from balancete.queries.defaults import AS_OF, SEARCH_TERM
 from balancete.schema import LEDGER_COLUMNS, LEDGER_FOLDER, REGISTRY_COLUMNS, REGISTRY_FOLDER
+from balancete.sources import sql_store
 from balancete.sources.dataset import Dataset
 from balancete.sources.delimited import DelimitedFiles
 from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selected
@@ -143,6 +144,13 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge.upsert(data.registry, winners.drop("seq", "changed_at"), ["id"])
 
 
+def jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged updates, written to a new SQL table and read back in ranges of their number."""
+    store = sql_store.new_table(spark, "updates", key="seq")
+    store.insert(Dataset(spark, folder).updates.drop("changed_at"))
+    return store.read()
+
+
 # Reading ledger values
 
 

@@ -33,6 +33,9 @@ REGISTRY_COLUMNS = (
 # The legal name and the trade name.
 NAME_COLUMNS = ("razao_social", "nome_fantasia")
 
+# The codes at the top of the chart of accounts. Liabilities include equity.
+ASSETS, LIABILITIES, REVENUE, EXPENSES = "1", "2", "3", "4"
+
 # A description holds both phrases if its account is one of medical and hospital claims.
 CLAIMS_PHRASES = ("EVENTOS/ SINISTROS CONHECIDOS OU AVISADOS", "MEDICO HOSPITALAR")
 

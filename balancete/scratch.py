@@ -9,13 +9,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.filesystem import TemporaryFolder
 from balancete.session import is_local
 
 # Small row groups let several tasks share a file that one busy task wrote.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_SPLITTABLE = {"parquet.block.size": str(8 * 1024 * 1024)}
+
+# A dictionary can shrink values without limit, but Snappy alone only about twenty times.
+_MEASURABLE = {**_SPLITTABLE, "compression": "snappy", "parquet.enable.dictionary": "false"}
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +41,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/balancete-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and read them from there."""
+    stored, _ = _store(rows, _SPLITTABLE)
+    return stored
+
+
+def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage rows so that their stored bytes, which are also returned, bound those in memory."""
+    stored, folder = _store(rows, _MEASURABLE)
+    return stored, folder.size()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """On leaving, remove what was staged inside; also serves as a decorator.
+
+    It suits work that ends in a stored table. What is staged outside such a block stays, since a
+    DataFrame that was handed to the caller may still read it.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
+def _store(rows: DataFrame, options: Mapping[str, str]) -> tuple[DataFrame, TemporaryFolder]:
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "stage")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    rows.write.options(**options).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/balancete-{spark.sparkContext.applicationId}"

@@ -1,9 +1,12 @@
-"""The Spark session used by the command line and the tests."""
+"""Starting a Spark session, and sharing out its executors."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -41,3 +44,16 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle should spread its rows."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that each uses the executors the others leave idle.
+
+    All steps have ended by the time their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+    return [step.result() for step in running]

@@ -152,9 +152,8 @@ class DelimitedFiles:
         """One row per archive, member or record that cannot be loaded, with its ``reason``."""
 
         def if_rejected(record: Column, offset: Column) -> Column:
-            too_long = has_more_fields(record, self.delimiter, F.size("header"))
             place = F.struct(offset.alias("offset"), record.alias("raw"))
-            return F.when(F.col("fault").isNotNull() | too_long, place)
+            return F.when(self._is_rejected(record), place)
 
         rejected = F.inline_outer(F.array_compact(F.transform("records", if_rejected)))
         width = F.format_string("the header has only %d fields", F.size("header"))
@@ -172,6 +171,22 @@ class DelimitedFiles:
             )
         )
 
+    def counts(self) -> DataFrame:
+        """Per ``source_file``: whether it ``is_corrupt``, and its good and bad members and records."""
+        is_member = F.col("encoding").isNotNull() & F.col("first_row_no").isNull()
+        n_rejected = F.array_size(F.filter("records", self._is_rejected))
+        return self.blocks.groupBy("source_file").agg(
+            F.bool_or(F.col("fault").eqNullSafe("bad_archive")).alias("is_corrupt"),
+            F.count_if(is_member).alias("n_members"),
+            F.count_if(is_member & F.col("fault").isNotNull()).alias("n_bad_members"),
+            F.sum(F.array_size("records") - n_rejected).alias("n_accepted"),
+            F.sum(n_rejected).alias("n_rejected"),
+        )
+
+    def _is_rejected(self, record: Column) -> Column:
+        too_long = has_more_fields(record, self.delimiter, F.size("header"))
+        return F.col("fault").isNotNull() | too_long
+
 
 def _row_no() -> Column:
     """A record's number in its file, counting from 1 after the header and including rejects."""

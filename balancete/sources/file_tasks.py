@@ -75,9 +75,9 @@ def record_blocks(
     for member in _members(file, member_suffix):
         about = {"member": member.name, "encoding": member.encoding}
         runs = _record_runs(_decoded(member), delimiter)
-        first_run, _ = next(runs, ([], False))
-        if not first_run:
-            yield about | {"fault": "no_header", "detail": "the file has no record"}
+        first_run, is_cut_off = next(runs, ([], False))
+        if not first_run or is_cut_off:
+            yield about | {"fault": "no_header", "detail": "the file has no whole record"}
             continue
         spellings = _header_fields(first_run[0], delimiter)
         header = [spelling.strip().lower() for spelling in spellings]

@@ -104,6 +104,11 @@ class SqlTable:
         return {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP, **self.properties}
 
 
+def new_table(spark: SparkSession, purpose: str, key: str = "id") -> SqlTable:
+    """A table under an unused name in the database of ``configured_url``."""
+    return SqlTable(spark, configured_url(spark), f"{purpose}_{uuid.uuid4().hex[:16]}", key=key)
+
+
 def configured_url(spark: SparkSession) -> str:
     """The database named by ``spark.balancete.jdbc.url``.
 

@@ -14,6 +14,7 @@ from balancete.plans import balances, reports
 from balancete.plans.claims import quarterly_claims
 from balancete.plans.ledger import quarantined_rows, typed_rows
 from balancete.scratch import stage
+from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.tables import Table
 from balancete.streaming.sink import Batch, start
@@ -36,8 +37,11 @@ def type_rows(rows: DataFrame, typed: Table, every: str | None = None) -> Stream
     quarantine = typed.companion(ledger_jobs.QUARANTINE).create(quarantined_rows(rows).schema)
 
     def sort_rows(batch: Batch) -> None:
-        batch.append_once(typed_rows(batch.rows), typed)
-        batch.append_once(quarantined_rows(batch.rows), quarantine)
+        side_by_side(
+            batch.rows.sparkSession,
+            lambda: batch.append_once(typed_rows(batch.rows), typed),
+            lambda: batch.append_once(quarantined_rows(batch.rows), quarantine),
+        )
 
     return start(rows, typed, sort_rows, every)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from balancete.functions.periods import date_literal
 from balancete.jobs.merging import merge_rows
-from balancete.plans.search import hour_start, hourly_traffic
+from balancete.plans.search import hourly_traffic
 from balancete.scratch import stage
 from balancete.sources.tables import Table
 from balancete.streaming.sink import Batch, start
@@ -18,17 +19,18 @@ def count_traffic(requests: DataFrame, counts: Table, every: str | None = None)
 
     Without a watermark, ``dropDuplicates`` would hold every request in the state store for ever.
     Distinct requests are kept in a table instead. Copies share their time, so a batch reads back
-    only the span of hours that it touches, and counts those hours anew.
+    only the days that it touches, and counts those days' hours anew.
     """
-    requests = requests.withColumn("hour", hour_start())
+    requests = requests.withColumn("day", F.col("requested_at").cast("date"))
     seen = counts.companion("seen_requests").create(requests.schema)
     counts.create(hourly_traffic(seen.read()).schema)
 
     def recount(batch: Batch) -> None:
         arrived = stage(batch.rows.distinct())
-        span = arrived.agg(F.min("hour").cast("string"), F.max("hour").cast("string")).first()
-        in_span = F.col("hour").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-        batch.append_once(arrived.join(seen.read().where(in_span), "request_id", "left_anti"), seen)
-        merge_rows(hourly_traffic(seen.read().where(in_span)), counts, ["hour_start"])
+        days = arrived.agg(F.collect_set("day")).first()[0]
+        is_touched = F.col("day").isin([date_literal(day) for day in days])
+        unseen = arrived.join(seen.read().where(is_touched), "request_id", "left_anti")
+        batch.append_once(unseen, seen)
+        merge_rows(hourly_traffic(seen.read().where(is_touched)), counts, ["hour_start"])
 
     return start(requests, counts, recount, every)

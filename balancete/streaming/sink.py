@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.filesystem import Location
+from balancete.scratch import temporary_stages
 from balancete.sources.tables import Table
 
 
@@ -45,6 +46,7 @@ def start(
     """
     checkpoint = f"{target.path}/checkpoint"
 
+    @temporary_stages()
     def on_batch(rows: DataFrame, number: int) -> None:
         identity = json.loads(Location(target.spark, f"{checkpoint}/metadata").read_text())
         handle(Batch(rows, identity["id"], number))

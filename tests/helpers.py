@@ -139,14 +139,17 @@ class StopError(Exception):
 
 @contextmanager
 def stopping_at_commit(number: int, after: bool = False):
-    """Raise ``StopError`` just before, or just after, the table commit of this number (from 0)."""
+    """Raise ``StopError`` just before, or just after, the table commit of this number (from 0).
+
+    As after a real stop, steps that run side by side get no further commit through either.
+    """
     commit, commits = Location.create_text, count()
 
     def commit_or_stop(location: Location, text: str) -> None:
-        is_fatal = next(commits) == number
-        if after or not is_fatal:
+        current = next(commits)
+        if current < number or (current == number and after):
             commit(location, text)
-        if is_fatal:
+        if current >= number:
             raise StopError
 
     with mock.patch.object(Location, "create_text", commit_or_stop):

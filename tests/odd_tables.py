@@ -118,7 +118,12 @@ def _ledger_row(random: Random) -> dict:
 def _ledger(random: Random) -> list[dict]:
     rows = [_ledger_row(random) for _ in range(4000)]
     without_balances = [line("2024-12-01", "777", "1", None), line("2024-12-01", None, None, None)]
-    return rows + random.choices(rows, k=300) + without_balances
+    balance_sheets = [
+        line("2024-10-01", key, "0", closing, account, "PATRIMONIAL")
+        for key, *closings in [("001", "5", "5,00"), ("002", "5", "4,99"), ("003", "5", None)]
+        for account, closing in zip("12", closings)
+    ]
+    return rows + random.choices(rows, k=300) + without_balances + balance_sheets
 
 
 def _registry_row(random: Random) -> dict:
@@ -205,6 +210,7 @@ def _registry_files(random: Random) -> list[dict]:
     return [
         *files,
         file("nothing.csv", b""),
+        file("cut.csv", 'uf;"cidade\nSP;Vila'),
         file("twice.csv", "UF; uf\nSP;RJ"),
         file("wider.csv", "Registro_ANS;Nota.Interna\n003;x"),
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from balancete.functions import html, periods, text, urls, values
 from balancete.functions.fields import has_more_fields, split_fields
 from balancete.functions.periods import Period
+from balancete.functions.tax_numbers import tax_number_fault
 
 
 def assert_maps(spark, function, expected: dict) -> None:
@@ -58,6 +59,21 @@ def test_whole_parts(spark):
     assert_maps(spark, values.parse_whole_part, expected)
 
 
+def test_tax_numbers(spark):
+    # These numbers are made up for the test; the first two have the right check digits.
+    expected = {
+        "11222333000181": None,
+        "00000000001910": None,
+        "11222333000182": "wrong_check_digits",
+        "12122333000181": "wrong_check_digits",
+        "0" * 14: "placeholder",
+        "1122233300018": "malformed",
+        "1122233300018x": "malformed",
+        None: "missing",
+    }
+    assert_maps(spark, tax_number_fault, expected)
+
+
 def test_null_markers_and_keys(spark):
     markers = dict.fromkeys(["", "NA", "N/A", "null", "NaN", "None"])
     assert_maps(spark, values.null_if_marker, markers | {"na": "na", " NA": " NA"})

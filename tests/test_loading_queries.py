@@ -54,6 +54,22 @@ def test_ledger_rejects(spark, folder, members):
     assert_same_rows(loading.load_ledger_rejects(spark, folder).drop("detail"), expected)
 
 
+def test_archive_audit(spark, folder, members):
+    def audited(path: str) -> tuple:
+        own = [member for member in members if member.path == path]
+        if "/" in path or not path.endswith(".zip"):
+            return path, "ignored", 0, 0, 0, 0
+        if own and own[0].fault == "bad_archive":
+            return path, "bad_archive", 0, 0, 0, 0
+        n_bad, n_accepted = sum(m.fault is not None for m in own), len(records(own))
+        n_rejected = sum(len(member.rejected) for member in own)
+        return path, "loaded" if n_accepted else "no_rows", len(own), n_bad, n_accepted, n_rejected
+
+    expected = [audited(row["path"]) for row in read_rows(folder, "ledger_archives")]
+    assert len({status for _, status, *_ in expected}) == 4
+    assert_same_rows(loading.ledger_load_audit(spark, folder), expected)
+
+
 def test_registry_rejects(spark, folder, registry_files):
     expected = [(path, n, reason) for path, _, n, reason in brute_force.rejects(registry_files)]
     actual = steps.load_rejects(spark, folder).select("source_file", "row_no", "reason")
