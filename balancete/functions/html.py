@@ -23,7 +23,9 @@ _OTHER_TAG = rf"<[a-z][^\s/>]*+{_REST_OF_TAG}"
 
 # Comments, scripts and other tags are matched too, so that look-alikes in them are skipped.
 # Group 1 is an anchor's href attribute, and group 2 the text that follows the anchor.
-_MARKUP = rf"(?is){_COMMENT}|{_SCRIPT}|{_STYLE}|{_ANCHOR}{_TEXT_AFTER_END_TAG}|{_OTHER_TAG}"
+_SKIPPED = f"{_COMMENT}|{_SCRIPT}|{_STYLE}"
+_MARKUP = f"(?is)(?=<)(?:{_ANCHOR}|{_SKIPPED}|{_OTHER_TAG})"
+_MARKUP_AND_TRAILER = f"(?is)(?=<)(?:{_ANCHOR}{_TEXT_AFTER_END_TAG}|{_SKIPPED}|{_OTHER_TAG})"
 
 _ENTITY_OR_TEXT = r"(?is)&#\d++;?|&#x[\da-f]++;?|&[a-z\d]++(?:;|(?!=))|.[^&]*+"
 
@@ -38,7 +40,7 @@ def anchor_trailers(html: Column) -> Column:
     """For each of ``anchor_hrefs``, the text between the anchor's end tag and the next tag."""
     trailers = F.zip_with(
         F.regexp_extract_all(html, F.lit(_MARKUP), 1),
-        F.regexp_extract_all(html, F.lit(_MARKUP), 2),
+        F.regexp_extract_all(html, F.lit(_MARKUP_AND_TRAILER), 2),
         lambda attribute, trailer: F.when(attribute != "", trailer),
     )
     return F.array_compact(trailers)

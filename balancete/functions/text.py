@@ -50,10 +50,14 @@ def search_regex(term: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(r"\z)"))
 
 
-def matches_search(text: Column, term: Column) -> Column:
-    """Tell whether the text matches ``LIKE '%term%'``; see ``search_regex``."""
+def matches_search(text: Column, term: Column, regex: Column | None = None) -> Column:
+    """Tell whether the text matches ``LIKE '%term%'``.
+
+    Where a term meets many texts, pass its ``search_regex`` so that it is not built for each.
+    """
+    regex = search_regex(term) if regex is None else regex
     is_pattern = term.contains("%") | term.contains("_") | term.contains("\\")
-    return F.when(is_pattern, F.rlike(text, search_regex(term))).otherwise(text.contains(term))
+    return F.when(is_pattern, F.rlike(text, regex)).otherwise(text.contains(term))
 
 
 def literal_runs(term: Column) -> Column:

@@ -25,16 +25,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_PER_RUN = 20
 
 
-def link_by_shared_value(members: DataFrame) -> DataFrame:
-    """Turn ``(node, value)`` rows into edges ``(a, b)`` that connect all nodes with a value.
+def link_by_shared_value(members: DataFrame, guests: DataFrame | None = None) -> DataFrame:
+    """Turn ``(node, value)`` rows into edges ``(a, b)`` that connect all members with a value.
 
-    Each node is linked to the smallest one only. A value held by a million nodes thus gives a
-    million edges and not a million squared.
+    Each is linked to the smallest one only. A value held by a million nodes thus gives a million
+    edges and not a million squared. ``guests`` are linked to members, but not to one another.
     """
-    members = stage(members)
-    spans = members.groupBy("value").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    shared = Lookup(spans.where(F.col("a") != F.col("last")).drop("last"), "value")
-    edges = shared.attach(members, "inner").select("a", F.col("node").alias("b"))
+    holders = members.withColumn("member", F.col("node"))
+    if guests is not None:
+        holders = holders.unionByName(guests, allowMissingColumns=True)
+    holders = stage(holders)
+    hubs = holders.groupBy("value").agg(F.min("member").alias("a"), F.count("*").alias("n_holders"))
+    shared = Lookup(hubs.where(F.col("n_holders") > 1).select("value", "a").dropna(), "value")
+    edges = shared.attach(holders.drop("member"), "inner").select("a", F.col("node").alias("b"))
     return edges.where(F.col("a") != F.col("b"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import any_of, with_computed
-from balancete.functions.text import literal_runs, matches_search
+from balancete.functions.text import literal_runs, matches_search, search_regex
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
@@ -45,14 +45,15 @@ def _count_by_gram(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> D
     rated = Lookup(postings.groupBy("gram").count(), "gram").attach(options)
     rarity = F.struct(F.coalesce("count", F.lit(0)), "gram", "run")
     rarest = rated.groupBy("term").agg(F.min(rarity).alias("rarest"))
-    chosen = Lookup(rarest.select("term", "rarest.gram", "rarest.run"), "gram")
+    regex = search_regex(F.col("term")).alias("regex")
+    chosen = Lookup(rarest.select("term", regex, "rarest.gram", "rarest.run"), "gram")
 
     # A row counts once, at the gram's first place in it. Cheap tests come before the pattern.
     is_first_place = F.position("gram", "all_text") == F.col("place")
-    is_match = any_of(matches_search(F.col(text), F.col("term")) for text in texts)
+    is_match = any_of(matches_search(F.col(text), F.col("term"), F.col("regex")) for text in texts)
     return (
         chosen.attach(postings, "inner")
-        .where(is_first_place & F.contains("all_text", "run") & is_match)
+        .where(F.contains("all_text", "run") & is_first_place & is_match)
         .groupBy("term")
         .agg(F.count("*").alias("n_matches"), F.min("id").alias("first_id"))
     )

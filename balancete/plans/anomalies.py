@@ -57,9 +57,10 @@ def _shapes(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     # One level of the chart per quarter: an insurer's rows are few, whatever its sub-accounts.
     labelled = with_labels(moved.where(F.col("movement") > 0), registry, "modalidade")
     size = F.sum("movement").over(Window.partitionBy(*STATEMENT_KEY)).cast("double")
+    n_past = F.dense_rank().over(Window.partitionBy("insurer").orderBy("quarter_start")) - 1
     return (
         labelled.repartition("insurer")
-        .withColumn("size", size)
+        .withColumns({"size": size, "n_past": n_past})
         .withColumn("root", F.sqrt(F.col("movement") / F.col("size")))
         .withColumn("past_roots", F.sum("root").over(_earlier("insurer", "account")))
         .fillna({"past_roots": 0.0})
@@ -78,16 +79,13 @@ def _signals(shapes: DataFrame) -> DataFrame:
     peers = peers.withColumn("peer_square", F.sum(F.pow("peer_root", 2)).over(group))
     compared = Lookup(peers.drop("roots", "shares"), *_PEER_GROUP, "account").attach(shapes)
 
-    n_past = F.dense_rank().over(Window.partitionBy("insurer").orderBy("quarter_start")) - 1
     expected = F.coalesce(F.try_divide("past_roots", "n_past"), "peer_root")
-    statements = (
-        compared.withColumn("n_past", n_past)
-        .groupBy(*STATEMENT_KEY, "modalidade", "size", "n_past", "peer_square")
-        .agg(
-            F.sum(root * F.col("past_roots")).alias("past_dot"),
-            F.sum(root * F.col("peer_root")).alias("peer_dot"),
-            F.max_by("account", F.struct(F.round(root - expected, 9), "account")).alias("odd_account"),
-        )
+    excess = F.struct(F.round(root - expected, 9), "account")
+    statements = compared.groupBy(*STATEMENT_KEY, "modalidade", "size", "n_past").agg(
+        F.max("peer_square").alias("peer_square"),
+        F.sum(root * F.col("past_roots")).alias("past_dot"),
+        F.sum(root * F.col("peer_root")).alias("peer_dot"),
+        F.max_by("account", excess).alias("odd_account"),
     )
 
     # Adding a unit vector to a sum raises its squared length by 1 plus twice their dot product.

@@ -6,11 +6,14 @@ may have many rows. Its current row is the one loaded last.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.periods import ALL_TIME, Period
 from balancete.functions.values import TOTAL
+from balancete.operators.lookup import Lookup
 from balancete.plans import entries
 
 STATEMENT_KEY = ("insurer", "quarter_start")
@@ -19,6 +22,8 @@ ACCOUNT_KEY = (*STATEMENT_KEY, "account")
 # An account's current row is the greatest by these; the balances only break ties.
 RECENCY = ("loaded_at", "closing", "opening")
 
+_AS_WRITTEN = ("reg_ans", "data")
+
 
 def newest_first() -> list[Column]:
     """The order that puts an account's current row first."""
@@ -43,7 +48,11 @@ def current_balances(ledger: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 
 def restatements(ledger: DataFrame) -> DataFrame:
     """Every load that gave an account another closing balance than the load before."""
-    rows = entries.with_balances(entries.filed_rows(entries.with_account(ledger)), "closing")
+    reloaded = _reloaded_statements(ledger).attach(
+        entries.with_account(ledger).select(*_AS_WRITTEN, "account", "vl_saldo_final", "loaded_at"),
+        "left_semi",
+    )
+    rows = entries.with_balances(entries.filed_rows(reloaded), "closing")
     versions = rows.groupBy(*ACCOUNT_KEY, "loaded_at").agg(F.max("closing").alias("closing"))
     by_load = Window.partitionBy(*ACCOUNT_KEY).orderBy("loaded_at")
     compared = versions.select(
@@ -55,15 +64,47 @@ def restatements(ledger: DataFrame) -> DataFrame:
     return where_different(compared, "closing", "previous_closing")
 
 
+def _reloaded_statements(ledger: DataFrame) -> Lookup:
+    """The statements that came in more than one load, under each spelling of key and date.
+
+    They are few and cheap to find, which spares parsing and shuffling all other rows.
+    """
+    spellings = ledger.groupBy(*_AS_WRITTEN).agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
+    )
+    statement = Window.partitionBy(*STATEMENT_KEY)
+    is_reloaded = F.min("first_load").over(statement) < F.max("last_load").over(statement)
+    flagged = entries.filed_rows(spellings).withColumn("is_reloaded", is_reloaded)
+    return Lookup(flagged.where("is_reloaded").select(*_AS_WRITTEN), *_AS_WRITTEN)
+
+
 def continuity_breaks(ledger: DataFrame) -> DataFrame:
     """Accounts that open with another balance than they closed the quarter before with.
 
-    Revenue and expenses restart each year, so first quarters are not checked.
+    Revenue and expenses restart each year, so first quarters are not checked. Putting a year's
+    current rows side by side needs one shuffle, where a window over them would need a second.
     """
-    within_year = Window.partitionBy("insurer", "account", F.year("quarter_start"))
-    quarter_before = within_year.orderBy(F.quarter("quarter_start")).rangeBetween(-1, -1)
-    compared = current_balances(ledger).select(
-        *ACCOUNT_KEY, "opening", F.max("closing").over(quarter_before).alias("previous_closing")
+    quarters = {number: f"q{number}" for number in range(1, 5)}
+    row = F.struct(*RECENCY, "quarter_start")
+    current = (
+        F.max(F.when(F.col("quarter") == number, row)).alias(name)
+        for number, name in quarters.items()
+    )
+    handovers = (
+        F.struct(
+            f"{later}.quarter_start",
+            f"{later}.opening",
+            F.col(f"{earlier}.closing").alias("previous_closing"),
+        )
+        for earlier, later in pairwise(quarters.values())
+    )
+    compared = (
+        account_rows(ledger)
+        .withColumn("quarter", F.quarter("quarter_start"))
+        .groupBy("insurer", "account", F.year("quarter_start"))
+        .agg(*current)
+        .select("insurer", "account", F.inline(F.array(*handovers)))
+        .select(*ACCOUNT_KEY, "opening", "previous_closing")
     )
     return where_different(compared, "opening", "previous_closing")
 

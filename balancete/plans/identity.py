@@ -101,19 +101,10 @@ def assign_companies(registry: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     records = stage(with_serial_ids(stage(both), [*FILE_ORDER, "id"], name="record_no"))
     evidence = stage(records.select(F.col("record_no").alias("node"), *_evidence()))
-
-    # Two names that are a typo apart also go by a joint name, in which their records agree.
-    names = stage(evidence.select(F.col("name").alias("text")).dropna().distinct())
-    pair = F.array("text_a", "text_b")
-    typos = near_pairs(names, MAX_TYPOS).select(
-        F.explode(pair).alias("name"), F.array_join(pair, "/").alias("joint_name")
-    )
-    renamed = Lookup(typos, "name").attach(evidence, "inner").withColumn("name", F.col("joint_name"))
-    evidence = evidence.unionByName(renamed.select(*evidence.columns))
-
-    keys = F.array(*(_match_key(fields) for fields in sufficient_evidence()))
-    members = evidence.select("node", F.explode(keys).alias("value")).dropna()
-    companies = connected_components(link_by_shared_value(members))
+    field_sets = sufficient_evidence()
+    exact = _match_keys(evidence, field_sets)
+    retyped = _match_keys(_under_near_names(evidence), [s for s in field_sets if "name" in s])
+    companies = connected_components(link_by_shared_value(exact, guests=retyped))
     return records.join(companies, F.col("record_no") == F.col("node"), "left").select(
         F.coalesce("component", "record_no").alias("company_no"), *records.columns
     )
@@ -153,6 +144,28 @@ def _evidence() -> list[Column]:
     return [F.nullif(value, F.lit("")).alias(name) for name, value in comparable.items()]
 
 
+def _under_near_names(evidence: DataFrame) -> DataFrame:
+    """Repeat each record under every more common name that is within ``MAX_TYPOS`` of its own.
+
+    One side of a pair is enough to link it, so the records of a hot name are never multiplied.
+    """
+    names = stage(evidence.groupBy(F.col("name").alias("text")).count().dropna())
+    pairs = (
+        near_pairs(names, MAX_TYPOS)
+        .join(names.toDF("text_a", "count_a"), "text_a")
+        .join(names.toDF("text_b", "count_b"), "text_b")
+    )
+    pair = F.array("text_a", "text_b")
+    rarer_first = F.when(F.col("count_a") <= F.col("count_b"), pair).otherwise(F.reverse(pair))
+    typos = Lookup(pairs.select(rarer_first[0], rarer_first[1]).toDF("name", "near_name"), "name")
+    return typos.attach(evidence, "inner").withColumn("name", F.col("near_name"))
+
+
+def _match_keys(evidence: DataFrame, field_sets: list[tuple[str, ...]]) -> DataFrame:
+    keys = F.array(*map(_match_key, field_sets))
+    return evidence.select("node", F.explode(keys).alias("value")).dropna()
+
+
 def _match_key(fields: tuple[str, ...]) -> Column:
     """A 128-bit digest of the fields and their values; null if a value is missing."""
     halves = (F.xxhash64(F.lit(f"{half} {fields}"), *fields).alias(half) for half in ("high", "low"))

@@ -240,10 +240,14 @@ def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def left_join_trimmed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ledger row paired with every registry row of its number; unmatched rows stay."""
+    """Each registration number as the ledger spells it, with every registry row that it meets.
+
+    Unmatched numbers stay. Ledger rows are counted first, so a hot number multiplies nothing.
+    """
     data = Dataset(spark, folder)
-    labels = data.registry.select(F.trim("registro_ans").alias("key"), "id", "cnpj", "razao_social")
-    return Lookup(labels, "key").attach(data.ledger.withColumn("key", F.trim("reg_ans"))).drop("key")
+    spellings = data.ledger.groupBy("reg_ans").agg(F.count("*").alias("n_rows"))
+    paired = spellings.join(data.registry, F.trim("reg_ans") == F.trim("registro_ans"), "left")
+    return paired.select("reg_ans", "n_rows", "id", "cnpj", "razao_social")
 
 
 def fill_label(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,8 +73,9 @@ SCALAR_SUBQUERY = _rows(
 )
 
 LEFT_JOIN_TRIMMED = """
-SELECT l.*, id, cnpj, razao_social
-FROM ledger_lines l LEFT JOIN insurer_registry ON trim(reg_ans, ' ') = trim(registro_ans, ' ')
+SELECT reg_ans, count(*) AS n_rows, id, cnpj, razao_social
+FROM ledger_lines LEFT JOIN insurer_registry ON trim(reg_ans, ' ') = trim(registro_ans, ' ')
+GROUP BY ALL
 """
 
 FILL_LABEL = f"SELECT id, {label('cnpj')}, {label('razao_social')} FROM insurer_registry r"

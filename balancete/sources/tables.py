@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,15 +90,13 @@ class Table:
 
         The other files stay as they are, so a small correction to a large table writes little.
         """
-        stored = self.read()
-        located = stored.select(*wanted.keys, F.col("_metadata.file_path").alias("_file"))
+        located = self.read().select(*wanted.keys, F.col("_metadata.file_path").alias("_file"))
         for name in set(self._partition_by) & set(wanted.keys):
             values = wanted.table.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
             located = located.where(F.col(name).cast("string").isin(values))
         hits = wanted.attach(located, "left_semi").select("_file").distinct()
         touched = {self._part_name(row["_file"]) for row in hits.collect()}
-        kept = sorted({self._part_name(uri) for uri in stored.inputFiles()} - touched)
-        self._write(kept if touched else self._parts, change(self._read(sorted(touched))))
+        self._write(self._parts_without(touched), change(self._read(sorted(touched))))
 
     def catch_up(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table filled with what ``derive`` makes of the rows of ``source``.
@@ -114,6 +113,13 @@ class Table:
         else:
             self.replace(derive(source.read()), marks)
 
+    def _parts_without(self, files: set[str]) -> list[str]:
+        """The parts with these files left out. Only a folder that loses one is listed in detail."""
+        paths = {path for file in files for path in accumulate(file.split("/"), "{}/{}".format)}
+        opened = self._read([part for part in self._parts if part in paths])
+        others = {self._part_name(uri) for uri in opened.inputFiles()} - files
+        return [part for part in self._parts if part not in paths] + sorted(others)
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if self._partition_by and parts:

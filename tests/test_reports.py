@@ -113,7 +113,13 @@ def test_reports_read_only_their_quarters_and_columns_of_the_typed_ledger(typed)
 
 
 def test_analyses_give_the_same_on_the_typed_ledger(data, typed):
-    for plan in (claims.quarterly_claims, balances.current_balances, claims.loss_ratios):
+    for plan in (
+        claims.quarterly_claims,
+        claims.loss_ratios,
+        balances.current_balances,
+        balances.restatements,
+        balances.continuity_breaks,
+    ):
         assert_same_rows(plan(typed), plan(data.ledger))
 
 
