@@ -27,7 +27,9 @@ _UNPACKED_COLUMNS = """
 
 
 @temporary_stages()
-def write_plan(pages: DataFrame, held: DataFrame, plan: Table, year: int | None = None) -> DataFrame:
+def write_plan(
+    pages: DataFrame, held: DataFrame, plan: Table, year: int | None = None
+) -> DataFrame:
     """Store the ``link`` and ``destination`` of every file still to be downloaded in ``year``.
 
     The year is by default the current one. Listings that failed or have no links do not stop the
@@ -36,7 +38,9 @@ def write_plan(pages: DataFrame, held: DataFrame, plan: Table, year: int | None
     current = stage(listings.current_listings(pages, year))
     empty = publish(listings.link_counts(current).where("is_empty"), plan.companion(EMPTY_LISTINGS))
     if n_empty := empty.count():
-        log.warning("%d listings failed or have no links: %s/%s", n_empty, plan.path, EMPTY_LISTINGS)
+        log.warning(
+            "%d listings failed or have no links: %s/%s", n_empty, plan.path, EMPTY_LISTINGS
+        )
     pending = listings.pending_files(listings.file_links(current), held)
     return publish(pending.withColumn("destination", F.concat_ws("/", *listings.FILE_KEY)), plan)
 

@@ -28,7 +28,9 @@ from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table
 
 
-def load_folder(spark: SparkSession, folder: str, table: str, delimiter: str = DELIMITER) -> DataFrame:
+def load_folder(
+    spark: SparkSession, folder: str, table: str, delimiter: str = DELIMITER
+) -> DataFrame:
     """Load a folder of registry files into the table at ``table``; see ``load_files``."""
     return load_files(read_folder(spark, folder), Table(spark, table), delimiter)
 
@@ -103,13 +105,12 @@ def refresh(files: DataFrame, registry: Table, delimiter: str = DELIMITER) -> Da
     }
     if "other_fields" in records.columns:
         supplied["other_fields"] = F.col("other_fields").isNotNull()
-    patch = F.struct(
-        *(latest_patch(column(name), when, FILE_ORDER).alias(name) for name, when in supplied.items())
+    patches = (
+        latest_patch(column(name), when, FILE_ORDER).alias(name) for name, when in supplied.items()
     )
+    first_seen = F.min(F.struct(*FILE_ORDER)).alias("_first")
     per_key = clean_records(records.where(key.isNotNull())).groupBy(key.alias("_key"))
-    changes = Lookup(
-        per_key.agg(patch.alias("_patch"), F.min(F.struct(*FILE_ORDER)).alias("_first")), "_key"
-    )
+    changes = Lookup(per_key.agg(F.struct(*patches).alias("_patch"), first_seen), "_key")
 
     registry.create(StructType.fromDDL("id bigint, registro_ans string"))
     stored = registry.read().withColumn("_key", key)

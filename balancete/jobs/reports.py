@@ -29,7 +29,8 @@ def publish_from_folders(
     delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Run ``publish_from_files`` on the two download folders."""
-    archives, registry_files = read_folder(spark, archive_folder), read_folder(spark, registry_folder)
+    archives = read_folder(spark, archive_folder)
+    registry_files = read_folder(spark, registry_folder)
     return publish_from_files(archives, registry_files, output, as_of, delimiter)
 
 

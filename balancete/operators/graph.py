@@ -85,7 +85,9 @@ def _offer_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Within each run of edges, offer each node the least-ranked one it is connected to."""
     for run in _runs(batches):
         a, b, rank_a, rank_b = (values.to_numpy() for values in run.columns)
-        ranks, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+        ranks, first, ends = np.unique(
+            np.r_[rank_a, rank_b], return_index=True, return_inverse=True
+        )
         nodes, roots = np.r_[a, b][first], np.arange(len(ranks))
         left, right = np.split(ends, 2)
         while (left != right).any():

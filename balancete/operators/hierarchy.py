@@ -50,23 +50,23 @@ class CodeTree:
         Codes are unique in a scope and values are not null. A row's parent is its longest ancestor
         that has a row in the same scope.
         """
-        code, key = self.code, [*scope, self.code]
+        code, key, totals = self.code, [*scope, self.code], ("n_children", "children_total")
 
         def summed(reports: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in ("n_children", "children_total"))
+            sums = (F.sum(name).alias(name) for name in totals)
             return reports.groupBy(*key).agg(F.max(value).alias(value), *sums)
 
         # Every row reports to its own code, and to its nearest ancestor in the tree.
         as_itself = (code, value, F.lit(0), F.lit(None))
         as_child = (F.get("ancestors", 0), F.lit(None), F.lit(1), value)
-        both = F.stack(F.lit(2), *as_itself, *as_child).alias(code, value, "n_children", "children_total")
+        both = F.stack(F.lit(2), *as_itself, *as_child).alias(code, value, *totals)
         reports = self._ancestry.attach(rows.select(*key, value)).select(*scope, both)
         nodes = stage(summed(reports.dropna(subset=code)))
         present = nodes.where(F.col(value).isNotNull())
 
         # Now and then a scope lacks that ancestor. Its totals move on to the next that is there.
-        stranded = self._ancestry.attach(nodes.where(F.col(value).isNull()))
+        stranded = self._ancestry.attach(nodes.where(F.col(value).isNull()).drop(value))
         offers = stranded.withColumnRenamed(code, "_from").withColumn(code, F.explode("ancestors"))
-        takers = Lookup(offers.drop("ancestors", value), *key).attach(present.select(*key, value), "inner")
+        takers = Lookup(offers.drop("ancestors"), *key).attach(present.drop(*totals), "inner")
         moved = first_per_group(takers, [*scope, "_from"], [F.desc(code)]).drop("_from")
         return summed(present.where(F.col("n_children") > 0).unionByName(moved))

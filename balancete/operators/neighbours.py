@@ -53,7 +53,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     by_vector = Lookup(askers.join(answers, "id").select("vector", "best"), "vector")
     others = F.filter("best", lambda found: found["neighbour"] != F.col("id"))
     ranked = by_vector.attach(points).select("id", F.posexplode(F.slice(others, 1, k)))
-    return ranked.select("id", (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance")
+    return ranked.select(
+        "id", (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance"
+    )
 
 
 def _sample_pivots(distinct_sites: DataFrame, cell_size: int) -> Broadcast:

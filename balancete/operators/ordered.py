@@ -7,7 +7,6 @@ own and then corrected with one value that is carried over from the slices befor
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -107,11 +106,12 @@ def with_serial_ids(
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # This id rises by one from row to row of a slice, and jumps between slices.
-    sliced = stage(ranged.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    shifts, next_id = {}, after + 1
-    for number, first, size in sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()):
-        shifts[number] = next_id - first
-        next_id += size
-    by_slice = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
-    shift = F.from_json(F.lit(by_slice), "array<bigint>")[F.col(_SLICE)]
-    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
+    raw_ids = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = stage(ranged.withColumns(raw_ids))
+
+    # One row per slice.
+    slices = sliced.groupBy(_SLICE).agg(F.max(name).alias("last"), F.count("*").alias("size"))
+    shift = after + F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
+    shifts = F.broadcast(slices.select(_SLICE, shift.alias(_CARRIED)))
+    numbered = sliced.join(shifts, _SLICE).withColumn(name, F.col(name) + F.col(_CARRIED))
+    return numbered.drop(_SLICE, _CARRIED)

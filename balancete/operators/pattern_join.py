@@ -76,7 +76,9 @@ def _count_by_length(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) ->
 
 
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row for every ``gram`` of ``width`` characters in its text, with its ``place``."""
+    """Repeat each row for every ``place`` in its text, with the ``gram`` of ``width`` there."""
     last_place = F.length(text) - F.col("width") + 1
-    places = rows.where(last_place >= 1).withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
+    places = rows.where(last_place >= 1).withColumn(
+        "place", F.explode(F.sequence(F.lit(1), last_place))
+    )
     return places.withColumn("gram", F.substr(text, "place", "width"))

@@ -24,9 +24,9 @@ def discrete_percentiles(
         .withColumn("_so_far", F.sum("_n").over(group.orderBy("_value")))
         .withColumn("count", F.sum("_n").over(group))
     )
-    return histogram.groupBy(*keys, "count").agg(
-        *(
-            F.min(F.when(F.col("_so_far") * 100 >= F.col("count") * percent, F.col("_value"))).alias(name)
-            for name, percent in percents.items()
-        )
-    )
+
+    def least_value(percent: int) -> Column:
+        return F.min(F.when(F.col("_so_far") * 100 >= F.col("count") * percent, F.col("_value")))
+
+    values = (least_value(percent).alias(name) for name, percent in percents.items())
+    return histogram.groupBy(*keys, "count").agg(*values)

@@ -87,7 +87,9 @@ def top_rolling_claims(
     covered = Period(periods.shift_months(first, -months), last + timedelta(days=1))
     daily = entries.claims_rows(ledger, covered).groupBy("insurer", "date")
     every_as_of = F.sequence(date_literal(first), date_literal(last), F.expr("INTERVAL 1 MONTH"))
-    windows = F.filter(every_as_of, lambda end: F.col("date").between(F.add_months(end, -months), end))
+    windows = F.filter(
+        every_as_of, lambda end: F.col("date").between(F.add_months(end, -months), end)
+    )
     totals = (
         daily.agg(total("claims").alias("claims"))
         .withColumn("as_of", F.explode(windows))

@@ -103,7 +103,9 @@ def header_variation(
     headers = ledger.withColumn("source", F.lit("ledger")).union(
         registry.withColumn("source", F.lit("registry"))
     )
-    names = headers.select("source", "modified_at", F.posexplode(F.arrays_zip("header", "spellings")))
+    names = headers.select(
+        "source", "modified_at", F.posexplode(F.arrays_zip("header", "spellings"))
+    )
     columns = names.groupBy("source", F.col("col.header").alias("column_name")).agg(
         F.count("*").alias("n_files"),
         F.count_if(F.col("pos") == 0).alias("n_first"),

@@ -14,7 +14,12 @@ from balancete.operators.edit_distance import near_pairs
 from balancete.operators.graph import connected_components, link_by_shared_value
 from balancete.operators.lookup import Lookup
 from balancete.operators.ordered import with_serial_ids
-from balancete.plans.registry import FILE_ORDER, IDENTIFIER_LENGTHS, SALES_REGION, repaired_identifier
+from balancete.plans.registry import (
+    FILE_ORDER,
+    IDENTIFIER_LENGTHS,
+    SALES_REGION,
+    repaired_identifier,
+)
 from balancete.schema import REGISTRY_COLUMNS
 from balancete.scratch import stage
 
@@ -36,8 +41,8 @@ SAME_COMPANY_WEIGHT = 7
 
 def similar_names(registry: DataFrame, max_edits: int = MAX_TYPOS) -> DataFrame:
     """All pairs of folded legal names within ``max_edits``, with the first id that bears each."""
-    folded = registry.groupBy(fold(F.col("razao_social")).alias("text")).agg(F.min("id").alias("id"))
-    names = stage(folded).where(F.col("text") != "")
+    by_name = registry.groupBy(fold(F.col("razao_social")).alias("text"))
+    names = stage(by_name.agg(F.min("id").alias("id"))).where(F.col("text") != "")
     pairs = near_pairs(names, max_edits).toDF("name_a", "name_b", "distance")
     return (
         pairs.join(names.toDF("name_a", "id_a"), "name_a")
@@ -168,5 +173,7 @@ def _match_keys(evidence: DataFrame, field_sets: list[tuple[str, ...]]) -> DataF
 
 def _match_key(fields: tuple[str, ...]) -> Column:
     """A 128-bit digest of the fields and their values; null if a value is missing."""
-    halves = (F.xxhash64(F.lit(f"{half} {fields}"), *fields).alias(half) for half in ("high", "low"))
+    halves = (
+        F.xxhash64(F.lit(f"{half} {fields}"), *fields).alias(half) for half in ("high", "low")
+    )
     return F.when(all_of(F.col(name).isNotNull() for name in fields), F.struct(*halves))

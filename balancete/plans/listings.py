@@ -136,7 +136,9 @@ def stale_files(pages: DataFrame, held: DataFrame) -> DataFrame:
         F.regexp_extract("trailer", _TIME_AND_SIZE, 1).try_cast("timestamp_ntz").alias("listed_at"),
         F.regexp_extract("trailer", _TIME_AND_SIZE, 2).try_cast("bigint").alias("listed_size"),
     )
-    newest = first_per_group(entries.dropna(), FILE_KEY, [F.desc("listed_at"), F.desc("listed_size")])
+    newest = first_per_group(
+        entries.dropna(), FILE_KEY, [F.desc("listed_at"), F.desc("listed_size")]
+    )
     reason = F.when(F.col("listed_at") > F.col("saved_at"), "outdated").when(
         F.col("size_bytes") != F.col("listed_size"), "wrong_size"
     )

@@ -43,7 +43,9 @@ def outlying_quarters(ledger: DataFrame, deviations: int = 5) -> DataFrame:
     )
     series = series.where(F.size("quarters") >= _QUARTERS_FOR_A_USUAL_LEVEL)
     series = with_computed(series, median_2=twice_median(F.col("quarters.claims")))
-    distances_2 = F.transform("quarters.claims", lambda claims: F.abs(claims * 2 - F.col("median_2")))
+    distances_2 = F.transform(
+        "quarters.claims", lambda claims: F.abs(claims * 2 - F.col("median_2"))
+    )
     series = with_computed(series, mad_4=twice_median(distances_2))
     return (
         series.select("insurer", F.inline("quarters"), "median_2", "mad_4")
@@ -72,7 +74,9 @@ def forecast(ledger: DataFrame, quarter: date) -> DataFrame:
     history = (
         known.where(F.col("age") > 0)
         .groupBy("insurer")
-        .agg(F.collect_list(F.struct("age", F.col("claims").cast("double").alias("y"))).alias("past"))
+        .agg(
+            F.collect_list(F.struct("age", F.col("claims").cast("double").alias("y"))).alias("past")
+        )
         .where(F.size("past") >= _QUARTERS_FOR_A_FIT)
     )
 

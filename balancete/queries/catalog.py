@@ -23,7 +23,9 @@ from balancete.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (listings, loading, reports, search, registry, claims, ledger, quality, models, streams, steps)
+_MODULES = (
+    listings, loading, reports, search, registry, claims, ledger, quality, models, streams, steps
+)
 
 
 def all_queries() -> dict[str, Query]:

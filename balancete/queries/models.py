@@ -32,7 +32,9 @@ def predict_modality(spark: SparkSession, folder: str, year: int = LAST_YEAR) ->
     return mixes.predicted_modalities(mixes.account_mixes(data.ledger, year), data.registry)
 
 
-def filing_stop_risk(spark: SparkSession, folder: str, quarter: date = date(2023, 10, 1)) -> DataFrame:
+def filing_stop_risk(
+    spark: SparkSession, folder: str, quarter: date = date(2023, 10, 1)
+) -> DataFrame:
     """The risk that an insurer stops filing within a year, beside what really happened."""
     return stop_risk.stop_risks(Dataset(spark, folder).ledger, quarter)
 

@@ -15,7 +15,9 @@ from balancete.sources.dataset import Dataset
 from balancete.sources.tables import publish
 
 # The columns by which an insurer is known and reached.
-CONTACT_COLUMNS = ("id", "registro_ans", "cnpj", "razao_social", "nome_fantasia", "uf", "telefone", "site")
+CONTACT_COLUMNS = (
+    "id", "registro_ans", "cnpj", "razao_social", "nome_fantasia", "uf", "telefone", "site"
+)
 
 
 def upsert_registry_by_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,10 @@ def top_claims_latest_published(
 
 
 def top_claims_rolling_history(
-    spark: SparkSession, folder: str, first: date = date(2022, 1, 15), last: date = date(2025, 6, 15)
+    spark: SparkSession,
+    folder: str,
+    first: date = date(2022, 1, 15),
+    last: date = date(2025, 6, 15),
 ) -> DataFrame:
     """The top ten by claims over a three-month window that moves month by month."""
     return claims.top_rolling_claims(Dataset(spark, folder).ledger, first, last)
@@ -61,4 +64,6 @@ def top_claims_corrected(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def files_to_reports(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Load the raw archives and registry files, then publish the three top-ten reports."""
     data = Dataset(spark, folder)
-    return publish_from_files(data.archives, data.registry_files, new_folder(spark, "reports"), as_of)
+    return publish_from_files(
+        data.archives, data.registry_files, new_folder(spark, "reports"), as_of
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from balancete.functions import periods, values
 from balancete.jobs.ledger import create_ledger
 from balancete.operators import merge
-from balancete.operators.lookup import Lookup
 from balancete.operators.ordered import with_serial_ids
 from balancete.operators.ranking import first_per_group
 from balancete.plans import entries, listings, registry, reports, search
@@ -112,13 +111,17 @@ def truncate_fields(spark: SparkSession, folder: str) -> DataFrame:
 def guard_int64(spark: SparkSession, folder: str) -> DataFrame:
     """The sales regions of the registry files, as written and as 64-bit integers."""
     written = F.col(registry.SALES_REGION)
-    records = csv_scan(spark, folder).select(*registry.FILE_ORDER, written.alias("written"), written)
+    records = csv_scan(spark, folder).select(
+        *registry.FILE_ORDER, written.alias("written"), written
+    )
     return registry.clean_records(records)
 
 
 def surrogate_id(spark: SparkSession, folder: str) -> DataFrame:
     """The serial id that each record of the registry files gets in an empty registry."""
-    return with_serial_ids(csv_scan(spark, folder).select(*registry.FILE_ORDER), registry.FILE_ORDER)
+    return with_serial_ids(
+        csv_scan(spark, folder).select(*registry.FILE_ORDER), registry.FILE_ORDER
+    )
 
 
 def create_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +199,7 @@ def date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shift_months(spark: SparkSession, folder: str, months: int = -3) -> DataFrame:
-    """Every date in the ledger moved by calendar months, by default to its rolling period's start."""
+    """Every date in the ledger moved by calendar months, by default three back."""
     return parse_date(spark, folder).withColumn("shifted", F.add_months("date", months))
 
 

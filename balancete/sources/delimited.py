@@ -172,7 +172,7 @@ class DelimitedFiles:
         )
 
     def counts(self) -> DataFrame:
-        """Per ``source_file``: whether it ``is_corrupt``, and its good and bad members and records."""
+        """Per ``source_file``: whether it ``is_corrupt``, and counts of members and records."""
         is_member = F.col("encoding").isNotNull() & F.col("first_row_no").isNull()
         n_rejected = F.array_size(F.filter("records", self._is_rejected))
         return self.blocks.groupBy("source_file").agg(

@@ -12,7 +12,11 @@ from balancete.streaming.sink import Batch, start
 
 
 def queue_new_files(
-    pages: DataFrame, held: DataFrame, queue: Table, year: int | None = None, every: str | None = None
+    pages: DataFrame,
+    held: DataFrame,
+    queue: Table,
+    year: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each wanted file that is not held to a download queue, when it is first seen."""
     links = listings.file_links(listings.read_listings(listings.wanted_listings(pages, year)))

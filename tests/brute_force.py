@@ -80,7 +80,9 @@ def archive_members(files: list[dict]) -> list[ParsedFile]:
             zipped = zipfile.ZipFile(io.BytesIO(source["content"]))
             contents = {name: zipped.read(name) for name in sorted(zipped.namelist())}
         except (zipfile.BadZipFile, zlib.error):
-            members.append(ParsedFile(source["path"], None, source["modified_at"], fault="bad_archive"))
+            members.append(
+                ParsedFile(source["path"], None, source["modified_at"], fault="bad_archive")
+            )
         else:
             members += [parse_file(source, n, d) for n, d in contents.items() if n.endswith(".csv")]
     return members

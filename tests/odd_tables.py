@@ -18,7 +18,8 @@ DATES = [f"{year}-{month:02d}-01" for year in (2022, 2023, 2024) for month in (1
 ODD_DATES = [
     None, "", "2024-02-30", "2024-02-29", "01/10/2024", " 31/12/2024 ", "31/02/2024", "2024-1-1",
     " 2024-10-01", "2024-12-31 ", "2024-10-01\t", "2024-10-01\n", "2024-10-01 00:00", "2024-11-14",
-    "2024-11-15", "2025-01-01", "2025-06-15", "2025-07-01", "2044-10-01", "0000-00-00", "2021-10-15",
+    "2024-11-15", "2025-01-01", "2025-06-15", "2025-07-01", "2044-10-01", "0000-00-00",
+    "2021-10-15",
 ]
 AMOUNTS = ["0", "10,00", "-10,00", "25,5", "-300,25", "-1000.75", "7", "-42,42"]
 ODD_AMOUNTS = [
@@ -45,8 +46,12 @@ NAMES = [
 ]
 TERMS = [
     None, "", " ", "saúde", "SAÚDE", "saude", "sa_de", "100%", "100\\%", "100\\", "\\", "\\\\", "%",
-    "_", "__%_", "_" * 16, "\\_med", "\\a\\l", "a%a%ltda", "' OR 1=1 --", "a.f", "(", "[a-z]", "\\E",
-    "\\Q", "$1", "😀", "险 _", "ta_sa", " sorisso ", "odontu", "alfs", "xyzzyx", "orris", "ltdaa",
+    "_", "__%_", "_" * 16, "\\_med", "\\a\\l", "a%a%ltda", "' OR 1=1 --", "a.f", "(", "[a-z]",
+    "\\E", "\\Q", "$1", "😀", "险 _", "ta_sa", " sorisso ", "odontu", "alfs", "xyzzyx", "orris",
+    "ltdaa",
+]
+REGIONS = [
+    None, "4", " 03", "-4.9", ".5", "4,5", "todas", str(2**63), f"{2**63 - 1}.9", str(-(2**63)),
 ]
 TIMES = [datetime(2022, 1, 1) + timedelta(days=days, hours=days % 5) for days in range(0, 1200, 90)]
 
@@ -88,7 +93,9 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     return {
         "ledger_lines": _ledger(random),
-        "insurer_registry": [_registry_row(random) | {"id": id} for id in [*range(-2, 90, 2), 2**40]],
+        "insurer_registry": [
+            _registry_row(random) | {"id": id} for id in [*range(-2, 90, 2), 2**40]
+        ],
         "registry_updates": [_update(random, seq) for seq in random.sample(range(1000), 200)],
         "ledger_archives": _archives(random),
         "registry_files": _registry_files(random),
@@ -134,16 +141,16 @@ def _registry_row(random: Random) -> dict:
         "razao_social": random.choice(NAMES),
         "nome_fantasia": random.choice(NAMES),
         "modalidade": random.choice([None, "Cooperativa", "Seguradora", "NÃO INFORMADO"]),
-        "logradouro": random.choice([None, "", "Rua A; 1\r\nsala \"2\"", "Rua\x01/\\" + "b" * 5000]),
+        "logradouro": random.choice(
+            [None, "", "Rua A; 1\r\nsala \"2\"", "Rua\x01/\\" + "b" * 5000]
+        ),
         "cidade": random.choice([None, "Vila", " São João "]),
         "uf": random.choice([None, "", "SP", "sp", "RJ"]),
         "cep": random.choice(numbers),
         "telefone": random.choice(numbers),
         "fax": random.choice(numbers),
         "endereco_eletronico": _mostly(random, [None, " "], ["a@b.example", " A@B.example", "003"]),
-        "regiao_de_comercializacao": random.choice(
-            [None, "4", " 03", "-4.9", ".5", "4,5", "todas", str(2**63), f"{2**63 - 1}.9", str(-(2**63))]
-        ),
+        "regiao_de_comercializacao": random.choice(REGIONS),
         "data_registro_ans": random.choice([None, "2001-02-03"]),
     }
 
@@ -174,19 +181,24 @@ def _delimited(random: Random, columns: tuple[str, ...], make_row) -> bytes:
             for text in texts
         )
 
-    records = [record([random.choice([name, name.upper(), f" {name.title()} "]) for name in header])]
+    records = [
+        record([random.choice([name, name.upper(), f" {name.title()} "]) for name in header])
+    ]
     for _ in range(random.choice([0, 5, 30, 30])):
         row = make_row(random)
         fields = [row.get(name, "x") for name in header]
         records.append(record(_mostly(random, [fields], [fields[:2], [*fields, ""], [], [" "]])))
-    text = random.choice(["\n", "\r\n"]).join(records) + _mostly(random, ["", "\n"], ['\n1;"cut\noff'])
+    text = random.choice(["\n", "\r\n"]).join(records)
+    text += _mostly(random, ["", "\n"], ['\n1;"cut\noff'])
     return text.encode(random.choice(["utf-8", "utf-8-sig", "latin-1"]), errors="replace")
 
 
 def _archives(random: Random) -> list[dict]:
     def member() -> tuple[str, bytes]:
         name = _mostly(random, ["a.csv", "b.csv"], ["sub/a.csv", "../é.csv", "C.CSV", "leia.txt"])
-        return name, _mostly(random, [_delimited(random, LEDGER_COLUMNS, _ledger_row)], [b"", b"\r\n"])
+        return name, _mostly(
+            random, [_delimited(random, LEDGER_COLUMNS, _ledger_row)], [b"", b"\r\n"]
+        )
 
     def some_archive() -> bytes:
         return archive(*(member() for _ in range(random.randint(1, 3))))

@@ -63,4 +63,6 @@ def test_commands_on_plain_parquet_tables(spark, run, sample, tmp_path):
     run("query", "top_claims_quarter", sample, "--output", tmp_path / "top")
     assert read_table(spark, f"{tmp_path}/top").count() == 10
     pages, held = f"{sample}/listing_pages.parquet", f"{sample}/held_files.parquet"
-    assert "holds 0 rows" not in run("plan-downloads", pages, held, tmp_path / "plan", "--year=2025")
+    assert "holds 0 rows" not in run(
+        "plan-downloads", pages, held, tmp_path / "plan", "--year=2025"
+    )

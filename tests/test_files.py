@@ -45,7 +45,9 @@ def test_records_are_found_wherever_the_blocks_are_cut(pieces, block_bytes):
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
     names = ["1.csv", "a b+%20é.csv", "2.CSV", "3.txt", "sub/4.csv"]
-    folder = write_files(tmp_path / "cadastro é", dict.fromkeys(names, "uf\nSP") | {"empty.csv": ""})
+    folder = write_files(
+        tmp_path / "cadastro é", dict.fromkeys(names, "uf\nSP") | {"empty.csv": ""}
+    )
     os.utime(f"{folder}/1.csv", (0, datetime(2024, 5, 6, 7, tzinfo=UTC).timestamp()))
     files = read_folder(spark, folder)
     assert files.where("path = '1.csv'").first().modified_at == datetime(2024, 5, 6, 7)

@@ -46,7 +46,9 @@ def test_lenient_amounts(spark):
 
 def test_dates(spark):
     strict = {" 2024-02-29 ": date(2024, 2, 29), "9999-12-31": date.max, "01/10/2024": None}
-    strict |= dict.fromkeys([None, "", "2024", "2024-1-01", "2023-02-29", "0000-01-01", "2024-10-01T"])
+    strict |= dict.fromkeys(
+        [None, "", "2024", "2024-1-01", "2023-02-29", "0000-01-01", "2024-10-01T"]
+    )
     assert_maps(spark, values.parse_date, strict)
     lenient = strict | {"01/10/2024": date(2024, 10, 1), "30/02/2024": None, "1/10/2024": None}
     assert_maps(spark, values.parse_date_leniently, lenient)
@@ -149,8 +151,13 @@ def test_anchors(spark):
         '<a href><a href=""><a hreflang="pt"><a>': ["", ""],
         '<a title="href=no" href="first" href="second">': ["first"],
         '<a href=" a\n.zip ">': ["a.zip"],
-        '<a href="?a=1&amp;amp;b&copy=2&lowbar;&#65;&#x42;&#0;&nada;">': ["?a=1&amp;b&copy=2_AB�&nada;"],
-        '1 < 2 <a href="a"><!-- <a href="b"> --><STYLE><a href="c"></style><a href="d">': ["a", "d"],
+        '<a href="?a=1&amp;amp;b&copy=2&lowbar;&#65;&#x42;&#0;&nada;">': [
+            "?a=1&amp;b&copy=2_AB�&nada;"
+        ],
+        '1 < 2 <a href="a"><!-- <a href="b"> --><STYLE><a href="c"></style><a href="d">': [
+            "a",
+            "d",
+        ],
         '<a href="a"><script>"<a href=b>"': ["a"],
         None: None,
     }
@@ -180,4 +187,6 @@ def test_links_resolve_like_the_examples_of_rfc_3986(spark):
         "g//H%2f?": "http://a/b/c/g//H%2f?",
     }
     assert_maps(spark, lambda href: urls.resolve_link(F.lit("http://a/b/c/d;p?q"), href), expected)
-    assert_maps(spark, lambda href: urls.resolve_link(F.lit("http://a#f"), href), {"g": "http://a/g"})
+    assert_maps(
+        spark, lambda href: urls.resolve_link(F.lit("http://a#f"), href), {"g": "http://a/g"}
+    )

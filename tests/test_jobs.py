@@ -50,7 +50,9 @@ def test_later_ledger_loads_add_only_new_archives_and_their_columns(spark, tmp_p
     ledger.load_folder(spark, folder, table, "|")
     write_files(folder, {"2.zip": archive(("a.csv", "Nota Interna|reg_ans\nx|2"))})
     stored = ledger.load_folder(spark, folder, table, "|", instalments=2)
-    assert_same_rows(stored.select("reg_ans", "nota interna"), [("1", None), ("1", None), ("2", "x")])
+    assert_same_rows(
+        stored.select("reg_ans", "nota interna"), [("1", None), ("1", None), ("2", "x")]
+    )
     assert_same_rows(
         read_table(spark, f"{table}/{FILE_REJECTS}").select("source_file", "reason", "raw"),
         [("1.zip", "too_many_fields", "1|2|3"), ("2.zip", "bad_archive", None)],
@@ -59,7 +61,9 @@ def test_later_ledger_loads_add_only_new_archives_and_their_columns(spark, tmp_p
 
 def test_registry_ids_continue_across_loads(spark, tmp_path):
     folder, table = tmp_path / "files", f"{tmp_path}/registry"
-    registry.load_folder(spark, write_files(folder, {"b.csv": "uf\nB1\nB2", "c.csv": "uf\nC"}), table)
+    registry.load_folder(
+        spark, write_files(folder, {"b.csv": "uf\nB1\nB2", "c.csv": "uf\nC"}), table
+    )
     stored = registry.load_folder(spark, write_files(folder, {"a.csv": "uf;site\nA;x"}), table)
     expected = [(1, "B1", None), (2, "B2", None), (3, "C", None), (4, "A", "x")]
     assert_same_rows(stored.select("id", "uf", "site"), expected)
@@ -68,10 +72,14 @@ def test_registry_ids_continue_across_loads(spark, tmp_path):
 def test_publishing_gives_the_same_tables_when_stopped_after_every_commit(spark, tmp_path):
     rows = f"{HEADER}\n2024-12-01;1;{CLAIM};5;2\nontem;1;x;1;1\n1;2;3;4;5;6"
     archives = write_files(tmp_path / "archives", {"1.zip": archive(("a.csv", rows))})
-    files = write_files(tmp_path / "files", {"a.csv": "registro_ans;razao_social\n1;OLD\n 1;NEW\n;;"})
+    files = write_files(
+        tmp_path / "files", {"a.csv": "registro_ans;razao_social\n1;OLD\n 1;NEW\n;;"}
+    )
 
     def publish(output: str):
-        return publish_from_folders(spark, archives, files, f"{tmp_path}/{output}", date(2025, 2, 15))
+        return publish_from_folders(
+            spark, archives, files, f"{tmp_path}/{output}", date(2025, 2, 15)
+        )
 
     assert sorted(tuples(publish("whole").select("razao_social", "total"))) == [
         ("NEW", -3), ("NEW", 3), ("NEW", 3),
@@ -93,14 +101,18 @@ def test_publishing_gives_the_same_tables_when_stopped_after_every_commit(spark,
         f"registry/{FILE_REJECTS}",
         "reports",
     ):
-        whole, stopped = (read_table(spark, f"{tmp_path}/{run}/{name}") for run in ("whole", "stopped"))
+        whole, stopped = (
+            read_table(spark, f"{tmp_path}/{run}/{name}") for run in ("whole", "stopped")
+        )
         assert not whole.isEmpty()
         assert_same_rows(stopped.drop("loaded_at"), whole.drop("loaded_at"))
 
 
 def test_a_republished_archive_is_replaced_wholly_and_once(spark, tmp_path):
     def delivery(day: datetime, **bodies: str):
-        files = [file(f"{n}.zip", archive(("a.csv", f"reg_ans\n{b}")), day) for n, b in bodies.items()]
+        files = [
+            file(f"{n}.zip", archive(("a.csv", f"reg_ans\n{b}")), day) for n, b in bodies.items()
+        ]
         return frame(spark, "ledger_archives", files)
 
     def stored_keys() -> list[str]:
@@ -162,7 +174,9 @@ def test_a_loaded_registry_can_be_refreshed(spark, tmp_path):
 
     table = Table(spark, tmp_path)
     registry.load_files(delivery("registro_ans;uf;cep\n1 ;SP;5"), table)
-    stored = registry.refresh(delivery("registro_ans;cep;regiao_de_comercializacao\n1;;4.9\n 2"), table)
+    stored = registry.refresh(
+        delivery("registro_ans;cep;regiao_de_comercializacao\n1;;4.9\n 2"), table
+    )
     assert_same_rows(
         stored.select("id", "registro_ans", "uf", "cep", "regiao_de_comercializacao"),
         [(1, "1 ", "SP", None, 4), (2, "2", None, None, None)],
@@ -181,7 +195,9 @@ def test_holding_the_planned_files_empties_the_plan(spark, sample, caplog):
 
 
 def test_json_escapes_only_what_it_must(spark, tmp_path):
-    rows = spark.createDataFrame([(2**62, '"\\/\n\x1f\x7fé😀 ', None)], "id long, a string, b string")
+    rows = spark.createDataFrame(
+        [(2**62, '"\\/\n\x1f\x7fé😀 ', None)], "id long, a string, b string"
+    )
     expected = f'{{"id":{2**62},"a":"\\"\\\\/\\n\\u001F\x7fé😀 ","b":null}}'
     assert tuples(exports.export_json(rows, f"{tmp_path}/json")) == [(2**62, expected)]
 

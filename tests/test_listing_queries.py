@@ -82,7 +82,9 @@ def test_changes_between_fetches(spark, folder, pages, as_if_large):
 def test_stale_files(spark, folder, pages, held):
     entries = []
     for page in latest(filter(succeeded, pages)):
-        names = [n for n in ("demonstracoes_contabeis", "operadoras_ativas") if f"/{n}/" in page["url"]]
+        names = [
+            n for n in ("demonstracoes_contabeis", "operadoras_ativas") if f"/{n}/" in page["url"]
+        ]
         for link, trailer in brute_force.anchors(page) if names else []:
             if stamp := re.match(r" +(\d{4}-\d\d-\d\d \d\d:\d\d) +(\d+)(\s|\Z)", trailer):
                 with suppress(ValueError):

@@ -44,7 +44,9 @@ def stored_by_archive(folder) -> dict[str, list[dict]]:
 
 @pytest.mark.parametrize("query", [loading.load_ledger, steps.zip_csv_scan])
 def test_ledger_records(spark, folder, members, query):
-    expected = [(m.path, m.member, n, *map(row.get, LEDGER_COLUMNS)) for m, n, row in records(members)]
+    expected = [
+        (m.path, m.member, n, *map(row.get, LEDGER_COLUMNS)) for m, n, row in records(members)
+    ]
     assert_same_rows(query(spark, folder), expected)
 
 
@@ -78,7 +80,9 @@ def test_registry_rejects(spark, folder, registry_files):
 
 def test_streamed_archives(spark, folder, members):
     expected = [
-        (m.path, m.member, *control_totals(list(m.accepted.values()))) for m in members if m.accepted
+        (m.path, m.member, *control_totals(list(m.accepted.values())))
+        for m in members
+        if m.accepted
     ]
     assert_same_rows(streams.stream_load_archives(spark, folder), expected)
 
@@ -178,12 +182,15 @@ def test_union_keeps_every_value_of_every_file(spark, folder, registry_files):
     assert len(actual.columns) == 2 + len({name for f in registry_files for name in f.header})
     values = {(path, n): sorted(filter(None, rest)) for path, n, *rest in tuples(actual)}
     assert values == {
-        (file.path, n): sorted(filter(None, row.values())) for file, n, row in records(registry_files)
+        (file.path, n): sorted(filter(None, row.values()))
+        for file, n, row in records(registry_files)
     }
 
 
 def test_registry_audit(spark, folder, registry_files):
-    expected = {row["path"]: ("ignored", *[None] * 6) for row in read_rows(folder, "registry_files")}
+    expected = {
+        row["path"]: ("ignored", *[None] * 6) for row in read_rows(folder, "registry_files")
+    }
     for file in registry_files:
         rows = file.accepted.values()
         counts = (
@@ -206,7 +213,9 @@ def test_registry_changes(spark, folder, registry_files):
     expected = []
     for key in (stored.keys() | delivered.keys()) - {None}:
         if key not in stored or key not in delivered:
-            expected.append((key, "registro_ans", "missing" if key in stored else "new", None, None))
+            expected.append(
+                (key, "registro_ans", "missing" if key in stored else "new", None, None)
+            )
             continue
         for name in ("cnpj", "razao_social", "modalidade", "uf"):
             if stored[key][name] != delivered[key].get(name):
@@ -221,7 +230,9 @@ def test_refreshed_registry(spark, folder, registry_files):
             continue
         if all(key_of(row["registro_ans"]) != key for row in table):
             table.append({"id": max(row["id"] for row in table) + 1, "registro_ans": key})
-        values = {name: cleaned(record).get(name) for name in set(file.header) - {"id", "registro_ans"}}
+        values = {
+            name: cleaned(record).get(name) for name in set(file.header) - {"id", "registro_ans"}
+        }
         for row in (row for row in table if key_of(row["registro_ans"]) == key):
             row.update({name: None if v is None else str(v) for name, v in values.items()})
     expected = [map(row.get, ["id", *REGISTRY_COLUMNS]) for row in table]
@@ -236,6 +247,8 @@ def test_reports_from_files(spark, folder, members, registry_files, tmp_path):
     expected = [
         (name, position, *row)
         for name in ("top_claims_rolling", "top_claims_quarter", "top_expenses_year")
-        for position, row in enumerate(tuples(run_sql(tables, getattr(reports_sql, name.upper()))), 1)
+        for position, row in enumerate(
+            tuples(run_sql(tables, getattr(reports_sql, name.upper()))), 1
+        )
     ]
     assert_same_rows(reports.files_to_reports(spark, folder), expected)

@@ -76,7 +76,9 @@ def test_suggestions(spark, folder):
     for term, ids in requests.items():
         if len(term) >= 4 and term.isalpha() and not any(term in word for word in rows_with):
             distance, _, word = min((edit_distance(term, w), -n, w) for w, n in rows_with.items())
-            expected.append((term, len(ids), *((word, distance) if distance <= 2 else (None, None))))
+            expected.append(
+                (term, len(ids), *((word, distance) if distance <= 2 else (None, None)))
+            )
     assert_same_rows(search.search_suggestions(spark, folder), expected)
 
 
@@ -281,11 +283,15 @@ def test_companies_equal_those_from_weighing_every_pair(spark):
 
     def weight(a: dict, b: dict) -> int:
         near_names = edit_distance(a["razao_social"], b["razao_social"]) <= 2
-        return 4 * near_names + sum(w for name, w in weights.items() if a[name] and a[name] == b[name])
+        return 4 * near_names + sum(
+            w for name, w in weights.items() if a[name] and a[name] == b[name]
+        )
 
     edges = [(a["id"], b["id"]) for a, b in combinations(rows, 2) if weight(a, b) >= 7]
     expected = {frozenset(group) for group in components(range(150), edges).values()}
     assert 10 < len(expected) < 140
-    found = identity.assign_companies(frame(spark, "insurer_registry", rows), as_delivered(spark, []))
+    found = identity.assign_companies(
+        frame(spark, "insurer_registry", rows), as_delivered(spark, [])
+    )
     groups = found.groupBy("company_no").agg(F.collect_set("id"))
     assert {frozenset(ids) for _, ids in tuples(groups)} == expected

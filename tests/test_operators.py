@@ -82,12 +82,16 @@ def test_upsert_and_insert_if_absent(spark):
         [(1, 2, "z"), (2, 2, None), (3, 3, "w"), (4, 3, "v")], "seq int, id int, a string"
     )
     last = first_per_group(batch, ["id"], [F.desc("seq")]).drop("seq")
-    assert_same_rows(merge.upsert(stored, last, ["id"]), [(1, "x", "p"), (2, None, "q"), (3, "v", None)])
+    assert_same_rows(
+        merge.upsert(stored, last, ["id"]), [(1, "x", "p"), (2, None, "q"), (3, "v", None)]
+    )
     assert_same_rows(merge.absent_rows(batch, stored, ["id"], ["seq"]), [(3, 3, "w")])
 
 
 def test_hierarchy_skips_levels_and_keeps_scopes_apart(spark):
-    codes = [("a", "4"), ("a", "411"), ("a", "41199"), ("a", "42"), ("b", "41"), ("b", "5"), ("c", "4")]
+    codes = [
+        ("a", "4"), ("a", "411"), ("a", "41199"), ("a", "42"), ("b", "41"), ("b", "5"), ("c", "4")
+    ]
     valued = [(*code, 10**n) for n, code in enumerate([*codes, ("c", "41199")])]
     rows = spark.createDataFrame(valued, "scope string, code string, value long")
     tree = hierarchy.CodeTree(rows, "code")
@@ -119,7 +123,9 @@ def test_hop_distances_along_a_long_chain_with_cycles_shortcuts_and_dead_ends(sp
 def near_duplicates(seed: int) -> list[str]:
     random = Random(seed)
     cores = ("".join(random.choices("ab😀", k=random.randrange(7))) for _ in range(220))
-    return sorted({random.choice(["", "X"]) + core + random.choice(["", "SAUDELTDA"]) for core in cores})
+    return sorted(
+        {random.choice(["", "X"]) + core + random.choice(["", "SAUDELTDA"]) for core in cores}
+    )
 
 
 @pytest.mark.parametrize(("max_edits", "block_size"), [(1, 2), (2, 8), (2, 1000)])

@@ -46,13 +46,16 @@ LEDGER = [
 
 EXPECTED = {
     reports.ROLLING_CLAIMS: [
-        ("100004", None), ("100001", 60), ("100003", 60), ("100002", 7), (" 100001", 5), ("999999", -25),
+        ("100004", None), ("100001", 60), ("100003", 60),
+        ("100002", 7), (" 100001", 5), ("999999", -25),
     ],
     reports.QUARTERLY_CLAIMS: [
-        ("100004", None), ("100001", 650.25), ("100002", 200), ("100003", 60), (" 100001", 5), ("999999", -25),
+        ("100004", None), ("100001", 650.25), ("100002", 200),
+        ("100003", 60), (" 100001", 5), ("999999", -25),
     ],
     reports.YEARLY_EXPENSES: [
-        ("100004", None), ("100001", 4349.75), ("100002", 600), ("999999", 25), (" 100001", -5), ("100003", -60),
+        ("100004", None), ("100001", 4349.75), ("100002", 600),
+        ("999999", 25), (" 100001", -5), ("100003", -60),
     ],
 }
 
@@ -83,22 +86,29 @@ def test_rows_come_in_rank_order_from_either_ledger(data, typed, report, caplog)
 
 
 def test_the_date_is_today_by_default(spark, data):
-    ledger = frame(spark, "ledger_lines", [line(date.today().isoformat(), "1", "3", "1"), LEDGER[0]])
+    ledger = frame(
+        spark, "ledger_lines", [line(date.today().isoformat(), "1", "3", "1"), LEDGER[0]]
+    )
     ranking = reports.run_report(reports.ROLLING_CLAIMS, ledger, data.registry)
     assert [row.total_despesa for row in ranking.rows.collect()] == [2]
 
 
 def test_an_empty_quarter_gives_an_empty_report_but_the_latest_published_does_not(data):
     later = date(2026, 2, 1)
-    assert reports.run_report(reports.QUARTERLY_CLAIMS, data.ledger, data.registry, later).rows.isEmpty()
+    ranking = reports.run_report(reports.QUARTERLY_CLAIMS, data.ledger, data.registry, later)
+    assert ranking.rows.isEmpty()
     (row,) = reports.top_claims_of_latest_quarter(data.ledger, data.registry, later).collect()
     assert (row.quarter_start, row.total_despesa) == (date(2025, 4, 1), 7)
 
 
-@pytest.mark.parametrize(("opening", "first_names"), [("1", ["N29", "N00"]), ("-1", ["N00", "N01"])])
+@pytest.mark.parametrize(
+    ("opening", "first_names"), [("1", ["N29", "N00"]), ("-1", ["N00", "N01"])]
+)
 def test_a_key_with_more_labels_than_places(spark, opening, first_names):
     names = [f"N{number:02d}" for number in [*range(30), 29]]
-    registry = frame(spark, "insurer_registry", [{"registro_ans": "1", "razao_social": n} for n in names])
+    registry = frame(
+        spark, "insurer_registry", [{"registro_ans": "1", "razao_social": n} for n in names]
+    )
     ledger = frame(spark, "ledger_lines", [line("2024-10-01", "1", opening, "0")])
     rows = reports.run_report(reports.QUARTERLY_CLAIMS, ledger, registry, AS_OF).rows.collect()
     assert len(rows) == 10 and [row.razao_social for row in rows[:2]] == first_names

@@ -47,7 +47,9 @@ def without_static_input(job):
 
 # The input, the job, its companion tables, and the columns that may differ between runs.
 STREAMS = {
-    "archives": ("ledger_archives", without_static_input(ledger.load_archives), [FILE_REJECTS], ["loaded_at"]),
+    "archives": (
+        "ledger_archives", without_static_input(ledger.load_archives), [FILE_REJECTS], ["loaded_at"]
+    ),
     "typed": ("ledger_lines", without_static_input(ledger.type_rows), [QUARANTINE], []),
     "claims": ("ledger_lines", without_static_input(ledger.total_claims), [], []),
     "report": ("ledger_lines", publish_report, [], []),
@@ -85,7 +87,9 @@ def test_order_batches_and_crashes_change_nothing(spark, odd, tmp_path, kind):
     run()
 
     for name in ("", *companions):
-        whole, stopped = (read_table(spark, f"{tmp_path}/{run}/{name}") for run in ("whole", "stopped"))
+        whole, stopped = (
+            read_table(spark, f"{tmp_path}/{run}/{name}") for run in ("whole", "stopped")
+        )
         assert not whole.isEmpty()
         assert set(stopped.columns) == set(whole.columns)
         compared = [column(name) for name in whole.columns if name not in free_columns]

@@ -85,7 +85,8 @@ def test_a_partitioned_table_survives_merges_and_being_copied(spark, table, tmp_
     first, second = date(2024, 1, 1), date(2024, 4, 1)
     schema = "id long, quarter date, version int"
     table.create(spark.createDataFrame([], schema).schema, partition_by=["quarter"])
-    for batch in ([(1, first, 5), (1, second, 5)], [(1, second, 4), (2, second, 1)], [(2, second, 2)]):
+    batches = [(1, first, 5), (1, second, 5)], [(1, second, 4), (2, second, 1)], [(2, second, 2)]
+    for batch in batches:
         merge_rows(spark.createDataFrame(batch, schema), table, ["id", "quarter"], ["version"])
     shutil.copytree(tmp_path / "saúde 100%", tmp_path / "copy")
     copy = Table(spark, tmp_path / "copy").read()
