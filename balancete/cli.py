@@ -19,7 +19,7 @@ from balancete.jobs import downloads, exports, ledger, registry
 from balancete.jobs.reports import publish_from_folders
 from balancete.plans import deliveries, reports, search
 from balancete.plans.registry import json_records
-from balancete.queries.catalog import all_queries
+from balancete.queries.catalog import all_queries, parameters, parse_settings
 from balancete.scratch import temporary_stages
 from balancete.session import get_session
 from balancete.sources.delimited import DELIMITER
@@ -32,6 +32,11 @@ from balancete.streaming import ledger as ledger_streams
 PASSWORD_VARIABLE = "BALANCETE_JDBC_PASSWORD"
 
 _REPORTS = {report.name: report for report in reports.REPORTS}
+_UPDATE_MODES = {
+    "upsert": registry.upsert_by_id,
+    "insert": registry.insert_absent,
+    "append": registry.append_updates,
+}
 _SHOWN_ROWS = 40
 
 _ARGUMENTS = {
@@ -40,6 +45,7 @@ _ARGUMENTS = {
     "ledger": {"help": "ledger table"},
     "typed": {"help": "typed ledger table"},
     "registry": {"help": "registry table"},
+    "updates": {"help": "table of staged registry rows"},
     "pages": {"help": "table of fetched listings"},
     "held": {"help": "table of the files downloaded so far"},
     "tables": {"help": "folder of NAME.parquet tables"},
@@ -48,6 +54,7 @@ _ARGUMENTS = {
     "name": {"help": "name of the table in the database"},
     "term": {"nargs": "?", "help": "part of a name; %% and _ are wildcards"},
     "report": {"choices": _REPORTS},
+    "mode": {"choices": _UPDATE_MODES},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
     "--as-of": {"type": date.fromisoformat, "help": "report date, yyyy-mm-dd (default: today)"},
     "--year": {"type": int, "help": "latest year to download (default: this year)"},
@@ -55,6 +62,7 @@ _ARGUMENTS = {
     "--instalments": {"type": int, "default": 1, "help": "store the load in this many steps"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
     "--output": {"help": "store the result as a table here"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
     "--user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
 }
 
@@ -117,6 +125,14 @@ def type_ledger(spark: SparkSession, args: Namespace) -> None:
     _count(ledger.build_typed(Table(spark, args.ledger), Table(spark, args.typed)), args.typed)
 
 
+@command("typed", "output")
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Read quarantined rows leniently into the tables OUTPUT/recovered and OUTPUT/remaining."""
+    recovered, remaining = (Table(spark, f"{args.output}/{n}") for n in ("recovered", "remaining"))
+    quarantine = Table(spark, args.typed).companion(ledger.QUARANTINE)
+    _show(ledger.replay(quarantine.read(), recovered, remaining).groupBy("recovered").count())
+
+
 @command("archives", "output")
 def unpack(spark: SparkSession, args: Namespace) -> None:
     """Unpack all archives into UTF-8 files."""
@@ -143,6 +159,13 @@ def refresh_registry(spark: SparkSession, args: Namespace) -> None:
     _count(registry.refresh(files, Table(spark, args.registry), args.delimiter), args.registry)
 
 
+@command("mode", "updates", "registry")
+def update_registry(spark: SparkSession, args: Namespace) -> None:
+    """Upsert staged rows by id, insert those whose id is new, or append all under new ids."""
+    updates, table = read_table(spark, args.updates), Table(spark, args.registry)
+    _count(_UPDATE_MODES[args.mode](updates, table), args.registry)
+
+
 @command("report", "ledger", "registry", "--as-of", "--output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show a top-ten report from the all-text or the typed ledger."""
@@ -174,10 +197,11 @@ def export_sql(spark: SparkSession, args: Namespace) -> None:
     _count(exports.export_sql(read_table(spark, args.registry), store), args.name)
 
 
-@command("query", "tables", "--output")
+@command("query", "tables", "--set", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
-    _show(all_queries()[args.query](spark, args.tables), args.output)
+    function = all_queries()[args.query]
+    _show(function(spark, args.tables, **parse_settings(function, args.set)), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -185,6 +209,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "queries":
         for name, function in all_queries().items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")
+            for parameter, default in parameters(function).items():
+                print(f"    --set {parameter}={'...' if default is None else default}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     with temporary_stages():
@@ -200,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=function)
         for argument in arguments:
             options.add_argument(argument, **_ARGUMENTS[argument])
-    commands.add_parser("queries", help="List the named queries.")
+    commands.add_parser("queries", help="List the named queries and their parameters.")
     return parser
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,7 @@ from balancete.jobs import ledger as ledger_jobs
 from balancete.jobs import registry as registry_jobs
 from balancete.operators.ranking import first_per_group
 from balancete.plans.registry import FILE_ORDER
-from balancete.plans.reports import REPORTS, numbered_report
-from balancete.scratch import stage, temporary_stages
+from balancete.plans.reports import all_reports
 from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.folders import read_folder
@@ -34,7 +32,6 @@ def publish_from_folders(
     return publish_from_files(archives, registry_files, output, as_of, delimiter)
 
 
-@temporary_stages()
 def publish_from_files(
     archives: DataFrame,
     registry_files: DataFrame,
@@ -61,10 +58,7 @@ def publish_from_files(
         records = registry_jobs.load_files(registry_files, registry, delimiter)
         # Only an insurer's last record counts, so that no total is multiplied.
         keyed = records.withColumn("registro_ans", F.trim("registro_ans"))
-        last = first_per_group(keyed, ["registro_ans"], [F.desc(name) for name in FILE_ORDER])
-        return stage(last.select("registro_ans", "cnpj", "razao_social"))
+        return first_per_group(keyed, ["registro_ans"], [F.desc(name) for name in FILE_ORDER])
 
     typed_rows, labels = side_by_side(spark, load_ledger, load_labels)
-    day = as_of or date.today()
-    rankings = (numbered_report(report, typed_rows, labels, day) for report in REPORTS)
-    return publish(reduce(DataFrame.union, rankings), reports)
+    return publish(all_reports(typed_rows, labels, as_of), reports)

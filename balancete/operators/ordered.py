@@ -7,6 +7,7 @@ own and then corrected with one value that is carried over from the slices befor
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -32,7 +33,7 @@ class OrderedRows:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> OrderedRows:
+    def of(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> OrderedRows:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # The range bounds come from a sample, so every later step must see the same cut.
         return cls(stage(ranged), tuple(keys), tuple(order))
@@ -110,8 +111,11 @@ def with_serial_ids(
     sliced = stage(ranged.withColumns(raw_ids))
 
     # One row per slice.
-    slices = sliced.groupBy(_SLICE).agg(F.max(name).alias("last"), F.count("*").alias("size"))
-    shift = after + F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
-    shifts = F.broadcast(slices.select(_SLICE, shift.alias(_CARRIED)))
-    numbered = sliced.join(shifts, _SLICE).withColumn(name, F.col(name) + F.col(_CARRIED))
-    return numbered.drop(_SLICE, _CARRIED)
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
+    shifts, next_id = [0] * (slices[-1][_SLICE] + 1 if slices else 0), after + 1
+    for number, first_raw_id, size in slices:
+        shifts[number] = next_id - first_raw_id
+        next_id += size
+    # One literal, where F.lit(shifts) would make thousands.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)

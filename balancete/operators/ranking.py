@@ -1,4 +1,4 @@
-"""Keeping the first few rows, overall or per group.
+"""Keeping the first few rows of each group.
 
 Spark applies these limits inside each input task before it shuffles, so a group with a third of
 all rows sends no more than a small one does.
@@ -27,9 +27,3 @@ def top_per_group(
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
-
-
-def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
-    """The first ``size`` rows in order, with their ``position`` counted from 1."""
-    best = rows.orderBy(*order).limit(size)
-    return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))

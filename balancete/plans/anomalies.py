@@ -53,7 +53,9 @@ def statement_scores(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 def _shapes(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Per account of a statement, the ``root`` of its share and the sum of its earlier roots."""
     accounts = current_balances(ledger.where(F.length("cd_conta_contabil") == MIX_CODE_LENGTH))
-    moved = accounts.select(*ACCOUNT_KEY, F.abs(entries.increase()).alias("movement"))
+    # A row loaded before its quarter began has a mistyped date, and is no statement of its own.
+    filed = accounts.where(F.col("quarter_start") <= F.col("loaded_at").cast("date"))
+    moved = filed.select(*ACCOUNT_KEY, F.abs(entries.increase()).alias("movement"))
     # One level of the chart per quarter: an insurer's rows are few, whatever its sub-accounts.
     labelled = with_labels(moved.where(F.col("movement") > 0), registry, "modalidade")
     size = F.sum("movement").over(Window.partitionBy(*STATEMENT_KEY)).cast("double")

@@ -17,9 +17,9 @@ from balancete.functions.values import TOTAL, ratio, total
 from balancete.operators.hierarchy import with_prefixes
 from balancete.operators.lookup import Lookup
 from balancete.operators.ordered import OrderedRows
-from balancete.operators.ranking import first_per_group, top, top_per_group
+from balancete.operators.ranking import first_per_group, top_per_group
 from balancete.plans import entries
-from balancete.plans.balances import ACCOUNT_KEY, newest_first
+from balancete.plans.balances import ACCOUNT_KEY, STATEMENT_KEY, newest_first
 from balancete.plans.registry import with_labels
 from balancete.plans.reports import REPORT_SIZE
 from balancete.schema import PREMIUMS_PHRASE
@@ -112,16 +112,17 @@ def top_corrected_claims(
     rows = rows.withColumn("is_claim", entries.is_claim())
     current = first_per_group(rows, ACCOUNT_KEY, [*newest_first(), F.desc("is_claim")])
     accounts = stage(
-        current.where("is_claim").select("insurer", "account", entries.decrease().alias("claims"))
+        current.where("is_claim").select(*ACCOUNT_KEY, entries.decrease().alias("claims"))
     )
     prefixes = with_prefixes(accounts, "account", "prefix").where("prefix <> account")
     summaries = prefixes.select("insurer", F.col("prefix").alias("account")).distinct()
     totals = (
         accounts.join(summaries, ["insurer", "account"], "left_anti")
-        .groupBy("insurer")
+        .groupBy(*STATEMENT_KEY)
         .agg(total("claims").alias("claims"))
     )
-    ranked = top(with_labels(totals, registry, "cnpj", "razao_social"), _highest_first(), size)
+    labelled = with_labels(totals, registry, "cnpj", "razao_social")
+    ranked = top_per_group(labelled, ["quarter_start"], _highest_first(), size)
     return ranked.select("position", "insurer", "cnpj", "razao_social", "claims")
 
 
@@ -267,12 +268,12 @@ def monetary_unit_sample(ledger: DataFrame, year: int, n_points: int = 200) -> D
     units = (
         rows.withColumn("account", F.col("cd_conta_contabil"))
         .dropna(subset="account")
-        .groupBy(*ACCOUNT_KEY)
+        .groupBy(F.year("date").alias("year"), *ACCOUNT_KEY)
         .agg(total("claims").alias("claims"))
     )
     units = stage(units.where(F.col("claims") != 0))
     length = F.abs("claims")
-    laid_out = OrderedRows.of(units, ACCOUNT_KEY).with_running_sums(end=length).rows
+    laid_out = OrderedRows.of(units, ACCOUNT_KEY, ["year"]).with_running_sums(end=length).rows
     laid_out = laid_out.withColumn("whole", units.agg(total(length)).scalar())
 
     def points_before(place: Column) -> Column:

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from balancete.functions.columns import any_of, with_computed
 from balancete.functions.periods import ALL_TIME, Period
 from balancete.functions.text import contains_all
 from balancete.functions.values import fill_label, is_malformed, total
-from balancete.operators.ranking import top, top_per_group
+from balancete.operators.ranking import top_per_group
 from balancete.plans import entries
 from balancete.schema import CLAIMS_PHRASES
 from balancete.scratch import stage
@@ -143,14 +144,21 @@ def rank_totals(
     return ranked.select(*_shown(report))
 
 
-def numbered_report(
-    report: Report, ledger: DataFrame, registry: DataFrame, as_of: date, size: int = REPORT_SIZE
+def all_reports(
+    ledger: DataFrame, registry: DataFrame, as_of: date | None = None, size: int = REPORT_SIZE
 ) -> DataFrame:
-    """A report in the columns that all reports share, so that they fit into one table."""
-    totals = ledger_totals(report, ledger, report.period(as_of))
-    ranked = top(labelled_totals(report, totals, registry, size), report.order(), size)
-    shown = ranked.select(F.lit(report.name), "position", *_shown(report))
-    return shown.toDF("report", "position", "reg_ans", "cnpj", "razao_social", "total")
+    """The three reports in one table, each row with its ``report`` and ``position``."""
+    day = as_of or date.today()
+
+    def totals_of(report: Report) -> DataFrame:
+        totals = ledger_totals(report, ledger, report.period(day))
+        return totals.withColumn("report", F.lit(report.name))
+
+    layout = replace(YEARLY_EXPENSES, total_name="total")
+    totals = reduce(DataFrame.union, map(totals_of, REPORTS))
+    labelled = labelled_totals(layout, totals, registry, size)
+    ranked = top_per_group(labelled, ["report"], layout.order(), size)
+    return ranked.select("report", "position", *_shown(layout))
 
 
 def top_claims_per_quarter(

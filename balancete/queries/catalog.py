@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ _MODULES = (
     listings, loading, reports, search, registry, claims, ledger, quality, models, streams, steps
 )
 
+_PARSERS = {int: int, date: date.fromisoformat}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, under their names."""
@@ -37,3 +40,20 @@ def all_queries() -> dict[str, Query]:
         if inspect.isfunction(function) and inspect.getmodule(function) is module
         if not name.startswith("_")
     }
+
+
+def parameters(query: Query) -> dict[str, object]:
+    """The parameters that a query takes after session and folder, with their defaults."""
+    _, _, *further = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
+
+
+def parse_settings(query: Query, settings: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as ``year=2023`` into arguments, each of the type of its default."""
+    defaults, arguments = parameters(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} takes {list(defaults)}, but not {name!r}")
+        arguments[name] = _PARSERS.get(type(defaults[name]), str)(text)
+    return arguments

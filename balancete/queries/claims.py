@@ -14,7 +14,7 @@ def claims_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Store the medical and hospital claims of every insurer and quarter, with names."""
     data = Dataset(spark, folder)
     return publish(
-        claims.named_quarterly_claims(data.ledger, data.registry), data.new_table("claims")
+        claims.named_quarterly_claims(data.ledger, data.registry), data.target("claims")
     )
 
 

@@ -13,7 +13,7 @@ from balancete.sources.tables import publish
 def build_typed_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the ledger once into a table partitioned by quarter, and quarantine bad rows."""
     data = Dataset(spark, folder)
-    return build_typed(data.working_copy("ledger_lines"), data.new_table("typed_ledger"))
+    return build_typed(data.working_copy("ledger_lines"), data.target("typed_ledger"))
 
 
 def label_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def expenses_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def latest_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Store one current balance per insurer, quarter and account."""
     data = Dataset(spark, folder)
-    return publish(balances.current_balances(data.ledger), data.new_table("balances"))
+    return publish(balances.current_balances(data.ledger), data.target("balances"))
 
 
 def restated_balances(spark: SparkSession, folder: str) -> DataFrame:

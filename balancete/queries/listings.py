@@ -13,7 +13,7 @@ from balancete.sources.dataset import Dataset
 def download_plan(spark: SparkSession, folder: str, year: int = AS_OF.year) -> DataFrame:
     """Store the ledger archives and registry files that still have to be downloaded."""
     data = Dataset(spark, folder)
-    plan = write_plan(data.pages, data.held_files, data.new_table("download_plan"), year)
+    plan = write_plan(data.pages, data.held_files, data.target("download_plan"), year)
     return plan.drop("destination")
 
 

@@ -21,7 +21,7 @@ def ledger_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Retry rejected rows with day-first dates and thousands points allowed."""
     data = Dataset(spark, folder)
-    recovered, remaining = data.new_table("recovered"), data.new_table("remaining")
+    recovered, remaining = data.target("recovered"), data.target("remaining")
     return replay(quarantined_rows(data.ledger), recovered, remaining).select(
         "source_file",
         "reg_ans",

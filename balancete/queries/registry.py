@@ -10,8 +10,8 @@ from balancete.jobs import registry as registry_jobs
 from balancete.plans import identity, registry
 from balancete.schema import REGISTRY_COLUMNS
 from balancete.scratch import new_folder
-from balancete.sources import sql_store
 from balancete.sources.dataset import Dataset
+from balancete.sources.sql_store import SqlTable, configured_url, unused_name
 from balancete.sources.tables import publish
 
 # The columns by which an insurer is known and reached.
@@ -47,7 +47,7 @@ def append_with_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
 def registry_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of each insurer's names and state, with its period of validity."""
     data = Dataset(spark, folder)
-    return publish(registry.version_history(data.updates), data.new_table("registry_history"))
+    return publish(registry.version_history(data.updates), data.target("registry_history"))
 
 
 def repair_registry_identifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +66,10 @@ def registry_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_store_round_trip(
-    spark: SparkSession, folder: str, store: sql_store.SqlTable | None = None
+    spark: SparkSession, folder: str, url: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Write the registry to an SQL table, by default a new one, and read it back."""
-    store = store or sql_store.new_table(spark, "registry")
+    store = SqlTable(spark, url or configured_url(spark), table or unused_name("registry"))
     return exports.export_sql(Dataset(spark, folder).registry, store)
 
 

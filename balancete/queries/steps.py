@@ -18,10 +18,10 @@ from balancete.operators.ranking import first_per_group
 from balancete.plans import entries, listings, registry, reports, search
 from balancete.queries.defaults import AS_OF, SEARCH_TERM
 from balancete.schema import LEDGER_COLUMNS, LEDGER_FOLDER, REGISTRY_COLUMNS, REGISTRY_FOLDER
-from balancete.sources import sql_store
 from balancete.sources.dataset import Dataset
 from balancete.sources.delimited import DelimitedFiles
 from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selected
+from balancete.sources.sql_store import SqlTable, configured_url, unused_name
 
 # Finding files
 
@@ -127,7 +127,7 @@ def surrogate_id(spark: SparkSession, folder: str) -> DataFrame:
 def create_table(spark: SparkSession, folder: str) -> DataFrame:
     """Move the ledger into a newly created all-text table, and return that as stored."""
     data = Dataset(spark, folder)
-    table = create_ledger(data.new_table("ledger"))
+    table = create_ledger(data.target("ledger"))
     table.append(data.ledger)
     return table.read()
 
@@ -149,7 +149,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
     """The staged updates, written to a new SQL table and read back in ranges of their number."""
-    store = sql_store.new_table(spark, "updates", key="seq")
+    store = SqlTable(spark, configured_url(spark), unused_name("updates"), key="seq")
     store.insert(Dataset(spark, folder).updates.drop("changed_at"))
     return store.read()
 

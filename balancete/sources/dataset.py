@@ -83,14 +83,14 @@ class Dataset:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.options(**file_stream_options(files_per_batch)).parquet(path)
 
-    def working_copy(self, name: str) -> Table:
-        """A new table in the shared folder that starts with these rows, without copying them."""
+    def working_copy(self, name: str, path: str | None = None) -> Table:
+        """A ``target`` table that starts with these rows, without copying them."""
         schema = StructType.fromDDL(SCHEMAS[name])
-        return self.new_table(name).adopt(self._path(name), schema)
+        return self.target(name, path).adopt(self._path(name), schema)
 
-    def new_table(self, purpose: str) -> Table:
-        """A table in the shared folder that does not exist yet."""
-        return Table(self.spark, new_folder(self.spark, purpose))
+    def target(self, purpose: str, path: str | None = None) -> Table:
+        """The table to write: the one at ``path``, or else a new one in the shared folder."""
+        return Table(self.spark, path or new_folder(self.spark, purpose))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -82,7 +82,7 @@ class SqlTable:
 
     def _create(self, rows: DataFrame) -> None:
         rows.limit(0).write.jdbc(self.url, self.name, "errorifexists", self._options())
-        index = f"key_{uuid.uuid4().hex[:16]}"
+        index = unused_name("key")
         self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({self._quoted(self.key)})")
 
     def _execute(self, statement: str) -> None:
@@ -104,9 +104,9 @@ class SqlTable:
         return {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP, **self.properties}
 
 
-def new_table(spark: SparkSession, purpose: str, key: str = "id") -> SqlTable:
-    """A table under an unused name in the database of ``configured_url``."""
-    return SqlTable(spark, configured_url(spark), f"{purpose}_{uuid.uuid4().hex[:16]}", key=key)
+def unused_name(purpose: str) -> str:
+    """A name for a new table or index, short enough for any database."""
+    return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
 def configured_url(spark: SparkSession) -> str:

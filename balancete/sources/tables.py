@@ -134,6 +134,9 @@ class Table:
             for field in rows.schema
             if field.dataType != schema[field.name].dataType
         }
+        if self._partition_by:
+            # Else every task would write a file into every partition. Spark splits the hot ones.
+            rows = rows.hint("rebalance", *self._partition_by)
         part = f"data/_write=w{uuid.uuid4().hex}"
         folder = f"{self.path}/{part}"
         rows.withColumns(retyped).write.partitionBy(*self._partition_by).parquet(folder)

@@ -69,13 +69,17 @@ def publish_report(
 
     The running totals belong to one period, so a new period needs a new table.
     """
-    running = reports.ledger_totals(report, rows, report.period(as_of))
+    period = report.period(as_of)
+    subject = {report.name: period.start.toordinal()}
+    if published.marks not in ({}, subject):
+        raise ValueError(f"{published.path} holds the totals of another report or period")
+    running = reports.ledger_totals(report, rows, period)
     no_totals = rows.sparkSession.createDataFrame([], running.schema)
     published.create(reports.rank_totals(report, no_totals, registry).schema)
 
     def rank_again(batch: Batch) -> None:
         # Spark commits state only if every partition of it is read, which a limit may not do.
-        published.replace(reports.rank_totals(report, stage(batch.rows), registry))
+        published.replace(reports.rank_totals(report, stage(batch.rows), registry), subject)
 
     return start(running, published, rank_again, every, output_mode="complete")
 

@@ -7,7 +7,7 @@ import pytest
 from balancete.cli import main
 from balancete.sources.sql_store import configured_url
 from balancete.sources.tables import read_table
-from tests.helpers import CLAIM, archive, write_files
+from tests.helpers import CLAIM, archive, write_files, write_tables
 
 
 @pytest.fixture
@@ -46,6 +46,7 @@ def test_ledger_commands(run, archives, tmp_path):
     assert "holds 1 rows" in run("watch-archives", archives, ledger)
     assert "4T2024.zip" not in run("replace-republished", archives, ledger)
     assert "holds 1 rows" in run("type-ledger", ledger, tmp_path / "typed")
+    assert "recovered" in run("replay-quarantine", tmp_path / "typed", tmp_path / "replayed")
     assert "4T2024.csv" in run("unpack", archives, tmp_path / "unpacked")
 
 
@@ -56,6 +57,9 @@ def test_registry_commands(spark, run, files, tmp_path):
     assert "holds 1 rows" in run("refresh-registry", files, registry)
     assert "holds 1 rows" in run("export-json", registry, tmp_path / "json")
     assert "holds 1 rows" in run("export-sql", registry, configured_url(spark), "operadoras")
+    staged = write_tables(tmp_path / "staged", registry_updates=[{"seq": 1, "id": 7}])
+    updates = f"{staged}/registry_updates.parquet"
+    assert "holds 2 rows" in run("update-registry", "upsert", updates, registry)
 
 
 def test_commands_on_plain_parquet_tables(spark, run, sample, tmp_path):
@@ -66,3 +70,17 @@ def test_commands_on_plain_parquet_tables(spark, run, sample, tmp_path):
     assert "holds 0 rows" not in run(
         "plan-downloads", pages, held, tmp_path / "plan", "--year=2025"
     )
+
+
+def test_query_parameters_are_typed_and_checked(run, odd):
+    assert "2021-10-15" in run("query", "previous_year", odd, "--set", "as_of=2022-06-01")
+    assert "/2022/" in run("query", "recent_year_folders", odd, "--set", "year=2022")
+    with pytest.raises(ValueError, match="not 'year'"):
+        run("query", "previous_year", odd, "--set", "year=2022")
+
+
+def test_a_report_stream_resumes_in_its_table_but_only_for_the_same_period(run, odd, tmp_path):
+    stream = ["query", "stream_top_claims", odd, "--set", f"table={tmp_path}"]
+    assert run(*stream) == run(*stream, "--set", "as_of=2025-03-31")
+    with pytest.raises(ValueError, match="another report or period"):
+        run(*stream, "--set", "as_of=2025-04-01")

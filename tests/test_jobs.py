@@ -131,7 +131,7 @@ def test_a_republished_archive_is_replaced_wholly_and_once(spark, tmp_path):
 
 
 def test_typing_twice_accounts_for_every_row_once(data):
-    source, typed = data.working_copy("ledger_lines"), data.new_table("typed")
+    source, typed = data.working_copy("ledger_lines"), data.target("typed")
     ledger.build_typed(source, typed)
     accepted = ledger.build_typed(source, typed).count()
     reasons = dict(tuples(typed.companion(ledger.QUARANTINE).read().groupBy("reason").count()))
@@ -151,7 +151,7 @@ def test_applying_updates_again_changes_nothing(data, job):
 
 
 def test_serial_ids_do_not_depend_on_how_loads_are_cut_or_repeated(data):
-    table = data.new_table("registry")
+    table = data.target("registry")
     registry.append_updates(data.updates.where("seq < 300"), table)
     stored = registry.append_updates(data.updates, table)
     arrivals = sorted(row.seq for row in data.updates.collect())
@@ -185,7 +185,7 @@ def test_a_loaded_registry_can_be_refreshed(spark, tmp_path):
 
 def test_holding_the_planned_files_empties_the_plan(spark, sample, caplog):
     data = Dataset(spark, sample)
-    table = data.new_table("plan")
+    table = data.target("plan")
     plan = downloads.write_plan(data.pages, data.held_files, table, 2025)
     assert plan.first().destination == "{folder}/{file_name}".format(**plan.first().asDict())
     assert table.companion(downloads.EMPTY_LISTINGS).read().where("failed").count() > 0

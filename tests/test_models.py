@@ -206,7 +206,7 @@ def test_anomaly_distances_equal_dense_computation(spark, odd):
         SELECT insurer, quarter_start, coalesce(modalidade, 'NÃO INFORMADO') AS kind, account,
                abs(closing - opening)::DOUBLE AS moved
         FROM current_rows LEFT JOIN registered USING (insurer)
-        WHERE length(account) = 3 AND moved > 0"""
+        WHERE length(account) = 3 AND moved > 0 AND quarter_start <= loaded_at"""
     table = run_sql(odd, movements).to_pandas()
     wide = table.pivot(index=["insurer", "quarter_start", "kind"], columns="account").fillna(0)
     shapes = np.sqrt(wide.div(wide.sum(axis=1), axis=0))
@@ -232,8 +232,9 @@ def test_planted_anomalies_score_highest(spark):
         for account, usual in (("311", 1000), ("411", 800), ("461", 100))
         for moved in [usual * random.uniform(0.9, 1.1)]
     ]
+    mistyped_date = line("2042-07-01", "3", "0", "1", "461")
     scores = anomalies.statement_scores(
-        frame(spark, "ledger_lines", rows), frame(spark, "insurer_registry", [])
+        frame(spark, "ledger_lines", [*rows, mistyped_date]), frame(spark, "insurer_registry", [])
     )
     flagged = {row.insurer: row for row in scores.orderBy(F.desc("score")).take(2)}
     assert all(row.is_unusual for row in flagged.values())

@@ -68,7 +68,7 @@ def data(spark, tmp_path_factory) -> Dataset:
 
 @pytest.fixture(scope="module")
 def typed(data):
-    return build_typed(data.working_copy("ledger_lines"), data.new_table("typed"))
+    return build_typed(data.working_copy("ledger_lines"), data.target("typed"))
 
 
 @pytest.mark.parametrize("report", reports.REPORTS, ids=lambda report: report.name)
