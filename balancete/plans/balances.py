@@ -54,6 +54,7 @@ def restatements(ledger: DataFrame) -> DataFrame:
     )
     rows = entries.with_balances(entries.filed_rows(reloaded), "closing")
     versions = rows.groupBy(*ACCOUNT_KEY, "loaded_at").agg(F.max("closing").alias("closing"))
+    # An account now has one row per load, however often a load repeats it.
     by_load = Window.partitionBy(*ACCOUNT_KEY).orderBy("loaded_at")
     compared = versions.select(
         *ACCOUNT_KEY,

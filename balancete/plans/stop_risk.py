@@ -14,11 +14,11 @@ from balancete.functions.arrays import median
 from balancete.functions.periods import Period, date_literal, quarter_number
 from balancete.functions.values import clamp
 from balancete.plans import entries
-from balancete.schema import EXPENSES, REVENUE
+from balancete.schema import REVENUE
 from balancete.scratch import stage
 
 # The summary accounts that the model looks at.
-_ACCOUNTS = {"revenue": REVENUE, "expenses": EXPENSES, "care_costs": "41"}
+_ACCOUNTS = {"revenue": REVENUE, "care_costs": "41"}
 
 _HORIZON_QUARTERS = 4
 
@@ -27,8 +27,9 @@ def stop_risks(ledger: DataFrame, quarter: date) -> DataFrame:
     """Score each insurer that filed in a quarter by its ``risk`` of being gone a year later.
 
     Every earlier statement whose outcome was known by then is one training example for a logistic
-    regression. ``stopped`` tells what really happened: no statement a year later, nor in the
-    quarter after that. It plays no part in the score.
+    regression on the share of revenue spent on care and on the growth of revenue. ``stopped``
+    tells what really happened: no statement a year later, nor in the quarter after that. It plays
+    no part in the score.
     """
     start = periods.first_day_of_quarter(quarter)
     statements = stage(_statements(ledger, start))
@@ -65,15 +66,8 @@ def _with_features(statements: DataFrame) -> DataFrame:
         F.col("offset") - F.lag("offset").over(so_far)
     )
     stepped = statements.withColumn("growth", clamp(step, -0.3, 0.3))
-
-    def usual_share_of_revenue(name: str) -> Column:
-        return clamp(median(F.collect_list(F.try_divide(name, "revenue")).over(so_far)), 0.0, 1.5)
-
-    features = {
-        "care_share": usual_share_of_revenue("care_costs"),
-        "expense_share": usual_share_of_revenue("expenses"),
-        "growth": F.avg("growth").over(so_far),
-    }
+    care_share = median(F.collect_list(F.try_divide("care_costs", "revenue")).over(so_far))
+    features = {"care_share": clamp(care_share, 0.0, 1.5), "growth": F.avg("growth").over(so_far)}
     is_gone = F.max("offset").over(insurer) < F.col("offset") + _HORIZON_QUARTERS
     described = stepped.withColumns({**features, "label": is_gone.cast("double")})
 

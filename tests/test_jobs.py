@@ -43,11 +43,12 @@ def test_missing_and_empty_folders_load_nothing(spark, tmp_path):
         assert registry.load_folder(spark, folder, f"{tmp_path}/registry{number}").isEmpty()
 
 
-def test_later_ledger_loads_add_only_new_archives_and_their_columns(spark, tmp_path):
+def test_later_ledger_loads_add_only_new_archives_and_their_columns(spark, tmp_path, caplog):
     folder, table = tmp_path / "archives", f"{tmp_path}/ledger"
     write_files(folder, {"1.zip": archive(("a.csv", "reg_ans|data\n1\n1\n1|2|3")), "2.zip": "cut"})
     ledger.load_folder(spark, folder, table, "|")
     ledger.load_folder(spark, folder, table, "|")
+    assert caplog.text.count("some input was rejected") == 1
     write_files(folder, {"2.zip": archive(("a.csv", "Nota Interna|reg_ans\nx|2"))})
     stored = ledger.load_folder(spark, folder, table, "|", instalments=2)
     assert_same_rows(

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.plans import anomalies, identity, mixes, sketches, stop_risk, trends
+from balancete.plans import anomalies, deliveries, identity, mixes, sketches, stop_risk, trends
 from balancete.queries import ledger, models, search
 from balancete.queries.shared_sql import WITH_LEDGER
 from balancete.sources.dataset import Dataset
@@ -125,6 +125,13 @@ def test_few_distinct_mixes_each_get_a_segment_whatever_the_insurers_size(spark)
     assert max(row.distance for row in found) < 1e-12
 
 
+def test_too_many_codes_for_a_mix_are_refused_and_not_dropped(spark, monkeypatch):
+    monkeypatch.setattr(mixes, "MAX_MIX_CODES", 2)
+    rows = [line("2024-01-01", "1", "0", "5", account) for account in ("311", "411", "461")]
+    with pytest.raises(ValueError, match="over 2 codes"):
+        mixes.account_mixes(frame(spark, "ledger_lines", rows), 2024)
+
+
 def test_modality_is_predicted_well_for_held_out_insurers(spark, large_sample):
     found = models.predict_modality(spark, large_sample).toPandas()
     assert sorted(found.insurer) == list(exact_mixes(large_sample).index)
@@ -296,3 +303,29 @@ def test_companies_equal_those_from_weighing_every_pair(spark):
     )
     groups = found.groupBy("company_no").agg(F.collect_set("id"))
     assert {frozenset(ids) for _, ids in tuples(groups)} == expected
+
+
+def test_every_record_belongs_to_one_company(spark, odd):
+    data = Dataset(spark, odd)
+    companies = models.resolve_insurer_identities(spark, odd).toPandas()
+    assert companies.company_no.is_unique
+    assert companies.n_stored.sum() == data.registry.count()
+    assert companies.n_delivered.sum() == deliveries.registry_records(data.registry_files).count()
+
+
+def test_companies_are_found_again_with_their_registration_numbers_held_out(spark, sample):
+    data = Dataset(spark, sample)
+    # The town is no evidence, so the true number can travel in its place.
+    held_out = {
+        "cidade": F.regexp_extract("registro_ans", r"[1-9]\d*", 0), "registro_ans": F.lit("")
+    }
+    sides = (data.registry, deliveries.registry_records(data.registry_files))
+    found = identity.assign_companies(*(side.withColumns(held_out) for side in sides))
+    records = found.select("company_no", F.col("cidade").alias("truth")).dropna().toPandas()
+
+    def n_pairs(*keys: str) -> int:
+        return sum(math.comb(size, 2) for size in records.groupby(list(keys)).size())
+
+    n_right = n_pairs("company_no", "truth")
+    assert n_right / n_pairs("company_no") >= 0.98
+    assert n_right / n_pairs("truth") >= 0.95

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from balancete.jobs.merging import merge_rows
 from balancete.sources.tables import Table, read_table
-from tests.helpers import StopError, assert_same_rows, stopping_at_commit
+from tests.helpers import StopError, assert_same_rows, settings, stopping_at_commit
 
 
 @pytest.fixture
@@ -94,6 +94,18 @@ def test_a_partitioned_table_survives_merges_and_being_copied(spark, table, tmp_
     assert_same_rows(copy, [(1, first, 5), (1, second, 5), (2, second, 2)])
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_partition_is_written_by_several_tasks(spark, table, adaptive):
+    rows = spark.range(0, 200_000, numPartitions=8).withColumn("quarter", F.sign("id").cast("int"))
+    small_tasks = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    with settings(spark, small_tasks):
+        table.create(rows.schema, partition_by=["quarter"]).append(rows)
+    assert sum("/quarter=1/" in uri for uri in table.read().inputFiles()) >= 4
+
+
 def test_catching_up_reads_only_new_rows_unless_old_ones_were_replaced(spark, table):
     derived, inputs = table.companion("derived"), []
 
