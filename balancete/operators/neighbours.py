@@ -128,11 +128,14 @@ def _nearest_in_tile(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.
     if asking.empty or offered.empty:
         return pd.DataFrame()
     points, sites = np.stack(asking["vector"].to_numpy()), np.stack(offered["vector"].to_numpy())
-    squared = _squared_distances(points, sites)
+    # Seen from their own middle, even a crowd of nearly equal points can be told apart.
+    middle = np.median(sites, axis=0)
+    squared = _squared_distances(points - middle, sites - middle)
     last = min(k, len(sites)) - 1
     cutoff = np.partition(squared, last, axis=1)[:, last, None]
     # The matrix product loses digits, so near ties are kept and measured again directly.
-    rows, columns = np.nonzero(squared <= cutoff + 1e-14)
+    margin = 1e-13 * (cutoff + ((points - middle) ** 2).sum(axis=1, keepdims=True))
+    rows, columns = np.nonzero(squared <= cutoff + margin)
     return pd.DataFrame(
         {
             "id": asking["id"].to_numpy()[rows],

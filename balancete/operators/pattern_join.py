@@ -1,8 +1,8 @@
 """Matching many search terms against many rows without trying every pair.
 
 A text can only match a term if it contains all the term's literal characters. Each term
-therefore picks its rarest gram, a run of up to three of those characters, and is tested only
-against the rows that hold this gram.
+therefore picks as its anchor the rarest run of up to three of those characters, and is tested
+only against the rows that hold this run.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import any_of, with_computed
 from balancete.functions.text import literal_runs, matches_search, search_regex
+from balancete.operators.hierarchy import with_prefixes
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
@@ -35,21 +36,25 @@ def count_matches(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> Da
 
 def _count_by_gram(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     longest_run = F.array_max(F.transform("runs", lambda run: F.length(run)))
-    sized = terms.withColumn("width", F.least(longest_run, F.lit(_GRAM_LENGTH)))
-    options = _with_grams(sized.withColumn("run", F.explode("runs")), "run")
-
-    widths = F.lit(sized.agg(F.collect_set("width")).first()[0]).cast("array<int>")
-    joined = with_computed(rows, all_text=F.concat_ws("\n", *texts))
-    postings = _with_grams(joined.withColumn("width", F.explode(widths)), "all_text")
+    width = F.least(longest_run, F.lit(_GRAM_LENGTH)).alias("width")
+    options = (
+        _with_grams(terms.select("term", width, F.explode("runs").alias("run")), "run")
+        .where(F.length("gram") == F.col("width"))
+        .withColumnRenamed("gram", "anchor")
+    )
+    postings = _with_grams(with_computed(rows, all_text=F.concat_ws("\n", *texts)), "all_text")
 
-    rated = Lookup(postings.groupBy("gram").count(), "gram").attach(options)
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram", "run")
-    rarest = rated.groupBy("term").agg(F.min(rarity).alias("rarest"))
+    # A term's anchor may be shorter than a gram, and then stands for all grams that it begins.
+    anchors = with_prefixes(stage(postings.groupBy("gram").count()), "gram", "anchor")
+    frequencies = Lookup(anchors.groupBy("anchor").agg(F.sum("count").alias("count")), "anchor")
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "anchor", "run")
+    rarest = frequencies.attach(options).groupBy("term").agg(F.min(rarity).alias("rarest"))
     regex = search_regex(F.col("term")).alias("regex")
-    chosen = Lookup(rarest.select("term", regex, "rarest.gram", "rarest.run"), "gram")
+    anchored = rarest.select("term", regex, "rarest.anchor", "rarest.run")
+    chosen = Lookup(anchored.join(anchors.drop("count"), "anchor"), "gram")
 
-    # A row counts once, at the gram's first place in it. Cheap tests come before the pattern.
-    is_first_place = F.position("gram", "all_text") == F.col("place")
+    # A row counts once, at the anchor's first place in it. Cheap tests come before the pattern.
+    is_first_place = F.position("anchor", "all_text") == F.col("place")
     is_match = any_of(matches_search(F.col(text), F.col("term"), F.col("regex")) for text in texts)
     return (
         chosen.attach(postings, "inner")
@@ -76,9 +81,7 @@ def _count_by_length(terms: DataFrame, rows: DataFrame, texts: Sequence[str]) ->
 
 
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row for every ``place`` in its text, with the ``gram`` of ``width`` there."""
-    last_place = F.length(text) - F.col("width") + 1
-    places = rows.where(last_place >= 1).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), last_place))
-    )
-    return places.withColumn("gram", F.substr(text, "place", "width"))
+    """Repeat each row for every ``place`` in its text, with the ``gram`` that begins there."""
+    place = F.explode(F.sequence(F.lit(1), F.length(text)))
+    places = rows.where(F.col(text) != "").withColumn("place", place)
+    return places.withColumn("gram", F.substr(text, "place", F.lit(_GRAM_LENGTH)))

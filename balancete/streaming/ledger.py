@@ -28,9 +28,11 @@ def load_archives(
     As in the batch load, a name that the ledger has is skipped, so the two can take turns.
     """
     ledger_jobs.create_ledger(ledger)
-    return start(
-        files, ledger, lambda b: ledger_jobs.load_archives(b.rows, ledger, delimiter), every
-    )
+
+    def load(batch: Batch) -> None:
+        ledger_jobs.load_archives(batch.rows, ledger, delimiter)
+
+    return start(files, ledger, load, every)
 
 
 def type_rows(rows: DataFrame, typed: Table, every: str | None = None) -> StreamingQuery:
@@ -52,9 +54,11 @@ def total_claims(rows: DataFrame, totals: Table, every: str | None = None) -> St
     """Keep a table of the claims per insurer and quarter; only changed totals are written."""
     running = quarterly_claims(rows)
     totals.create(running.schema)
-    return start(
-        running, totals, lambda b: merge_rows(b.rows, totals, balances.STATEMENT_KEY), every
-    )
+
+    def merge(batch: Batch) -> None:
+        merge_rows(batch.rows, totals, balances.STATEMENT_KEY)
+
+    return start(running, totals, merge, every)
 
 
 def publish_report(

@@ -14,6 +14,7 @@ from balancete.functions import html, periods, text, urls, values
 from balancete.functions.fields import has_more_fields, split_fields
 from balancete.functions.periods import Period
 from balancete.functions.tax_numbers import tax_number_fault
+from tests.brute_force import like
 
 
 def assert_maps(spark, function, expected: dict) -> None:
@@ -102,12 +103,6 @@ def test_folding_agrees_with_unicode_decomposition(spark):
     assert_maps(spark, text.fold, dict(zip(samples, folded)))
 
 
-def like(name: str, term: str) -> bool:
-    tokens = re.findall(r"\\.|.", f"%{term}%", re.DOTALL)
-    pattern = "".join({"%": ".*", "_": "."}.get(token, re.escape(token[-1])) for token in tokens)
-    return bool(re.fullmatch(pattern, name, re.DOTALL))
-
-
 def test_search_terms_match_like_sql_patterns(spark):
     random = Random(1)
     cases = [

@@ -6,14 +6,16 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from balancete.operators import edit_distance, graph, hierarchy, merge
 from balancete.operators.lookup import Lookup
-from balancete.operators.neighbours import nearest_neighbours
+from balancete.operators.neighbours import _nearest_in_tile, nearest_neighbours
 from balancete.operators.ordered import OrderedRows, with_serial_ids
+from balancete.operators.pattern_join import count_matches
 from balancete.operators.ranking import first_per_group
 from tests import brute_force
 from tests.helpers import assert_same_rows, plan_of, tuples
@@ -120,6 +122,28 @@ def test_hop_distances_along_a_long_chain_with_cycles_shortcuts_and_dead_ends(sp
     assert_same_rows(graph.hop_distances(rows), [(f"{n:04d}", d) for n, d in depths.items()])
 
 
+def test_counting_matches_equals_trying_every_term_on_every_row(spark):
+    random = Random(4)
+
+    def some_text(longest: int) -> str:
+        return "".join(random.choices("aab%_\\\n😀", k=random.randint(1, longest)))
+
+    rows = [
+        (number, some_text(9), random.choice([None, "", some_text(3)])) for number in range(200)
+    ]
+    terms = sorted({some_text(6) for _ in range(600)})
+    hits = {
+        term: [n for n, *texts in rows if any(t and brute_force.like(t, term) for t in texts)]
+        for term in terms
+    }
+    counted = count_matches(
+        spark.createDataFrame(zip(terms), "term string"),
+        spark.createDataFrame(rows, "id long, a string, b string"),
+        ["a", "b"],
+    )
+    assert_same_rows(counted, [(term, len(ids), ids[0]) for term, ids in hits.items() if ids])
+
+
 def near_duplicates(seed: int) -> list[str]:
     random = Random(seed)
     cores = ("".join(random.choices("ab😀", k=random.randrange(7))) for _ in range(220))
@@ -162,3 +186,11 @@ def test_nearest_neighbours_are_exact_with_a_third_of_the_points_equal(spark, n_
         expected += [(own, n, other, float(distances[other])) for n, other in enumerate(nearest, 1)]
     rows = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
     assert_same_rows(tuples(nearest_neighbours(rows, 5, cell_size)), expected)
+
+
+def test_nearly_equal_points_do_not_all_pair_up():
+    points = 0.5 + 1e-9 * np.random.default_rng(2).random((500, 4))
+    tile = pd.DataFrame({"id": range(500), "vector": list(points)})
+    found = _nearest_in_tile(tile, tile, 3)
+    nearest = np.argsort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, :3]
+    assert list(found.neighbour) == list(np.sort(nearest, axis=1).flat)
