@@ -40,7 +40,8 @@ class Lookup:
 
         salts = F.coalesce("_salts", F.lit(1))
         # The partition id parts exact copies and, unlike rand(), is the same on a retry.
-        spread = F.hash(F.spark_partition_id(), *map(column, rows.columns))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        spread = F.hash(F.spark_partition_id(), *map(column, hashable))
         left = with_salt_count(rows).withColumn("_salt", F.pmod(spread, salts))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         right = with_salt_count(self.table).withColumn("_salt", every_salt)
