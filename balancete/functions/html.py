@@ -27,6 +27,9 @@ _SKIPPED = f"{_COMMENT}|{_SCRIPT}|{_STYLE}"
 _MARKUP = f"(?is)(?=<)(?:{_ANCHOR}|{_SKIPPED}|{_OTHER_TAG})"
 _MARKUP_AND_TRAILER = f"(?is)(?=<)(?:{_ANCHOR}{_TEXT_AFTER_END_TAG}|{_SKIPPED}|{_OTHER_TAG})"
 
+# HTML reads the numbers of these control characters as bytes of Windows-1252.
+_WINDOWS_1252 = {chr(n): bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+
 _ENTITY_OR_TEXT = r"(?is)&#\d++;?|&#x[\da-f]++;?|&[a-z\d]++(?:;|(?!=))|.[^&]*+"
 
 
@@ -75,4 +78,5 @@ def _character(digits: Column) -> Column:
     code = digits.try_cast("int")
     is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(is_valid, character).otherwise("\N{REPLACEMENT CHARACTER}")
+    as_meant = F.translate(character, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
+    return F.when(is_valid, as_meant).otherwise("\N{REPLACEMENT CHARACTER}")

@@ -22,13 +22,13 @@ def resolve_link(page_url: Column, href: Column) -> Column:
         F.regexp_replace(resource, rf"(?s)({_SCHEME}//[^/]*+(?:.*(?=/))?).*", "$1/")
     )
     merged = (
-        F.when(href.startswith(scheme), href)
+        F.when(href.rlike(_SCHEME), href)
         .when(href.startswith("//"), F.concat(scheme, href))
         .when(href.startswith("/"), F.concat(origin, href))
         .otherwise(F.concat(folder, href))
     )
     return (
-        F.when(href.rlike(_SCHEME) & ~href.startswith(F.concat(scheme, F.lit("//"))), href)
+        F.when(href.rlike(f"{_SCHEME}(?!/)"), href)
         .when((href == "") | href.startswith("#"), F.concat(document, href))
         .when(href.startswith("?"), F.concat(resource, href))
         .otherwise(bind(merged, _remove_dot_segments))

@@ -5,6 +5,9 @@ Every parser gives null for text it cannot read, so that one bad value never fai
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +22,15 @@ NULL_MARKERS = (
     "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "None",
 )
 
+# The ways of writing a date that a lenient reading accepts, in the order they are tried.
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
+
 # Spark's casts also accept tabs, exponents and partial dates, so the shape is checked first.
 _ISO_DATE = r"\A *+(?!0000)\d{4}-\d\d-\d\d *+\z"
-_DAY_FIRST_DATE = r"\A *+(\d\d)/(\d\d)/(\d{4}) *+\z"
 _PLAIN_AMOUNT = r"\A *+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++) *+\z"
 _GROUPED_AMOUNT = r"\A *+[+-]?+\d{1,3}+(?:\.\d{3})++,\d++ *+\z"
 _POINT_NUMBER = r"\A *+([+-]?+)(?=\.?\d)(\d*+)(?:\.\d*+)?+ *+\z"
-_EXPONENT_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE][+-]?+\d{1,3}+ *+\z"
+_EXPONENT_NUMBER = r"\A *+([+-]?+)(?=\.?\d)(\d*+)\.?+(\d*+)[eE]([+-]?+\d++) *+\z"
 
 
 def trimmed_key(text: Column) -> Column:
@@ -54,9 +59,20 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_date_leniently(text: Column) -> Column:
-    """Read a real date written ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
-    return parse_date(F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1"))
+def parse_date_leniently(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Read a real date in the first format that fits.
+
+    A format has ``yyyy``, ``MM`` and ``dd`` once each; its other characters stand for themselves.
+    """
+
+    def read_as(date_format: str) -> Column:
+        if sorted(re.findall("yyyy|MM|dd", date_format)) != ["MM", "dd", "yyyy"]:
+            raise ValueError(f"{date_format!r} must have yyyy, MM and dd once each")
+        shape = rf"\A *+{re.escape(date_format)} *+\z"
+        shape = re.sub("yyyy|MM|dd", lambda part: rf"(?<{part[0]}>\d{{{len(part[0])}}})", shape)
+        return F.when(text.rlike(shape), F.regexp_replace(text, shape, "${yyyy}-${MM}-${dd}"))
+
+    return F.coalesce(*(parse_date(read_as(date_format)) for date_format in formats))
 
 
 def parse_amount(text: Column) -> Column:
@@ -78,8 +94,18 @@ def parse_whole_part(text: Column) -> Column:
     """
     whole_digits = F.regexp_replace(text, _POINT_NUMBER, r"$1\0$2")
     return F.when(text.rlike(_POINT_NUMBER), whole_digits.try_cast("bigint")).when(
-        text.rlike(_EXPONENT_NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint")
+        text.rlike(_EXPONENT_NUMBER), _digits_before_moved_point(text).try_cast("bigint")
+    )
+
+
+def _digits_before_moved_point(text: Column) -> Column:
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, _EXPONENT_NUMBER, group) for group in range(1, 5)
     )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    # Twenty digits are already too many for 64 bits.
+    n_kept = clamp(F.length(digits) - F.length(fraction) + exponent.try_cast("double"), 0, 20)
+    return F.concat(sign, F.lit("0"), F.rpad(digits, n_kept.cast("int"), F.lit("0")))
 
 
 def total(amount: Column | str) -> Column:
