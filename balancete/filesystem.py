@@ -74,3 +74,7 @@ class TemporaryFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._system.deleteOnExit(self._path)

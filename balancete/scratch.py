@@ -60,8 +60,8 @@ def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
 def temporary_stages() -> Iterator[None]:
     """On leaving, remove what was staged inside; also serves as a decorator.
 
-    It suits work that ends in a stored table. What is staged outside such a block stays, since a
-    DataFrame that was handed to the caller may still read it.
+    It suits work that ends in a stored table. What is staged outside such a block stays until the
+    application ends, since a DataFrame that was handed to the caller may still read it.
     """
     with ExitStack() as clean_up:
         clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
@@ -74,6 +74,8 @@ def _store(rows: DataFrame, options: Mapping[str, str]) -> tuple[DataFrame, Temp
     if clean_up := _clean_up.get():
         clean_up.callback(folder.remove)
     rows.write.options(**options).parquet(folder.path)
+    if not clean_up:
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 

@@ -3,16 +3,22 @@
 A plain Parquet folder shows half of an interrupted append, and an overwrite destroys the old rows
 before the new ones exist. So every write goes to a fresh folder under ``data/``, and counts only
 once a small numbered file under ``versions/`` lists it. Nothing is ever changed or deleted.
+
+A version's file holds the changes since the version whose number lacks its lowest set bit. So
+opening version n reads at most log2(n) files, and no commit has to repeat the whole history.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,25 +27,37 @@ from balancete.functions.columns import column
 from balancete.operators.lookup import Lookup
 
 Marks = Mapping[str, int]
+SetAside = Callable[[DataFrame], object]
+
+# How Spark names the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Changes(NamedTuple):
+    """The rows appended to a table, or all its rows if that is not all that happened."""
+
+    rows: DataFrame
+    are_all: bool
 
 
 class Table:
     """The table stored at ``path``, as of its latest version unless another is asked for.
 
     A table has one writer at a time. Writing from a version that is no longer the latest raises
-    ``FileExistsError`` and changes nothing. A write may carry ``marks``, counters that are stored
-    in the same step as its rows and tell a restarted job how far it had come.
+    ``FileExistsError`` and changes nothing; on object stores, two writers at the very same moment
+    may both get through. A write may carry ``marks``, counters that are stored in the same step as
+    its rows and tell a restarted job how far it had come.
     """
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = Location(spark, path).absolute().rstrip("/")
         self.version = self._latest_version() if version is None else version
-        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
+        state = self._state(self.version) if self.version else {}
         self.schema = StructType.fromJson(state["schema"]) if state else StructType()
         self.marks: dict[str, int] = state.get("marks", {})
         self._partition_by: list[str] = state.get("partition_by", [])
-        self._parts: list[str] = state.get("parts", [])
+        self._parts = self._parts_at(self.version)
 
     @property
     def exists(self) -> bool:
@@ -59,6 +77,20 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._read(self._parts)
 
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows with one of these values, as text, in the first partition column.
+
+        The folders of other partitions are not even listed.
+        """
+        name, wanted = self._partition_by[0], set(values)
+
+        def may_hold(part: str) -> bool:
+            _, is_partition, rest = part.partition(f"/{name}=")
+            return not is_partition or unquote(rest.split("/")[0]) in wanted
+
+        rows = self._read([part for part in self._parts if may_hold(part)])
+        return rows.where(F.col(name).cast("string").isin(sorted(wanted)))
+
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         """Create the table without rows, unless it exists."""
         if not self.exists:
@@ -77,41 +109,56 @@ class Table:
         """Add the columns that the table lacks. Stored rows read null and are not rewritten."""
         self._commit(self._parts, self._widened(schema))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows by column name, and with them any columns that the table lacks."""
-        self._write(self._parts, rows, marks)
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, set_aside: SetAside | None = None
+    ) -> int:
+        """Add rows by column name, and any columns that the table lacks; return how many rows.
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Put these rows in the place of all stored ones."""
-        self._write([], rows, marks)
+        With ``set_aside``, one pass sorts the rows two ways. Those without a partition value go to
+        that function before the others are committed, as do all columns that begin with ``_``.
+        """
+        return self._write(self._parts, rows, marks, set_aside)
 
-    def rewrite(self, wanted: Lookup, change: Callable[[DataFrame], DataFrame]) -> None:
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, set_aside: SetAside | None = None
+    ) -> int:
+        """Like ``append``, but the rows take the place of all stored ones."""
+        return self._write([], rows, marks, set_aside)
+
+    def rewrite(
+        self, wanted: Lookup, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+    ) -> None:
         """Pass the rows of all files that hold one of the wanted keys through ``change``.
 
         The other files stay as they are, so a small correction to a large table writes little.
         """
-        located = self.read().select(*wanted.keys, F.col("_metadata.file_path").alias("_file"))
-        for name in set(self._partition_by) & set(wanted.keys):
-            values = wanted.table.agg(F.collect_set(F.col(name).cast("string"))).first()[0]
-            located = located.where(F.col(name).cast("string").isin(values))
+        if self._partition_by and (name := self._partition_by[0]) in wanted.keys:
+            (values,) = wanted.table.agg(F.collect_set(F.col(name).cast("string"))).first()
+            searched = self.read_partitions(values)
+        else:
+            searched = self.read()
+        located = searched.select(*wanted.keys, F.col("_metadata.file_path").alias("_file"))
         hits = wanted.attach(located, "left_semi").select("_file").distinct()
         touched = {self._part_name(row["_file"]) for row in hits.collect()}
-        self._write(self._parts_without(touched), change(self._read(sorted(touched))))
+        self._write(self._parts_without(touched), change(self._read(sorted(touched))), marks)
+
+    def changes_since(self, version: int) -> Changes | None:
+        """What a reader that has seen that version must take in; ``None`` if it is up to date."""
+        if version >= self.version:
+            return None
+        known = set(self._parts_at(version))
+        if version and known.issubset(self._parts):
+            return Changes(self._read(sorted(set(self._parts) - known)), are_all=False)
+        return Changes(self.read(), are_all=True)
 
     def catch_up(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table filled with what ``derive`` makes of the rows of ``source``.
 
         Only rows appended since the last call are read, unless earlier ones were replaced.
         """
-        seen = self.marks.get(source.path, 0)
-        if seen == source.version:
-            return
-        marks = {source.path: source.version}
-        known = set(Table(self.spark, source.path, seen)._parts)
-        if seen and known.issubset(source._parts):
-            self.append(derive(source._read(sorted(set(source._parts) - known))), marks)
-        else:
-            self.replace(derive(source.read()), marks)
+        if changes := source.changes_since(self.marks.get(source.path, 0)):
+            write = self.replace if changes.are_all else self.append
+            write(derive(changes.rows), {source.path: source.version})
 
     def _parts_without(self, files: set[str]) -> list[str]:
         """The parts with these files left out. Only a folder that loses one is listed in detail."""
@@ -127,21 +174,38 @@ class Table:
         rows = reader.parquet(*(part if "://" in part else f"{self.path}/{part}" for part in parts))
         return rows.select(*map(column, self.schema.names)) if self._partition_by else rows
 
-    def _write(self, kept: Sequence[str], rows: DataFrame, marks: Marks | None = None) -> None:
-        schema = self._widened(rows.schema)
+    def _write(
+        self,
+        kept: Sequence[str],
+        rows: DataFrame,
+        marks: Marks | None = None,
+        set_aside: SetAside | None = None,
+    ) -> int:
+        own = [field for field in rows.schema if not (set_aside and field.name.startswith("_"))]
+        schema = self._widened(StructType(own))
         retyped = {
             field.name: column(field.name).cast(schema[field.name].dataType)
-            for field in rows.schema
+            for field in own
             if field.dataType != schema[field.name].dataType
         }
         if self._partition_by:
             # Else every task would write a file into every partition. Spark splits the hot ones.
             rows = rows.hint("rebalance", *self._partition_by)
         part = f"data/_write=w{uuid.uuid4().hex}"
-        folder = f"{self.path}/{part}"
-        rows.withColumns(retyped).write.partitionBy(*self._partition_by).parquet(folder)
-        is_empty = self.spark.read.schema(schema).parquet(folder).isEmpty()
-        self._commit([*kept] if is_empty else [*kept, part], schema, marks)
+        folder, written = f"{self.path}/{part}", Observation()
+        counted = rows.withColumns(retyped).observe(written, F.count(F.lit(1)).alias("n_rows"))
+        counted.write.partitionBy(*self._partition_by).parquet(folder)
+        n_rows = written.get["n_rows"]
+        added = [part] if n_rows else []
+        if self._partition_by:
+            names = [name for name in Location(self.spark, folder).names() if "=" in name]
+            strays = [name for name in names if set_aside and name.endswith(_NULL_PARTITION)]
+            added = [f"{part}/{name}" for name in sorted(names) if name not in strays]
+            if set_aside:
+                reader = self.spark.read.schema(counted.schema)
+                set_aside(reader.parquet(*(f"{folder}/{name}" for name in strays)))
+        self._commit([*kept, *added], schema, marks)
+        return n_rows
 
     def _widened(self, incoming: StructType) -> StructType:
         added = [field for field in incoming if field.name not in self.schema.names]
@@ -151,19 +215,40 @@ class Table:
         marks = {**self.marks, **(marks or {})}
         if self.exists and (parts, schema, marks) == (self._parts, self.schema, self.marks):
             return
+        version = self.version + 1
+        base = version & (version - 1)
+        known = set(self._parts_at(base))
         state = {
             "schema": schema.jsonValue(),
             "partition_by": self._partition_by,
-            "parts": parts,
+            "base": base,
+            "dropped": sorted(known.difference(parts)),
+            "parts": [part for part in parts if part not in known],
             "marks": marks,
         }
-        self._version_file(self.version + 1).create_text(json.dumps(state))
-        self.version += 1
-        self.schema, self._parts, self.marks = schema, parts, marks
+        self._version_file(version).create_text(json.dumps(state))
+        self.version, self.schema, self._parts, self.marks = version, schema, parts, marks
+
+    def _parts_at(self, version: int) -> list[str]:
+        if not version:
+            return []
+        state = self._state(version)
+        dropped, earlier = set(state.get("dropped", ())), self._parts_at(state.get("base", 0))
+        return [part for part in earlier if part not in dropped] + state["parts"]
+
+    def _state(self, version: int) -> dict:
+        return json.loads(self._version_file(version).read_text())
 
     def _latest_version(self) -> int:
-        names = Location(self.spark, f"{self.path}/versions").names()
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """Versions have no gaps, so the last is found by doubling and halving, not by listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=is_missing) - 1
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version:010d}.json")

@@ -160,6 +160,6 @@ def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
     """Fill a download folder."""
     folder.mkdir(exist_ok=True)
     for path, content in files.items():
-        (folder / path).parent.mkdir(exist_ok=True)
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(file(path, content)["content"])
     return str(folder)

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from balancete.filesystem import Location
 from balancete.jobs.merging import merge_rows
 from balancete.sources.tables import Table, read_table
 from tests.helpers import StopError, assert_same_rows, settings, stopping_at_commit
@@ -120,3 +123,16 @@ def test_catching_up_reads_only_new_rows_unless_old_ones_were_replaced(spark, ta
     merge_rows(numbers(spark, 2, 3), table, ["id"])
     derived.catch_up(table, derive)
     assert_same_rows(derived.read(), [(1,), (2,), (3,)])
+
+
+def test_a_long_history_is_neither_repeated_by_commits_nor_read_by_opening(spark, table, tmp_path):
+    table.append(numbers(spark, 0))
+    for number in range(1, 100):
+        table.add_columns(StructType().add(f"c{number}", "string"))
+    files = (tmp_path / "saúde 100%/versions").glob("*.json")
+    assert sum("_write=" in file.read_text() for file in files) == 7
+
+    spy = mock.patch.object(Location, "read_text", autospec=True, side_effect=Location.read_text)
+    with spy as reads, mock.patch.object(Location, "names", side_effect=AssertionError):
+        latest = reopened(table)
+    assert (latest.version, latest.read().count()) == (100, 1) and reads.call_count < 8
