@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial, reduce
 from heapq import heappop, heappush
-from itertools import compress, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from balancete.scratch import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_RUN = 20
+_PASSES_PER_MERGE = 8
+_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def link_by_shared_value(members: DataFrame, guests: DataFrame | None = None) -> DataFrame:
@@ -110,28 +113,39 @@ def hop_distances(nodes: DataFrame) -> DataFrame:
     ``nodes`` has one row per text ``node``, with the array ``targets`` it leads to and the flag
     ``is_start``. The result has ``node`` and ``depth``, which is null where no path exists.
 
-    Nodes are kept in sorted order, in which the pages of a site lie together. A task follows
-    links as far as they stay among its own nodes (Tian et al., "From Think Like a Vertex to Think
-    Like a Graph", 2013), so a pass is needed per crossing between tasks and not per hop.
+    The links are stored once, in slices of the sorted nodes, where the pages of a site lie
+    together. A task follows links as far as they stay among its own nodes (Tian et al., "From Think
+    Like a Vertex to Think Like a Graph", 2013), so a pass is needed per crossing between slices and
+    not per hop. It reads only the slices of its frontier, and writes only the depths that fell.
     """
-    start = F.when(F.col("is_start"), 0).alias("depth")
-    state = stage(nodes.select("node", "targets", start, F.col("is_start").alias("is_fresh")))
-    while not state.where("is_fresh").isEmpty():
-        in_order = state.repartitionByRange("node").sortWithinPartitions("node")
-        offers = in_order.mapInArrow(_offer_depths, "node string, offer int")
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        depth = F.least("depth", "offer")
-        improved = {"depth": depth, "is_fresh": ~depth.eqNullSafe(F.col("depth"))}
-        state = stage(state.join(best, "node", "left").withColumns(improved).drop("offer"))
-    return state.select("node", "depth")
+    in_order = nodes.repartitionByRange("node").sortWithinPartitions("node")
+    links = stage(in_order.withColumn("slice", F.spark_partition_id()))
+    initial = links.select("node", "slice", F.when(F.col("is_start"), 0).alias("depth"))
+    by_node = partial(Lookup, max_bytes=_MAX_BROADCAST_BYTES)
+    frontier, improvements = by_node(initial.dropna(subset="depth"), "node"), []
+    while slices := frontier.table.agg(F.collect_set("slice")).first()[0]:
+        nearby = links.where(F.col("slice").isin(slices)).select("node", "targets")
+        # A frontier too large to broadcast parts the neighbours, and so advances by one hop.
+        reached = frontier.attach(nearby, "left" if frontier.is_small else "inner")
+        offers = reached.drop("slice").mapInArrow(_offer_depths, "node string, offer int")
+        best = by_node(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node")
+        known = best.attach(reduce(DataFrame.union, improvements, initial), "inner")
+        compared = known.groupBy("node", "slice", "offer").agg(F.min("depth").alias("depth"))
+        improved = compared.where(F.isnull("depth") | (F.col("offer") < F.col("depth")))
+        frontier = by_node(improved.select("node", "slice", F.col("offer").alias("depth")), "node")
+        improvements.append(frontier.table)
+        if len(improvements) > _PASSES_PER_MERGE:
+            improvements = [stage(reduce(DataFrame.union, improvements).hint("rebalance"))]
+    depths = reduce(DataFrame.union, improvements, initial)
+    return depths.groupBy("node").agg(F.min("depth").alias("depth"))
 
 
 def _offer_depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each run of nodes, spread the depths that changed in the last pass, least first."""
+    """Within each run of nodes, spread the depths of the frontier, least first."""
     for run in _runs(batches):
-        nodes, targets, depths, fresh = (values.to_pylist() for values in run.columns)
+        nodes, targets, depths = (values.to_pylist() for values in run.columns)
         leads_to, known, offers = dict(zip(nodes, targets)), dict(zip(nodes, depths)), {}
-        queue = sorted(compress(zip(depths, nodes), fresh))
+        queue = sorted((depth, node) for node, depth in known.items() if depth is not None)
         while queue:
             depth, node = heappop(queue)
             for target in leads_to.get(node) or ():

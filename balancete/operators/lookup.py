@@ -15,15 +15,15 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 class Lookup:
     """A table to look rows up in, stored once so that its size is measured and not guessed.
 
-    While it is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the rows are
-    not shuffled at all. Beyond that both sides are shuffled, and each hot key is salted over as
-    many tasks as its share of the rows deserves.
+    While it is within ``max_bytes``, by default ``spark.sql.autoBroadcastJoinThreshold``, it is
+    broadcast, and the rows are not shuffled at all. Beyond that both sides are shuffled, and each
+    hot key is salted over as many tasks as its share of the rows deserves.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, max_bytes: int | None = None):
         self.keys = list(keys)
         self.table, n_bytes = stage_and_measure(table)
-        self.is_small = n_bytes <= _broadcast_limit(table.sparkSession)
+        self.is_small = n_bytes <= (max_bytes or _broadcast_limit(table.sparkSession))
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Give the same rows as ``rows.join(table, keys, how)``."""

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from balancete.functions.values import TOTAL, total, trimmed_key
 from balancete.operators.hierarchy import CodeTree, ancestry, with_prefixes
 from balancete.plans import entries
-from balancete.plans.balances import (
-    ACCOUNT_KEY,
-    STATEMENT_KEY,
-    account_rows,
-    current_balances,
-    where_different,
-)
+from balancete.plans.balances import ACCOUNT_KEY, STATEMENT_KEY, current_balances, where_different
 from balancete.schema import ASSETS, EXPENSES, LIABILITIES
+from balancete.scratch import stage
 
 
 def sum_mismatches(ledger: DataFrame) -> DataFrame:
@@ -78,10 +73,9 @@ def market_rollup(ledger: DataFrame, levels: int = 4) -> DataFrame:
 
     Only accounts without sub-accounts are summed, so nothing counts twice.
     """
-    chart = CodeTree(entries.with_account(ledger), "account")
-    # As stored, a statement's rows lie together, so repeats collapse before the shuffle.
-    summaries = chart.inner_codes(account_rows(ledger), STATEMENT_KEY)
-    lowest = current_balances(ledger).join(summaries, list(ACCOUNT_KEY), "left_anti")
+    current = stage(current_balances(ledger).select(*ACCOUNT_KEY, "opening", "closing"))
+    summaries = CodeTree(current, "account").inner_codes(current, STATEMENT_KEY)
+    lowest = current.join(summaries, list(ACCOUNT_KEY), "left_anti")
     return (
         with_prefixes(lowest, "account", "account_prefix", levels)
         .groupBy("quarter_start", "account_prefix")

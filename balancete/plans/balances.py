@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from balancete.functions.periods import ALL_TIME, Period
 from balancete.functions.values import TOTAL
 from balancete.operators.lookup import Lookup
+from balancete.operators.ordered import OrderedRows
 from balancete.plans import entries
 
 STATEMENT_KEY = ("insurer", "quarter_start")
@@ -54,13 +55,9 @@ def restatements(ledger: DataFrame) -> DataFrame:
     )
     rows = entries.with_balances(entries.filed_rows(reloaded), "closing")
     versions = rows.groupBy(*ACCOUNT_KEY, "loaded_at").agg(F.max("closing").alias("closing"))
-    # An account now has one row per load, however often a load repeats it.
-    by_load = Window.partitionBy(*ACCOUNT_KEY).orderBy("loaded_at")
-    compared = versions.select(
-        *ACCOUNT_KEY,
-        "loaded_at",
-        F.lag("closing").over(by_load).alias("previous_closing"),
-        "closing",
+    by_load = OrderedRows.of(versions, order=["loaded_at"], keys=ACCOUNT_KEY)
+    compared = by_load.with_previous("previous_closing", F.col("closing")).rows.select(
+        *ACCOUNT_KEY, "loaded_at", "previous_closing", "closing"
     )
     return where_different(compared, "closing", "previous_closing")
 

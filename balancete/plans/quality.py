@@ -104,15 +104,11 @@ def registry_coverage(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 def missed_claims(ledger: DataFrame) -> DataFrame:
     """Descriptions that would count as claims but for case, accents, spacing or punctuation.
 
-    Descriptions repeat endlessly, so each distinct one is folded once.
+    Descriptions repeat endlessly, so the rows are summed first and each distinct one folded once.
     """
-    descriptions = ledger.where(~entries.is_claim()).select("descricao").distinct()
-    folded = with_computed(descriptions, folded=fold(F.col("descricao")))
-    missed = folded.where(all_of(F.col("folded").contains(fold(F.lit(p))) for p in CLAIMS_PHRASES))
     amount = entries.balance(ledger, "opening") - entries.balance(ledger, "closing")
-    return (
-        Lookup(missed.select("descricao"), "descricao")
-        .attach(ledger.select("descricao", "reg_ans", *entries.BALANCES.values()), "left_semi")
+    descriptions = (
+        ledger.where(~entries.is_claim())
         .groupBy("descricao")
         .agg(
             F.count("*").alias("n_rows"),
@@ -120,6 +116,9 @@ def missed_claims(ledger: DataFrame) -> DataFrame:
             total(amount).alias("missed_amount"),
         )
     )
+    folded = with_computed(descriptions, folded=fold(F.col("descricao")))
+    is_claim = all_of(F.col("folded").contains(fold(F.lit(phrase))) for phrase in CLAIMS_PHRASES)
+    return folded.where(is_claim).drop("folded")
 
 
 def load_totals(ledger: DataFrame, *keys: str) -> DataFrame:
