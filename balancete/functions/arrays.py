@@ -26,10 +26,6 @@ def squared_length(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
 
-def squared_distance(left: Column, right: Column) -> Column:
-    return squared_length(F.zip_with(left, right, lambda a, b: a - b))
-
-
 def unit_vector(vector: Column) -> Column:
     """A vector that is not all zeros, scaled to Euclidean length 1."""
 

@@ -1,19 +1,21 @@
-"""Exact nearest neighbours of every point, without comparing all pairs.
+"""Near neighbours of every point among sparse vectors, in work that grows as n log n.
 
-Space is divided into cells around a sample of pivots (Lu, Shen, Chen and Ooi, "Efficient
-Processing of k Nearest Neighbor Joins using MapReduce", 2012). A point first searches its own
-cell. That gives it a radius, and it then visits only the cells whose border lies within it.
+Space is divided by a forest of random trees. A cell with too many points draws a few of them as
+pivots, and each point moves to its nearest one. Points are compared only within the leaves. One
+tree parts some true neighbours, but hardly all trees do. Distances are always exact.
 """
 
 from __future__ import annotations
 
-import math
 import sys
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
@@ -24,139 +26,160 @@ from balancete.session import shuffle_width
 # Tasks receive this module's functions as code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_SIZE = 512
-_TILE_SIZE = 2048
-_MAX_PIVOT_VALUES = 1 << 20
-_MATRIX_VALUES = 1 << 22
-_TOLERANCE = 1e-9
+CELL_SIZE = 2048
+N_TREES = 10
 
+_MAX_PIVOTS = 32
+_DIMENSIONS_AT_ONCE = 256
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Find for each point the ``k`` others at the least Euclidean distance.
 
-    ``points`` has a unique ``id`` and a ``vector`` of length about 1. The result has ``id``,
-    ``position`` (from 1), ``neighbour`` and ``distance``. Ties go to the smallest id.
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: int = CELL_SIZE, n_trees: int = N_TREES
+) -> DataFrame:
+    """Find for each point ``k`` others, nearly always those at the least Euclidean distance.
+
+    ``points`` has a unique ``id`` and a ``vector`` of ``(index, value)`` structs in order of index.
+    The result has ``id``, ``position`` (from 1), ``neighbour`` and ``distance``. Ties go to the
+    smallest id. Up to ``cell_size`` points share one leaf, so that their neighbours are exact.
     """
     points = stage(points.select("id", "vector"))
     # Among equal points only the first k + 1 can be anyone's neighbour, and one asks for all.
     sites = stage(top_per_group(points, ["vector"], ["id"], k + 1, "copy"))
-    pivots = _sample_pivots(sites.where(F.col("copy") == 1), cell_size)
-    sites = stage(sites.withColumn("cell", _home_cell(pivots)))
-    askers = sites.where(F.col("copy") == 1).select("id", "vector", "cell")
-
-    at_home = stage(_best(_search(askers, sites, k + 1), k + 1))
-    radius = F.coalesce(F.get("best", k)["distance"], F.lit(math.inf))
-    visits = askers.join(at_home, "id").withColumn("cell", F.explode(_other_cells(pivots, radius)))
-    abroad = _search(stage(visits.drop("best")), sites, k + 1)
-    answers = _best(abroad.unionByName(at_home.select("id", F.inline("best"))), k + 1)
-
-    by_vector = Lookup(askers.join(answers, "id").select("vector", "best"), "vector")
-    others = F.filter("best", lambda found: found["neighbour"] != F.col("id"))
-    ranked = by_vector.attach(points).select("id", F.posexplode(F.slice(others, 1, k)))
-    return ranked.select(
-        "id", (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance"
-    )
 
+    def search(leaf: pa.Table) -> pa.Table:
+        return nearest_in_leaf(leaf, k + 1)
 
-def _sample_pivots(distinct_sites: DataFrame, cell_size: int) -> Broadcast:
-    """Broadcast a repeatable sample that holds at most ``_MAX_PIVOT_VALUES`` numbers."""
-    n_sites, width = distinct_sites.agg(F.count("*"), F.max(F.size("vector"))).first()
-    wanted = min(math.ceil(n_sites / cell_size), max(_MAX_PIVOT_VALUES // (width or 1), 1))
-    sample = distinct_sites.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
-    context = distinct_sites.sparkSession.sparkContext
-    return context.broadcast(np.array([row.vector for row in sample]))
-
-
-def _home_cell(pivots: Broadcast) -> Column:
-    def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        points = np.stack(vectors.to_numpy())
-        chunks = _chunks(len(points), len(pivots.value))
-        cells = [_squared_distances(points[rows], pivots.value).argmin(axis=1) for rows in chunks]
-        return pd.Series(np.concatenate(cells))
-
-    return F.pandas_udf(nearest_pivot, "int")("vector")
-
-
-def _other_cells(pivots: Broadcast, radius: Column) -> Column:
-    def within_radius(vectors: pd.Series, cells: pd.Series, radii: pd.Series) -> pd.Series:
-        points, homes, reach = np.stack(vectors.to_numpy()), cells.to_numpy(), radii.to_numpy()
-        found = []
-        for rows in _chunks(len(points), len(pivots.value)):
-            own = np.arange(len(homes[rows])), homes[rows]
-            squared = _squared_distances(points[rows], pivots.value)
-            gaps = np.sqrt(_squared_distances(pivots.value[homes[rows]], pivots.value) + _TOLERANCE)
-            # No point of a cell is nearer than the plane halfway between its pivot and ours.
-            to_border = (squared - squared[own][:, None] - _TOLERANCE) / (2 * gaps)
-            is_near = to_border <= reach[rows, None]
-            is_near[own] = False
-            found.extend(np.flatnonzero(row) for row in is_near)
-        return pd.Series(found)
-
-    return F.pandas_udf(within_radius, "array<int>")("vector", "cell", radius)
-
-
-def _search(askers: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """Let each asker search its ``cell``. Crowded cells are cut into tiles of bounded size."""
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIZE).alias(name))
-
-    # There is at most one row per pivot.
-    grid = F.broadcast(stage(parts(askers, "n_rows").join(parts(sites, "n_columns"), "cell")))
-    tile = ["cell", "row", "column"]
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Both sides may stem from one table; the aliases let Spark tell their columns apart.
-        placed = rows.join(grid, "cell").select(
-            *(F.col(name).alias(name) for name in ("id", "vector", "cell")),
-            F.pmod(F.xxhash64("id"), F.col(f"n_{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
-        )
-        return placed.repartition(shuffle_width(rows.sparkSession), *tile)
-
-    def search_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        return _nearest_in_tile(asking, offered, k)
-
-    id_type = sites.schema["id"].dataType.simpleString()
-    tiles = tiled(askers, "row", "column").groupBy(*tile)
-    return tiles.cogroup(tiled(sites, "column", "row").groupBy(*tile)).applyInPandas(
-        search_tile, f"id {id_type}, distance double, neighbour {id_type}"
+    id_type = points.schema["id"].dataType.simpleString()
+    found = (
+        _leaves(sites.drop("copy"), max(cell_size, 4 * (k + 1)), n_trees, k + 1)
+        .repartition(shuffle_width(points.sparkSession), "cell")
+        .groupBy("cell")
+        .applyInArrow(search, f"id {id_type}, best array<struct<distance double, id {id_type}>>")
     )
+    merged = F.sort_array(F.flatten(F.collect_list("best")))
+    offers = found.groupBy("id").agg(merged.alias("best"))
+    is_first = F.filter("best", lambda site, i: F.array_position("best.id", site["id"]) == i + 1)
+    answers = offers.select("id", F.slice(is_first, 1, k + 1).alias("best"))
 
-
-def _nearest_in_tile(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
-    if asking.empty or offered.empty:
-        return pd.DataFrame()
-    points, sites = np.stack(asking["vector"].to_numpy()), np.stack(offered["vector"].to_numpy())
-    # Seen from their own middle, even a crowd of nearly equal points can be told apart.
-    middle = np.median(sites, axis=0)
-    squared = _squared_distances(points - middle, sites - middle)
-    last = min(k, len(sites)) - 1
-    cutoff = np.partition(squared, last, axis=1)[:, last, None]
-    # The matrix product loses digits, so near ties are kept and measured again directly.
-    margin = 1e-13 * (cutoff + ((points - middle) ** 2).sum(axis=1, keepdims=True))
-    rows, columns = np.nonzero(squared <= cutoff + margin)
-    return pd.DataFrame(
-        {
-            "id": asking["id"].to_numpy()[rows],
-            "distance": np.linalg.norm(points[rows] - sites[columns], axis=1),
-            "neighbour": offered["id"].to_numpy()[columns],
-        }
+    askers = sites.where(F.col("copy") == 1)
+    by_vector = Lookup(askers.join(answers, "id").select("vector", "best"), "vector")
+    others = F.filter("best", lambda site: site["id"] != F.col("id"))
+    ranked = by_vector.attach(points).select("id", F.posexplode(F.slice(others, 1, k)))
+    return ranked.selectExpr("id", "pos + 1 AS position", "col.id AS neighbour", "col.distance")
+
+
+def nearest_in_leaf(leaf: pa.Table, k: int) -> pa.Table:
+    """For each ``id`` of a leaf, its ``best`` sites there, itself included."""
+    leaf = leaf.sort_by("id").combine_chunks()
+    n_sites, vectors = len(leaf), _SparseRows(leaf["vector"])
+    everyone, k = np.arange(n_sites), min(k, n_sites)
+    squared = vectors.squared_distances(everyone, everyone)
+    cutoff = np.partition(squared, k - 1, axis=1)[:, k - 1, None]
+    rows, columns = np.nonzero(squared <= cutoff)
+    in_order = np.lexsort((squared[rows, columns], rows))
+    columns = columns[in_order][np.searchsorted(rows, everyone)[:, None] + np.arange(k)].ravel()
+    # The matrix product loses digits, so the chosen pairs are measured again directly.
+    distances = vectors.distances(np.repeat(everyone, k), columns)
+    ids = leaf["id"].chunk(0)
+    sites = pa.StructArray.from_arrays([distances, ids.take(columns)], ["distance", "id"])
+    best = pa.ListArray.from_arrays(np.arange(n_sites + 1) * k, sites)
+    return pa.table({"id": ids, "best": best})
+
+
+def _leaves(sites: DataFrame, cell_size: int, n_trees: int, min_size: int) -> DataFrame:
+    """Each site with the ``cell`` of each leaf it lies in; a pass adds a level to all trees."""
+    members, leaves = sites.withColumn("cell", F.lit(0).cast("long")), []
+    for depth in count():
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = Lookup(sizes.where(F.col("size") > cell_size), "cell")
+        if crowded.table.isEmpty():
+            return reduce(DataFrame.unionByName, leaves, members)
+        leaves.append(crowded.attach(members, "left_anti"))
+        members = crowded.attach(members, "inner")
+        if depth == 0:
+            trees = F.sequence(F.lit(1).cast("long"), F.lit(n_trees))
+            members = members.withColumn("cell", F.explode(trees))
+        members = stage(_split_cells(members, cell_size, min_size))
+
+
+def _split_cells(members: DataFrame, cell_size: int, min_size: int) -> DataFrame:
+    """Move members to their pivots. A cell is shared among tasks in tiles, each with all pivots."""
+    n_tiles = F.ceil(F.col("size") / cell_size)
+    drawn = members.withColumn("draw", F.xxhash64("cell", "id"))
+    pivots = top_per_group(drawn, ["cell"], ["draw"], _MAX_PIVOTS).where(
+        F.col("position") <= 2 * n_tiles
     )
+    # Both sides stem from one table; the aliases let Spark tell their columns apart.
+    own = [F.col(name).alias(name) for name in ("cell", "id", "vector", "draw")]
+    tiled_pivots = pivots.select(*own, F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"))
+    tiles = drawn.withColumn("tile", F.pmod("draw", n_tiles)).drop("size")
 
+    def route(tile: pa.Table, its_pivots: pa.Table) -> pa.Table:
+        choices = _choose_pivots(tile, its_pivots.sort_by("draw"), min_size)
+        return tile.select(["id", "vector"]).append_column("cell", [choices])
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    nearest = top_per_group(found, ["id"], ["distance", "neighbour"], k)
-    ordered = F.sort_array(F.collect_list(F.struct("distance", "neighbour")))
-    return nearest.groupBy("id").agg(ordered.alias("best"))
+    width, place = shuffle_width(members.sparkSession), ["cell", "tile"]
+    left, right = (side.repartition(width, *place).groupBy(place) for side in (tiles, tiled_pivots))
+    return left.cogroup(right).applyInArrow(route, members.select("id", "vector", "cell").schema)
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squared = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.maximum(squared, 0)
+def _choose_pivots(tile: pa.Table, pivots: pa.Table, min_size: int) -> np.ndarray:
+    """The ``draw`` of each member's pivot, which names its new cell.
 
+    A pivot that would get fewer than ``min_size`` members is passed over, so every leaf has enough
+    neighbours to offer. One that would get most of them keeps only the nearer half and leaves the
+    rest a cell of their own, so the depth stays logarithmic.
+    """
+    vectors = _SparseRows(pa.chunked_array([*tile["vector"].chunks, *pivots["vector"].chunks]))
+    squared = vectors.squared_distances(np.arange(len(tile)), len(tile) + np.arange(len(pivots)))
+    sizes = np.bincount(squared.argmin(axis=1), minlength=len(pivots))
+    squared[:, sizes < min(min_size, sizes.max())] = np.inf
+    choices = squared.argmin(axis=1)
+    cells = pivots["draw"].to_numpy()[choices]
+    crowd = np.flatnonzero(choices == np.bincount(choices, minlength=1).argmax())
+    if 4 * len(crowd) > 3 * len(tile):
+        by_distance = np.lexsort((tile["draw"].to_numpy()[crowd], squared.min(axis=1)[crowd]))
+        cells[crowd[by_distance[len(crowd) // 2 :]]] ^= 1
+    return cells
+
+
+class _SparseRows:
+    """Sparse vectors, made dense only a few dimensions at a time.
+
+    A dimension that only one vector uses adds the same to its distance from every other one.
+    """
 
-def _chunks(n_points: int, n_pivots: int) -> list[slice]:
-    """Runs of points whose distances to all pivots fit a matrix of bounded size."""
-    step = max(_MATRIX_VALUES // n_pivots, 1)
-    return [slice(start, start + step) for start in range(0, n_points, step)]
+    def __init__(self, vectors: pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+        rows = vectors.value_parent_indices().to_numpy()
+        indexes, values = (field.to_numpy() for field in vectors.flatten().flatten())
+        _, columns, n_users = np.unique(indexes, return_inverse=True, return_counts=True)
+        is_own = n_users[columns] == 1
+        self._own = np.bincount(rows[is_own], values[is_own] ** 2, len(vectors)).astype(float)
+        self._rows, self._values = rows[~is_own], values[~is_own]
+        self._columns = np.unique(columns[~is_own], return_inverse=True)[1]
+
+    def squared_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """From each of some rows to each of others, by matrix products."""
+        squared = (self._own[left, None] + self._own[right]) * (left[:, None] != right)
+        for block in self._blocks():
+            # Seen from their own middle, even a crowd of nearly equal points can be told apart.
+            block -= np.median(block, axis=0)
+            lengths, ones = (block**2).sum(axis=1, keepdims=True), np.ones((len(block), 1))
+            squared += np.c_[block, lengths, ones][left] @ np.c_[-2 * block, ones, lengths][right].T
+        return squared
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Between the rows of each pair."""
+        squared = (self._own[left] + self._own[right]) * (left != right)
+        for block in self._blocks():
+            squared += ((block[left] - block[right]) ** 2).sum(axis=1)
+        return np.sqrt(squared)
+
+    def _blocks(self) -> Iterator[np.ndarray]:
+        n_columns = self._columns.max(initial=-1) + 1
+        for first in range(0, n_columns, _DIMENSIONS_AT_ONCE):
+            block = np.zeros((len(self._own), min(_DIMENSIONS_AT_ONCE, n_columns - first)))
+            inside = (self._columns >= first) & (self._columns < first + _DIMENSIONS_AT_ONCE)
+            block[self._rows[inside], self._columns[inside] - first] = self._values[inside]
+            yield block

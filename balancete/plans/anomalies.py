@@ -1,6 +1,6 @@
 """Scoring whole statements by how unusual their accounts are together.
 
-A statement's shape is the share of each three-character account in its total movement. Shapes are
+A statement's shape is the share of each account, of any level, in its total movement. Shapes are
 compared by Hellinger distance, which notices small accounts too. Three signals are measured:
 
 - ``past_distance``: from the mean shape of the insurer's earlier statements;
@@ -18,7 +18,6 @@ from balancete.operators.lookup import Lookup
 from balancete.operators.percentiles import discrete_percentiles
 from balancete.plans import entries
 from balancete.plans.balances import ACCOUNT_KEY, STATEMENT_KEY, current_balances
-from balancete.plans.mixes import MIX_CODE_LENGTH
 from balancete.plans.registry import with_labels
 from balancete.scratch import stage
 
@@ -32,13 +31,18 @@ _LEAST_SPREAD = 0.005
 
 
 def statement_scores(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give each statement with any movement its signals, a ``score`` and its ``odd_account``.
+    """Give each statement its signals, a ``score`` and its ``odd_account``.
 
     Each signal counts by how many robust standard deviations it lies above its median over all
     statements, and the score is the length of these three excesses. ``odd_account`` is the
-    account that most exceeds the share expected of it.
+    account that most exceeds the share expected of it. A statement that has no shape to compare is
+    flagged without a score, for the ``reason`` ``dated_after_load``, ``no_usable_balance`` or
+    ``no_movement``.
     """
-    signals = stage(_signals(stage(_shapes(ledger, registry))))
+    movement = F.abs(entries.increase()).alias("movement")
+    accounts = stage(current_balances(ledger).select(*ACCOUNT_KEY, movement))
+    statements = stage(with_labels(_statements(ledger, accounts), registry, "modalidade"))
+    signals = stage(_signals(stage(_shapes(accounts, statements.where(F.isnull("reason"))))))
     measured = signals.unpivot([], list(SIGNALS), "signal", "value")
     # In a normal distribution, the 84th percentile is one standard deviation above the median.
     norms = discrete_percentiles(measured, ["signal"], F.round("value", 3), usual=50, high=84)
@@ -47,22 +51,34 @@ def statement_scores(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         for n in sorted(norms.take(len(SIGNALS)))
     ]
     score = F.round(F.sqrt(squared_length(F.array(F.lit(0.0), *excesses))), 3)
-    return signals.withColumn("score", score).withColumn("is_unusual", score >= UNUSUAL_SCORE)
-
-
-def _shapes(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per account of a statement, the ``root`` of its share and the sum of its earlier roots."""
-    accounts = current_balances(ledger.where(F.length("cd_conta_contabil") == MIX_CODE_LENGTH))
-    # A row loaded before its quarter began has a mistyped date, and is no statement of its own.
-    filed = accounts.where(F.col("quarter_start") <= F.col("loaded_at").cast("date"))
-    moved = filed.select(*ACCOUNT_KEY, F.abs(entries.increase()).alias("movement"))
-    # One level of the chart per quarter: an insurer's rows are few, whatever its sub-accounts.
-    labelled = with_labels(moved.where(F.col("movement") > 0), registry, "modalidade")
-    size = F.sum("movement").over(Window.partitionBy(*STATEMENT_KEY)).cast("double")
-    n_past = F.dense_rank().over(Window.partitionBy("insurer").orderBy("quarter_start")) - 1
+    scored = signals.withColumns({"score": score, "is_unusual": score >= UNUSUAL_SCORE})
+    unscored = statements.dropna(subset="reason").drop("size").withColumn("is_unusual", F.lit(True))
+    return scored.unionByName(unscored, allowMissingColumns=True)
+
+
+def _statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every statement with its ``size``, and the ``reason`` if it cannot be scored."""
+    loads = ledger.groupBy("reg_ans", "data").agg(F.max("loaded_at").alias("loaded_at"))
+    filed = entries.filed_rows(loads).groupBy(*STATEMENT_KEY).agg(F.max("loaded_at").alias("last"))
+    sizes = accounts.groupBy(*STATEMENT_KEY).agg(F.sum("movement").cast("double").alias("size"))
+    reason = (
+        F.when(F.col("quarter_start") > F.col("last").cast("date"), "dated_after_load")
+        .when(F.isnull("size"), "no_usable_balance")
+        .when(F.col("size") == 0, "no_movement")
+    )
+    sized = filed.join(sizes, list(STATEMENT_KEY), "left")
+    return sized.select(*STATEMENT_KEY, "size", reason.alias("reason"))
+
+
+def _shapes(accounts: DataFrame, statements: DataFrame) -> DataFrame:
+    """Per account of a statement, the ``root`` of its share and the sum of its earlier roots.
+
+    No step gathers an insurer's accounts, of which there may be very many.
+    """
+    n_past = F.count("*").over(_earlier("insurer"))
+    whole = Lookup(statements.drop("reason").withColumn("n_past", n_past), *STATEMENT_KEY)
     return (
-        labelled.repartition("insurer")
-        .withColumns({"size": size, "n_past": n_past})
+        whole.attach(accounts.where(F.col("movement") > 0), "inner")
         .withColumn("root", F.sqrt(F.col("movement") / F.col("size")))
         .withColumn("past_roots", F.sum("root").over(_earlier("insurer", "account")))
         .fillna({"past_roots": 0.0})
@@ -72,14 +88,17 @@ def _shapes(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _signals(shapes: DataFrame) -> DataFrame:
     """Distances follow from dot products, so accounts that a statement lacks need no rows."""
-    root, group = F.col("root"), Window.partitionBy(*_PEER_GROUP)
-    sums = shapes.groupBy(*_PEER_GROUP, "account").agg(
-        F.sum(root).alias("roots"), F.sum(root * root).alias("shares")
-    )
+    root = F.col("root")
+    per_account = shapes.groupBy(*_PEER_GROUP, "account")
+    sums = stage(per_account.agg(F.sum(root).alias("roots"), F.sum(root * root).alias("shares")))
     # Each statement's shares add up to 1, so the group's add up to its number of statements.
-    peers = sums.withColumn("peer_root", F.col("roots") / F.sum("shares").over(group))
-    peers = peers.withColumn("peer_square", F.sum(F.pow("peer_root", 2)).over(group))
-    compared = Lookup(peers.drop("roots", "shares"), *_PEER_GROUP, "account").attach(shapes)
+    groups = sums.groupBy(*_PEER_GROUP).agg(
+        F.sum("shares").alias("n_peers"),
+        (F.sum(F.pow("roots", 2)) / F.pow(F.sum("shares"), 2)).alias("peer_square"),
+    )
+    peers = Lookup(groups, *_PEER_GROUP).attach(sums)
+    peers = peers.selectExpr(*_PEER_GROUP, "account", "peer_square", "roots / n_peers AS peer_root")
+    compared = Lookup(peers, *_PEER_GROUP, "account").attach(shapes)
 
     expected = F.coalesce(F.try_divide("past_roots", "n_past"), "peer_root")
     excess = F.struct(F.round(root - expected, 9), "account")

@@ -1,7 +1,8 @@
 """Comparing insurers by their mix: how a year's movements are spread over the accounts.
 
 A mix has one number per three-character account code, the sum of its absolute balance changes.
-It is scaled to length 1, so that an insurer's size does not matter.
+It is scaled to length 1, so that an insurer's size does not matter. Codes are free text and may
+be countless, so a mix lists only those that moved.
 """
 
 from __future__ import annotations
@@ -10,30 +11,41 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from balancete.functions.arrays import squared_distance, unit_vector
+from balancete.functions.arrays import squared_length, unit_vector
 from balancete.functions.periods import calendar_year
 from balancete.functions.values import total
+from balancete.operators.lookup import Lookup
 from balancete.operators.neighbours import nearest_neighbours
+from balancete.operators.ordered import with_serial_ids
 from balancete.plans import entries
 from balancete.plans.registry import current_rows
 from balancete.scratch import stage
 
 MIX_CODE_LENGTH = 3
 
-# Three digits make a thousand codes, and the rest of this leaves room for mistyped ones.
-MAX_MIX_CODES = 10_000
-
 # Insurers whose number ends in one of these are kept out of training, to measure accuracy on.
 HELD_OUT_ENDINGS = ("0", "1")
 
+MAX_TRAINING_INSURERS = 200_000
+
+_MIX = "array<struct<index int, value double>>"
 _SEED = 1
 
+# The forest sees each of the most used codes on its own, and all others pooled in a few features.
+_OWN_FEATURES = 48
+_POOLED_FEATURES = 16
+
 
 def account_mixes(ledger: DataFrame, year: int) -> DataFrame:
-    """The array ``mix`` of each ``insurer`` whose accounts moved at all in the year."""
+    """The ``mix`` of each ``insurer`` whose accounts moved at all in the year.
+
+    It is an array of ``(index, value)``, where codes are numbered from 0, the most used first.
+    """
     rows = ledger.where(F.length("cd_conta_contabil") == MIX_CODE_LENGTH)
     movements = stage(
         entries.usable_rows(rows, calendar_year(year))
@@ -41,23 +53,25 @@ def account_mixes(ledger: DataFrame, year: int) -> DataFrame:
         .agg((total(F.abs(entries.increase())) * 100).cast("double").alias("cents"))
         .where(F.col("cents") > 0)
     )
-    codes = sorted(row.code for row in movements.select("code").distinct().take(MAX_MIX_CODES + 1))
-    if len(codes) > MAX_MIX_CODES:
-        raise ValueError(f"over {MAX_MIX_CODES} codes are not one level of a chart of accounts")
-    insurers = movements.groupBy("insurer").agg(
-        F.map_from_entries(F.collect_list(F.struct("code", "cents"))).alias("cents"),
-        F.max("cents").alias("largest"),
+    codes = movements.groupBy("code").agg((-F.count("*")).alias("rarity"))
+    numbers = with_serial_ids(codes, ["rarity", "code"], after=-1, name="index").drop("rarity")
+    insurers = (
+        Lookup(numbers, "code")
+        .attach(movements)
+        .groupBy("insurer")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("index", "cents"))).alias("moved"),
+            F.max("cents").alias("largest"),
+        )
     )
     # Dividing whole cents by the largest first makes proportional insurers equal to the last bit.
-    shares = F.transform(
-        F.lit(codes).cast("array<string>"),
-        lambda code: F.coalesce(F.try_element_at("cents", code) / F.col("largest"), F.lit(0.0)),
-    )
-    return insurers.select("insurer", unit_vector(shares).alias("mix"))
+    shares = F.transform("moved.cents", lambda cents: cents / F.col("largest"))
+    mix = F.arrays_zip("moved.index", unit_vector(shares)).cast(_MIX)
+    return insurers.select("insurer", mix.alias("mix"))
 
 
 def peers(mixes: DataFrame, n_peers: int = 5) -> DataFrame:
-    """For each insurer, exactly the others with the nearest mixes."""
+    """For each insurer, others with the nearest mixes; see ``nearest_neighbours``."""
     nearest = nearest_neighbours(mixes.toDF("id", "vector"), n_peers)
     return nearest.withColumnsRenamed({"id": "insurer", "neighbour": "peer"})
 
@@ -67,14 +81,11 @@ def segments(mixes: DataFrame, n_segments: int = 6) -> DataFrame:
     mixes = stage(mixes)
     if mixes.isEmpty():
         return mixes.select("insurer", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    features = mixes.withColumn("features", array_to_vector("mix"))
+    (last_index,) = mixes.agg(F.max(F.array_max("mix.index"))).first()
+    vector = _sparse_vector(last_index + 1)
+    features = mixes.withColumn("features", vector)
     # Equal mixes become one weighted point, and a fixed order makes the start repeatable.
-    points = (
-        mixes.groupBy("mix")
-        .count()
-        .sortWithinPartitions("mix")
-        .withColumn("features", array_to_vector("mix"))
-    )
+    points = mixes.groupBy("mix").count().sortWithinPartitions("mix").withColumn("features", vector)
     clustering = KMeans(
         k=n_segments, maxIter=100, seed=_SEED, weightCol="count", predictionCol="segment"
     )
@@ -83,16 +94,32 @@ def segments(mixes: DataFrame, n_segments: int = 6) -> DataFrame:
     return _with_distances(assigned).select("insurer", "segment", "distance")
 
 
+def _sparse_vector(size: int) -> Column:
+    """The mix as a vector for Spark ML, which builds sparse ones only from their stored form."""
+    fields = (F.lit(0), F.lit(size), F.col("mix.index"), F.col("mix.value"))
+    stored = F.struct(*(f.alias(name) for f, name in zip(fields, VectorUDT.sqlType().names)))
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]
+
+
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    coordinates = assigned.select("segment", F.posexplode("mix")).groupBy("segment", "pos")
-    means = (
-        coordinates.agg(F.avg("col").alias("value"))
-        .groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("mean"))
+    """A mix's own codes are compared with the mean; the mean's other codes count as a whole."""
+    coordinates = assigned.select("insurer", "segment", F.inline("mix"))
+    # This and the totals below have one row per segment.
+    sizes = F.broadcast(assigned.groupBy("segment").count())
+    sums = coordinates.groupBy("segment", "index").agg(F.sum("value").alias("sum"))
+    means = sums.join(sizes, "segment").selectExpr("segment", "index", "sum / count AS mean")
+    means = Lookup(means, "segment", "index")
+    square = F.sum(F.pow("mean", 2))
+    totals = means.table.groupBy("segment").agg(square.alias("square"), F.count("*").alias("n"))
+
+    compared = means.attach(coordinates).groupBy("insurer").agg(
+        F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("own"), square.alias("covered")
     )
-    # One row per segment.
-    measured = assigned.join(F.broadcast(means), "segment")
-    return measured.withColumn("distance", F.sqrt(squared_distance(F.col("mix"), F.col("mean"))))
+    measured = assigned.join(compared, "insurer").join(F.broadcast(totals), "segment")
+    others = F.when(F.size("mix") < F.col("n"), F.abs(F.col("square") - F.col("covered")))
+    distance = F.sqrt(F.col("own") + others.otherwise(0))
+    return measured.select(*assigned.columns, distance.alias("distance"))
 
 
 def _fill_empty_segments(assigned: DataFrame, n_segments: int) -> DataFrame:
@@ -105,32 +132,36 @@ def _fill_empty_segments(assigned: DataFrame, n_segments: int) -> DataFrame:
             number = F.array_position(F.lit(sorted(used)), F.col("segment")) - 1
             return assigned.withColumn("segment", number.cast("int"))
         candidates = _with_distances(assigned.where(F.col("segment").isin(divisible)))
-        worst = candidates.orderBy(F.desc("distance"), "mix").first().mix
+        (worst,) = candidates.orderBy(F.desc("distance"), "mix").select(F.xxhash64("mix")).first()
         unused = min(set(range(n_segments)) - set(used))
-        moved = F.when(F.col("mix") == F.lit(worst), unused).otherwise(F.col("segment"))
+        moved = F.when(F.xxhash64("mix") == worst, unused).otherwise(F.col("segment"))
         assigned = assigned.withColumn("segment", moved)
 
 
-def predicted_modalities(mixes: DataFrame, registry: DataFrame) -> DataFrame:
+def predicted_modalities(
+    mixes: DataFrame, registry: DataFrame, max_training_insurers: int = MAX_TRAINING_INSURERS
+) -> DataFrame:
     """Predict every insurer's kind from its mix with a random forest.
 
-    ``role`` tells whether the insurer was used to ``train``, was held out as a ``test``, or has
-    an ``unknown`` kind.
+    ``role`` tells whether the insurer may be used to ``train``, was held out as a ``test``, or has
+    an ``unknown`` kind. The forest is fitted on at most ``max_training_insurers``, chosen by hash.
     """
     role = (
         F.when(F.col("modalidade").isNull(), "unknown")
         .when(F.right("insurer", F.lit(1)).isin(*HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
+    mixes = stage(mixes)
     labelled = mixes.join(current_rows(registry, "modalidade"), "insurer", "left")
-    # The forest draws its samples by position, so a fixed order makes it repeatable.
     insurers = stage(
-        labelled.sortWithinPartitions("insurer").select(
-            "insurer", role.alias("role"), "modalidade", array_to_vector("mix").alias("features")
+        labelled.select(
+            "insurer", role.alias("role"), "modalidade", _forest_features(mixes).alias("features")
         )
     )
     shown = ["insurer", "role", "modalidade"]
-    training = insurers.where(F.col("role") == "train")
+    # The forest draws its samples by position, so a fixed order makes it repeatable.
+    by_hash = insurers.where(F.col("role") == "train").orderBy(F.xxhash64("insurer"))
+    training = stage(by_hash.limit(max_training_insurers))
     if training.isEmpty():
         return insurers.select(*shown, F.lit(None).cast("string").alias("predicted"))
 
@@ -141,3 +172,18 @@ def predicted_modalities(mixes: DataFrame, registry: DataFrame) -> DataFrame:
     predictions = forest.fit(kinds.transform(training)).transform(insurers)
     predicted = F.lit(kinds.labels)[F.col("prediction").cast("int")]
     return predictions.select(*shown, predicted.alias("predicted"))
+
+
+def _forest_features(mixes: DataFrame) -> Column:
+    """Per feature, the length of the part of the mix that falls to it."""
+
+    def feature_of(index: Column) -> Column:
+        pooled = _OWN_FEATURES + (index - _OWN_FEATURES) % _POOLED_FEATURES
+        return F.when(index < _OWN_FEATURES, index).otherwise(pooled)
+
+    def length_in(feature: Column) -> Column:
+        part = F.filter("mix", lambda entry: feature_of(entry["index"]) == feature)
+        return F.sqrt(squared_length(part["value"]))
+
+    (last,) = mixes.agg(F.max(F.array_max(F.transform("mix.index", feature_of)))).first()
+    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(last or 0)), length_in))

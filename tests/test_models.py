@@ -18,7 +18,7 @@ from balancete.queries import ledger, models, search
 from balancete.queries.shared_sql import WITH_LEDGER
 from balancete.sources.dataset import Dataset
 from tests.brute_force import components, edit_distance
-from tests.helpers import assert_same_rows, frame, line, read_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, line, read_rows, run_sql, tuples, write_tables
 
 
 def exact_mixes(folder: str) -> pd.DataFrame:
@@ -125,11 +125,26 @@ def test_few_distinct_mixes_each_get_a_segment_whatever_the_insurers_size(spark)
     assert max(row.distance for row in found) < 1e-12
 
 
-def test_too_many_codes_for_a_mix_are_refused_and_not_dropped(spark, monkeypatch):
-    monkeypatch.setattr(mixes, "MAX_MIX_CODES", 2)
-    rows = [line("2024-01-01", "1", "0", "5", account) for account in ("311", "411", "461")]
-    with pytest.raises(ValueError, match="over 2 codes"):
-        mixes.account_mixes(frame(spark, "ledger_lines", rows), 2024)
+def test_mixes_keep_twenty_thousand_codes(spark, tmp_path):
+    random = Random(4)
+    rows = [
+        line("2024-01-01", str(n % 100), "0", str(random.randint(1, 9)), f"x{chr(0x4E00 + n)}y")
+        for n in range(20_000)
+    ]
+    rows += [line("2024-01-01", str(n), "0", "500", f"41{n // 17}") for n in range(100)]
+    kinds = [{"id": n, "registro_ans": str(n), "modalidade": str(n // 17)} for n in range(100)]
+    folder = write_tables(tmp_path, ledger_lines=rows, insurer_registry=kinds)
+    points = exact_mixes(folder)
+
+    peers = models.peer_insurers(spark, folder).toPandas()
+    differences = points.loc[peers.insurer].to_numpy() - points.loc[peers.peer].to_numpy()
+    assert len(peers) == 500 and np.allclose(peers.distance, np.linalg.norm(differences, axis=1))
+    assert (peers.insurer.astype(int) // 17 == peers.peer.astype(int) // 17).all()
+
+    found = models.insurer_segments(spark, folder).toPandas().set_index("insurer").sort_index()
+    means = points.groupby(found.segment).transform("mean")
+    assert np.allclose(found.distance, np.linalg.norm(points - means, axis=1))
+    assert models.predict_modality(spark, folder).where("predicted = modalidade").count() > 90
 
 
 def test_modality_is_predicted_well_for_held_out_insurers(spark, large_sample):
@@ -213,7 +228,8 @@ def test_anomaly_distances_equal_dense_computation(spark, odd):
         SELECT insurer, quarter_start, coalesce(modalidade, 'NÃO INFORMADO') AS kind, account,
                abs(closing - opening)::DOUBLE AS moved
         FROM current_rows LEFT JOIN registered USING (insurer)
-        WHERE length(account) = 3 AND moved > 0 AND quarter_start <= loaded_at"""
+        WHERE moved > 0 AND (insurer, quarter_start) IN (
+            SELECT (insurer, quarter_start) FROM filed WHERE quarter_start <= loaded_at)"""
     table = run_sql(odd, movements).to_pandas()
     wide = table.pivot(index=["insurer", "quarter_start", "kind"], columns="account").fillna(0)
     shapes = np.sqrt(wide.div(wide.sum(axis=1), axis=0))
@@ -221,7 +237,10 @@ def test_anomaly_distances_equal_dense_computation(spark, odd):
     peers = shapes.groupby(["kind", "quarter_start"]).transform("mean")
 
     found = models.statement_anomaly_scores(spark, odd).toPandas()
-    found = found.sort_values(["insurer", "quarter_start"])
+    statements = run_sql(odd, f"{WITH_LEDGER} SELECT DISTINCT insurer, quarter_start FROM filed")
+    assert_same_rows(zip(found.insurer, found.quarter_start), statements)
+    assert list(found.score.isna()) == list(found.reason.notna())
+    found = found[found.reason.isna()].sort_values(["insurer", "quarter_start"])
     for name, usual in (("past_distance", past), ("peer_distance", peers)):
         expected = np.linalg.norm(shapes - usual, axis=1)
         assert list(found[name]) == pytest.approx(expected, abs=1e-5, nan_ok=True)
@@ -249,6 +268,28 @@ def test_planted_anomalies_score_highest(spark):
     assert flagged["9"].size_change == pytest.approx(math.log(100), abs=0.2)
 
 
+def test_a_distorted_sub_account_ranks_first_and_odd_statements_have_a_reason(spark):
+    random = Random(4)
+    rows = [
+        line(day, key, "0", f"{usual * factor * random.uniform(0.9, 1.1):.2f}", account)
+        for key in map(str, range(20))
+        for day in ("2024-01-01", "2024-04-01", "2024-07-01")
+        for account, usual in (("4", 900), ("411", 800), ("4111", 750), ("4112", 50))
+        for factor in [10 if (key, day, account) == ("5", "2024-07-01", "4112") else 1]
+    ]
+    reasons = {
+        "dated_after_load": line("2042-07-01", "1", "0", "1"),
+        "no_usable_balance": line("2023-01-01", "1", None, "1"),
+        "no_movement": line("2023-04-01", "1", "1", "1"),
+    }
+    ledger_rows = frame(spark, "ledger_lines", [*rows, *reasons.values()])
+    scores = anomalies.statement_scores(ledger_rows, frame(spark, "insurer_registry", []))
+    first = scores.orderBy(F.desc("score")).first()
+    assert (first.insurer, first.odd_account, first.is_unusual) == ("5", "4112", True)
+    unscored = scores.where("score IS NULL AND is_unusual").select("reason", "quarter_start")
+    assert_same_rows(unscored, [(n, date.fromisoformat(r["data"])) for n, r in reasons.items()])
+
+
 def as_delivered(spark, rows: list[dict]):
     numbered = [row | {"id": number} for number, row in enumerate(rows)]
     records = frame(spark, "insurer_registry", numbered).withColumnRenamed("id", "row_no")

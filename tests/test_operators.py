@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from itertools import combinations, pairwise, product
 from random import Random
+from unittest import mock
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from balancete.operators import edit_distance, graph, hierarchy, merge
 from balancete.operators.lookup import Lookup
-from balancete.operators.neighbours import _nearest_in_tile, nearest_neighbours
+from balancete.operators.neighbours import nearest_in_leaf, nearest_neighbours
 from balancete.operators.ordered import OrderedRows, with_serial_ids
 from balancete.operators.pattern_join import count_matches
 from balancete.operators.ranking import first_per_group
@@ -122,6 +123,18 @@ def test_hop_distances_along_a_long_chain_with_cycles_shortcuts_and_dead_ends(sp
     assert_same_rows(graph.hop_distances(rows), [(f"{n:04d}", d) for n, d in depths.items()])
 
 
+def test_hop_distances_store_the_links_once_however_many_passes_a_scattered_chain_takes(
+    spark, as_if_large
+):
+    names = [str(name) for name in Random(1).sample(range(100), 12)]
+    nodes = [(name, names[place + 1 : place + 2], place == 0) for place, name in enumerate(names)]
+    rows = spark.createDataFrame(nodes, "node string, targets array<string>, is_start boolean")
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        assert_same_rows(graph.hop_distances(rows), zip(names, range(12)))
+    assert sum("targets" in call.args[0]._df.columns for call in writes.call_args_list) == 1
+
+
 def test_counting_matches_equals_trying_every_term_on_every_row(spark):
     random = Random(4)
 
@@ -175,8 +188,13 @@ def test_near_matches_find_longer_and_shorter_entries(spark):
     assert_same_rows(edit_distance.near_matches(*sides, 2, block_size=8), expected)
 
 
-@pytest.mark.parametrize(("n_points", "cell_size"), [(1, 512), (4, 1), (600, 4), (7000, 7000)])
-def test_nearest_neighbours_are_exact_with_a_third_of_the_points_equal(spark, n_points, cell_size):
+def sparse(points: np.ndarray) -> pa.Table:
+    vectors = [[{"index": i, "value": v} for i, v in enumerate(p) if v] for p in points.tolist()]
+    return pa.table({"id": range(len(points)), "vector": vectors})
+
+
+@pytest.mark.parametrize("n_points", [1, 4, 2500])
+def test_neighbours_in_one_leaf_are_exact_with_a_third_of_the_points_equal(spark, n_points):
     points = np.random.default_rng(1).random((n_points, 4))
     points[::3] = points[0]
     expected = []
@@ -184,13 +202,21 @@ def test_nearest_neighbours_are_exact_with_a_third_of_the_points_equal(spark, n_
         distances = np.linalg.norm(points - point, axis=1)
         nearest = [int(i) for i in np.argsort(distances, kind="stable")[:6] if i != own][:5]
         expected += [(own, n, other, float(distances[other])) for n, other in enumerate(nearest, 1)]
-    rows = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
-    assert_same_rows(tuples(nearest_neighbours(rows, 5, cell_size)), expected)
+    assert_same_rows(nearest_neighbours(spark.createDataFrame(sparse(points)), 5), expected)
+
+
+def test_neighbours_from_deep_trees_are_nearly_all_the_nearest_and_exactly_measured(spark):
+    points = np.maximum(np.random.default_rng(1).normal(size=(4000, 10)), 0)
+    points[::3], points[:, 0] = points[0], 1
+    found = nearest_neighbours(spark.createDataFrame(sparse(points)), 5, cell_size=100).toPandas()
+    assert (found.groupby("id").neighbour.nunique() == 5).sum() == len(points)
+    true = np.linalg.norm(points[found.id] - points[found.neighbour], axis=1)
+    fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points])
+    assert np.allclose(found.distance, true) and np.mean(true <= fifth[found.id]) >= 0.9
 
 
-def test_nearly_equal_points_do_not_all_pair_up():
+def test_nearly_equal_points_are_told_apart():
     points = 0.5 + 1e-9 * np.random.default_rng(2).random((500, 4))
-    tile = pd.DataFrame({"id": range(500), "vector": list(points)})
-    found = _nearest_in_tile(tile, tile, 3)
+    found = nearest_in_leaf(sparse(points), 3)["best"].to_pylist()
     nearest = np.argsort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, :3]
-    assert list(found.neighbour) == list(np.sort(nearest, axis=1).flat)
+    assert [[site["id"] for site in best] for best in found] == nearest.tolist()
