@@ -14,7 +14,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,7 @@ from balancete.operators.ranking import top_per_group
 from balancete.plans import entries
 from balancete.schema import CLAIMS_PHRASES
 from balancete.scratch import stage
+from balancete.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,9 @@ class Report:
     key_name: str = "operadora"
     total_name: str = "total_despesa"
 
+    def covers(self) -> Column:
+        return contains_all(F.col("descricao"), self.phrases)
+
     def order(self) -> list[Column]:
         ties = (F.asc_nulls_last(name) for name in (self.key_name, "cnpj", "razao_social"))
         return [F.desc_nulls_first(self.total_name), *ties]
@@ -78,9 +81,16 @@ def run_report(
     as_of: date | None = None,
     size: int = REPORT_SIZE,
 ) -> Ranking:
-    """Rank insurers as of a date, by default today, in one pass over the ledger."""
-    totals = stage(ledger_totals(report, ledger, report.period(as_of or date.today())))
-    n_malformed = totals.agg(F.sum("n_malformed")).first()[0] or 0
+    """Rank insurers as of a date, by default today, reading amounts only within the period."""
+
+    def sum_period() -> tuple[DataFrame, int]:
+        totals = stage(ledger_totals(report, ledger, report.period(as_of or date.today())))
+        return totals, totals.agg(F.sum("n_malformed")).first()[0] or 0
+
+    (totals, n_bad_amounts), n_bad_dates = side_by_side(
+        ledger.sparkSession, sum_period, lambda: _count_malformed_dates(report, ledger)
+    )
+    n_malformed = n_bad_amounts + n_bad_dates
     level = logging.WARNING if n_malformed else logging.INFO
     log.log(level, "%s left out %d rows with a malformed date or amount", report.name, n_malformed)
     return Ranking(rank_totals(report, totals, registry, size), n_malformed)
@@ -91,28 +101,33 @@ def ledger_totals(
 ) -> DataFrame:
     """Sum a report's rows per untrimmed ``reg_ans`` into ``total``, ``n_rows`` and ``n_malformed``.
 
-    A row with a malformed date may belong to any period, so it is counted as malformed in all.
-    The typed ledger has no such rows, and only the period's partitions of it are read.
+    The period reaches the scan: as bounds on the dates' text, or as partitions of the typed ledger.
     """
-    rows = ledger.where(contains_all(F.col("descricao"), report.phrases))
-    if entries.is_typed(ledger):
-        rows = entries.dated(rows, period)
-    else:
-        rows = with_computed(rows.dropna(subset="data"), date=entries.statement_date(ledger))
-        rows = rows.where(F.col("date").isNull() | period.contains(F.col("date")))
-    rows = with_computed(rows, **{name: entries.balance(ledger, name) for name in entries.BALANCES})
-
-    malformed = F.col("date").isNull() | any_of(
-        is_malformed(F.col(text), F.col(parsed)) for parsed, text in entries.BALANCES.items()
-    )
-    quarter = [F.trunc("date", "quarter").alias("quarter_start")] if per_quarter else []
-    return rows.groupBy(*quarter, "reg_ans").agg(
+    rows, malformed = _read_period(ledger.where(report.covers()), period), F.col("is_malformed")
+    keys = ["quarter_start", "reg_ans"] if per_quarter else ["reg_ans"]
+    return rows.groupBy(keys).agg(
         total(F.when(~malformed, report.amount())).alias("total"),
         F.count_if(~malformed).alias("n_rows"),
         F.count_if(malformed).alias("n_malformed"),
     )
 
 
+def _read_period(ledger: DataFrame, period: Period) -> DataFrame:
+    balances = {name: entries.balance(ledger, name) for name in entries.BALANCES}
+    malformed = any_of(is_malformed(F.col(text), F.col(n)) for n, text in entries.BALANCES.items())
+    parsed = with_computed(entries.dated(ledger, period), **balances)
+    return parsed.withColumn("is_malformed", malformed)
+
+
+def _count_malformed_dates(report: Report, ledger: DataFrame) -> int:
+    """Such a row may belong to any period, so it counts in all. Each spelling is parsed once."""
+    if entries.is_typed(ledger):
+        return 0
+    spellings = ledger.where(report.covers()).groupBy("data").count()
+    malformed = is_malformed(F.col("data"), entries.statement_date(ledger))
+    return spellings.agg(F.sum(F.when(malformed, F.col("count")))).first()[0] or 0
+
+
 def labelled_totals(
     report: Report, totals: DataFrame, registry: DataFrame, size: int | None = None
 ) -> DataFrame:
@@ -147,20 +162,37 @@ def rank_totals(
 def all_reports(
     ledger: DataFrame, registry: DataFrame, as_of: date | None = None, size: int = REPORT_SIZE
 ) -> DataFrame:
-    """The three reports in one table, each row with its ``report`` and ``position``."""
-    day = as_of or date.today()
-
-    def totals_of(report: Report) -> DataFrame:
-        totals = ledger_totals(report, ledger, report.period(day))
-        return totals.withColumn("report", F.lit(report.name))
-
+    """The three reports from one scan, each row with its ``report`` and ``position``."""
+    covered = {report: report.period(as_of or date.today()) for report in REPORTS}
+    rows = _read_period(ledger, Period(min(period.start for period in covered.values())))
+
+    def sums_of(report: Report) -> Column:
+        counts = covered[report].contains(F.col("date")) & report.covers()
+        return F.struct(
+            F.lit(report.name).alias("report"),
+            total(F.when(counts, report.amount())).alias("total"),
+            F.count_if(counts).alias("n_rows"),
+        )
+
+    per_key = rows.where(~F.col("is_malformed")).groupBy("reg_ans")
+    sums = per_key.agg(F.array(*map(sums_of, REPORTS)).alias("sums"))
+    totals = sums.select("reg_ans", F.inline("sums"))
     layout = replace(YEARLY_EXPENSES, total_name="total")
-    totals = reduce(DataFrame.union, map(totals_of, REPORTS))
     labelled = labelled_totals(layout, totals, registry, size)
     ranked = top_per_group(labelled, ["report"], layout.order(), size)
     return ranked.select("report", "position", *_shown(layout))
 
 
+def with_movements(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Add to ``all_reports`` the best position that each key had before, and its total there."""
+    best = previous.groupBy(F.col("report").alias("of"), F.col("reg_ans").alias("key")).agg(
+        F.min("position").alias("previous_position"),
+        F.min_by("total", "position").alias("previous_total"),
+    )
+    is_same = (F.col("report") == F.col("of")) & F.col("reg_ans").eqNullSafe(F.col("key"))
+    return current.join(best, is_same, "left").drop("of", "key")
+
+
 def top_claims_per_quarter(
     ledger: DataFrame, registry: DataFrame, size: int = REPORT_SIZE
 ) -> DataFrame:

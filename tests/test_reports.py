@@ -10,7 +10,16 @@ from balancete.jobs.ledger import build_typed
 from balancete.plans import balances, claims, reports
 from balancete.plans.search import find_insurers
 from balancete.sources.dataset import Dataset
-from tests.helpers import CLAIM, assert_same_rows, frame, line, plan_of, tuples, write_tables
+from tests.helpers import (
+    CLAIM,
+    assert_same_rows,
+    frame,
+    line,
+    plan_of,
+    settings,
+    tuples,
+    write_tables,
+)
 
 AS_OF = date(2025, 2, 15)
 
@@ -122,6 +131,20 @@ def test_reports_read_only_their_quarters_and_columns_of_the_typed_ledger(typed)
     assert "source_file" not in scan and "cd_conta_contabil" not in scan
 
 
+@pytest.mark.parametrize("report", reports.REPORTS, ids=lambda report: report.name)
+def test_the_period_reaches_the_scan_of_the_all_text_ledger(spark, data, report):
+    period = report.period(AS_OF)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(reports.ledger_totals(report, data.ledger, period))
+    pushed = plan.partition("PushedFilters")[2]
+    assert f"GreaterThanOrEqual(data,{period.start})" in pushed
+    assert period.end is None or f"LessThan(data,{period.end})" in pushed
+
+
+def test_all_reports_scan_the_ledger_once(data, typed):
+    assert plan_of(reports.all_reports(typed, data.registry, AS_OF)).count("FileScan") == 2
+
+
 def test_analyses_give_the_same_on_the_typed_ledger(data, typed):
     for plan in (
         claims.quarterly_claims,
