@@ -28,13 +28,6 @@ def split_fields(record: Column, delimiter: str) -> Column:
     )
 
 
-def has_more_fields(record: Column, delimiter: str, limit: Column) -> Column:
-    """Tell whether the record has more than ``limit`` fields; most need no splitting for that."""
-    delimiter_bytes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(delimiter)))
-    too_many = F.size(split_fields(record, delimiter)) > limit
-    return (delimiter_bytes >= limit) & too_many
-
-
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED_TEXT})"(.*+)', i) for i in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

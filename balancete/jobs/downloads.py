@@ -12,6 +12,7 @@ from balancete.filesystem import Location
 from balancete.operators.lookup import Lookup
 from balancete.plans import listings
 from balancete.scratch import stage, temporary_stages
+from balancete.session import side_by_side
 from balancete.sources.delimited import map_files
 from balancete.sources.file_tasks import unpack_members
 from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selected
@@ -28,21 +29,30 @@ _UNPACKED_COLUMNS = """
 
 @temporary_stages()
 def write_plan(
-    pages: DataFrame, held: DataFrame, plan: Table, year: int | None = None
+    pages: DataFrame,
+    held: DataFrame,
+    plan: Table,
+    year: int | None = None,
+    remote: listings.RemoteFolders = listings.RemoteFolders(),
 ) -> DataFrame:
     """Store the ``link`` and ``destination`` of every file still to be downloaded in ``year``.
 
     The year is by default the current one. Listings that failed or have no links do not stop the
     job; they are kept in the plan's companion table ``empty_listings``.
     """
-    current = stage(listings.current_listings(pages, year))
-    empty = publish(listings.link_counts(current).where("is_empty"), plan.companion(EMPTY_LISTINGS))
-    if n_empty := empty.count():
-        log.warning(
-            "%d listings failed or have no links: %s/%s", n_empty, plan.path, EMPTY_LISTINGS
-        )
-    pending = listings.pending_files(listings.file_links(current), held)
-    return publish(pending.withColumn("destination", F.concat_ws("/", *listings.FILE_KEY)), plan)
+    current = stage(listings.current_listings(pages, year, remote))
+
+    def note_empty_listings() -> None:
+        empty = plan.companion(EMPTY_LISTINGS)
+        if n_empty := empty.replace(listings.link_counts(current).where("is_empty")):
+            log.warning("%d listings failed or have no links: %s", n_empty, empty.path)
+
+    def store_plan() -> None:
+        pending = listings.pending_files(listings.file_links(current), held)
+        plan.replace(pending.withColumn("destination", F.concat_ws("/", *listings.FILE_KEY)))
+
+    side_by_side(plan.spark, note_empty_listings, store_plan)
+    return plan.read()
 
 
 @temporary_stages()
@@ -60,7 +70,7 @@ def unpack(files: DataFrame, output: str) -> DataFrame:
 
     corrupt = Table(spark, f"{output}/corrupt_archives")
     faults = outcomes.where(F.col("fault").isNotNull()).select("source_file", "detail")
-    if n_corrupt := publish(faults, corrupt).count():
+    if n_corrupt := corrupt.replace(faults):
         log.warning("%d archives are corrupt: %s", n_corrupt, corrupt.path)
 
     members = outcomes.where(F.col("fault").isNull()).drop("modified_at", "fault", "detail")

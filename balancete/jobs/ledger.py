@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balancete.jobs.rejects import log_file_rejects
+from balancete.functions.values import DATE_FORMATS
+from balancete.jobs.rejects import accepted_records
 from balancete.operators.lookup import Lookup
-from balancete.plans.ledger import quarantined_rows, read_leniently, typed_rows
+from balancete.plans.ledger import (
+    checked_rows,
+    quarantined_rows,
+    read_leniently,
+    split_recovered,
+    typed_rows,
+)
 from balancete.plans.quality import file_differences
 from balancete.schema import LEDGER_COLUMNS, text_columns
 from balancete.scratch import stage, temporary_stages
-from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER, DelimitedFiles
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table, publish
@@ -24,12 +30,14 @@ QUARANTINE = "quarantine"
 REPLACEMENTS = "replacements"
 
 _LOADED_FILES = "loaded_files"
+_UNRECOVERED = "unrecovered"
 _SCHEMA = f"""
     source_file string, member string, row_no bigint, {text_columns(LEDGER_COLUMNS)},
     loaded_at timestamp_ntz
 """
 
 
+@temporary_stages()
 def load_folder(
     spark: SparkSession, folder: str, table: str, delimiter: str = DELIMITER, instalments: int = 1
 ) -> DataFrame:
@@ -89,28 +97,36 @@ def loaded_files(ledger: Table) -> DataFrame:
 def replace_republished(files: DataFrame, ledger: Table, delimiter: str = DELIMITER) -> DataFrame:
     """Replace the rows of archives that changed after they were loaded, all in one step.
 
-    An archive that gives no rows replaces nothing. Returns the differences per archive, which the
-    ledger's companion table ``replacements`` holds until the next run.
+    An archive that gives no rows replaces nothing. The companion table ``replacements`` keeps the
+    differences per archive under the ``ledger_version`` that made them. Returns the latest ones.
     """
     loaded = files.join(loaded_files(ledger), "path")
     newer = loaded.where(F.col("modified_at") > F.col("loaded_at")).select(*files.columns)
     new_rows = _read_rows(newer, ledger, delimiter)
     names = Lookup(new_rows.select("source_file").distinct(), "source_file")
-    report = ledger.companion(REPLACEMENTS)
+    report, made_in = ledger.companion(REPLACEMENTS), F.col("ledger_version")
+    version = ledger.version + 1
+
+    def differences(stored: DataFrame) -> DataFrame:
+        counts = file_differences(names.attach(stored, "left_semi"), new_rows)
+        return counts.withColumn("ledger_version", F.lit(version))
 
     def swap(stored: DataFrame) -> DataFrame:
-        report.replace(file_differences(names.attach(stored, "left_semi"), new_rows))
+        # A run that was stopped before its commit has reported what never happened.
+        history = report.read().where(made_in <= ledger.marks.get(REPLACEMENTS, 0))
+        report.replace(history.unionByName(differences(stored)))
         return names.attach(stored, "left_anti").unionByName(new_rows, allowMissingColumns=True)
 
-    ledger.rewrite(names, swap)
-    return report.read()
+    report.add_columns(differences(new_rows).schema)
+    if not names.table.isEmpty():
+        ledger.rewrite(names, swap, {REPLACEMENTS: version})
+    return report.read().where(made_in == ledger.marks.get(REPLACEMENTS, 0)).drop("ledger_version")
 
 
 def _read_rows(files: DataFrame, ledger: Table, delimiter: str) -> DataFrame:
     """Unpack archives, log their rejects and give their rows as the ledger stores them."""
     content = DelimitedFiles.zipped(files, delimiter).staged()
-    log_file_rejects(content.rejects(), ledger)
-    records, _ = content.all_records(LEDGER_COLUMNS)
+    records = accepted_records(content, LEDGER_COLUMNS, ledger)
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     # A file whose clock runs ahead must not look republished for ever.
     loaded_at = F.greatest(now, F.col("origin.modified_at"))
@@ -120,17 +136,54 @@ def _read_rows(files: DataFrame, ledger: Table, delimiter: str) -> DataFrame:
 def build_typed(ledger: Table, typed: Table) -> DataFrame:
     """Bring the typed ledger and its quarantine up to date, and return the former as stored.
 
-    Only rows that were loaded since the last run are parsed.
+    Only rows that were loaded since the last run are parsed, and once for both tables.
     """
-    create_typed(ledger.read(), typed)
-    side_by_side(
-        typed.spark,
-        lambda: typed.catch_up(ledger, typed_rows),
-        lambda: typed.companion(QUARANTINE).catch_up(ledger, quarantined_rows),
-    )
+    quarantine = _settled_quarantine(create_typed(ledger.read(), typed))
+    # A stop may have left the quarantine one step ahead.
+    for version in (quarantine.marks.get(ledger.path, 0), ledger.version):
+        _type_changes(Table(ledger.spark, ledger.path, version), typed, quarantine)
     return typed.read()
 
 
+def _type_changes(ledger: Table, typed: Table, quarantine: Table) -> None:
+    changes = ledger.changes_since(typed.marks.get(ledger.path, 0))
+    if changes is None:
+        return
+    write = Table.replace if changes.are_all else Table.append
+    marks = {ledger.path: ledger.version}
+
+    def set_aside(failed: DataFrame) -> None:
+        if quarantine.marks.get(ledger.path) != ledger.version:
+            write(quarantine, quarantined_rows(failed), marks)
+
+    write(typed, checked_rows(changes.rows), marks, set_aside)
+
+
+def recover(typed: Table, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Move the quarantined rows that a lenient reading recovers into the typed ledger.
+
+    They keep their ``reason``, which is null in all other rows. Returns the typed ledger as stored.
+    """
+    quarantine = _settled_quarantine(typed)
+    if quarantine.marks != typed.marks:
+        raise ValueError(f"the last run into {typed.path} was stopped; finish it first")
+    recovered, remaining = split_recovered(quarantine.read(), date_formats)
+    unrecovered = typed.companion(_UNRECOVERED)
+    unrecovered.replace(remaining)
+    typed.append(recovered, {_UNRECOVERED: unrecovered.version})
+    _settled_quarantine(typed)
+    return typed.read()
+
+
+def _settled_quarantine(typed: Table) -> Table:
+    """The quarantine, once it has given up the rows that the typed ledger has taken from it."""
+    quarantine, version = typed.companion(QUARANTINE), typed.marks.get(_UNRECOVERED)
+    if quarantine.marks.get(_UNRECOVERED) != version:
+        remaining = Table(typed.spark, f"{typed.path}/{_UNRECOVERED}", version)
+        quarantine.replace(remaining.read(), {_UNRECOVERED: version})
+    return quarantine
+
+
 def create_typed(ledger: DataFrame, typed: Table) -> Table:
     """Create the typed table for this ledger, partitioned by quarter, unless it exists."""
     return typed.create(typed_rows(ledger).schema, partition_by=["quarter_start"])

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from balancete.functions.columns import column
 from balancete.functions.values import trimmed_key
 from balancete.jobs.merging import merge_rows
-from balancete.jobs.rejects import log_file_rejects, reject_updates_without_id
+from balancete.jobs.rejects import accepted_records, log_file_rejects, reject_updates_without_id
 from balancete.operators.lookup import Lookup
 from balancete.operators.merge import absent_rows, apply_patches, latest_patch
 from balancete.operators.ordered import with_serial_ids
@@ -28,6 +28,7 @@ from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table
 
 
+@temporary_stages()
 def load_folder(
     spark: SparkSession, folder: str, table: str, delimiter: str = DELIMITER
 ) -> DataFrame:
@@ -44,10 +45,11 @@ def load_files(files: DataFrame, registry: Table, delimiter: str = DELIMITER) ->
     if "source_file" in registry.schema.names:
         loaded = registry.read().select(F.col("source_file").alias("path")).distinct()
         files = files.join(loaded, "path", "left_anti")
-    content = DelimitedFiles.plain(files, delimiter).staged()
-    log_file_rejects(content.rejects(), registry)
-    records, _ = content.all_records(REGISTRY_COLUMNS)
-    return append_numbered(clean_records(records).drop("member", "origin"), registry, FILE_ORDER)
+    content, number = DelimitedFiles.numbered(files, delimiter)
+    records = clean_records(accepted_records(content, REGISTRY_COLUMNS, registry))
+    numbered = records.select((number + _greatest_id(registry)).alias("id"), "*")
+    registry.append(numbered.drop("member", "origin"))
+    return registry.read()
 
 
 @temporary_stages()
@@ -68,11 +70,16 @@ def append_updates(updates: DataFrame, registry: Table) -> DataFrame:
 
 def upsert_by_id(updates: DataFrame, registry: Table) -> DataFrame:
     """Let the last update of each id overwrite the columns it has; unknown ids add rows."""
-    winners = first_per_group(reject_updates_without_id(updates, registry), ["id"], [F.desc("seq")])
-    merge_rows(winners.drop("seq", "changed_at"), registry, ["id"])
+    merge_rows(last_updates(updates, registry), registry, ["id"])
     return registry.read()
 
 
+def last_updates(updates: DataFrame, target: Table) -> DataFrame:
+    """Log the updates without an id, and return the registry columns of each id's last one."""
+    winners = first_per_group(reject_updates_without_id(updates, target), ["id"], [F.desc("seq")])
+    return winners.drop("seq", "changed_at")
+
+
 def insert_absent(updates: DataFrame, registry: Table) -> DataFrame:
     """Append the first update of each id that is not stored, and leave stored rows alone.
 
@@ -103,8 +110,6 @@ def refresh(files: DataFrame, registry: Table, delimiter: str = DELIMITER) -> Da
         for name in header_names
         if name != "registro_ans"
     }
-    if "other_fields" in records.columns:
-        supplied["other_fields"] = F.col("other_fields").isNotNull()
     patches = (
         latest_patch(column(name), when, FILE_ORDER).alias(name) for name, when in supplied.items()
     )
@@ -134,6 +139,7 @@ def _as_rejects(keyless: DataFrame, header_names: Sequence[str]) -> DataFrame:
         F.lit("the record has no registration number").alias("detail"),
         F.to_json(values).alias("raw"),
         "origin.modified_at",
+        F.lit(0).alias("piece"),
     )
 
 

@@ -116,6 +116,9 @@ def with_serial_ids(
     for number, first_raw_id, size in slices:
         shifts[number] = next_id - first_raw_id
         next_id += size
-    # One literal, where F.lit(shifts) would make thousands.
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_SLICE)]
-    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
+    return sliced.withColumn(name, F.col(name) + value_of_slice(shifts, F.col(_SLICE))).drop(_SLICE)
+
+
+def value_of_slice(values: Sequence[int], number: Column) -> Column:
+    """Pick from one value per slice, held in one literal where ``F.lit`` would make thousands."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[number]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,47 +17,80 @@ from balancete.plans.registry import current_rows
 
 def typed_rows(ledger: DataFrame) -> DataFrame:
     """The rows with a real date and no malformed balance, parsed and with ``quarter_start``."""
-    parsed = {"data": F.col("_date"), **{n: F.col(f"_{n}") for n in entries.BALANCES.values()}}
-    accepted = _checked(ledger).where(F.col("reason").isNull()).withColumns(parsed)
-    quarter_start = F.trunc("data", "quarter").alias("quarter_start")
-    return accepted.select(quarter_start, *map(column, ledger.columns))
+    return checked_rows(ledger).dropna(subset="quarter_start").drop("_fault")
 
 
-def quarantined_rows(ledger: DataFrame) -> DataFrame:
-    """The rows that ``typed_rows`` leaves out, as they are and with a ``reason``."""
-    rejected = _checked(ledger).where(F.col("reason").isNotNull())
-    return rejected.select(*map(column, ledger.columns), "reason")
+def quarantined_rows(checked: DataFrame) -> DataFrame:
+    """Those of the ``checked_rows`` that failed, as they were written and with a ``reason``."""
+    failed = checked.dropna(subset="_fault")
+    written = {name: F.col("_fault")[name] for name in failed.schema["_fault"].dataType.names}
+    return failed.withColumns(written).drop("quarter_start", "_fault")
 
 
-def _checked(ledger: DataFrame) -> DataFrame:
-    texts = entries.BALANCES.values()
-    parsed = with_computed(
-        ledger,
-        _date=values.parse_date(F.col("data")),
-        **{f"_{name}": values.parse_amount(F.col(name)) for name in texts},
-    )
+def checked_rows(ledger: DataFrame) -> DataFrame:
+    """Every row, parsed. One that fails has no ``quarter_start``, but its texts in ``_fault``."""
+    balances = entries.BALANCES.values()
+    parsers = {"data": values.parse_date, **dict.fromkeys(balances, values.parse_amount)}
+    parsed = with_computed(ledger, **{f"_{n}": parse(F.col(n)) for n, parse in parsers.items()})
     reason = (
         F.when(F.col("data").isNull(), "missing_date")
-        .when(F.col("_date").isNull(), "bad_date")
-        .when(any_of(is_malformed(F.col(name), F.col(f"_{name}")) for name in texts), "bad_amount")
+        .when(F.col("_data").isNull(), "bad_date")
+        .when(any_of(is_malformed(F.col(n), F.col(f"_{n}")) for n in balances), "bad_amount")
+    )
+    return parsed.select(
+        F.when(reason.isNull(), F.trunc("_data", "quarter")).alias("quarter_start"),
+        *(column(f"_{name}" if name in parsers else name).alias(name) for name in ledger.columns),
+        F.when(reason.isNotNull(), F.struct(*parsers, reason.alias("reason"))).alias("_fault"),
     )
-    return parsed.withColumn("reason", reason)
 
 
-def read_leniently(quarantine: DataFrame) -> DataFrame:
-    """Read rows again with day-first dates and thousands points allowed.
+def read_leniently(
+    quarantine: DataFrame, date_formats: Sequence[str] = values.DATE_FORMATS
+) -> DataFrame:
+    """Read rows again with further date formats and thousands points allowed.
 
     Adds ``parsed_date``, ``opening``, ``closing`` and whether the row is now ``recovered``.
     """
     parsed = with_computed(
         quarantine,
-        parsed_date=values.parse_date_leniently(F.col("data")),
+        parsed_date=values.parse_date_leniently(F.col("data"), date_formats),
         **{n: values.parse_amount_leniently(F.col(text)) for n, text in entries.BALANCES.items()},
     )
     unread = any_of(is_malformed(F.col(text), F.col(n)) for n, text in entries.BALANCES.items())
     return parsed.withColumn("recovered", F.col("parsed_date").isNotNull() & ~unread)
 
 
+def split_recovered(
+    quarantine: DataFrame, date_formats: Sequence[str] = values.DATE_FORMATS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a lenient reading recovers, typed but with their ``reason``, and the others."""
+    read_as = {"data": "parsed_date", **{text: name for name, text in entries.BALANCES.items()}}
+    packed = quarantine.select(F.struct("*").alias("row"), *read_as)
+    attempts = read_leniently(packed, date_formats)
+    typed = attempts.where("recovered").select(
+        F.trunc("parsed_date", "quarter").alias("quarter_start"),
+        *(
+            (F.col(read_as[name]) if name in read_as else F.col("row")[name]).alias(name)
+            for name in quarantine.columns
+        ),
+    )
+    return typed, attempts.where(~F.col("recovered")).select("row.*")
+
+
+def recovery_effects(typed: DataFrame) -> DataFrame:
+    """Per insurer and quarter: its rows and its claims, without and with the recovered rows."""
+    was_recovered = F.col("reason").isNotNull()
+    change = entries.balance(typed, "opening") - entries.balance(typed, "closing")
+    claims = F.when(entries.is_claim(), change)
+    insurer = F.coalesce(F.trim("reg_ans"), F.lit("")).alias("insurer")
+    return typed.groupBy(insurer, "quarter_start").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(was_recovered).alias("n_recovered"),
+        total(F.when(~was_recovered, claims)).alias("claims_before"),
+        total(claims).alias("claims_after"),
+    )
+
+
 def labelled_rows(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Every ledger row once, with its insurer's labels, its period and its balance change."""
     change = entries.balance(ledger, "closing") - entries.balance(ledger, "opening")

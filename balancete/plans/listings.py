@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ YEARS_WANTED = 3
 _TIME_AND_SIZE = r"\A +((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d) +(\d+)(?!\S)"
 
 
+class RemoteFolders(NamedTuple):
+    """What the publishing sites call their two folders. The local ones keep their names."""
+
+    ledger: str = LEDGER_FOLDER
+    registry: str = REGISTRY_FOLDER
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per link of every successful fetch, made absolute and numbered in page order."""
     links = pages.where(_succeeded()).select("fetch_id", "url", F.posexplode(_links()))
@@ -37,7 +45,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.select("fetch_id", position, "url", F.col("col").alias("link"))
 
 
-def wanted_listings(pages: DataFrame, year: int | None = None) -> DataFrame:
+def wanted_listings(
+    pages: DataFrame, year: int | None = None, remote: RemoteFolders = RemoteFolders()
+) -> DataFrame:
     """The fetches of listings that a download in ``year`` needs, by default in the current one.
 
     Adds the ``folder`` that their files go to, the ``suffix`` of those files, and the listing's
@@ -45,8 +55,8 @@ def wanted_listings(pages: DataFrame, year: int | None = None) -> DataFrame:
     """
     year = year or date.today().year
     url = F.col("url")
-    is_ledger = any_of(url.endswith(f"/{LEDGER_FOLDER}/{year - n}/") for n in range(YEARS_WANTED))
-    return pages.where(is_ledger | url.endswith(f"/{REGISTRY_FOLDER}/")).withColumns(
+    is_ledger = any_of(url.endswith(f"/{remote.ledger}/{year - n}/") for n in range(YEARS_WANTED))
+    return pages.where(is_ledger | url.endswith(f"/{remote.registry}/")).withColumns(
         {
             "folder": F.when(is_ledger, LEDGER_FOLDER).otherwise(REGISTRY_FOLDER),
             "suffix": F.when(is_ledger, ARCHIVE_SUFFIX).otherwise(DELIMITED_SUFFIX),
@@ -55,9 +65,11 @@ def wanted_listings(pages: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
-def current_listings(pages: DataFrame, year: int | None = None) -> DataFrame:
+def current_listings(
+    pages: DataFrame, year: int | None = None, remote: RemoteFolders = RemoteFolders()
+) -> DataFrame:
     """The latest fetch of each wanted listing, as ``read_listings`` gives it."""
-    return read_listings(_latest_fetches(wanted_listings(pages, year)))
+    return read_listings(_latest_fetches(wanted_listings(pages, year, remote)))
 
 
 def read_listings(wanted: DataFrame) -> DataFrame:
@@ -122,11 +134,13 @@ def file_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def stale_files(pages: DataFrame, held: DataFrame) -> DataFrame:
+def stale_files(
+    pages: DataFrame, held: DataFrame, remote: RemoteFolders = RemoteFolders()
+) -> DataFrame:
     """Held files that a listing shows as newer (``outdated``) or as of the ``wrong_size``."""
     url = F.col("url")
-    folder = F.when(url.contains(f"/{LEDGER_FOLDER}/"), LEDGER_FOLDER).when(
-        url.contains(f"/{REGISTRY_FOLDER}/"), REGISTRY_FOLDER
+    folder = F.when(url.contains(f"/{remote.ledger}/"), LEDGER_FOLDER).when(
+        url.contains(f"/{remote.registry}/"), REGISTRY_FOLDER
     )
     listings = _latest_fetches(pages.where(_succeeded() & folder.isNotNull()))
     anchors = F.arrays_zip(_links().alias("link"), anchor_trailers(F.col("html")).alias("trailer"))

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.jobs.downloads import write_plan
 from balancete.plans import listings
 from balancete.queries.defaults import AS_OF
+from balancete.schema import LEDGER_FOLDER, REGISTRY_FOLDER
 from balancete.sources.dataset import Dataset
 
 
-def download_plan(spark: SparkSession, folder: str, year: int = AS_OF.year) -> DataFrame:
+def download_plan(
+    spark: SparkSession,
+    folder: str,
+    year: int = AS_OF.year,
+    ledger_listing: str = LEDGER_FOLDER,
+    registry_listing: str = REGISTRY_FOLDER,
+) -> DataFrame:
     """Store the ledger archives and registry files that still have to be downloaded."""
-    data = Dataset(spark, folder)
-    plan = write_plan(data.pages, data.held_files, data.target("download_plan"), year)
+    data, remote = Dataset(spark, folder), listings.RemoteFolders(ledger_listing, registry_listing)
+    plan = write_plan(data.pages, data.held_files, data.target("download_plan"), year, remote)
     return plan.drop("destination")
 
 

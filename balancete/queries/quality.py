@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.jobs.ledger import replay
 from balancete.plans import accounts, deliveries, filing, quality
-from balancete.plans.ledger import quarantined_rows
+from balancete.plans.ledger import checked_rows, quarantined_rows
 from balancete.queries.defaults import LAST_QUARTER
 from balancete.sources.dataset import Dataset
 
@@ -22,7 +22,7 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Retry rejected rows with day-first dates and thousands points allowed."""
     data = Dataset(spark, folder)
     recovered, remaining = data.target("recovered"), data.target("remaining")
-    return replay(quarantined_rows(data.ledger), recovered, remaining).select(
+    return replay(quarantined_rows(checked_rows(data.ledger)), recovered, remaining).select(
         "source_file",
         "reg_ans",
         "cd_conta_contabil",

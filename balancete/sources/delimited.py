@@ -12,14 +12,16 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from balancete.functions.fields import has_more_fields, split_fields
+from balancete.functions.fields import split_fields
 from balancete.functions.values import null_if_marker
+from balancete.operators.ordered import value_of_slice
 from balancete.scratch import stage
 from balancete.session import shuffle_width
 from balancete.sources.file_tasks import for_each_file, record_blocks
@@ -27,29 +29,32 @@ from balancete.sources.folders import ARCHIVE_SUFFIX, DELIMITED_SUFFIX, is_selec
 
 DELIMITER = ";"
 
-# A file without a real header makes names out of its data. Past these limits, values are kept
-# in the column ``other_fields`` as a JSON object, so that such files cannot swamp the schema.
-MAX_FURTHER_COLUMNS = 200
-_LONGEST_COLUMN_NAME = 128
-
 # Names that the tables use for themselves. A header that has one is stored with "file_" in front.
 _TAKEN_NAMES = (
-    "id", "source_file", "member", "row_no", "loaded_at", "origin", "other_fields",
-    "quarter_start", "reason",
+    "id", "source_file", "member", "row_no", "loaded_at", "origin", "quarter_start", "reason"
 )
 
 _BLOCK_COLUMNS = """
     member string, encoding string, spellings array<string>, header array<string>,
-    first_row_no bigint, records array<string>
+    first_row_no bigint, accepted_before bigint, piece int, records array<string>
 """
 
 
-def map_files(files: DataFrame, read: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
-    """Spread files over tasks and gather the rows that ``read`` makes of each."""
+def map_files(
+    files: DataFrame, read: Callable[[dict], Iterable[dict]], columns: str, in_order: bool = False
+) -> DataFrame:
+    """Spread files over tasks and gather the rows that ``read`` makes of each.
+
+    With ``in_order``, each task reads one range of paths from first to last.
+    """
     schema = StructType.fromDDL(
         f"source_file string, modified_at timestamp_ntz, fault string, detail string, {columns}"
     )
-    spread = files.repartition(shuffle_width(files.sparkSession), "path")
+    width = shuffle_width(files.sparkSession)
+    if in_order:
+        spread = files.repartitionByRange(width, "path").sortWithinPartitions("path")
+    else:
+        spread = files.repartition(width, "path")
     return spread.mapInArrow(partial(for_each_file, read, to_arrow_schema(schema)), schema)
 
 
@@ -77,6 +82,22 @@ class DelimitedFiles:
         """Read the ``.csv`` files that lie directly in the folder."""
         return cls._read(files.where(is_selected(DELIMITED_SUFFIX)), None, delimiter, headers_only)
 
+    @classmethod
+    def numbered(
+        cls, files: DataFrame, delimiter: str = DELIMITER
+    ) -> tuple[DelimitedFiles, Column]:
+        """Read and stage ``.csv`` files, and number their ``records`` from 1 by path and place.
+
+        Tasks count as they read, so no record is shuffled to get its number.
+        """
+        selected = files.where(is_selected(DELIMITED_SUFFIX))
+        content = cls._read(selected, None, delimiter, False, in_order=True).staged()
+        accepted = content.blocks.where(F.col("fault").isNull()).dropna(subset="records")
+        # One row per task.
+        sizes = dict(accepted.groupBy("slice").agg(F.sum(F.size("records"))).collect())
+        starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+        return content, value_of_slice(list(starts), F.col("origin.slice")) + F.col("origin.place")
+
     @classmethod
     def zipped(
         cls, files: DataFrame, delimiter: str = DELIMITER, headers_only: bool = False
@@ -87,7 +108,12 @@ class DelimitedFiles:
 
     @classmethod
     def _read(
-        cls, files: DataFrame, member_suffix: str | None, delimiter: str, headers_only: bool
+        cls,
+        files: DataFrame,
+        member_suffix: str | None,
+        delimiter: str,
+        headers_only: bool,
+        in_order: bool = False,
     ) -> DelimitedFiles:
         if len(delimiter) != 1 or delimiter in '"\r\n':
             raise ValueError(f"{delimiter!r} is not one character that can separate fields")
@@ -97,7 +123,8 @@ class DelimitedFiles:
             delimiter=delimiter,
             headers_only=headers_only,
         )
-        return cls(map_files(files, read, _BLOCK_COLUMNS), delimiter)
+        blocks = map_files(files, read, _BLOCK_COLUMNS, in_order)
+        return cls(blocks.withColumn("slice", F.spark_partition_id()), delimiter)
 
     def staged(self) -> DelimitedFiles:
         """Read the files now and only once, for a caller that needs several views of them."""
@@ -105,9 +132,10 @@ class DelimitedFiles:
 
     def members(self) -> DataFrame:
         """One row per file or member with its header, or with the ``fault`` that rules it out."""
-        return self.blocks.where(F.col("first_row_no").isNull()).drop("first_row_no", "records")
+        about_records = ("first_row_no", "accepted_before", "piece", "records", "slice")
+        return self.blocks.where(F.col("first_row_no").isNull()).drop(*about_records)
 
-    def records(self, names: Sequence[str], keep_others: bool = False) -> DataFrame:
+    def records(self, names: Sequence[str]) -> DataFrame:
         """The accepted records, with one text column for each of the header names.
 
         Null markers, absent columns and the missing end of a short record give null. Rows also
@@ -127,73 +155,57 @@ class DelimitedFiles:
             null_if_marker(F.get("fields", (F.col("positions")[i] - 1).cast("int")))
             for i in range(len(names))
         ]
-        is_short = F.size("fields") < F.size("header")
-        return split.where(F.size("fields") <= F.size("header")).select(
+        is_short = (F.size("fields") < F.size("header")).alias("is_short")
+        place = (F.col("accepted_before") + F.col("offset")).alias("place")
+        return split.select(
             "source_file",
             "member",
             _row_no(),
-            F.struct("header", "modified_at", is_short.alias("is_short")).alias("origin"),
+            F.struct("header", "modified_at", is_short, "slice", place).alias("origin"),
             *(value.alias(stored_name(name)) for name, value in zip(names, values)),
-            *([_other_fields(names).alias("other_fields")] if keep_others else []),
         )
 
     def all_records(self, usual_names: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """The accepted records with every column that some file has, and the header names used."""
+        """The accepted records with a column for every header name, and those names."""
         named = self.members().select(F.explode("header").alias("name"))
-        counts = named.where(~F.col("name").isin(*usual_names)).groupBy("name").count()
-        usable = F.when(F.length("name") <= _LONGEST_COLUMN_NAME, F.col("name")).alias("usable")
-        ranked = counts.select(usable, "count").orderBy(F.desc("count"), "usable")
-        found = [row.usable for row in ranked.take(MAX_FURTHER_COLUMNS + 1)]
-        further = sorted(name for name in found[:MAX_FURTHER_COLUMNS] if name is not None)
-        names = [*usual_names, *further]
-        return self.records(names, keep_others=len(further) < len(found)), names
+        further = named.where(~F.col("name").isin(*usual_names)).distinct().collect()
+        names = [*usual_names, *sorted(row.name for row in further)]
+        return self.records(names), names
 
     def rejects(self) -> DataFrame:
-        """One row per archive, member or record that cannot be loaded, with its ``reason``."""
-
-        def if_rejected(record: Column, offset: Column) -> Column:
-            place = F.struct(offset.alias("offset"), record.alias("raw"))
-            return F.when(self._is_rejected(record), place)
-
-        rejected = F.inline_outer(F.array_compact(F.transform("records", if_rejected)))
-        width = F.format_string("the header has only %d fields", F.size("header"))
-        return (
-            self.blocks.select("*", rejected)
-            .where(F.col("fault").isNotNull() | F.col("raw").isNotNull())
-            .select(
-                "source_file",
-                "member",
-                _row_no(),
-                F.coalesce("fault", F.lit("too_many_fields")).alias("reason"),
-                F.coalesce("detail", width).alias("detail"),
-                "raw",
-                "modified_at",
-            )
+        """The archives, members and records that cannot be loaded, each with its ``reason``.
+
+        Each has one row as ``piece`` 0. A very long ``raw`` text goes on in further pieces.
+        """
+        faulty = self.blocks.dropna(subset="fault")
+        return faulty.select("*", F.posexplode_outer("records").alias("offset", "raw")).select(
+            "source_file",
+            "member",
+            _row_no(),
+            F.col("fault").alias("reason"),
+            "detail",
+            "raw",
+            "modified_at",
+            _piece().alias("piece"),
         )
 
     def counts(self) -> DataFrame:
         """Per ``source_file``: whether it ``is_corrupt``, and counts of members and records."""
         is_member = F.col("encoding").isNotNull() & F.col("first_row_no").isNull()
-        n_rejected = F.array_size(F.filter("records", self._is_rejected))
+        is_faulty, n_records = F.col("fault").isNotNull(), F.array_size("records")
         return self.blocks.groupBy("source_file").agg(
             F.bool_or(F.col("fault").eqNullSafe("bad_archive")).alias("is_corrupt"),
             F.count_if(is_member).alias("n_members"),
-            F.count_if(is_member & F.col("fault").isNotNull()).alias("n_bad_members"),
-            F.sum(F.array_size("records") - n_rejected).alias("n_accepted"),
-            F.sum(n_rejected).alias("n_rejected"),
+            F.count_if(is_member & is_faulty).alias("n_bad_members"),
+            F.sum(n_records * (~is_faulty).cast("int")).alias("n_accepted"),
+            F.sum(n_records * (is_faulty & (_piece() == 0)).cast("int")).alias("n_rejected"),
         )
 
-    def _is_rejected(self, record: Column) -> Column:
-        too_long = has_more_fields(record, self.delimiter, F.size("header"))
-        return F.col("fault").isNotNull() | too_long
-
 
 def _row_no() -> Column:
     """A record's number in its file, counting from 1 after the header and including rejects."""
     return (F.col("first_row_no") + F.col("offset")).alias("row_no")
 
 
-def _other_fields(names: Sequence[str]) -> Column:
-    by_name = F.map_from_entries(F.arrays_zip("header", F.transform("fields", null_if_marker)))
-    others = F.map_filter(by_name, lambda name, value: ~name.isin(*names) & value.isNotNull())
-    return F.when(F.size(others) > 0, F.to_json(others))
+def _piece() -> Column:
+    return F.coalesce("piece", F.lit(0))

@@ -1,4 +1,4 @@
-"""The part of reading files that Spark cannot do itself: unzipping, decoding and finding records.
+"""The part of reading files that Spark cannot do itself: listing, unzipping, finding records.
 
 These functions run inside ``mapInArrow`` tasks. They stream, so a task's memory does not grow
 with the size of a file, and they leave splitting and cleaning fields to Spark.
@@ -15,20 +15,22 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 # Tasks receive this module's functions as code, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 32 * 1024
+PIECE_CHARS = 1024 * 1024
 _BUFFER_BYTES = 1024 * 1024
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH = 64
+_NAMES_PER_BATCH = 10_000
 _LONGEST_FILE_NAME = 200
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
@@ -50,10 +52,35 @@ class Member(NamedTuple):
     size_bytes: int
 
 
+def list_folders(
+    recursive: bool, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give the entries of each folder, whatever their names; a missing folder has none."""
+
+    def entries_of(folder: dict) -> Iterator[dict]:
+        system, root = _open_system(folder["location"])
+        selector = FileSelector(root, allow_not_found=True, recursive=recursive)
+        for entry in system.get_file_info(selector):
+            name = entry.path.removeprefix(root).lstrip("/")
+            yield {
+                "path": f"{folder['path']}/{name}".lstrip("/"),
+                "modified_at": entry.mtime_ns and entry.mtime_ns // 1000,
+                "location": f"{folder['location'].rstrip('/')}/{quote(name)}",
+                "is_folder": entry.type == FileType.Directory,
+            }
+
+    entries = (entry for b in batches for folder in b.to_pylist() for entry in entries_of(folder))
+    while some_entries := list(islice(entries, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some_entries, schema)
+
+
 def for_each_file(
     read: Callable[[dict], Iterable[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each file into the rows that ``read`` gives, or into one row that names its fault."""
+    """Turn each file into the rows that ``read`` gives, or into one row that names its fault.
+
+    Each row also tells how many records the task has ``accepted_before`` it.
+    """
 
     def rows_of(file: dict) -> Iterator[dict]:
         origin = {"source_file": file["path"], "modified_at": file["modified_at"]}
@@ -63,23 +90,34 @@ def for_each_file(
             yield origin | {"fault": "bad_archive", "detail": str(error)}
 
     files = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch)))
-    rows = chain.from_iterable(map(rows_of, files))
+    rows = _count_accepted(chain.from_iterable(map(rows_of, files)))
     while some_rows := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some_rows, schema)
 
 
+def _count_accepted(rows: Iterable[dict]) -> Iterator[dict]:
+    n_accepted = 0
+    for row in rows:
+        yield row | {"accepted_before": n_accepted}
+        if "fault" not in row:
+            n_accepted += len(row.get("records", ()))
+
+
 def record_blocks(
     file: dict, member_suffix: str | None, delimiter: str, headers_only: bool
 ) -> Iterator[dict]:
-    """Give for each member one row about its header or its fault, then blocks of whole records."""
+    """Give for each member one row about its header or its fault, then blocks of whole records.
+
+    The records of a block are all accepted, or all rejected for the block's ``fault``.
+    """
     for member in _members(file, member_suffix):
         about = {"member": member.name, "encoding": member.encoding}
-        runs = _record_runs(_decoded(member), delimiter)
+        runs = _record_runs(partial(_decoded, member), delimiter)
         first_run, is_cut_off = next(runs, ([], False))
         if not first_run or is_cut_off:
             yield about | {"fault": "no_header", "detail": "the file has no whole record"}
             continue
-        spellings = _header_fields(first_run[0], delimiter)
+        spellings = _fields(first_run[0], delimiter)
         header = [spelling.strip().lower() for spelling in spellings]
         if len(set(header)) < len(header):
             yield about | {"fault": "duplicate_column", "detail": f"the header is {first_run[0]}"}
@@ -87,13 +125,29 @@ def record_blocks(
 
         about |= {"header": header}
         yield about | {"spellings": spellings}
-        row_no = 1
-        for records, is_cut_off in () if headers_only else chain([(first_run[1:], False)], runs):
-            block = about | {"first_row_no": row_no, "records": records}
-            if is_cut_off:
-                block |= {"fault": "open_quote", "detail": "the file ends inside quotes"}
-            yield block
-            row_no += len(records)
+        if not headers_only:
+            data = chain([(first_run[1:], False)], runs)
+            yield from (about | block for block in _data_blocks(data, delimiter, len(header)))
+
+
+def _data_blocks(
+    runs: Iterator[tuple[list[str], bool]], delimiter: str, width: int
+) -> Iterator[dict]:
+    def is_too_long(record: str) -> bool:
+        return record.count(delimiter) >= width and len(_fields(record, delimiter)) > width
+
+    too_long = {"fault": "too_many_fields", "detail": f"the header has only {width} fields"}
+    open_quote = {"fault": "open_quote", "detail": "the file ends inside quotes"}
+    row_no, piece = 1, 0
+    for records, is_cut_off in runs:
+        if is_cut_off:
+            yield open_quote | {"first_row_no": row_no, "records": records, "piece": piece}
+            piece += 1
+            continue
+        for is_rejected, alike in groupby(records, is_too_long):
+            block = {"first_row_no": row_no, "records": list(alike)}
+            yield block | too_long if is_rejected else block
+            row_no += len(block["records"])
 
 
 def unpack_members(file: dict, member_suffix: str, output_uri: str) -> Iterator[dict]:
@@ -158,13 +212,18 @@ def _decoded(member: Member) -> Iterator[str]:
         yield from codecs.iterdecode(chunks, member.encoding)
 
 
-def _record_runs(chunks: Iterable[str], delimiter: str) -> Iterator[tuple[list[str], bool]]:
-    """Regroup text into non-empty runs of records, and flag a last one that ends inside quotes."""
-    mark = re.escape(delimiter)
-    field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}\n]*+'
+def _record_runs(
+    read: Callable[[], Iterator[str]], delimiter: str
+) -> Iterator[tuple[list[str], bool]]:
+    """Regroup text into non-empty runs of records.
+
+    A last record that ends inside quotes is flagged. It may be the whole rest of the file, and so
+    comes in pieces.
+    """
+    field, mark = _field_pattern(delimiter), re.escape(delimiter)
     record_or_rest = re.compile(rf"({field}(?:{mark}{field})*+)\n|(.+)", re.DOTALL)
-    rest, scanned = "", 0
-    for chunk in chain(chunks, [None]):
+    chunks, rest, scanned, will_end = read(), "", 0, False
+    for n_read, chunk in enumerate(chain(chunks, [None]), 1):
         rest += "\n" if chunk is None else chunk
         # A record that spans many chunks is scanned again only when it has doubled in length.
         if chunk is not None and len(rest) < 2 * scanned:
@@ -176,12 +235,45 @@ def _record_runs(chunks: Iterable[str], delimiter: str) -> Iterator[tuple[list[s
             *lines, rest = rest.split("\n")
         scanned = len(rest)
         if records := [record for line in lines if (record := line.removesuffix("\r"))]:
+            will_end = False
             yield records, False
+        if chunk is None:
+            rest = rest.removesuffix("\n")
+        elif scanned > PIECE_CHARS and not will_end:
+            will_end = _has_record_end(chain([rest], islice(read(), n_read, None)), delimiter)
+            if not will_end:
+                break
+    for chunk in chunks:
+        if len(rest) >= PIECE_CHARS:
+            yield [rest], True
+            rest = ""
+        rest += chunk
     if rest:
-        yield [rest.removesuffix("\n")], True
+        yield [rest], True
+
+
+def _has_record_end(chunks: Iterable[str], delimiter: str) -> bool:
+    """Look ahead, keeping of the text so far only a stand-in for its unfinished field."""
+    field, mark = _field_pattern(delimiter), re.escape(delimiter)
+    unfinished = ""
+    for chunk in chain(chunks, ["\n"]):
+        text = unfinished + chunk
+        unfinished = text[re.match(rf"(?:{field}{mark})*+", text).end() :]
+        if re.match(rf"{field}\n", unfinished):
+            return True
+        if quoted := re.fullmatch(rf'"{_QUOTED_TEXT}("?)', unfinished):
+            unfinished = f'"{quoted[1]}'
+        elif unfinished:
+            # The one ordinary character that cannot be the delimiter.
+            unfinished = "\r"
+    return False
+
+
+def _field_pattern(delimiter: str) -> str:
+    return rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{re.escape(delimiter)}\n]*+'
 
 
-def _header_fields(record: str, delimiter: str) -> list[str]:
+def _fields(record: str, delimiter: str) -> list[str]:
     mark = re.escape(delimiter)
     fields = re.findall(rf'(?:"({_QUOTED_TEXT})")?+([^{mark}]*+){mark}', record + delimiter)
     return [quoted.replace('""', '"') + bare for quoted, bare in fields]

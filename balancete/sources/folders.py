@@ -8,44 +8,45 @@ fit into memory or into one Spark value.
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from balancete.filesystem import Location
+from balancete.scratch import stage
+from balancete.session import shuffle_width
+from balancete.sources.file_tasks import list_folders
 
 ARCHIVE_SUFFIX = ".zip"
 DELIMITED_SUFFIX = ".csv"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_COLUMNS = "path string, modified_at timestamp_ntz, location string, is_folder boolean"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files in a folder and its subfolders; a missing folder has none.
+    """List the files in a folder and its subfolders as they are now; a missing folder has none.
 
-    As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+    Tasks do the listing, since Spark's own hides names that begin with ``_`` or ``.``.
     """
-    root = Location(spark, folder)
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.load([root.absolute()] if root.exists() else [], recursiveFileLookup=True)
-    # The scan passes over files of zero bytes, which only Spark's file index still knows.
-    uris = pa.table({"location": pa.array(scan.inputFiles(), pa.string())})
-    indexed = spark.createDataFrame(uris).withColumn("path", _path_within(root, F.col("location")))
-    times = _describe(scan, root).drop("location")
-    return indexed.join(times, "path", "left").select("path", "modified_at", "location")
+    top = stage(_top_entries(spark.range(1, numPartitions=1), folder))
+    subfolders = top.where("is_folder")
+    if subfolders.isEmpty():
+        return _only_files(top)
+    below = _entries(subfolders.repartition(shuffle_width(spark), "path"), recursive=True)
+    return _only_files(top.union(stage(below)))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that land in a folder, however old they claim to be.
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the files that land directly in a folder, whatever their name and age.
 
-    A file must appear whole, so download it under another suffix and then rename it.
+    The folder is listed at each trigger, and a file comes again only if it was modified. It must
+    appear whole, so download it under another suffix and then rename it.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, **file_stream_options(files_per_batch))
-    root = Location(spark, folder)
-    return _describe(reader.load(root.absolute()), root)
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return _only_files(_top_entries(ticks, folder)).dropDuplicates(["path", "modified_at"])
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -59,18 +60,17 @@ def is_selected(suffix: str) -> Column:
     return F.col("path").endswith(suffix) & ~F.col("path").contains("/")
 
 
-def _describe(files: DataFrame, root: Location) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    return files.select(
-        _path_within(root, uri).alias("path"), in_utc.alias("modified_at"), uri.alias("location")
-    )
+def _top_entries(ticks: DataFrame, folder: str) -> DataFrame:
+    uri = Location(ticks.sparkSession, folder).uri()
+    root = ticks.select(F.lit("").alias("path"), F.lit(uri).alias("location"))
+    return _entries(root, recursive=False)
 
 
-def _path_within(root: Location, uri: Column) -> Column:
-    escaped_path = F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-    parts = urlsplit(root.absolute())
-    root_path = root.absolute().removeprefix(f"{parts.scheme}://{parts.netloc}").rstrip("/")
-    return F.substr(path, F.lit(len(root_path) + 2))
+def _entries(folders: DataFrame, recursive: bool) -> DataFrame:
+    schema = StructType.fromDDL(_ENTRY_COLUMNS)
+    list_entries = partial(list_folders, recursive, to_arrow_schema(schema))
+    return folders.select("path", "location").mapInArrow(list_entries, schema)
+
+
+def _only_files(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("is_folder")).drop("is_folder")

@@ -12,9 +12,8 @@ from balancete.jobs.merging import merge_rows
 from balancete.operators.ranking import first_per_group
 from balancete.plans import balances, reports
 from balancete.plans.claims import quarterly_claims
-from balancete.plans.ledger import quarantined_rows, typed_rows
+from balancete.plans.ledger import checked_rows, quarantined_rows
 from balancete.scratch import stage
-from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.tables import Table
 from balancete.streaming.sink import Batch, start
@@ -30,7 +29,8 @@ def load_archives(
     ledger_jobs.create_ledger(ledger)
 
     def load(batch: Batch) -> None:
-        ledger_jobs.load_archives(batch.rows, ledger, delimiter)
+        if not (arrived := stage(batch.rows)).isEmpty():
+            ledger_jobs.load_archives(arrived, ledger, delimiter)
 
     return start(files, ledger, load, every)
 
@@ -38,14 +38,14 @@ def load_archives(
 def type_rows(rows: DataFrame, typed: Table, every: str | None = None) -> StreamingQuery:
     """Append well-formed rows to the typed ledger, and the others to its quarantine."""
     ledger_jobs.create_typed(rows, typed)
-    quarantine = typed.companion(ledger_jobs.QUARANTINE).create(quarantined_rows(rows).schema)
+    quarantine = typed.companion(ledger_jobs.QUARANTINE)
+    quarantine.create(quarantined_rows(checked_rows(rows)).schema)
 
     def sort_rows(batch: Batch) -> None:
-        side_by_side(
-            batch.rows.sparkSession,
-            lambda: batch.append_once(typed_rows(batch.rows), typed),
-            lambda: batch.append_once(quarantined_rows(batch.rows), quarantine),
-        )
+        def set_aside(failed: DataFrame) -> None:
+            batch.append_once(quarantined_rows(failed), quarantine)
+
+        batch.append_once(checked_rows(batch.rows), typed, set_aside)
 
     return start(rows, typed, sort_rows, every)
 
@@ -53,7 +53,7 @@ def type_rows(rows: DataFrame, typed: Table, every: str | None = None) -> Stream
 def total_claims(rows: DataFrame, totals: Table, every: str | None = None) -> StreamingQuery:
     """Keep a table of the claims per insurer and quarter; only changed totals are written."""
     running = quarterly_claims(rows)
-    totals.create(running.schema)
+    totals.create(running.schema, partition_by=["quarter_start"])
 
     def merge(batch: Batch) -> None:
         merge_rows(batch.rows, totals, balances.STATEMENT_KEY)

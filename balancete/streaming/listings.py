@@ -17,9 +17,11 @@ def queue_new_files(
     queue: Table,
     year: int | None = None,
     every: str | None = None,
+    remote: listings.RemoteFolders = listings.RemoteFolders(),
 ) -> StreamingQuery:
     """Append each wanted file that is not held to a download queue, when it is first seen."""
-    links = listings.file_links(listings.read_listings(listings.wanted_listings(pages, year)))
+    wanted = listings.wanted_listings(pages, year, remote)
+    links = listings.file_links(listings.read_listings(wanted))
     queue.create(links.select(*FILE_KEY, "link", "year").schema)
 
     def enqueue(batch: Batch) -> None:

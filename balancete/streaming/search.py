@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.functions.periods import date_literal
 from balancete.jobs.merging import merge_rows
 from balancete.plans.search import hourly_traffic
 from balancete.scratch import stage
@@ -22,15 +21,13 @@ def count_traffic(requests: DataFrame, counts: Table, every: str | None = None)
     only the days that it touches, and counts those days' hours anew.
     """
     requests = requests.withColumn("day", F.col("requested_at").cast("date"))
-    seen = counts.companion("seen_requests").create(requests.schema)
-    counts.create(hourly_traffic(seen.read()).schema)
+    seen = counts.companion("seen_requests").create(requests.schema, partition_by=["day"])
+    counts.create(hourly_traffic(seen.read_partitions([])).schema)
 
     def recount(batch: Batch) -> None:
         arrived = stage(batch.rows.distinct())
-        days = arrived.agg(F.collect_set("day")).first()[0]
-        is_touched = F.col("day").isin([date_literal(day) for day in days])
-        unseen = arrived.join(seen.read().where(is_touched), "request_id", "left_anti")
-        batch.append_once(unseen, seen)
-        merge_rows(hourly_traffic(seen.read().where(is_touched)), counts, ["hour_start"])
+        (days,) = arrived.agg(F.collect_set(F.col("day").cast("string"))).first()
+        batch.append_once(arrived.join(seen.read_partitions(days), "request_id", "left_anti"), seen)
+        merge_rows(hourly_traffic(seen.read_partitions(days)), counts, ["hour_start"])
 
     return start(requests, counts, recount, every)

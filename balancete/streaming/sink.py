@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balancete.filesystem import Location
 from balancete.scratch import temporary_stages
-from balancete.sources.tables import Table
+from balancete.sources.tables import SetAside, Table
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,10 @@ class Batch:
     stream_id: str
     number: int
 
-    def append_once(self, rows: DataFrame, table: Table) -> None:
+    def append_once(self, rows: DataFrame, table: Table, set_aside: SetAside | None = None) -> None:
         """Append rows on behalf of this batch, unless the table has seen the batch before."""
         if table.marks.get(self.stream_id, -1) < self.number:
-            table.append(rows, {self.stream_id: self.number})
+            table.append(rows, {self.stream_id: self.number}, set_aside)
 
 
 def start(

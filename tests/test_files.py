@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-import json
 import os
 from datetime import UTC, datetime
 from functools import partial
@@ -17,11 +16,11 @@ from hypothesis import strategies as st
 
 from balancete.jobs import downloads
 from balancete.plans.deliveries import audit_registry_files
-from balancete.sources import delimited, file_tasks
+from balancete.sources import file_tasks
 from balancete.sources.delimited import DelimitedFiles
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import read_table
-from tests.helpers import archive, assert_same_rows, file, frame, tuples, write_files
+from tests.helpers import archive, assert_same_rows, file, frame, write_files
 
 
 def content_of(spark, **texts: bytes | str) -> DelimitedFiles:
@@ -33,25 +32,28 @@ def content_of(spark, **texts: bytes | str) -> DelimitedFiles:
 @given(st.lists(st.sampled_from(["a", "é", " ", ";", '"', '"', "\n", "\r\n"])), st.integers(3, 12))
 def test_records_are_found_wherever_the_blocks_are_cut(pieces, block_bytes):
     body = "".join(pieces)
-    with mock.patch.object(file_tasks, "BLOCK_BYTES", block_bytes):
+    with mock.patch.multiple(file_tasks, BLOCK_BYTES=block_bytes, PIECE_CHARS=4):
         _, *blocks = file_tasks.record_blocks(file("a.csv", f"h\n{body}"), None, ";", False)
     read = partial(csv.reader, delimiter=";")
     *expected, last = filter(None, read(io.StringIO(f"{body}\nEND", newline="")))
-    whole = [record for block in blocks if "fault" not in block for record in block["records"]]
+    pieces = [block for block in blocks if block.get("fault") == "open_quote"]
+    whole = [record for block in blocks if block not in pieces for record in block["records"]]
     assert [next(read([record])) for record in whole] == expected
-    cut_off = [block["first_row_no"] for block in blocks if "fault" in block]
-    assert cut_off == ([] if last == ["END"] else [len(expected) + 1])
+    cut_off = {block["first_row_no"] for block in pieces}
+    assert cut_off == (set() if last == ["END"] else {len(expected) + 1})
+    raw = "".join(block["records"][0] for block in pieces)
+    assert body.endswith(raw) and [*read(io.StringIO(f"{raw}\nEND", newline=""))][-1] == last
 
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
-    names = ["1.csv", "a b+%20é.csv", "2.CSV", "3.txt", "sub/4.csv"]
+    names = ["1.csv", "a b+%20é.csv", "_x.csv", ".y.csv", "2.CSV", "3.txt", "_sub/in/4.csv"]
     folder = write_files(
         tmp_path / "cadastro é", dict.fromkeys(names, "uf\nSP") | {"empty.csv": ""}
     )
     os.utime(f"{folder}/1.csv", (0, datetime(2024, 5, 6, 7, tzinfo=UTC).timestamp()))
     files = read_folder(spark, folder)
     assert files.where("path = '1.csv'").first().modified_at == datetime(2024, 5, 6, 7)
-    statuses = ["loaded", "loaded", "ignored", "ignored", "ignored", "no_header"]
+    statuses = ["loaded"] * 4 + ["ignored"] * 3 + ["no_header"]
     audit = audit_registry_files(files).select("path", "status")
     assert_same_rows(audit, zip([*names, "empty.csv"], statuses))
 
@@ -94,13 +96,15 @@ def test_header_names_that_the_tables_use_get_columns_of_their_own(spark):
     assert stored == {"row_no": 1} | dict(zip(names, "123456"))
 
 
-def test_columns_past_the_limit_are_kept_as_json(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_FURTHER_COLUMNS", 1)
-    content = content_of(spark, a="uf;nota\nSP;1", b=f"nota;rara;{'x' * 200}\n2;3;4")
-    records, names = content.all_records(["uf"])
-    assert names == ["uf", "nota"]
-    others = dict(tuples(records.select("nota", "other_fields")))
-    assert others["1"] is None and json.loads(others["2"]) == {"rara": "3", "x" * 200: "4"}
+def test_an_unclosed_quote_in_a_large_file_is_one_reject_whose_text_comes_in_pieces(spark):
+    rest = "more;lines\n" * 500_000
+    content = content_of(spark, unclosed=f'a;b\n1;2\n3;"{rest}', closed=f'a;b\n4;"{rest}"\n5;6')
+    pieces = content.rejects().sort("piece").collect()
+    assert {(piece.row_no, piece.reason) for piece in pieces} == {(2, "open_quote")}
+    assert "".join(piece.raw for piece in pieces) == f'3;"{rest}'
+    assert max(len(piece.raw) for piece in pieces) < 2.1 * file_tasks.PIECE_CHARS
+    assert_same_rows(content.counts().select("n_accepted", "n_rejected"), [(1, 1), (2, 0)])
+    assert_same_rows(content.records(["b"]).select("b"), [("2",), (rest,), ("6",)])
 
 
 def test_a_delimiter_must_be_one_ordinary_character(spark):

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.functions import html, periods, text, urls, values
-from balancete.functions.fields import has_more_fields, split_fields
+from balancete.functions.fields import split_fields
 from balancete.functions.periods import Period
 from balancete.functions.tax_numbers import tax_number_fault
+from balancete.sources.file_tasks import record_blocks
 from tests.brute_force import like
 
 
@@ -62,6 +63,22 @@ def test_whole_parts(spark):
     assert_maps(spark, values.parse_whole_part, expected)
 
 
+def test_exponents_move_the_point_exactly(spark):
+    expected = {"0.9999999999999999999e0": 0, "1e0003": 1000, "-123.9E-1": -12, ".05e+3": 50}
+    expected |= {"0e999": 0, "5e-" + "9" * 30: 0, "9.223372036854775807e18": 2**63 - 1}
+    expected |= dict.fromkeys(["9.223372036854775808e18", "1e" + "9" * 30, "e3", "1e", ".e1"])
+    assert_maps(spark, values.parse_whole_part, expected)
+
+
+def test_dates_are_read_in_the_first_format_that_fits(spark):
+    formats = ["MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy"]
+    expected = {"02/03/2024": date(2024, 2, 3), " 13/03/2024": date(2024, 3, 13)}
+    expected |= {"01.10.2024": date(2024, 10, 1), "01x10x2024": None, "2024-10-01": None}
+    assert_maps(spark, lambda text: values.parse_date_leniently(text, formats), expected)
+    with pytest.raises(ValueError, match="once each"):
+        values.parse_date_leniently(F.lit(""), ["MM/yyyy"])
+
+
 def test_tax_numbers(spark):
     # These numbers are made up for the test; the first two have the right check digits.
     expected = {
@@ -129,8 +146,10 @@ def test_fields_split_like_the_csv_module(spark, delimiter):
         if closed:
             expected[record] = fields
     assert_maps(spark, lambda record: split_fields(record, delimiter), expected)
-    too_long = {record: len(fields) > 2 for record, fields in expected.items()}
-    assert_maps(spark, lambda record: has_more_fields(record, delimiter, F.lit(2)), too_long)
+    delivered = {"content": "\n".join([f"x{delimiter}y", *expected]).encode()}
+    blocks = record_blocks(delivered, None, delimiter, False)
+    too_long = [record for block in blocks if "fault" in block for record in block["records"]]
+    assert too_long == [record for record, fields in expected.items() if len(fields) > 2]
 
 
 def test_very_long_fields_and_pages_do_not_overflow_the_stack(spark):
@@ -153,6 +172,7 @@ def test_anchors(spark):
             "a",
             "d",
         ],
+        '<a href="&#150;&#x80;&#129;">': ["–€\x81"],
         '<a href="a"><script>"<a href=b>"': ["a"],
         None: None,
     }
@@ -179,6 +199,8 @@ def test_links_resolve_like_the_examples_of_rfc_3986(spark):
         "g?y/../x": "http://a/b/c/g?y/../x",
         "g#s/../x": "http://a/b/c/g#s/../x",
         "http:g": "http:g",
+        "HTTP://h/a/../b.zip": "HTTP://h/b.zip",
+        "ftp://h/./a": "ftp://h/a",
         "g//H%2f?": "http://a/b/c/g//H%2f?",
     }
     assert_maps(spark, lambda href: urls.resolve_link(F.lit("http://a/b/c/d;p?q"), href), expected)

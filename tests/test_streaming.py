@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+import shutil
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -23,6 +24,7 @@ from tests.helpers import (
     archive,
     arrow_table,
     assert_same_rows,
+    line,
     read_rows,
     stopping_at_commit,
     write_files,
@@ -96,16 +98,42 @@ def test_order_batches_and_crashes_change_nothing(spark, odd, tmp_path, kind):
         assert_same_rows(stopped.select(compared), whole.select(compared))
 
 
-def test_a_watched_folder_loads_archives_of_any_age_as_they_land(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["claims", "traffic"])
+def test_a_batch_touches_only_its_own_partition(spark, tmp_path, kind):
+    source, job, *_ = STREAMS[kind]
+    (tmp_path / f"{source}.parquet").mkdir()
+
+    def deliver(number: int, day: str) -> None:
+        row = line(day, "1", "5", "0", request_id=number, requested_at=datetime.fromisoformat(day))
+        pq.write_table(arrow_table(source, [row]), tmp_path / f"{source}.parquet/{number}.parquet")
+        arriving = Dataset(spark, str(tmp_path)).stream(source)
+        job(arriving, Table(spark, tmp_path / "out"), None).awaitTermination()
+
+    deliver(1, "2024-01-01")
+    deliver(2, "2024-04-01")
+    # A batch that so much as listed the other partition would now fail.
+    (other,) = tmp_path.glob("out/**/*=2024-01-01")
+    shutil.move(other, tmp_path / "aside")
+    deliver(3, "2024-04-01")
+    shutil.move(tmp_path / "aside", other)
+    counted = "n_rows" if kind == "claims" else "n_requests"
+    assert_same_rows(read_table(spark, f"{tmp_path}/out").select(counted), [(1,), (2,)])
+
+
+def test_a_watched_folder_loads_archives_of_any_name_and_age_as_they_land(spark, tmp_path):
     folder, table = tmp_path / "archives", Table(spark, tmp_path / "ledger")
-    write_files(folder, {"new.zip": archive(("a.csv", "reg_ans\n1")), "bad.zip": "cut"})
+    write_files(folder, {"_new.zip": archive(("a.csv", "reg_ans\n1")), "bad.zip": "cut"})
     stream = ledger.load_archives(watch_folder(spark, folder), table, every="100 milliseconds")
+
+    def wait_for_version(version: int) -> None:
+        assert any(stream.awaitTermination(1) or table.version >= version for _ in range(120))
+
     try:
-        stream.processAllAvailable()
+        wait_for_version(2)
         write_files(folder, {"old.zip.tmp": archive(("a.csv", "reg_ans;nota\n2;x"))})
         os.utime(folder / "old.zip.tmp", (1000, 1000))
-        (folder / "old.zip.tmp").rename(folder / "old.zip")
-        stream.processAllAvailable()
+        (folder / "old.zip.tmp").rename(folder / ".old.zip")
+        wait_for_version(3)
     finally:
         stream.stop()
     assert_same_rows(table.read().select("reg_ans", "nota"), [("1", None), ("2", "x")])
