@@ -15,11 +15,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.functions.values import DATE_FORMATS
 from balancete.jobs import downloads, exports, ledger, registry
-from balancete.jobs.reports import publish_from_folders
+from balancete.jobs import reports as report_jobs
 from balancete.plans import deliveries, reports, search
+from balancete.plans.listings import RemoteFolders
 from balancete.plans.registry import json_records
 from balancete.queries.catalog import all_queries, parameters, parse_settings
+from balancete.schema import LEDGER_FOLDER, REGISTRY_FOLDER
 from balancete.scratch import temporary_stages
 from balancete.session import get_session
 from balancete.sources.delimited import DELIMITER
@@ -37,6 +40,7 @@ _UPDATE_MODES = {
     "insert": registry.insert_absent,
     "append": registry.append_updates,
 }
+_LISTINGS = ("--ledger-listing", "--registry-listing")
 _SHOWN_ROWS = 40
 
 _ARGUMENTS = {
@@ -59,6 +63,9 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "report date, yyyy-mm-dd (default: today)"},
     "--year": {"type": int, "help": "latest year to download (default: this year)"},
     "--delimiter": {"default": DELIMITER, "help": "field separator (default: %(default)s)"},
+    "--ledger-listing": {"default": LEDGER_FOLDER, "help": "the sites' folder of archives"},
+    "--registry-listing": {"default": REGISTRY_FOLDER, "help": "the sites' registry folder"},
+    "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "such as dd.MM.yyyy"},
     "--instalments": {"type": int, "default": 1, "help": "store the load in this many steps"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
     "--output": {"help": "store the result as a table here"},
@@ -81,22 +88,42 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("pages", "held", "output", "--year")
+@command("pages", "held", "output", "--year", *_LISTINGS)
 def plan_downloads(spark: SparkSession, args: Namespace) -> None:
     """Store the links and destinations of the files that are still to be downloaded."""
     pages, held = read_table(spark, args.pages), read_table(spark, args.held)
-    _count(downloads.write_plan(pages, held, Table(spark, args.output), args.year), args.output)
+    plan = downloads.write_plan(pages, held, Table(spark, args.output), args.year, _remote(args))
+    _count(plan, args.output)
 
 
 @command("archives", "files", "output", "--as-of", "--delimiter")
 def publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Load both download folders and publish the three top-ten reports."""
-    rankings = publish_from_folders(
+    rankings = report_jobs.publish_from_folders(
         spark, args.archives, args.files, args.output, args.as_of, args.delimiter
     )
     _show(rankings.orderBy("report", "position"))
 
 
+@command(
+    "archives", "files", "pages", "held", "ledger", "registry", "output",
+    "--as-of", "--delimiter", *_LISTINGS,
+)
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Plan downloads, take in new and republished files, and show how the reports move."""
+    arrived = report_jobs.Downloads(
+        read_folder(spark, args.archives),
+        read_folder(spark, args.files),
+        read_table(spark, args.pages),
+        read_table(spark, args.held),
+        _remote(args),
+        args.delimiter,
+    )
+    tables = Table(spark, args.ledger), Table(spark, args.registry)
+    rankings = report_jobs.update_and_republish(arrived, *tables, args.output, args.as_of)
+    _show(rankings.orderBy("report", "position"))
+
+
 @command("archives", "ledger", "--delimiter", "--instalments")
 def load_ledger(spark: SparkSession, args: Namespace) -> None:
     """Add the archives that are not loaded yet to the all-text ledger."""
@@ -133,6 +160,15 @@ def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
     _show(ledger.replay(quarantine.read(), recovered, remaining).groupBy("recovered").count())
 
 
+@command("typed", "registry", "output", "--as-of", "--date-formats")
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Move recoverable rows from quarantine into the typed ledger, and publish the reports anew."""
+    typed, rankings = Table(spark, args.typed), Table(spark, args.output)
+    insurers = read_table(spark, args.registry)
+    report_jobs.restate(typed, insurers, rankings, args.as_of, args.date_formats)
+    _show(rankings.read().orderBy("report", "position"))
+
+
 @command("archives", "output")
 def unpack(spark: SparkSession, args: Namespace) -> None:
     """Unpack all archives into UTF-8 files."""
@@ -175,10 +211,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
     print(f"{ranking.n_malformed} malformed rows were left out")
 
 
-@command("registry", "term")
+@command("registry", "term", "--output")
 def search_names(spark: SparkSession, args: Namespace) -> None:
-    """Print the insurers whose legal or trade name has a term, one JSON record per line."""
+    """Store the insurers whose legal or trade name has a term, or print them as JSON records."""
     found = search.find_insurers(read_table(spark, args.registry), args.term)
+    if args.output:
+        _show(found, args.output)
+        return
     for row in json_records(found).toLocalIterator():
         print(row.record)
 
@@ -191,12 +230,26 @@ def export_json(spark: SparkSession, args: Namespace) -> None:
 
 @command("registry", "url", "name", "--user")
 def export_sql(spark: SparkSession, args: Namespace) -> None:
-    """Insert into a table of an SQL database the registry rows that it lacks."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    store = SqlTable(spark, args.url, args.name, {k: v for k, v in login.items() if v})
+    """Bring a table of an SQL database up to date with the registry."""
+    store = _store(spark, args, key="id")
     _count(exports.export_sql(read_table(spark, args.registry), store), args.name)
 
 
+@command("updates", "url", "name", "output", "--user")
+def sync_sql(spark: SparkSession, args: Namespace) -> None:
+    """Apply staged registry rows in a table of an SQL database; rejects go under OUTPUT."""
+    updates, store = read_table(spark, args.updates), _store(spark, args, key="id")
+    _count(exports.sync_updates(updates, store, Table(spark, args.output)), args.name)
+
+
+@command("archives", "url", "name", "output", "--user", "--delimiter")
+def load_sql(spark: SparkSession, args: Namespace) -> None:
+    """Add new archives to an all-text table of an SQL database; rejects go under OUTPUT."""
+    files, store = read_folder(spark, args.archives), _store(spark, args, key=None)
+    stored = exports.load_archives(files, store, Table(spark, args.output), args.delimiter)
+    _count(stored, args.name)
+
+
 @command("query", "tables", "--set", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
@@ -230,6 +283,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _remote(args: Namespace) -> RemoteFolders:
+    return RemoteFolders(args.ledger_listing, args.registry_listing)
+
+
+def _store(spark: SparkSession, args: Namespace, key: str | None) -> SqlTable:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return SqlTable(spark, args.url, args.name, {k: v for k, v in login.items() if v}, key)
+
+
 def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows = publish(rows, Table(rows.sparkSession, output))

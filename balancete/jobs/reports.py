@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.values import DATE_FORMATS
 from balancete.jobs import ledger as ledger_jobs
 from balancete.jobs import registry as registry_jobs
+from balancete.jobs.downloads import write_plan
 from balancete.operators.ranking import first_per_group
+from balancete.plans.listings import RemoteFolders
 from balancete.plans.registry import FILE_ORDER
-from balancete.plans.reports import all_reports
+from balancete.plans.reports import all_reports, with_movements
+from balancete.scratch import stage, temporary_stages
 from balancete.session import side_by_side
 from balancete.sources.delimited import DELIMITER
 from balancete.sources.folders import read_folder
 from balancete.sources.tables import Table, publish
 
+_AS_OF = "as_of"
 
+
+@dataclass(frozen=True)
+class Downloads:
+    """What has come from the publishing sites: both folders, the listings and the manifest."""
+
+    archives: DataFrame
+    registry_files: DataFrame
+    pages: DataFrame
+    held: DataFrame
+    remote: RemoteFolders = RemoteFolders()
+    delimiter: str = DELIMITER
+
+
+@temporary_stages()
 def publish_from_folders(
     spark: SparkSession,
     archive_folder: str,
@@ -62,3 +83,53 @@ def publish_from_files(
 
     typed_rows, labels = side_by_side(spark, load_ledger, load_labels)
     return publish(all_reports(typed_rows, labels, as_of), reports)
+
+
+@temporary_stages()
+def update_and_republish(
+    downloads: Downloads, ledger: Table, registry: Table, output: str, as_of: date | None = None
+) -> DataFrame:
+    """The recurring run over a stored ledger and registry; returns the reports as stored.
+
+    It plans the next downloads, takes in new and republished files, and publishes the reports with
+    each insurer's previous position. Reports that come out unchanged keep the movements they have.
+    The folder ``output`` holds the tables ``download_plan``, ``typed_ledger`` and ``reports``.
+    """
+    spark, day = ledger.spark, as_of or date.today()
+    plan, typed, reports = (
+        Table(spark, f"{output}/{name}") for name in ("download_plan", "typed_ledger", "reports")
+    )
+    # Stored before anything changes, so that a restart compares with the same positions.
+    if reports.marks.get(_AS_OF) != day.toordinal():
+        start = stage(all_reports(ledger.read(), registry.read(), day))
+        reports.replace(with_movements(start, start), {_AS_OF: day.toordinal()})
+
+    def update_ledger() -> DataFrame:
+        ledger_jobs.replace_republished(downloads.archives, ledger, downloads.delimiter)
+        ledger_jobs.load_archives(downloads.archives, ledger, downloads.delimiter)
+        return ledger_jobs.build_typed(ledger, typed)
+
+    typed_rows, labels, _ = side_by_side(
+        spark,
+        update_ledger,
+        lambda: registry_jobs.refresh(downloads.registry_files, registry, downloads.delimiter),
+        lambda: write_plan(downloads.pages, downloads.held, plan, day.year, downloads.remote),
+    )
+    current = stage(all_reports(typed_rows, labels, day))
+    previous = reports.read().select(current.columns)
+    if not current.exceptAll(previous).union(previous.exceptAll(current)).isEmpty():
+        reports.replace(with_movements(current, previous))
+    return reports.read()
+
+
+def restate(
+    typed: Table,
+    registry: DataFrame,
+    reports: Table,
+    as_of: date | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """Recover quarantined rows, publish the reports with them, and return the typed ledger."""
+    rows = ledger_jobs.recover(typed, date_formats)
+    reports.replace(all_reports(rows, registry, as_of))
+    return rows

@@ -1,17 +1,16 @@
 """The checks of the ledger's quality in DuckDB's SQL."""
 
-from balancete.queries.shared_sql import HAS_BAD_AMOUNT, IS_CLAIM, WITH_LEDGER, amount, day, folded
+from balancete.queries.shared_sql import (
+    DAY_FIRST,
+    HAS_BAD_AMOUNT,
+    IS_CLAIM,
+    WITH_LEDGER,
+    folded,
+    grouped_amount,
+)
 
 _PUBLISHED = "data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final"
 
-_DAY_FIRST = day(r"regexp_replace(data, '^ *(..)/(..)/(....) *$', '\3-\2-\1')")
-
-
-def _grouped_amount(text: str) -> str:
-    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]{{1,3}}([.][0-9]{{3}})+,[0-9]+ *')
-        THEN {amount(f"replace({text}, '.', '')")} END"""
-
-
 LEDGER_QUALITY_PROFILE = f"""{WITH_LEDGER}
 SELECT source_file, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_loads,
        count(*) FILTER (insurer IS NULL) AS missing_keys,
@@ -27,9 +26,9 @@ FROM lines GROUP BY source_file
 REPLAY_QUARANTINE = f"""{WITH_LEDGER},
 retried AS (
     SELECT source_file, reg_ans, cd_conta_contabil, data, vl_saldo_inicial, vl_saldo_final,
-           coalesce(date, {_DAY_FIRST}) AS parsed_date,
-           coalesce(opening, {_grouped_amount("vl_saldo_inicial")})::DECIMAL(18, 2) AS opening,
-           coalesce(closing, {_grouped_amount("vl_saldo_final")})::DECIMAL(18, 2) AS closing
+           coalesce(date, {DAY_FIRST}) AS parsed_date,
+           coalesce(opening, {grouped_amount("vl_saldo_inicial")})::DECIMAL(18, 2) AS opening,
+           coalesce(closing, {grouped_amount("vl_saldo_final")})::DECIMAL(18, 2) AS closing
     FROM lines WHERE date IS NULL OR {HAS_BAD_AMOUNT}
 )
 SELECT *, parsed_date IS NOT NULL AND NOT {HAS_BAD_AMOUNT} AS recovered FROM retried

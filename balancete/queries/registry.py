@@ -38,9 +38,8 @@ def append_with_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Append all staged updates under serial ids, the earlier half first and then the rest."""
     data = Dataset(spark, folder)
     table = data.working_copy("insurer_registry")
-    middle = data.updates.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    registry_jobs.append_updates(data.updates.where(F.col("seq") <= middle), table)
-    stored = registry_jobs.append_updates(data.updates.where(F.col("seq") > middle), table)
+    for delivery in _in_halves(data.updates):
+        stored = registry_jobs.append_updates(delivery, table)
     return stored.dropna(subset="seq").select("id", "seq", "registro_ans", "razao_social")
 
 
@@ -73,6 +72,19 @@ def sql_store_round_trip(
     return exports.export_sql(Dataset(spark, folder).registry, store)
 
 
+def sql_store_sync_registry(
+    spark: SparkSession, folder: str, url: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Put the registry into an SQL table and apply the staged updates there, in two deliveries."""
+    data = Dataset(spark, folder)
+    store = SqlTable(spark, url or configured_url(spark), table or unused_name("registry"))
+    store.insert(data.registry)
+    logs = data.target("sql_registry")
+    for delivery in _in_halves(data.updates):
+        stored = exports.sync_updates(delivery, store, logs)
+    return stored.select("id", *REGISTRY_COLUMNS, "site")
+
+
 def similar_insurer_names(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of nearly equal legal names, as candidates for duplicate entries."""
     return identity.similar_names(Dataset(spark, folder).registry)
@@ -81,3 +93,9 @@ def similar_insurer_names(spark: SparkSession, folder: str) -> DataFrame:
 def insurer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows grouped by shared registration numbers, tax numbers and mailboxes."""
     return identity.business_groups(Dataset(spark, folder).registry)
+
+
+def _in_halves(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earlier updates and the later ones."""
+    (middle,) = updates.agg(F.percentile_approx("seq", 0.5)).first()
+    return updates.where(F.col("seq") <= middle), updates.where(F.col("seq") > middle)

@@ -117,3 +117,5 @@ reached(id, other) AS (
 )
 SELECT id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id
 """
+
+SQL_STORE_SYNC_REGISTRY = UPSERT_REGISTRY_BY_ID

@@ -6,9 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.jobs.reports import publish_from_files
+from balancete.functions.values import DATE_FORMATS
+from balancete.jobs import reports as report_jobs
+from balancete.jobs.ledger import build_typed
 from balancete.plans import claims, reports
+from balancete.plans.ledger import recovery_effects
+from balancete.plans.listings import RemoteFolders
 from balancete.queries.defaults import AS_OF
+from balancete.schema import LEDGER_FOLDER, REGISTRY_FOLDER
 from balancete.scratch import new_folder
 from balancete.sources.dataset import Dataset
 
@@ -64,6 +69,40 @@ def top_claims_corrected(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def files_to_reports(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Load the raw archives and registry files, then publish the three top-ten reports."""
     data = Dataset(spark, folder)
-    return publish_from_files(
+    return report_jobs.publish_from_files(
         data.archives, data.registry_files, new_folder(spark, "reports"), as_of
     )
+
+
+def update_and_republish(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    ledger_listing: str = LEDGER_FOLDER,
+    registry_listing: str = REGISTRY_FOLDER,
+) -> DataFrame:
+    """Take new and republished files into the stored tables, and show how the reports move."""
+    data, remote = Dataset(spark, folder), RemoteFolders(ledger_listing, registry_listing)
+    return report_jobs.update_and_republish(
+        report_jobs.Downloads(
+            data.archives, data.registry_files, data.pages, data.held_files, remote
+        ),
+        data.working_copy("ledger_lines"),
+        data.working_copy("insurer_registry"),
+        new_folder(spark, "reports"),
+        as_of,
+    )
+
+
+def restate_with_recovered_rows(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    date_formats: str = ",".join(DATE_FORMATS),
+) -> DataFrame:
+    """Bring rows with other date formats or thousands points into the reports, with the effect."""
+    data = Dataset(spark, folder)
+    typed, published = data.target("typed_ledger"), data.target("reports")
+    build_typed(data.working_copy("ledger_lines"), typed)
+    restated = report_jobs.restate(typed, data.registry, published, as_of, date_formats.split(","))
+    return recovery_effects(restated)

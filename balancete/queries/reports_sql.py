@@ -1,6 +1,13 @@
 """The top-ten reports in DuckDB's SQL."""
 
-from balancete.queries.shared_sql import HAS_BAD_AMOUNT, IS_CLAIM, WITH_LEDGER, label
+from balancete.queries.shared_sql import (
+    DAY_FIRST,
+    HAS_BAD_AMOUNT,
+    IS_CLAIM,
+    WITH_LEDGER,
+    grouped_amount,
+    label,
+)
 
 _RANK_ORDER = "total DESC NULLS FIRST, reg_ans NULLS LAST, cnpj, razao_social"
 
@@ -70,3 +77,18 @@ SELECT (row_number() OVER (ORDER BY claims DESC, insurer))::INT AS position,
        insurer, {label("cnpj")}, {label("razao_social")}, claims
 FROM totals LEFT JOIN registered r USING (insurer) QUALIFY position <= 10
 """
+
+RESTATE_WITH_RECOVERED_ROWS = f"""{WITH_LEDGER},
+lenient AS (
+    SELECT coalesce(insurer, '') AS insurer, descricao, vl_saldo_inicial, vl_saldo_final,
+           date IS NULL OR {HAS_BAD_AMOUNT} AS moved,
+           date_trunc('quarter', coalesce(date, {DAY_FIRST}))::DATE AS quarter_start,
+           coalesce(opening, {grouped_amount("vl_saldo_inicial")}) AS opening,
+           coalesce(closing, {grouped_amount("vl_saldo_final")}) AS closing
+    FROM lines
+)
+SELECT insurer, quarter_start, count(*) AS n_rows, count(*) FILTER (moved) AS n_recovered,
+       sum(opening - closing) FILTER ({IS_CLAIM} AND NOT moved) AS claims_before,
+       sum(opening - closing) FILTER ({IS_CLAIM}) AS claims_after
+FROM lenient WHERE quarter_start IS NOT NULL AND NOT {HAS_BAD_AMOUNT} GROUP BY ALL
+"""

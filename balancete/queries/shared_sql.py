@@ -7,6 +7,12 @@ def amount(text: str) -> str:
         THEN TRY_CAST(replace({text}, ',', '.') AS DECIMAL(18, 2))::DECIMAL(38, 2) END"""
 
 
+def grouped_amount(text: str) -> str:
+    """The value of an amount with points between its thousands."""
+    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]{{1,3}}([.][0-9]{{3}})+,[0-9]+ *')
+        THEN {amount(f"replace({text}, '.', '')")} END"""
+
+
 def day(text: str) -> str:
     """The value of a well-formed date."""
     return f"""CASE WHEN regexp_full_match({text}, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} *')
@@ -21,6 +27,8 @@ def label(name: str) -> str:
     return f"coalesce(r.{name}, 'NÃO INFORMADO') AS {name}"
 
 
+DAY_FIRST = day(r"regexp_replace(data, '^ *(..)/(..)/(....) *$', '\3-\2-\1')")
+
 IS_CLAIM = """(contains(descricao, 'EVENTOS/ SINISTROS CONHECIDOS OU AVISADOS')
     AND contains(descricao, 'MEDICO HOSPITALAR'))"""
 

@@ -150,8 +150,10 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
 def jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
     """The staged updates, written to a new SQL table and read back in ranges of their number."""
     store = SqlTable(spark, configured_url(spark), unused_name("updates"), key="seq")
-    store.insert(Dataset(spark, folder).updates.drop("changed_at"))
-    return store.read()
+    # As text, a time cannot be shifted by the time zone of either side.
+    changed_at = F.col("changed_at")
+    store.insert(Dataset(spark, folder).updates.withColumn("changed_at", changed_at.cast("string")))
+    return store.read().withColumn("changed_at", changed_at.cast("timestamp_ntz"))
 
 
 # Reading ledger values

@@ -27,7 +27,7 @@ ADD_COLUMNS = "SELECT *, NULL::VARCHAR AS site FROM insurer_registry"
 
 UPSERT = registry_sql.UPSERT_REGISTRY_BY_ID
 
-JDBC_TABLE = "SELECT * EXCLUDE (changed_at) FROM registry_updates"
+JDBC_TABLE = "SELECT * FROM registry_updates"
 
 PROJECT_ALIAS = """
 SELECT data AS date, reg_ans AS insurer, cd_conta_contabil AS account, descricao AS description,

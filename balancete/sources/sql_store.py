@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from balancete.scratch import stage
+from balancete.scratch import stage, temporary_stages
 from balancete.session import is_local
 
 log = logging.getLogger(__name__)
@@ -20,11 +22,12 @@ URL_SETTING = "spark.balancete.jdbc.url"
 
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_TRIP = "5000"
+_STAGING_KEY = "_row"
 
 
 @dataclass(frozen=True)
 class SqlTable:
-    """A table with a unique integer ``key``, read and written over several ``connections``.
+    """A table with a unique integer ``key`` or none, used over several ``connections``.
 
     ``properties`` go to the JDBC source as they are, for example ``user`` and ``password``.
     """
@@ -33,11 +36,13 @@ class SqlTable:
     url: str = field(repr=False)
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    key: str = "id"
+    key: str | None = "id"
     connections: int = 8
 
     def read(self) -> DataFrame:
-        """Read the table in ranges of its key, one per connection."""
+        """Read the table in shares, one per connection."""
+        if self.key is None:
+            return self._read_without_key()
         key = self._quoted(self.key)
         bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}) bounds"
         low, high = self.spark.read.jdbc(self.url, bounds, properties=self._options()).first()
@@ -72,33 +77,110 @@ class SqlTable:
                 log.warning("inserting into %s failed; sending the missing rows", self.name)
                 is_empty = False
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Given one row per key, set its columns in known keys and insert the unknown ones.
+
+        Other rows and columns stay as they are, and readers see all of the change or none.
+        """
+        key, names = self._quoted(self.key), [self._quoted(name) for name in rows.columns]
+        with self._delivery(rows, self.key) as staging:
+            own = f"FROM {staging} WHERE {staging}.{key} = {self.name}.{key}"
+            changes = ", ".join(f"{name} = (SELECT {name} {own})" for name in names if name != key)
+            known = f"SELECT 1 FROM {self.name} WHERE {self.name}.{key} = {staging}.{key}"
+            self._execute(
+                f"UPDATE {self.name} SET {changes} WHERE {key} IN (SELECT {key} FROM {staging})",
+                f"{self._copying(rows, staging)} WHERE NOT EXISTS ({known})",
+            )
+
+    @temporary_stages()
+    def append(self, rows: DataFrame) -> None:
+        """Append rows by column name, equal ones included, all of them or none."""
+        numbered = stage(rows.withColumn(_STAGING_KEY, F.monotonically_increasing_id()))
+        with self._delivery(numbered, _STAGING_KEY) as staging:
+            self._execute(self._copying(rows, staging))
+
+    def add_columns(self, rows: DataFrame) -> None:
+        """Give the table the columns that it lacks of these rows, creating it unless it exists."""
+        if not self.exists():
+            self._create(rows)
+        stored = self._whole().columns
+        utilities = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        for added in (f for f in rows._jdf.schema().fields() if f.name() not in stored):
+            kind = utilities.getJdbcType(added.dataType(), self._dialect()).databaseTypeDefinition()
+            self._execute(f"ALTER TABLE {self.name} ADD {self._quoted(added.name())} {kind}")
+
     def exists(self) -> bool:
-        """JDBC has no portable test for this, so like Spark we try to read the table."""
-        try:
-            self.spark.read.jdbc(self.url, self.name, properties=self._options())
-        except (AnalysisException, Py4JJavaError):
-            return False
+        """Any failure other than a missing table, such as a refused login, is raised."""
+        with self._connection() as connection:
+            try:
+                connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if not self._dialect().isObjectNotFoundException(error.java_exception):
+                    raise
+                return False
         return True
 
-    def _create(self, rows: DataFrame) -> None:
-        rows.limit(0).write.jdbc(self.url, self.name, "errorifexists", self._options())
-        index = unused_name("key")
-        self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({self._quoted(self.key)})")
+    @contextmanager
+    def _delivery(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """Tasks cannot share a transaction, so they fill a table of their own to copy from."""
+        self.add_columns(rows.drop(_STAGING_KEY))
+        staging = replace(self, name=unused_name("staging"), key=key)
+        try:
+            staging.insert(rows)
+            yield staging.name
+        finally:
+            if staging.exists():
+                self._execute(f"DROP TABLE {staging.name}")
+
+    def _copying(self, rows: DataFrame, staging: str) -> str:
+        names = ", ".join(map(self._quoted, rows.columns))
+        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
+
+    def _read_without_key(self) -> DataFrame:
+        """SQL has no portable hash, so rows are shared out by the length of their texts."""
+        texts = (self._quoted(name) for name, kind in self._whole().dtypes if kind == "string")
+        length = " + ".join(["0", *(f"COALESCE({{fn LENGTH({name})}}, 0)" for name in texts)])
+        share = f"{{fn MOD({length}, {self.connections})}}"
+        shares = [f"{share} = {number}" for number in range(self.connections)]
+        reader = self.spark.read
+        return reader.jdbc(self.url, self.name, predicates=shares, properties=self._options())
 
-    def _execute(self, statement: str) -> None:
+    def _whole(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.name, properties=self._options())
+
+    def _create(self, rows: DataFrame) -> None:
+        empty = self.spark.createDataFrame([], rows.schema.toNullable()).limit(0)
+        empty.write.jdbc(self.url, self.name, "errorifexists", self._options())
+        if self.key:
+            index = unused_name("key")
+            self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({self._quoted(self.key)})")
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            yield connection
         finally:
+            connection.rollback()
             connection.close()
 
     def _quoted(self, name: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(name)
+        return self._dialect().quoteIdentifier(name)
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _options(self) -> dict[str, str]:
         return {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP, **self.properties}

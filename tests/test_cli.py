@@ -30,7 +30,7 @@ def files(tmp_path) -> str:
     return write_files(tmp_path / "files", {"a.csv": "registro_ans;razao_social\n007;ALFA SAÚDE"})
 
 
-def test_from_folders_to_reports_and_search(run, archives, files, tmp_path):
+def test_from_folders_to_reports_and_search(run, archives, files, empty, tmp_path):
     out = tmp_path / "out"
     assert "ALFA SAÚDE" in run("publish-reports", archives, files, out, "--as-of", "2025-02-15")
     report = run(
@@ -38,9 +38,15 @@ def test_from_folders_to_reports_and_search(run, archives, files, tmp_path):
     )
     assert "3.5" in report and "0 malformed rows" in report
     assert json.loads(run("search-names", out / "registry", "sa_de"))["registro_ans"] == "007"
+    assert "ALFA SAÚDE" in run("search-names", out / "registry", "alfa", "--output", out / "found")
 
+    tables, day = [out / name for name in ("ledger", "registry")], "--as-of=2025-02-15"
+    listings = [f"{empty}/{name}.parquet" for name in ("listing_pages", "held_files")]
+    assert "previous_position" in run("update", archives, files, *listings, *tables, out, day)
+    assert "3.5" in run("restate", out / "typed_ledger", out / "registry", out / "restated", day)
 
-def test_ledger_commands(run, archives, tmp_path):
+
+def test_ledger_commands(spark, run, archives, tmp_path):
     ledger = tmp_path / "ledger"
     assert "holds 1 rows" in run("load-ledger", archives, ledger)
     assert "holds 1 rows" in run("watch-archives", archives, ledger)
@@ -48,6 +54,7 @@ def test_ledger_commands(run, archives, tmp_path):
     assert "holds 1 rows" in run("type-ledger", ledger, tmp_path / "typed")
     assert "recovered" in run("replay-quarantine", tmp_path / "typed", tmp_path / "replayed")
     assert "4T2024.csv" in run("unpack", archives, tmp_path / "unpacked")
+    assert "holds 1 rows" in run("load-sql", archives, configured_url(spark), "contas", tmp_path)
 
 
 def test_registry_commands(spark, run, files, tmp_path):
@@ -60,6 +67,7 @@ def test_registry_commands(spark, run, files, tmp_path):
     staged = write_tables(tmp_path / "staged", registry_updates=[{"seq": 1, "id": 7}])
     updates = f"{staged}/registry_updates.parquet"
     assert "holds 2 rows" in run("update-registry", "upsert", updates, registry)
+    assert "holds 2 rows" in run("sync-sql", updates, configured_url(spark), "operadoras", tmp_path)
 
 
 def test_commands_on_plain_parquet_tables(spark, run, sample, tmp_path):

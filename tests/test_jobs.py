@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balancete.jobs import downloads, exports, ledger, registry
 from balancete.jobs.rejects import FILE_REJECTS, UPDATE_REJECTS
-from balancete.jobs.reports import publish_from_folders
+from balancete.jobs.reports import Downloads, publish_from_folders, restate, update_and_republish
+from balancete.plans.listings import RemoteFolders
 from balancete.sources.dataset import Dataset
 from balancete.sources.sql_store import SqlTable, configured_url
 from balancete.sources.tables import Table, read_table
@@ -24,9 +27,11 @@ from tests.helpers import (
     assert_same_rows,
     file,
     frame,
+    line,
     stopping_at_commit,
     tuples,
     write_files,
+    write_tables,
 )
 
 HEADER = "DATA;REG_ANS;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL"
@@ -37,6 +42,18 @@ def data(spark, odd) -> Dataset:
     return Dataset(spark, odd)
 
 
+def through_every_stop(job) -> int:
+    """Stop a job after each of its commits in turn, until a run has none left to make."""
+    for n_stops in count():
+        try:
+            with stopping_at_commit(n_stops, after=True):
+                job(n_stops)
+        except StopError:
+            job(n_stops)
+        else:
+            return n_stops
+
+
 def test_missing_and_empty_folders_load_nothing(spark, tmp_path):
     for number, folder in enumerate([f"{tmp_path}/missing", write_files(tmp_path / "empty", {})]):
         assert ledger.load_folder(spark, folder, f"{tmp_path}/ledger{number}").isEmpty()
@@ -60,6 +77,28 @@ def test_later_ledger_loads_add_only_new_archives_and_their_columns(spark, tmp_p
     )
 
 
+def test_every_header_name_gets_a_column_however_the_files_are_batched(spark, tmp_path):
+    names = [f"c{number}" for number in range(300)] + ["x" * 200]
+    bodies = {"_a": "nota\nfirst", ".b": "\n".join([";".join(names)] * 2), "c": "nota\nsecond"}
+    for name, body in bodies.items():
+        folder = write_files(tmp_path / "in", {f"{name}.zip": archive(("a.csv", body))})
+        one_by_one = ledger.load_folder(spark, folder, f"{tmp_path}/one_by_one")
+    at_once = ledger.load_folder(spark, folder, f"{tmp_path}/at_once")
+    nothing = [None] * len(names)
+    expected = [("first", *nothing), (None, *names), ("second", *nothing)]
+    assert set(one_by_one.columns) == set(at_once.columns)
+    for stored in (one_by_one, at_once):
+        assert_same_rows(stored.select("nota", *names), expected)
+
+
+def test_a_refresh_patches_columns_with_long_names_one_by_one(spark, tmp_path):
+    a, b, c = (letter * 129 for letter in "abc")
+    bodies = [f"registro_ans;{a};{b}\n1;kept;old", f"registro_ans;{b};{c}\n1;;new"]
+    files = frame(spark, "registry_files", [file(f"{n}.csv", t) for n, t in enumerate(bodies)])
+    stored = registry.refresh(files, Table(spark, tmp_path))
+    assert_same_rows(stored.select(a, b, c), [("kept", None, "new")])
+
+
 def test_registry_ids_continue_across_loads(spark, tmp_path):
     folder, table = tmp_path / "files", f"{tmp_path}/registry"
     registry.load_folder(
@@ -121,14 +160,18 @@ def test_a_republished_archive_is_replaced_wholly_and_once(spark, tmp_path):
 
     ledger.load_archives(delivery(datetime(2024, 1, 1), a="1\n1\n2", b="9"), Table(spark, tmp_path))
     republished = delivery(datetime(2999, 1, 1), a="1\n3", b="", c="7")
-    with mock.patch.object(Table, "rewrite", side_effect=StopError), pytest.raises(StopError):
+    # The index of loaded files and the report take the three commits before the ledger's own.
+    with stopping_at_commit(3), pytest.raises(StopError):
         ledger.replace_republished(republished, Table(spark, tmp_path))
     assert stored_keys() == ["1", "1", "2", "9"]
 
-    changes = ledger.replace_republished(republished, Table(spark, tmp_path))
-    assert_same_rows(changes, [("a.zip", 3, 2, 2, 1)])
-    assert ledger.replace_republished(republished, Table(spark, tmp_path)).isEmpty()
-    assert stored_keys() == ["1", "3", "9"]
+    for _ in range(2):
+        changes = ledger.replace_republished(republished, Table(spark, tmp_path))
+        assert_same_rows(changes, [("a.zip", 3, 2, 2, 1)])
+        assert stored_keys() == ["1", "3", "9"]
+    ledger.replace_republished(delivery(datetime(2999, 1, 1), b="8"), Table(spark, tmp_path))
+    history = read_table(spark, f"{tmp_path}/{ledger.REPLACEMENTS}")
+    assert_same_rows(history.select("source_file", "ledger_version"), [("a.zip", 3), ("b.zip", 4)])
 
 
 def test_typing_twice_accounts_for_every_row_once(data):
@@ -140,6 +183,56 @@ def test_typing_twice_accounts_for_every_row_once(data):
     assert accepted + sum(reasons.values()) == data.ledger.count()
 
 
+def test_typing_and_recovering_lose_no_row_with_a_load_between_stop_and_restart(spark, tmp_path):
+    rows = [line(day, "1", "1.000,00", "0") for day in ("2024-10-01", "01.11.2024", "never")]
+    rows = frame(spark, "ledger_lines", [*rows, line("2024-10-01", "1", "5", "0")])
+
+    def load_and_restate(run: int) -> None:
+        source, typed, reports = (Table(spark, tmp_path / f"{name}{run}") for name in "str")
+        source.append(rows)
+        ledger.build_typed(source, typed)
+        labels, formats = frame(spark, "insurer_registry", []), ["yyyy-MM-dd", "dd.MM.yyyy"]
+        restated = restate(typed, labels, reports, date(2025, 2, 15), formats)
+        assert restated.where("quarter_start = '2024-10-01'").count() == 3 * source.version
+        quarantine = typed.companion(ledger.QUARANTINE).read().select("data", "reason")
+        assert_same_rows(quarantine, [("never", "bad_date")] * source.version)
+        assert reports.read().agg(F.max("total")).first()[0] == 2005 * source.version
+
+    assert through_every_stop(load_and_restate) == 8
+
+
+def test_a_restarted_update_shows_the_same_movements(spark, tmp_path):
+    def delivered(name: str, key: str, amount: int) -> dict:
+        body = f"{HEADER}\n2024-10-01;{key};{CLAIM};{amount};0"
+        return file(name, archive(("a.csv", body)), datetime(2025, 2, 1))
+
+    page = {"fetch_id": 1, "url": "https://h/ativas/", "http_status": 200, "html": "<a href=r.csv>"}
+    tables = write_tables(
+        tmp_path / "given",
+        ledger_lines=[line("2024-10-01", "1", "5", "0")],
+        ledger_archives=[delivered("a.zip", "1", 6), delivered("b.zip", "2", 9)],
+        registry_files=[file("r.csv", "registro_ans;razao_social\n2;NOVA")],
+        listing_pages=[page],
+    )
+    data, remote = Dataset(spark, tables), RemoteFolders(registry="ativas")
+    arrived = Downloads(data.archives, data.registry_files, data.pages, data.held_files, remote)
+
+    def update():
+        names = ("ledger_lines", "insurer_registry")
+        stored = (data.working_copy(name, f"{tmp_path}/{name}") for name in names)
+        return update_and_republish(arrived, *stored, f"{tmp_path}/out", date(2025, 2, 15))
+
+    for commit in (2, 8, 4):
+        with stopping_at_commit(commit, after=True), pytest.raises(StopError):
+            update()
+    for _ in range(2):
+        quarterly = update().where("report = 'top_claims_quarter'").drop("report", "cnpj")
+        expected = [(1, "2", "NOVA", 9.0, None, None), (2, "1", "NÃO INFORMADO", 6.0, 1, 5.0)]
+        assert_same_rows(quarterly, expected)
+    plan = read_table(spark, f"{tmp_path}/out/download_plan")
+    assert plan.first().destination == "operadoras_ativas/r.csv"
+
+
 @pytest.mark.parametrize("job", [registry.upsert_by_id, registry.insert_absent])
 def test_applying_updates_again_changes_nothing(data, job):
     table = data.working_copy("insurer_registry")
@@ -208,8 +301,9 @@ def store(spark) -> SqlTable:
     return SqlTable(spark, configured_url(spark), f"t{uuid.uuid4().hex}", connections=3)
 
 
-def test_sql_export_adds_only_missing_rows_by_column_name(data, store):
-    exports.export_sql(data.registry.where(F.col("id") < 20), store)
+def test_sql_export_updates_rows_and_adds_missing_rows_and_columns_by_name(data, store):
+    outdated = data.registry.withColumn("razao_social", F.lit("OLD")).drop("data_registro_ans")
+    exports.export_sql(outdated.where(F.col("id") < 20), store)
     reordered = data.registry.select(*reversed(data.registry.columns))
     assert_same_rows(exports.export_sql(reordered, store), data.registry)
 
@@ -226,3 +320,25 @@ def test_sql_export_doubles_nothing_when_a_committed_task_runs_again(data, store
         stored = exports.export_sql(data.registry, store)
     assert next(attempts) > 1
     assert_same_rows(stored, data.registry)
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_a_missing_table(store):
+    assert not store.exists()
+    with pytest.raises(Py4JJavaError, match="not found"):
+        replace(store, url="jdbc:derby:memory:absent").exists()
+
+
+def test_an_sql_ledger_takes_each_archive_once_even_after_a_failed_load(spark, store, tmp_path):
+    bodies = {"1.zip": "reg_ans\n1\n1", "2.zip": "Nota Interna;reg_ans\nx;2"}
+    files = [file(name, archive(("a.csv", body))) for name, body in bodies.items()]
+
+    def load(n_files: int):
+        arrived = frame(spark, "ledger_archives", files[:n_files])
+        return exports.load_archives(arrived, replace(store, key=None), Table(spark, tmp_path))
+
+    load(1)
+    with mock.patch.object(SqlTable, "_copying", side_effect=StopError), pytest.raises(StopError):
+        load(2)
+    for _ in range(2):
+        stored = load(2).select("reg_ans", "nota interna")
+        assert_same_rows(stored, [("1", None), ("1", None), ("2", "x")])

@@ -50,6 +50,12 @@ def test_ledger_records(spark, folder, members, query):
     assert_same_rows(query(spark, folder), expected)
 
 
+def test_ledger_records_in_an_sql_store(spark, folder, members):
+    names = [*LEDGER_COLUMNS, "observacao", "nota interna"]
+    expected = [(member.path, *map(row.get, names)) for member, _, row in records(members)]
+    assert_same_rows(loading.sql_store_load_ledger(spark, folder), expected)
+
+
 def test_ledger_rejects(spark, folder, members):
     expected = brute_force.rejects(members)
     assert len({reason for *_, reason in expected}) == 5
@@ -126,12 +132,17 @@ def test_encodings_and_header_names(spark, folder, members):
     assert_same_rows(steps.normalize_headers(spark, folder), names)
 
 
-def test_selected_files(spark, folder, members, registry_files):
-    expected = {("demonstracoes_contabeis", m.path, m.modified_at) for m in members}
-    expected |= {("operadoras_ativas", f.path, f.modified_at) for f in registry_files}
-    actual = set(tuples(steps.list_files(spark, folder)))
-    assert expected <= actual
-    assert all(path.endswith(".zip") and "/" not in path for _, path, _ in actual - expected)
+def test_selected_files(spark, folder):
+    kinds = [
+        ("demonstracoes_contabeis", "ledger_archives", ".zip"),
+        ("operadoras_ativas", "registry_files", ".csv"),
+    ]
+    expected = [
+        (name, file["path"], file["modified_at"])
+        for name, table, suffix in kinds
+        for file in brute_force.selected(read_rows(folder, table), suffix)
+    ]
+    assert_same_rows(steps.list_files(spark, folder), expected)
 
 
 def test_header_drift(spark, folder, members, registry_files):
@@ -223,7 +234,7 @@ def test_registry_changes(spark, folder, registry_files):
     assert_same_rows(loading.registry_file_changes(spark, folder), expected)
 
 
-def test_refreshed_registry(spark, folder, registry_files):
+def refreshed(folder, registry_files) -> list[dict]:
     table = read_rows(folder, "insurer_registry")
     for file, _, record in records(registry_files):
         if not (key := key_of(record.get("registro_ans"))):
@@ -235,20 +246,43 @@ def test_refreshed_registry(spark, folder, registry_files):
         }
         for row in (row for row in table if key_of(row["registro_ans"]) == key):
             row.update({name: None if v is None else str(v) for name, v in values.items()})
+    return table
+
+
+def test_refreshed_registry(spark, folder, registry_files):
+    table = refreshed(folder, registry_files)
     expected = [map(row.get, ["id", *REGISTRY_COLUMNS]) for row in table]
     assert_same_rows(loading.refresh_registry(spark, folder), expected)
 
 
-def test_reports_from_files(spark, folder, members, registry_files, tmp_path):
-    keyed = (row for _, _, row in records(registry_files) if row.get("registro_ans"))
-    last = {row["registro_ans"].strip(" "): row | {"id": 0} for row in keyed}
-    ledger = [row for _, _, row in records(members)]
-    tables = write_tables(tmp_path, ledger_lines=ledger, insurer_registry=list(last.values()))
-    expected = [
+def three_reports(tables: str) -> list[tuple]:
+    return [
         (name, position, *row)
         for name in ("top_claims_rolling", "top_claims_quarter", "top_expenses_year")
         for position, row in enumerate(
             tuples(run_sql(tables, getattr(reports_sql, name.upper()))), 1
         )
     ]
-    assert_same_rows(reports.files_to_reports(spark, folder), expected)
+
+
+def test_reports_after_an_update(spark, folder, members, registry_files, tmp_path):
+    stored, times = stored_by_archive(folder), {m.path: m.modified_at for m in members}
+    for path, rows in rows_by_archive(members).items():
+        if all(times[path] > row["loaded_at"] for row in stored[path]):
+            stored[path] = rows
+    updated = write_tables(
+        tmp_path,
+        ledger_lines=[row for rows in stored.values() for row in rows],
+        insurer_registry=refreshed(folder, registry_files),
+    )
+    before = {(name, key): (n, total) for name, n, key, *_, total in three_reports(folder)[::-1]}
+    expected = [(*r, *before.get((r[0], r[2]), (None, None))) for r in three_reports(updated)]
+    assert_same_rows(reports.update_and_republish(spark, folder), expected)
+
+
+def test_reports_from_files(spark, folder, members, registry_files, tmp_path):
+    keyed = (row for _, _, row in records(registry_files) if row.get("registro_ans"))
+    last = {row["registro_ans"].strip(" "): row | {"id": 0} for row in keyed}
+    ledger = [row for _, _, row in records(members)]
+    tables = write_tables(tmp_path, ledger_lines=ledger, insurer_registry=list(last.values()))
+    assert_same_rows(reports.files_to_reports(spark, folder), three_reports(tables))
