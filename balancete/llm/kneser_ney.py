@@ -37,6 +37,9 @@ _UNIT = 1e-9
 # The discounts for counts of 0, 1, 2 and more, where a sample is too small to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 
+# A crowd of copies can close the gap between the quartiles, which says nothing about other texts.
+_LEAST_RANGE = 0.1
+
 # A key's slot is in its low bits, and these three groups of six bits are its marks in the slot.
 _MARK_SHIFTS = (58, 52, 46)
 
@@ -216,7 +219,7 @@ def _with_verdicts(scored: DataFrame, reach: float) -> DataFrame:
     rows = scored.withColumn("language", row_key("lang"))
     percents = {"q1": 25, "q2": 50, "q3": 75}
     quartiles = discrete_percentiles(rows.where(has_words), ["language"], level, **percents)
-    fence = F.col("q3") + reach * (F.col("q3") - F.col("q1"))
+    fence = F.col("q3") + reach * F.greatest(F.col("q3") - F.col("q1"), F.lit(_LEAST_RANGE))
     n_exceeded = sum((level > F.col(name)).cast("int") for name in percents)
     return Lookup(quartiles, "language").attach(rows).select(
         "doc_id",

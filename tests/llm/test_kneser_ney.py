@@ -83,6 +83,12 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_verdict(spark, as_if
     assert_same_rows(odd.select("doc_id", "n_tokens"), n_tokens)
 
 
+def test_a_crowd_of_copies_does_not_get_other_texts_rejected(spark):
+    rows = [(n, chatter(min(n, 100), 300), "en") for n in range(600)]
+    docs = documents(spark, rows)
+    assert classify(docs, docs).where("kept").count() == len(rows)
+
+
 def test_accuracy_on_labels_that_were_held_out(spark, large_sample):
     docs, labels = (queries.read_table(spark, large_sample, n) for n in ("documents", "labels"))
     scored = classify(docs, labels.where("doc_id % 2 = 0 AND quality = 1"))
