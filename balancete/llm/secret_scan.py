@@ -69,7 +69,7 @@ KINDS = {
 }
 
 # A blank line, a rule of dashes or a section header begins a new scope.
-_BORDER = Kind("border", r"\n[\x20\t\r]*(?:---+|\[[^\]\n]*\])?[\x20\t\r]*(?=\n)")
+_BORDER = Kind("border", r"\n[\x20\t\r]*+(?:---++|\[[^\]\n]*+\])?[\x20\t\r]*+(?=\n)")
 
 # A bare hexadecimal number beside a link is mostly a checksum, so those two are no pair.
 _COMPLEMENTS = (("secret", "identifier"), ("secret", "endpoint"), ("digest", "identifier"))

@@ -49,6 +49,7 @@ def test_certain_findings_agree_with_plain_python(spark, sample, tmp_path):
     rows = [(n, "".join(chance.choices(pieces, k=60))) for n in range(300)]
     rows += [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     rows += [*odd_documents(), (-5, "token=0123456789abcdef " * 20_000)]
+    rows += [(-6, f"{ACCESS}\n{' ' * 300_000}x")]
     pq.write_table(documents_table(rows), tmp_path / "documents.parquet")
     found = queries.secret_findings(spark, str(tmp_path)).drop("spans")
     assert_same_rows(found, [plain_digest(*row[:2]) for row in rows])
