@@ -14,16 +14,20 @@ not draw all the n-grams that follow it into one task.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import batched, whole_text
+from balancete.llm.documents import row_key, whole_text
 from balancete.llm.ngrams import Grams, Tokens
 
 ORDER = 3
@@ -31,6 +35,7 @@ PRIOR = 1000.0
 BLOCK_BYTES = 6 * 2**20
 
 _LANE_TOKENS = 128
+_DEALT = "block int, doc_id bigint, held_out boolean, text binary"
 _COUNTS = "block int, shard int, sizes array<int>, keys binary, counts binary"
 _SUMS = "block int, shard int, counts binary"
 _SCORES = """
@@ -140,14 +145,33 @@ def _arc_keys(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Give each row a ``block`` by a hash of its values, which is the same on a retry."""
+    """Give each row a ``block``, and compress its text for the way there."""
     (n_bytes,) = rows.agg(F.sum(F.length("text") + 1)).first()
     n_blocks = max(
         math.ceil((n_bytes or 0) / block_bytes), rows.sparkSession.sparkContext.defaultParallelism
     )
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block")
-    packed = batched(zstandard.compress, "binary")("text").alias("text")
-    return rows.select(block, "doc_id", "held_out", packed), n_blocks
+    keyed = rows.withColumn("key", row_key(*rows.columns))
+    return keyed.mapInArrow(partial(_deal, n_blocks=n_blocks), _DEALT), n_blocks
+
+
+def _deal(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """Copies of a row are numbered to part them; a retry deals the same whatever their order."""
+    copies, task = Counter(), TaskContext.get().partitionId()
+    compressor = zstandard.ZstdCompressor()
+
+    def block_of(key: int) -> int:
+        copies[key] += 1
+        return hash((key, task, copies[key])) % n_blocks
+
+    for batch in batches:
+        yield pa.record_batch(
+            {
+                "block": pa.array(map(block_of, batch["key"].to_pylist()), pa.int32()),
+                "doc_id": batch["doc_id"],
+                "held_out": batch["held_out"],
+                "text": [compressor.compress(text.as_py()) for text in batch["text"]],
+            }
+        )
 
 
 def _read_block(block: pa.Table, order: int) -> tuple[Tokens, Grams]:

@@ -62,6 +62,14 @@ def test_held_out_text_is_likelier_than_under_unigrams_unless_it_is_reversed(spa
     assert backwards.n_backoffs > forwards.n_backoffs > 0
 
 
+def test_a_row_that_is_repeated_endlessly_is_shared_among_tasks(spark, as_if_large):
+    rows = [(None, "the same again")] * 5000
+    scores = score_documents(documents(spark, rows), F.lit(False), block_bytes=2000)
+    per_task = scores.groupBy(F.spark_partition_id(), "train_tokens").count().collect()
+    assert {row.train_tokens for row in per_task} == {20_000}
+    assert max(row["count"] for row in per_task) < len(rows) / 3
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scores = score_documents(documents(spark, [(1, "a b")]), F.lit(True))
     assert_same_rows(scores.drop("n_backoffs"), [(1, True, 3, 0, 0, 0.0, 0.0)])
