@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from balancete.schema import LEDGER_COLUMNS, text_columns
 from balancete.scratch import stage, temporary_stages
 from balancete.sources.delimited import DELIMITER, DelimitedFiles
 from balancete.sources.folders import read_folder
-from balancete.sources.tables import Table, publish
+from balancete.sources.tables import SetAside, Table, publish
 
 QUARANTINE = "quarantine"
 REPLACEMENTS = "replacements"
@@ -115,7 +116,7 @@ def replace_republished(files: DataFrame, ledger: Table, delimiter: str = DELIMI
         # A run that was stopped before its commit has reported what never happened.
         history = report.read().where(made_in <= ledger.marks.get(REPLACEMENTS, 0))
         report.replace(history.unionByName(differences(stored)))
-        return names.attach(stored, "left_anti").unionByName(new_rows, allowMissingColumns=True)
+        return _exchange(names, new_rows, stored)
 
     report.add_columns(differences(new_rows).schema)
     if not names.table.isEmpty():
@@ -136,7 +137,7 @@ def _read_rows(files: DataFrame, ledger: Table, delimiter: str) -> DataFrame:
 def build_typed(ledger: Table, typed: Table) -> DataFrame:
     """Bring the typed ledger and its quarantine up to date, and return the former as stored.
 
-    Only rows that were loaded since the last run are parsed, and once for both tables.
+    Only rows that were loaded or replaced since the last run are parsed, and once for both tables.
     """
     quarantine = _settled_quarantine(create_typed(ledger.read(), typed))
     # A stop may have left the quarantine one step ahead.
@@ -145,18 +146,33 @@ def build_typed(ledger: Table, typed: Table) -> DataFrame:
     return typed.read()
 
 
+@temporary_stages()
 def _type_changes(ledger: Table, typed: Table, quarantine: Table) -> None:
-    changes = ledger.changes_since(typed.marks.get(ledger.path, 0))
-    if changes is None:
+    seen, marks = typed.marks.get(ledger.path, 0), {ledger.path: ledger.version}
+    if not (changes := ledger.changes_since(seen)):
         return
-    write = Table.replace if changes.are_all else Table.append
-    marks = {ledger.path: ledger.version}
-
-    def set_aside(failed: DataFrame) -> None:
+    rows, archives = changes.rows, None
+    if seen and changes.are_all:
+        touched = ledger.rows_touched_since(seen).select("source_file").distinct()
+        archives = Lookup(touched, "source_file")
+        rows = archives.attach(rows, "left_semi")
+
+    def write(table: Table, new: DataFrame, set_aside: SetAside | None = None) -> None:
+        if archives:
+            table.rewrite(archives, partial(_exchange, archives, new), marks, set_aside)
+        else:
+            (table.replace if changes.are_all else table.append)(new, marks, set_aside)
+
+    def to_quarantine(failed: DataFrame) -> None:
         if quarantine.marks.get(ledger.path) != ledger.version:
-            write(quarantine, quarantined_rows(failed), marks)
+            write(quarantine, quarantined_rows(failed))
+
+    write(typed, checked_rows(rows), to_quarantine)
+
 
-    write(typed, checked_rows(changes.rows), marks, set_aside)
+def _exchange(archives: Lookup, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows, with new ones in the place of those from these archives."""
+    return archives.attach(stored, "left_anti").unionByName(new, allowMissingColumns=True)
 
 
 def recover(typed: Table, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

@@ -126,7 +126,11 @@ class Table:
         return self._write([], rows, marks, set_aside)
 
     def rewrite(
-        self, wanted: Lookup, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
+        self,
+        wanted: Lookup,
+        change: Callable[[DataFrame], DataFrame],
+        marks: Marks | None = None,
+        set_aside: SetAside | None = None,
     ) -> None:
         """Pass the rows of all files that hold one of the wanted keys through ``change``.
 
@@ -140,7 +144,8 @@ class Table:
         located = searched.select(*wanted.keys, F.col("_metadata.file_path").alias("_file"))
         hits = wanted.attach(located, "left_semi").select("_file").distinct()
         touched = {self._part_name(row["_file"]) for row in hits.collect()}
-        self._write(self._parts_without(touched), change(self._read(sorted(touched))), marks)
+        changed = change(self._read(sorted(touched)))
+        self._write(self._parts_without(touched), changed, marks, set_aside)
 
     def changes_since(self, version: int) -> Changes | None:
         """What a reader that has seen that version must take in; ``None`` if it is up to date."""
@@ -151,6 +156,13 @@ class Table:
             return Changes(self._read(sorted(set(self._parts) - known)), are_all=False)
         return Changes(self.read(), are_all=True)
 
+    def rows_touched_since(self, version: int) -> DataFrame:
+        """The rows of the files that only one of that version and this one has."""
+        before, after = set(self._parts_at(version)), set(self._parts)
+        gone, new = (self._read(sorted(parts)) for parts in (before - after, after - before))
+        differing = set(gone.inputFiles()) ^ set(new.inputFiles())
+        return self._read(sorted(map(self._part_name, differing)))
+
     def catch_up(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table filled with what ``derive`` makes of the rows of ``source``.
 

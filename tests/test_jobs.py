@@ -183,6 +183,25 @@ def test_typing_twice_accounts_for_every_row_once(data):
     assert accepted + sum(reasons.values()) == data.ledger.count()
 
 
+def test_a_replaced_archive_is_typed_anew_and_other_loads_are_left_alone(spark, tmp_path):
+    def delivery(name: str, year: int, days: str):
+        content = archive(("a.csv", f"data\n{days}"))
+        return frame(spark, "ledger_archives", [file(name, content, datetime(year, 1, 1))])
+
+    source, typed = Table(spark, tmp_path / "ledger"), Table(spark, tmp_path / "typed")
+    ledger.load_archives(delivery("a.zip", 2024, "2024-01-01\nstays bad"), source)
+    (untouched,) = ledger.build_typed(source, typed).inputFiles()
+    ledger.load_archives(delivery("b.zip", 2024, "2024-04-01\nwas bad"), source)
+    ledger.build_typed(source, typed)
+    ledger.replace_republished(delivery("b.zip", 2999, "2024-07-01\nnow bad"), source)
+
+    rows = ledger.build_typed(source, typed)
+    assert_same_rows(rows.select(F.month("data")), [(1,), (7,)])
+    assert untouched in rows.inputFiles()
+    quarantined = typed.companion(ledger.QUARANTINE).read().select("data")
+    assert_same_rows(quarantined, [("stays bad",), ("now bad",)])
+
+
 def test_typing_and_recovering_lose_no_row_with_a_load_between_stop_and_restart(spark, tmp_path):
     rows = [line(day, "1", "1.000,00", "0") for day in ("2024-10-01", "01.11.2024", "never")]
     rows = frame(spark, "ledger_lines", [*rows, line("2024-10-01", "1", "5", "0")])
