@@ -6,7 +6,7 @@ blocks keyed by a segment, and only those in one block are compared.
 
 Real names share long stretches, such as a legal form, which makes some blocks huge. Such a block
 is never compared. The shared segment is cut out of all its strings, which leaves their distances
-within ``k``, and what remains is blocked again in the same way.
+within ``k``. So are a beginning and an end that they all have, and what remains is blocked again.
 """
 
 from __future__ import annotations
@@ -69,12 +69,34 @@ def _matches(
             break
         entries = stage(crowded.attach(entries, "left_semi"))
         probes = stage(crowded.attach(probes, "left_semi"))
+        entries, probes = _without_common_edges(entries, probes)
 
     distance = F.levenshtein("text", "match", max_edits)
     candidates = reduce(DataFrame.union, found).withColumn("distance", distance)
     return candidates.where(F.col("distance") >= 0)
 
 
+def _without_common_edges(entries: DataFrame, probes: DataFrame) -> list[DataFrame]:
+    """What begins the least and the greatest string of a block begins all of them."""
+    rest = F.col("rest")
+
+    def n_common(text: Column) -> Column:
+        low, high = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        return F.array_position(F.array_append(F.zip_with(low, high, is_same), False), False) - 1
+
+    def is_same(left: Column, right: Column) -> Column:
+        return left.eqNullSafe(right)
+
+    shortest = F.min(F.length(rest))
+    head = F.least(n_common(rest), shortest)
+    tail = F.least(n_common(F.reverse(rest)), shortest - head)
+    both = entries.select("block", "rest").union(probes.select("block", "rest"))
+    edges = Lookup(both.groupBy("block").agg(head.alias("head"), tail.alias("tail")), "block")
+    middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+    sides = (edges.attach(side) for side in (entries, probes))
+    return [side.withColumn("rest", middle).drop("head", "tail") for side in sides]
+
+
 def _block_entries(entries: DataFrame, max_edits: int) -> DataFrame:
     segments = entries.withColumn("segment", F.explode(F.lit(list(range(max_edits + 1)))))
     return _cut_segment(segments, F.length("rest"), F.lit(0), max_edits).drop("segment")

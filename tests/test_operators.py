@@ -19,7 +19,7 @@ from balancete.operators.ordered import OrderedRows, with_serial_ids
 from balancete.operators.pattern_join import count_matches
 from balancete.operators.ranking import first_per_group
 from tests import brute_force
-from tests.helpers import assert_same_rows, plan_of, tuples
+from tests.helpers import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -177,6 +177,17 @@ def test_near_pairs_miss_nothing_however_often_blocks_are_cut(spark, max_edits,
     assert_same_rows(edit_distance.near_pairs(rows, max_edits, block_size), expected)
 
 
+def test_a_long_common_beginning_and_end_are_cut_in_one_pass(spark):
+    cores = ["00000000", *(f"{number:03d}" * 3 for number in range(300))]
+    distances = (brute_force.edit_distance(a, b) for a, b in combinations(cores, 2))
+    rows = spark.createDataFrame([("A" * 51 + core + "Z" * 30,) for core in cores], "text string")
+    cut = edit_distance._without_common_edges
+    with mock.patch.object(edit_distance, "_without_common_edges", side_effect=cut) as passes:
+        pairs = edit_distance.near_pairs(rows, 2)
+    assert_same_rows(pairs.select("distance"), [(d,) for d in distances if d <= 2])
+    assert passes.call_count == 1
+
+
 def test_near_matches_find_longer_and_shorter_entries(spark):
     texts, dictionary = near_duplicates(2), near_duplicates(3)
     expected = [
