@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -32,6 +32,15 @@ def row_key(*names: str) -> Column:
     return F.xxhash64(*names, *map(F.isnull, names))
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows by ``key`` with a table that has at most one row per key.
+
+    That table grows with the corpus, so it is never broadcast on the planner's estimate of its
+    size. It is hashed instead, which also spares sorting the texts.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), "key", how)
+
+
 def batched(function: Callable, result_type: str) -> Callable[..., Column]:
     """Lift a function of one row's values to columns, which travel as Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from balancete.functions.columns import with_computed
-from balancete.llm.documents import WORD, batched, row_key, whole_row, whole_text
+from balancete.llm.documents import WORD, batched, join_decisions, row_key, whole_row, whole_text
 from balancete.llm.patience import align
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
@@ -59,7 +59,8 @@ def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
 
     lines, removed = F.col("lines"), F.col("removed_lines")
     joined = with_computed(
-        rows.join(removals, "key", "left"), lines=F.when(removed.isNotNull(), F.split("text", "\n"))
+        join_decisions(rows, removals, "left"),
+        lines=F.when(removed.isNotNull(), F.split("text", "\n")),
     )
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import WORD, row_key, whole_row, whole_text
+from balancete.llm.documents import WORD, join_decisions, row_key, whole_row, whole_text
 from balancete.operators.lookup import Lookup
 from balancete.operators.ordered import OrderedRows, with_serial_ids
 from balancete.scratch import stage
@@ -62,14 +62,14 @@ def mixing_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     row's id, source and text, so reruns agree and rows equal in these are drawn together.
     """
     sized = _sized(docs)
-    plan = sized.join(_draw(sized, mix), "key")
+    plan = join_decisions(sized, _draw(sized, mix))
     return plan.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_corpus(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Every row, unchanged, as often as the plan takes it."""
     copies = _draw(_sized(docs), mix).where(F.col("copies") > 0).select("key", "copies")
-    taken = docs.select(whole_row(), _key()).join(copies, "key")
+    taken = join_decisions(docs.select(whole_row(), _key()), copies)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from balancete.llm.documents import batched, row_key, whole_row, whole_text
+from balancete.llm.documents import batched, join_decisions, row_key, whole_row, whole_text
 from balancete.operators.graph import connected_components
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
@@ -56,7 +56,7 @@ def keep_one_per_group(
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = stage(grouped.where(F.col("key") == F.col("first.key")).groupBy("key").count())
     rows = docs.select(whole_row(), row_key("doc_id", "text").alias("key"))
-    single = rows.join(firsts.where(F.col("count") == 1), "key", "left_semi")
+    single = join_decisions(rows, firsts.where(F.col("count") == 1), "left_semi")
     repeated = firsts.where(F.col("count") > 1).select("key")
     if repeated.isEmpty():
         return single.select("row.*")
