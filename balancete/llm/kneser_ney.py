@@ -28,7 +28,7 @@ from balancete.operators.percentiles import discrete_percentiles
 from balancete.scratch import stage
 
 _BYTES_AT_ONCE = 2**20
-_MODEL = "gram bigint, count bigint, weight bigint"
+_MODEL = "gram bigint, demand bigint, weight bigint"
 _REQUESTS = "key bigint, gram bigint, text struct<n_tokens: bigint, answered: bigint>"
 
 # Weights are whole billionths of a log10, so that their sums do not depend on the order of adding.
@@ -151,7 +151,10 @@ def _fit(rows: DataFrame, sample: DataFrame, order: int) -> DataFrame:
         grams = Grams.of(Tokens.of(texts["text"].to_pylist()), order)
         keys = grams.keys.view(np.int64) ^ texts["model"][0].as_py()
         weights = np.rint(gram_weights(grams) / _UNIT).astype(np.int64)
-        return pa.table({"gram": keys, "count": grams.counts, "weight": weights})
+        # A word seen once is far likelier to come again than a longer n-gram seen once.
+        demand = 2 * (grams.counts - 1)
+        demand[grams.of_length[1]] += 1
+        return pa.table({"gram": keys, "demand": demand, "weight": weights})
 
     chosen = Lookup(sample, "key").attach(rows, "left_semi")
     texts = chosen.select(_model_id(0).alias("model"), F.col("text").cast("binary")).distinct()
@@ -170,13 +173,13 @@ def _sum_weights(rows: DataFrame, model: DataFrame, settings: PerplexityFilter)
 
 
 def _slot_tables(model: DataFrame, n_slots: int) -> np.ndarray:
-    """Per slot: the Bloom marks of all its n-grams, and its most frequent one with its weight."""
+    """Per slot: the Bloom marks of all its n-grams, and the one most in demand with its weight."""
     slot = F.col("gram").bitwiseAND(n_slots - 1).cast("int").alias("slot")
     marks = " | ".join(f"shiftleft(1L, int(shiftright(gram, {n}) & 63))" for n in _MARK_SHIFTS)
     marked = model.groupBy(slot).agg(F.bit_or(F.expr(marks)).alias("marks")).toArrow()
-    best = F.max(F.struct("count", "gram", "weight")).alias("best")
-    frequent = model.where(F.col("count") > 1).groupBy(slot).agg(best).select("slot", "best.*")
-    answers = frequent.drop("count").toArrow()
+    best = F.max(F.struct("demand", "gram", "weight")).alias("best")
+    frequent = model.where(F.col("demand") > 0).groupBy(slot).agg(best).select("slot", "best.*")
+    answers = frequent.drop("demand").toArrow()
 
     tables = np.zeros((3, n_slots), np.int64)
     tables[0, marked["slot"]] = marked["marks"]
