@@ -138,3 +138,18 @@ def test_a_watched_folder_loads_archives_of_any_name_and_age_as_they_land(spark,
         stream.stop()
     assert_same_rows(table.read().select("reg_ans", "nota"), [("1", None), ("2", "x")])
     assert table.companion(FILE_REJECTS).read().first().source_file == "bad.zip"
+
+
+def test_scheduled_runs_over_a_watched_folder_go_on_after_a_crash(spark, tmp_path):
+    def run(name: str) -> None:
+        folder = write_files(tmp_path / "in", {name: archive(("a.csv", "reg_ans\n1"))})
+        table = Table(spark, tmp_path / "ledger")
+        ledger.load_archives(watch_folder(spark, folder), table).awaitTermination()
+
+    run("a.zip")
+    with stopping_at_commit(0), pytest.raises(StreamingQueryException):
+        run("_b.zip")
+    run(".c.zip")
+    run("d.zip")
+    loaded = read_table(spark, f"{tmp_path}/ledger").select("source_file")
+    assert_same_rows(loaded, zip(["a.zip", "_b.zip", ".c.zip", "d.zip"]))
