@@ -139,7 +139,7 @@ def build_typed(ledger: Table, typed: Table) -> DataFrame:
 
     Only rows that were loaded or replaced since the last run are parsed, and once for both tables.
     """
-    quarantine = _settled_quarantine(create_typed(ledger.read(), typed))
+    quarantine = settled_quarantine(create_typed(ledger.read(), typed))
     # A stop may have left the quarantine one step ahead.
     for version in (quarantine.marks.get(ledger.path, 0), ledger.version):
         _type_changes(Table(ledger.spark, ledger.path, version), typed, quarantine)
@@ -180,18 +180,18 @@ def recover(typed: Table, date_formats: Sequence[str] = DATE_FORMATS) -> DataFra
 
     They keep their ``reason``, which is null in all other rows. Returns the typed ledger as stored.
     """
-    quarantine = _settled_quarantine(typed)
+    quarantine = settled_quarantine(typed)
     if quarantine.marks != typed.marks:
         raise ValueError(f"the last run into {typed.path} was stopped; finish it first")
     recovered, remaining = split_recovered(quarantine.read(), date_formats)
     unrecovered = typed.companion(_UNRECOVERED)
     unrecovered.replace(remaining)
     typed.append(recovered, {_UNRECOVERED: unrecovered.version})
-    _settled_quarantine(typed)
+    settled_quarantine(typed)
     return typed.read()
 
 
-def _settled_quarantine(typed: Table) -> Table:
+def settled_quarantine(typed: Table) -> Table:
     """The quarantine, once it has given up the rows that the typed ledger has taken from it."""
     quarantine, version = typed.companion(QUARANTINE), typed.marks.get(_UNRECOVERED)
     if quarantine.marks.get(_UNRECOVERED) != version:

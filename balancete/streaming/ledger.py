@@ -38,7 +38,7 @@ def load_archives(
 def type_rows(rows: DataFrame, typed: Table, every: str | None = None) -> StreamingQuery:
     """Append well-formed rows to the typed ledger, and the others to its quarantine."""
     ledger_jobs.create_typed(rows, typed)
-    quarantine = typed.companion(ledger_jobs.QUARANTINE)
+    quarantine = ledger_jobs.settled_quarantine(typed)
     quarantine.create(quarantined_rows(checked_rows(rows)).schema)
 
     def sort_rows(batch: Batch) -> None:
