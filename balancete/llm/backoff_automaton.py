@@ -3,8 +3,8 @@
 Histories are states, n-grams are arcs, and a failure arc leads from each history to the next
 shorter one (Allauzen, Mohri and Roark, 2003). The model grows with the corpus, so no task ever
 holds it. Documents are dealt into blocks and n-grams into shards, both by hash. Each block sends
-its counts to the shards and gets their corpus-wide sums back; from these it builds the part of the
-automaton that its own texts can reach, and runs them through it.
+its counts to the shards and gets those of all other blocks back; from these it builds the part of
+the automaton that its own texts can reach, and runs them through it.
 
 Smoothing is by Dirichlet priors (MacKay and Peto, 1995), ``P(w | h) = (c(hw) + prior * P(w | h'))
 / (c(h) + prior)``, above add-one unigrams. It needs nothing but counts, so a very common word does
@@ -36,7 +36,7 @@ BLOCK_BYTES = 6 * 2**20
 
 _LANE_TOKENS = 128
 _DEALT = "block int, doc_id bigint, held_out boolean, text binary"
-_COUNTS = "block int, shard int, sizes array<int>, keys binary, counts binary"
+_COUNTS = "block int, shard int, n_words bigint, keys binary, counts binary"
 _SUMS = "block int, shard int, counts binary"
 _SCORES = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
@@ -169,7 +169,7 @@ def _deal(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Recor
                 "block": pa.array(map(block_of, batch["key"].to_pylist()), pa.int32()),
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "text": [compressor.compress(text.as_py()) for text in batch["text"]],
+                "text": [compressor.compress(text.as_py().lower()) for text in batch["text"]],
             }
         )
 
@@ -180,10 +180,12 @@ def _read_block(block: pa.Table, order: int) -> tuple[Tokens, Grams]:
 
 
 def _by_shard(grams: Grams, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the n-grams in order of shard, length and key, and the shard of each."""
-    shards = ((grams.keys[1:] >> 32) * n_shards >> 32).astype(np.int32)
-    numbers = np.argsort(shards, kind="stable")
-    return numbers + 1, shards[numbers]
+    """The n-grams' numbers and shards: by shard, then words before longer ones, then by key."""
+    longer = grams.of_length[2].start
+    by_key = np.r_[1:longer, longer + np.argsort(grams.keys[longer:], kind="stable")]
+    shards = ((grams.keys[by_key] >> 32) * n_shards >> 32).astype(np.int32)
+    places = np.argsort(shards, kind="stable")
+    return by_key[places], shards[places]
 
 
 def _count_block(block: pa.Table, order: int, n_shards: int) -> pa.Table:
@@ -191,14 +193,13 @@ def _count_block(block: pa.Table, order: int, n_shards: int) -> pa.Table:
     _, grams = _read_block(block, order)
     numbers, shards = _by_shard(grams, n_shards)
     firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-    parcels, level_ends = np.split(numbers, firsts[1:]), [level.stop for level in grams.of_length]
-    sizes = [np.diff(np.searchsorted(parcel, level_ends)) for parcel in parcels]
+    parcels = np.split(numbers, firsts[1:])
     steps = [np.diff(grams.keys[parcel], prepend=np.uint64(0)) for parcel in parcels]
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(parcels)),
             "shard": shards[firsts],
-            "sizes": pa.array(sizes, pa.list_(pa.int32())),
+            "n_words": np.add.reduceat(numbers < grams.of_length[1].stop, firsts, dtype=np.int64),
             "keys": _pack(steps),
             "counts": _pack([grams.counts[parcel] for parcel in parcels]),
         }
@@ -206,17 +207,18 @@ def _count_block(block: pa.Table, order: int, n_shards: int) -> pa.Table:
 
 
 def _sum_shard(parcels: pa.Table) -> pa.Table:
-    """Answer each block with the summed counts of its n-grams, in the order it sent them."""
+    """Answer each block with the other blocks' counts of its n-grams, in its own order."""
     keys = [np.cumsum(steps) for steps in _unpack(parcels["keys"])]
     _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(numbers, np.concatenate(_unpack(parcels["counts"])))[numbers]
-    answers = np.split(sums, np.cumsum([len(parcel) for parcel in keys])[:-1])
+    own = np.concatenate(_unpack(parcels["counts"]))
+    others = np.bincount(numbers, own)[numbers] - own
+    answers = np.split(others, np.cumsum([len(parcel) for parcel in keys])[:-1])
     return parcels.select(["block", "shard"]).append_column("counts", _pack(answers))
 
 
 def _vocabulary_totals(parcels: pa.Table) -> pa.Table:
     """The number of training tokens in a shard, and of distinct ones."""
-    sizes = [n_unigrams for n_unigrams, *_ in parcels["sizes"].to_pylist()]
+    sizes = parcels["n_words"].to_pylist()
     keys = np.concatenate([np.cumsum(k[:n]) for k, n in zip(_unpack(parcels["keys"]), sizes)])
     counts = np.concatenate([c[:n] for c, n in zip(_unpack(parcels["counts"]), sizes)])
     n_words = len(pd.unique(keys[counts > 0]))
@@ -229,9 +231,8 @@ def _score_block(
     tokens, grams = _read_block(block, order)
     n_training, n_words = sums["totals"][0].as_py()
     grams.counts[0] = n_training
-    grams.counts[_by_shard(grams, n_shards)[0]] = np.concatenate(
-        _unpack(sums.sort_by("shard")["counts"])
-    )
+    elsewhere = np.concatenate(_unpack(sums.sort_by("shard")["counts"])).view(np.int64)
+    grams.counts[_by_shard(grams, n_shards)[0]] += elsewhere
     weights, failures = Automaton.of(grams, n_words, prior).traverse(grams.unigrams)
     counts = grams.counts[grams.unigrams]
     return pa.table(
