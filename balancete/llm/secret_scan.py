@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import any_of, with_computed
-from balancete.llm.documents import row_key, whole_text
+from balancete.llm.documents import join_decisions, row_key, whole_text
 from balancete.scratch import stage
 
 MAX_GAP = 200
@@ -92,12 +92,12 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     place = ["key", "start", "end"]
     certain = parts.where(~F.col("is_weak")).select(*place, "kind")
     linked = _linked(parts, max_gap).groupBy(*place).agg(F.min("kind").alias("kind"))
-    spans = certain.unionByName(linked.join(certain, place, "left_anti"))
+    spans = certain.unionByName(linked.join(certain.hint("merge"), place, "left_anti"))
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", "end")))
     named = F.transform(in_order, lambda s: F.struct(F.lit(list(KINDS))[s.kind], s.start, s.end))
     listed = spans.groupBy("key").agg(named.cast(_SPANS).alias("spans"))
-    every_row = scanned.select("doc_id", "key").join(listed, "key", "left")
+    every_row = join_decisions(scanned.select("doc_id", "key"), listed, "left")
     return every_row.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
@@ -169,4 +169,5 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
     gap = F.greatest(F.col("a.start") - F.col("b.end"), F.col("b.start") - F.col("a.end"))
     same_cell = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("key", "scope", "cell")]
     nearby = [*same_cell, complements, gap.between(0, max_gap)]
-    return weak.join(others, nearby, "left_semi").drop("cell")
+    # Stored parts compress so well that the planner would take many for few and broadcast them.
+    return weak.join(others.hint("merge"), nearby, "left_semi").drop("cell")
