@@ -23,7 +23,8 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str, max_bytes: int | None = None):
         self.keys = list(keys)
         self.table, n_bytes = stage_and_measure(table)
-        self.is_small = n_bytes <= (max_bytes or _broadcast_limit(table.sparkSession))
+        limit = _broadcast_limit(table.sparkSession) if max_bytes is None else max_bytes
+        self.is_small = n_bytes <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Give the same rows as ``rows.join(table, keys, how)``."""
