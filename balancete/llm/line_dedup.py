@@ -4,7 +4,8 @@ Overlapping documents are found through the hashes of rare lines. A line is rare
 to recur by chance; a shorter one is hashed together with as many of its neighbours as that takes.
 Each holder of such a hash is paired with its first holder only, so a passage in a million documents
 gives a million pairs and no frequency has to be capped. Each pair is aligned by patience diff on
-line hashes, and the common blocks are deleted from the later document.
+line hashes, and the common blocks are deleted from the later document. So are the longer blocks
+that begin or end inside a line, which ``partial_lines`` aligns.
 """
 
 from __future__ import annotations
@@ -20,56 +21,84 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from balancete.functions.columns import with_computed
+from balancete.llm import partial_lines
 from balancete.llm.documents import WORD, batched, join_decisions, row_key, whole_row, whole_text
 from balancete.llm.patience import align
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
 MIN_BLOCK_WORDS = 20
+MIN_PASSAGE_WORDS = 50
 
 _OUTLINE = (
     "struct<numbers: array<int>, hashes: array<bigint>, sizes: array<int>, rare: array<bigint>>"
 )
 
 
-def remove_common_blocks(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
-    """One row per document: ``doc_id``, the remaining ``text``, ``removed_lines``, ``copied_from``.
+def remove_common_blocks(
+    docs: DataFrame,
+    min_block_words: int = MIN_BLOCK_WORDS,
+    min_passage_words: int = MIN_PASSAGE_WORDS,
+) -> DataFrame:
+    """One row per document: ``doc_id``, the remaining ``text``, and what was removed from it.
+
+    Blocks of whole lines go from ``min_block_words`` words on, and passages that need not keep to
+    lines from ``min_passage_words`` on. Repeats within the first document stay, as do up to four
+    words by which a passage runs over into another line. ``removed_lines`` and the words of
+    ``common_passages`` count from 0, and ``copied_from`` lists the ids of the earlier documents.
 
-    ``removed_lines`` counts from 0, and ``copied_from`` lists the ids of the earlier documents.
-    Blocks of fewer than ``min_block_words`` words stay, as do repeats within the first document.
     Lines are compared by their words; blank lines neither part blocks nor are removed. Earlier
     means a smaller ``doc_id``, with null last and ties broken by a hash of the text. Rows with the
     same id and text are one document and take nothing from each other. A null text stays null.
     """
-    return _cleaned(docs, min_block_words).select("doc_id", "text", "removed_lines", "copied_from")
+    return _cleaned(docs, min_block_words, min_passage_words).drop("row")
 
 
-def keep_novel_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+def keep_novel_lines(
+    docs: DataFrame,
+    min_block_words: int = MIN_BLOCK_WORDS,
+    min_passage_words: int = MIN_PASSAGE_WORDS,
+) -> DataFrame:
     """The rows with their remaining ``text``, but for those that have lost all their words."""
-    cleaned = _cleaned(docs, min_block_words)
+    cleaned = _cleaned(docs, min_block_words, min_passage_words)
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_block_words: int, min_passage_words: int) -> DataFrame:
     rows = docs.select(whole_row(), "doc_id", "text", row_key("doc_id", "text").alias("key"))
-    outline = batched(partial(_outline, min_words=min_words), _OUTLINE)
-    outlined = rows.select("key", "doc_id", outline(whole_text().cast("binary")).alias("outline"))
-    removals = _removals(stage(outlined.select("key", "doc_id", "outline.*")), min_words)
-
-    lines, removed = F.col("lines"), F.col("removed_lines")
-    joined = with_computed(
-        join_decisions(rows, removals, "left"),
-        lines=F.when(removed.isNotNull(), F.split("text", "\n")),
+    outline = batched(partial(_outline, min_words=min_block_words), _OUTLINE)
+    outlined = rows.withColumns(
+        {
+            "outline": outline(whole_text().cast("binary")),
+            "anchors": partial_lines.anchors(whole_text(), min_passage_words),
+        }
     )
+    outlines = stage(outlined.select("key", "doc_id", "outline.*", "anchors"))
+    decided = join_decisions(rows, _removals(outlines, min_block_words), "left")
+    blocks = partial_lines.common_blocks(outlines, rows, min_passage_words)
+    cut = partial_lines.without_passages(F.col("text"), F.col("blocks"), min_passage_words)
+    return _shortened(with_computed(join_decisions(decided, blocks, "left"), cut=cut))
+
+
+def _shortened(decided: DataFrame) -> DataFrame:
+    """Take the removed lines out of each text, from which the passages are already ``cut``."""
+
+    def united(*lists: Column | str) -> Column:
+        return F.sort_array(F.array_union(*(F.coalesce(items, F.array()) for items in lists)))
+
+    sources = F.transform("cut.used_blocks", lambda number: F.col("blocks")[number]["first_id"])
+    text, lines, removed = F.coalesce("cut.text", "text"), F.col("lines"), F.col("removed")
+    numbered = with_computed(decided, removed=united("removed_lines", "cut.emptied_lines"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
-    return joined.withColumns(
-        {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(shortened),
-            "removed_lines": F.coalesce(removed, F.array()),
-            "copied_from": F.coalesce("copied_from", F.array()),
-        }
+    return with_computed(numbered, lines=F.when(F.size(removed) > 0, F.split(text, "\n"))).select(
+        "row",
+        "doc_id",
+        F.when(lines.isNull(), text).otherwise(shortened).alias("text"),
+        removed.alias("removed_lines"),
+        F.coalesce("cut.passages", F.array()).alias("common_passages"),
+        united("copied_from", F.array_compact(sources)).alias("copied_from"),
     )
 
 

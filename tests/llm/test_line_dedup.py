@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
+from itertools import count, groupby
 
 from balancete.llm import queries
 from balancete.llm.line_dedup import keep_novel_lines, remove_common_blocks
@@ -8,7 +11,32 @@ from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 
 
-def without_seen_blocks(rows: list[tuple], min_words: int) -> list[tuple]:
+def words_in_seen_passages(rows: list[tuple]) -> dict[int, set[int]]:
+    """Try every run of 50 words of every document against all those of the documents before it."""
+    seen, common = set(), {}
+    for doc_id, text in sorted(rows):
+        words = words_of(text)
+        runs = [hash(tuple(words[n : n + 50])) for n in range(len(words) - 49)]
+        starts = [n for n, run in enumerate(runs) if run in seen]
+        common[doc_id] = {start + step for start in starts for step in range(50)}
+        seen.update(runs)
+    return common
+
+
+def lines_without(text: str, common: set[int]) -> list[str]:
+    lines, places = [], count()
+    for line in text.split("\n"):
+        found = list(re.finditer(r"\S+", line, re.ASCII))
+        groups = [(goes, list(g)) for goes, g in groupby(found, lambda _: next(places) in common)]
+        for goes, group in reversed(groups):
+            if goes and len(group) >= min(5, len(found)):
+                head, tail = line[: group[0].start()], line[group[-1].end() :]
+                line = head + tail.lstrip() if words_of(tail) else head.rstrip() + tail
+        lines.append(line)
+    return lines
+
+
+def without_seen_blocks(rows: list[tuple], min_words: int, in_passages: dict) -> list[tuple]:
     """Try every run of lines of every document against all runs of the documents before it."""
     seen, results = set(), []
     for doc_id, text in sorted(rows):
@@ -20,6 +48,8 @@ def without_seen_blocks(rows: list[tuple], min_words: int) -> list[tuple]:
         runs = [run for run in runs if sum(sizes[run]) >= min_words]
         removed = {n for run in runs if tuple(plain[run]) in seen for n in numbers[run]}
         seen.update(tuple(plain[run]) for run in runs)
+        lines = lines_without(text, in_passages[doc_id])
+        removed.update(n for n in numbers if not words_of(lines[n]))
         left = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         results.append((doc_id, left, sorted(removed)))
     return results
@@ -29,14 +59,25 @@ def test_agrees_with_trying_all_blocks_also_when_they_are_moved_or_repeated(spar
     chance = random.Random(5)
     pool = ["", " "] + [prose(n, 1 + n % 11) for n in range(25)]
     rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(0, 14)))) for n in range(300)]
-    cleaned = remove_common_blocks(documents(spark, rows), 10).drop("copied_from")
-    assert_same_rows(cleaned, without_seen_blocks(rows, 10))
+    cleaned = remove_common_blocks(documents(spark, rows), 10)
+    expected = without_seen_blocks(rows, 10, words_in_seen_passages(rows))
+    assert_same_rows(cleaned.drop("common_passages", "copied_from"), expected)
 
 
 def test_agrees_with_trying_all_blocks_on_the_sample(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
-    cleaned = queries.common_line_removal(spark, sample).select("doc_id", "text", "removed_lines")
-    assert_same_rows(cleaned, without_seen_blocks(rows, 20))
+    cleaned = queries.common_line_removal(spark, sample)
+    cut = {
+        doc_id: {place for passage in passages for place in range(*passage)}
+        for doc_id, passages in cleaned.select("doc_id", "common_passages").collect()
+    }
+    expected = without_seen_blocks(rows, 20, cut)
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
+
+    common = words_in_seen_passages(rows)
+    assert all(cut[doc_id] <= common[doc_id] for doc_id in common)
+    assert all(cut[doc_id] for doc_id in common if common[doc_id])
+    assert sum(map(len, cut.values())) >= 0.998 * sum(map(len, common.values()))
 
 
 def test_a_passage_in_every_document_stays_in_the_first_and_short_lines_stay_in_all(spark):
@@ -44,7 +85,37 @@ def test_a_passage_in_every_document_stays_in_the_first_and_short_lines_stay_in_
     rows = [(n, f"Home | About\n{passage}\n{prose(n, 30)}") for n in range(500)]
     cleaned = remove_common_blocks(documents(spark, rows[:1] + [(n, t[13:]) for n, t in rows[1:]]))
     expected = [(0, [], [])] + [(n, [0], [0]) for n in range(1, 500)]
-    assert_same_rows(cleaned.drop("text"), expected)
+    assert_same_rows(cleaned.drop("text", "common_passages"), expected)
+
+
+def test_passages_inside_lines_go_to_the_word_from_fifty_words_on(spark, as_if_large):
+    rows, expected = [], []
+    for n in range(240):
+        first, head, tail = n % 40, f"\t{prose((n, 'head'), 1 + n % 7)}", f"{prose(n, 9)}\r\nEnd"
+        size = 45 + first
+        rows.append((n, f"{head} {prose(('passage', first), size)} {tail}"))
+        if n == first or size < 50:
+            expected.append((*rows[-1], [], [], [], None))
+        else:
+            expected.append((n, f"{head} {tail}", [], [1 + n % 7], [1 + n % 7 + size], first))
+    cleaned = remove_common_blocks(documents(spark, rows + rows[:60]))
+    places = ["common_passages.start", "common_passages.end"]
+    found = cleaned.selectExpr("doc_id", "text", "removed_lines", *places, "array_min(copied_from)")
+    assert_same_rows(found, expected + expected[:60])
+
+
+def test_rewrapped_and_monotonous_passages_go_but_a_neighbouring_line_stays_whole(spark):
+    passage = prose("passage", 80)
+    rows = [
+        (1, f"{passage}\nThe first ending"),
+        (2, f"Quote:\n{textwrap.fill(passage, 60)}\nThe second ending"),
+        (3, f"one {passage} two {passage} three"),
+        (4, "la " * 60),
+        (5, f"sing {'la ' * 30_000}along"),
+    ]
+    left = [(2, "Quote:\nThe second ending"), (3, "one two three"), (5, "sing along")]
+    cleaned = keep_novel_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(cleaned, [rows[0], rows[3], *left])
 
 
 def test_odd_rows(spark):
