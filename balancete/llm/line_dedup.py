@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from balancete.functions.columns import with_computed
 from balancete.llm import partial_lines
 from balancete.llm.documents import WORD, batched, join_decisions, row_key, whole_row, whole_text
+from balancete.llm.holders import with_first_holder
 from balancete.llm.patience import align
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
@@ -120,15 +121,8 @@ def _removals(outlines: DataFrame, min_words: int) -> DataFrame:
 def _overlaps(outlines: DataFrame) -> DataFrame:
     """Pair each document with the first holder of each of its rare hashes."""
     holders = outlines.select("key", "doc_id", F.explode("rare").alias("hash"))
-    place = F.struct(F.isnull("doc_id"), "doc_id", "key")
-    shared = (
-        holders.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_holders"))
-        .where(F.col("n_holders") > 1)
-        .selectExpr("hash", "first.key AS first_key", "first.doc_id AS first_id")
-    )
-    pairs = Lookup(shared, "hash").attach(holders.drop("doc_id"), "inner").drop("hash")
-    return stage(pairs.where(F.col("key") != F.col("first_key")).distinct())
+    pairs = with_first_holder(holders).select("key", "first.key", "first.doc_id")
+    return stage(pairs.toDF("key", "first_key", "first_id").distinct())
 
 
 def _outline(text: bytes, min_words: int) -> tuple[list[int], list[int], list[int], list[int]]:

@@ -19,12 +19,12 @@ from itertools import takewhile
 from operator import eq
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from balancete.llm.documents import batched
+from balancete.llm.holders import join_salted, salts_in_use, with_first_holder
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
@@ -34,7 +34,6 @@ _LEAST_CUT = 5
 _WINDOWS_AT_ONCE = 2**14
 _SPACED_WORD = re.compile(rb"\S+\s*")
 _ANCHORS = "struct<hash: array<bigint>, place: array<int>>"
-_MARGINS = "array<struct<edge: int, before: binary, after: binary>>"
 _CUT = """struct<
     text: string, emptied_lines: array<int>, passages: array<struct<start: int, end: int>>,
     used_blocks: array<int>
@@ -52,27 +51,25 @@ def common_blocks(anchored: DataFrame, texts: DataFrame, min_words: int) -> Data
     ``anchored`` has ``key``, ``doc_id`` and ``anchors``; ``texts`` has ``key`` and ``text``.
     A block comes with the words that stand ``before`` and ``after`` it in the earlier document.
     """
-    blocks = stage(_blocks(_matches(anchored), _anchor_words(min_words)))
-    start, end = (F.col(edge) + F.col("shift") for edge in ("start", "end"))
-    edges = blocks.select("first_key", F.explode(F.array(start, end)).alias("edge"))
-    wanted = Lookup(edges.groupBy("first_key").agg(F.collect_set("edge").alias("at")), "first_key")
-    earlier = wanted.attach(texts.selectExpr("key AS first_key", "binary(text) AS text"), "inner")
-    around = F.inline(batched(partial(_margins, width=min_words), _MARGINS)("text", "at"))
-    margins = Lookup(earlier.select("first_key", around).distinct(), "first_key", "edge")
-
-    opened = margins.attach(blocks.withColumn("edge", start), "inner").select(
-        *blocks.columns, F.col("before").alias("opening"), end.alias("edge")
-    )
-    block = F.struct("start", "end", F.col("opening").alias("before"), "after", "first_id")
-    closed = margins.attach(opened, "inner")
-    return stage(closed.groupBy("key").agg(F.collect_list(block).alias("blocks")))
+    blocks = stage(_blocks(anchored, _anchor_words(min_words)))
+    margins = {
+        "before": F.col("start") + F.col("shift") - min_words,
+        "after": F.col("end") + F.col("shift"),
+    }
+    wanted = blocks.withColumn("place", F.explode(F.array(*margins.values())))
+    excerpts = stage(_excerpts(wanted, texts, min_words))
+    for name, place in margins.items():
+        found = join_salted(blocks.withColumn("place", place), excerpts, "first_key", "place")
+        blocks = found.withColumnRenamed("words", name)
+    block = F.struct("start", "end", *margins, "first_id")
+    return blocks.groupBy("key").agg(F.collect_list(block).alias("blocks"))
 
 
 def without_passages(text: Column, blocks: Column, min_words: int) -> Column:
     """Cut out the blocks that have ``min_words`` words once their edges are aligned.
 
     The ``text`` keeps its line breaks, also those of the ``emptied_lines``. ``passages`` count
-    words from 0, the end exclusive, and are made of the ``used_blocks``. Null blocks give null.
+    words from 0, the end exclusive, and are made of the ``used_blocks``. Null if nothing is cut.
     """
     cut = batched(partial(_cut, min_words=min_words), _CUT)
     return cut(F.when(blocks.isNotNull(), text.cast("binary")), blocks)
@@ -82,32 +79,21 @@ def _anchor_words(min_words: int) -> int:
     return min_words // 2 + 1
 
 
-def _matches(anchored: DataFrame) -> DataFrame:
-    """Each anchor that an earlier document has, with the ``shift`` to its place in the first."""
+def _blocks(anchored: DataFrame, anchor_words: int) -> DataFrame:
+    """Merge touching anchors that have the same ``shift`` to their places in one first holder."""
     each = F.inline(F.arrays_zip("anchors.hash", "anchors.place")).alias("hash", "place")
-    holders = anchored.select("key", "doc_id", each)
-    order = F.struct(F.isnull("doc_id"), "doc_id", "key", "place")
-    shared = (
-        holders.groupBy("hash")
-        .agg(F.min(order).alias("first"), F.count("*").alias("n_holders"))
-        .where(F.col("n_holders") > 1)
-        .select("hash", "first.key", "first.doc_id", "first.place")
-        .toDF("hash", "first_key", "first_id", "first_place")
-    )
-    matches = Lookup(shared, "hash", max_bytes=0).attach(holders.drop("doc_id"), "inner")
-    return (
-        matches.where(F.col("key") != F.col("first_key"))
-        .selectExpr("key", "first_key", "first_id", "place", "first_place - place AS shift")
-        .distinct()
+    matches = with_first_holder(anchored.select("key", "doc_id", each)).selectExpr(
+        "key",
+        "place",
+        "first.key AS first_key",
+        "first.doc_id AS first_id",
+        "first.place - place AS shift",
     )
-
-
-def _blocks(matches: DataFrame, anchor_words: int) -> DataFrame:
-    """Merge the anchors that touch and are equally shifted, from ``start`` to ``end``."""
     diagonal, place = ["key", "first_key", "first_id", "shift"], F.col("place")
     along = Window.partitionBy(diagonal).orderBy(place)
     return (
-        matches.withColumn("is_apart", place - F.lag(place).over(along) > anchor_words)
+        matches.distinct()
+        .withColumn("is_apart", place - F.lag(place).over(along) > anchor_words)
         .withColumn("block", F.count_if("is_apart").over(along))
         .groupBy(*diagonal, "block")
         .agg(F.min(place).alias("start"), (F.max(place) + anchor_words).alias("end"))
@@ -115,6 +101,21 @@ def _blocks(matches: DataFrame, anchor_words: int) -> DataFrame:
     )
 
 
+def _excerpts(wanted: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """The ``words`` from each wanted ``place`` on, in the text of its ``first_key``."""
+    places = wanted.groupBy("first_key", "place").agg(salts_in_use())
+    at = F.collect_list(F.struct("place", "salts")).alias("at")
+    earlier = texts.selectExpr("key AS first_key", "binary(text) AS text")
+    read = batched(partial(_read_words, n_words=n_words), "array<binary>")
+    found = F.arrays_zip("at.place", "at.salts", read("text", "at.place"))
+    return (
+        Lookup(places.groupBy("first_key").agg(at), "first_key")
+        .attach(earlier, "inner")
+        .select("first_key", F.inline(found).alias("place", "salts", "words"))
+        .distinct()
+    )
+
+
 @cache
 def _word_weights(n_words: int) -> np.ndarray:
     return np.array([xxh3_64_intdigest(b"%d" % n) | 1 for n in range(n_words)], np.uint64)
@@ -127,47 +128,49 @@ def _winnow(text: bytes, min_words: int) -> tuple[list[int], list[int]]:
     word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     hashes = np.correlate(word_hashes, _word_weights(length)).view(np.int64)
     width = min_words - length + 1
-    windows = sliding_window_view(hashes, width)
-    firsts = range(0, len(windows), _WINDOWS_AT_ONCE)
+    n_windows = len(hashes) - width + 1
+    windows = np.ndarray((n_windows, width), np.int64, hashes, strides=hashes.strides * 2)
+    firsts = range(0, n_windows, _WINDOWS_AT_ONCE)
     least = np.concatenate([windows[n : n + _WINDOWS_AT_ONCE].argmin(axis=1) for n in firsts])
-    places = least + np.arange(len(least))
-    places = places[np.diff(places, prepend=-1) > 0]
+    is_least = np.zeros(len(hashes), bool)
+    is_least[least + np.arange(n_windows)] = True
+    (places,) = is_least.nonzero()
 
     # Where a text repeats itself, every word would be an anchor. Two in each width still overlap.
-    is_new = (np.diff(hashes[places]) != 0) | (np.diff(places // width) != 0)
-    places = places[np.append(True, is_new) | np.append(is_new, True)]
-    return hashes[places].tolist(), places.tolist()
+    chosen, cells, is_kept = hashes[places], places // width, np.ones(len(places), bool)
+    is_new = (chosen[1:] != chosen[:-1]) | (cells[1:] != cells[:-1])
+    is_kept[1:-1] = is_new[1:] | is_new[:-1]
+    return chosen[is_kept].tolist(), places[is_kept].tolist()
 
 
-def _margins(text: bytes, places: list[int], width: int) -> list[tuple[int, bytes, bytes]]:
+def _read_words(text: bytes, places: list[int], n_words: int) -> list[bytes]:
     words = text.split()
-    return [
-        (n, b" ".join(words[max(n - width, 0) : n]), b" ".join(words[n : n + width]))
-        for n in places
-    ]
+    return [b" ".join(words[max(place, 0) : place + n_words]) for place in places]
 
 
 def _cut(text: bytes | None, blocks: list[dict] | None, min_words: int) -> tuple | None:
     if text is None:
         return None
     words = text.split()
-    is_cut, used = np.zeros(len(words), bool), []
+    is_cut, used = bytearray(len(words)), []
     for number, block in enumerate(blocks):
         start, end, before = block["start"], block["end"], block["before"].split()
         start -= _n_equal(reversed(words[max(start - min_words, 0) : start]), reversed(before))
         end += _n_equal(words[end : end + min_words], block["after"].split())
         if end - start >= min_words:
-            is_cut[start:end] = True
+            is_cut[start:end] = b"\1" * (end - start)
             used.append(number)
+    if not used:
+        return None
 
     lines, emptied, first = text.split(b"\n"), [], 0
     for number, line in enumerate(lines):
         in_line = is_cut[first : first + len(line.split())]
         first += len(in_line)
-        if len(in_line) and in_line.all():
+        if in_line and 0 not in in_line:
             lines[number] = b""
             emptied.append(number)
-        elif in_line.any():
+        elif 1 in in_line:
             lines[number] = _without_words(line, _runs(in_line, _LEAST_CUT))
     return b"\n".join(lines).decode(errors="replace"), emptied, _runs(is_cut, min_words), used
 
@@ -176,9 +179,8 @@ def _n_equal(ours: Iterable[bytes], theirs: Iterable[bytes]) -> int:
     return sum(takewhile(bool, map(eq, ours, theirs)))
 
 
-def _runs(flags: np.ndarray, min_length: int) -> list[tuple[int, int]]:
-    borders = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-    return [(start, end) for start, end in borders.tolist() if end - start >= min_length]
+def _runs(flags: bytearray, min_length: int) -> list[tuple[int, int]]:
+    return [run.span() for run in re.finditer(b"\1{%d,}" % min_length, flags)]
 
 
 def _without_words(line: bytes, runs: list[tuple[int, int]]) -> bytes:
