@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from balancete.functions.columns import with_computed
-from balancete.llm import partial_lines
+from balancete.llm import partial_lines, winnowing
 from balancete.llm.documents import WORD, batched, join_decisions, row_key, whole_row, whole_text
 from balancete.llm.holders import with_first_holder
 from balancete.llm.patience import align
@@ -72,14 +72,14 @@ def _cleaned(docs: DataFrame, min_block_words: int, min_passage_words: int) -> D
     outlined = rows.withColumns(
         {
             "outline": outline(whole_text().cast("binary")),
-            "anchors": partial_lines.anchors(whole_text(), min_passage_words),
+            "anchors": winnowing.anchors(whole_text(), min_passage_words),
         }
     )
     outlines = stage(outlined.select("key", "doc_id", "outline.*", "anchors"))
     decided = join_decisions(rows, _removals(outlines, min_block_words), "left")
-    blocks = partial_lines.common_blocks(outlines, rows, min_passage_words)
-    cut = partial_lines.without_passages(F.col("text"), F.col("blocks"), min_passage_words)
-    return _shortened(with_computed(join_decisions(decided, blocks, "left"), cut=cut))
+    edges = partial_lines.block_edges(outlines, rows, min_passage_words)
+    cut = partial_lines.without_passages(F.col("text"), F.col("edges"), min_passage_words)
+    return _shortened(with_computed(join_decisions(decided, edges, "left"), cut=cut))
 
 
 def _shortened(decided: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _shortened(decided: DataFrame) -> DataFrame:
     def united(*lists: Column | str) -> Column:
         return F.sort_array(F.array_union(*(F.coalesce(items, F.array()) for items in lists)))
 
-    sources = F.transform("cut.used_blocks", lambda number: F.col("blocks")[number]["first_id"])
+    sources = F.transform("cut.used_edges", lambda number: F.col("edges")[number]["first_id"])
     text, lines, removed = F.coalesce("cut.text", "text"), F.col("lines"), F.col("removed")
     numbered = with_computed(decided, removed=united("removed_lines", "cut.emptied_lines"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -43,7 +43,7 @@ class Tokens(NamedTuple):
         keys = self.hashes
         for n in range(1, order + 1):
             if n > 1:
-                keys = _scramble(np.roll(keys, 1)) + self.hashes
+                keys = scramble(np.roll(keys, 1)) + self.hashes
             yield keys, places >= n - 2
 
 
@@ -80,7 +80,7 @@ class Grams(NamedTuple):
         return cls(*map(np.concatenate, zip(*parts)), of_length, unigrams)
 
 
-def _scramble(keys: np.ndarray) -> np.ndarray:
+def scramble(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, which is one-to-one and spreads every bit over all others."""
     keys = (keys ^ keys >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (keys ^ keys >> 27) * np.uint64(0x94D049BB133111EB)

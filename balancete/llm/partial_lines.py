@@ -1,10 +1,8 @@
 """Common blocks that begin or end inside a line, where line hashes cannot see them.
 
-A text is covered with overlapping anchors, each just over half a passage long. They are chosen by
-their hashes alone (winnowing; Schleimer, Wilkerson and Aiken, 2003), so a passage has the same ones
-wherever it is pasted and however it is wrapped. Like a rare line, an anchor pairs a document with
-its first holder. Anchors that follow each other in both documents form a block, and the block's two
-edges are aligned word by word. Only the words round those edges leave the earlier document.
+Like a rare line, an anchor of ``winnowing`` pairs a document with its first holder. Anchors that
+follow each other in both documents form a block, and the block's two edges are aligned word by
+word. Only checksums of the words beyond those edges leave the earlier document.
 
 Nothing is cut that no earlier document has. A passage is aligned with the first holders of its
 anchors only, so where those have just a part of it, the rest may stay.
@@ -14,150 +12,112 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from functools import cache, partial
+from functools import partial
 from itertools import takewhile
 from operator import eq
+from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from balancete.llm.documents import batched
 from balancete.llm.holders import join_salted, salts_in_use, with_first_holder
+from balancete.llm.winnowing import anchor_words
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
 # Fewer words than this, just past a line break, may well agree by chance.
 _LEAST_CUT = 5
 
-_WINDOWS_AT_ONCE = 2**14
 _SPACED_WORD = re.compile(rb"\S+\s*")
-_ANCHORS = "struct<hash: array<bigint>, place: array<int>>"
+_CHECKSUM = np.dtype("<u4")
 _CUT = """struct<
     text: string, emptied_lines: array<int>, passages: array<struct<start: int, end: int>>,
-    used_blocks: array<int>
+    used_edges: array<int>
 >"""
 
 
-def anchors(text: Column, min_words: int) -> Column:
-    """The ``hash`` and word ``place`` of enough anchors for every passage to hold a whole one."""
-    return batched(partial(_winnow, min_words=min_words), _ANCHORS)(text.cast("binary"))
+def block_edges(anchored: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``key`` of each document that shares blocks with earlier ones, and their ``edges``.
 
+    ``anchored`` has ``key``, ``doc_id`` and ``anchors``; ``texts`` has ``key`` and ``text``. Each
+    block's start is followed by its end, and both have the ``margin`` beyond them in ``first_id``.
+    The blocks of the earliest document come first, so that a passage is credited to that one.
+    """
+    blocks = stage(_blocks(anchored, anchor_words(min_words)))
+    edges = blocks.selectExpr(
+        "*", f"stack(2, start, start + shift - {min_words}, end, end + shift) AS (edge, place)"
+    )
+    answered = join_salted(edges, _margins(edges, texts, min_words), "first_key", "place")
+    listed = F.collect_list(F.struct(F.isnull("first_id"), "first_id", "start", "edge", "margin"))
+    return answered.groupBy("key").agg(F.sort_array(listed).alias("edges"))
 
-def common_blocks(anchored: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """The ``key`` of each document that shares ``blocks`` with earlier ones.
 
-    ``anchored`` has ``key``, ``doc_id`` and ``anchors``; ``texts`` has ``key`` and ``text``.
-    A block comes with the words that stand ``before`` and ``after`` it in the earlier document.
-    """
-    blocks = stage(_blocks(anchored, _anchor_words(min_words)))
-    margins = {
-        "before": F.col("start") + F.col("shift") - min_words,
-        "after": F.col("end") + F.col("shift"),
-    }
-    wanted = blocks.withColumn("place", F.explode(F.array(*margins.values())))
-    excerpts = stage(_excerpts(wanted, texts, min_words))
-    for name, place in margins.items():
-        found = join_salted(blocks.withColumn("place", place), excerpts, "first_key", "place")
-        blocks = found.withColumnRenamed("words", name)
-    block = F.struct("start", "end", *margins, "first_id")
-    return blocks.groupBy("key").agg(F.collect_list(block).alias("blocks"))
-
-
-def without_passages(text: Column, blocks: Column, min_words: int) -> Column:
+def without_passages(text: Column, edges: Column, min_words: int) -> Column:
     """Cut out the blocks that have ``min_words`` words once their edges are aligned.
 
     The ``text`` keeps its line breaks, also those of the ``emptied_lines``. ``passages`` count
-    words from 0, the end exclusive, and are made of the ``used_blocks``. Null if nothing is cut.
+    words from 0, the end exclusive, and begin at the ``used_edges``. Null if nothing is cut.
     """
     cut = batched(partial(_cut, min_words=min_words), _CUT)
-    return cut(F.when(blocks.isNotNull(), text.cast("binary")), blocks)
-
+    return cut(F.when(edges.isNotNull(), text.cast("binary")), edges["edge"], edges["margin"])
 
-def _anchor_words(min_words: int) -> int:
-    return min_words // 2 + 1
 
-
-def _blocks(anchored: DataFrame, anchor_words: int) -> DataFrame:
+def _blocks(anchored: DataFrame, length: int) -> DataFrame:
     """Merge touching anchors that have the same ``shift`` to their places in one first holder."""
-    each = F.inline(F.arrays_zip("anchors.hash", "anchors.place")).alias("hash", "place")
-    matches = with_first_holder(anchored.select("key", "doc_id", each)).selectExpr(
+    matches = with_first_holder(anchored.select("key", "doc_id", F.inline("anchors")))
+    diagonals = matches.groupBy(
         "key",
-        "place",
-        "first.key AS first_key",
-        "first.doc_id AS first_id",
-        "first.place - place AS shift",
-    )
-    diagonal, place = ["key", "first_key", "first_id", "shift"], F.col("place")
-    along = Window.partitionBy(diagonal).orderBy(place)
-    return (
-        matches.distinct()
-        .withColumn("is_apart", place - F.lag(place).over(along) > anchor_words)
-        .withColumn("block", F.count_if("is_apart").over(along))
-        .groupBy(*diagonal, "block")
-        .agg(F.min(place).alias("start"), (F.max(place) + anchor_words).alias("end"))
-        .drop("block")
-    )
+        F.col("first.key").alias("first_key"),
+        F.col("first.doc_id").alias("first_id"),
+        (F.col("first.place") - F.col("place")).alias("shift"),
+    ).agg(F.sort_array(F.collect_set("place")).alias("places"))
 
+    def apart_from_neighbour(step: int) -> Column:
+        def is_apart(place: Column, number: Column) -> Column:
+            return F.coalesce(F.abs(place - F.get("places", number + step)) > length, F.lit(True))
 
-def _excerpts(wanted: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
-    """The ``words`` from each wanted ``place`` on, in the text of its ``first_key``."""
-    places = wanted.groupBy("first_key", "place").agg(salts_in_use())
+        return F.filter("places", is_apart)
+
+    spans = F.inline(F.arrays_zip(apart_from_neighbour(-1), apart_from_neighbour(1)))
+    merged = diagonals.select("*", spans.alias("start", "last"))
+    return merged.withColumn("end", F.col("last") + length).drop("places", "last")
+
+
+def _margins(edges: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """The ``margin`` that begins at each edge's ``place`` in the text of its ``first_key``."""
+    places = edges.groupBy("first_key", "place").agg(salts_in_use())
     at = F.collect_list(F.struct("place", "salts")).alias("at")
-    earlier = texts.selectExpr("key AS first_key", "binary(text) AS text")
-    read = batched(partial(_read_words, n_words=n_words), "array<binary>")
+    read = batched(partial(_read_margins, n_words=n_words), "array<binary>")
     found = F.arrays_zip("at.place", "at.salts", read("text", "at.place"))
     return (
         Lookup(places.groupBy("first_key").agg(at), "first_key")
-        .attach(earlier, "inner")
-        .select("first_key", F.inline(found).alias("place", "salts", "words"))
+        .attach(texts.selectExpr("key AS first_key", "binary(text) AS text"), "inner")
+        .select("first_key", F.inline(found).alias("place", "salts", "margin"))
         .distinct()
     )
 
 
-@cache
-def _word_weights(n_words: int) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(b"%d" % n) | 1 for n in range(n_words)], np.uint64)
-
-
-def _winnow(text: bytes, min_words: int) -> tuple[list[int], list[int]]:
-    words, length = text.split(), _anchor_words(min_words)
-    if len(words) < min_words:
-        return [], []
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.correlate(word_hashes, _word_weights(length)).view(np.int64)
-    width = min_words - length + 1
-    n_windows = len(hashes) - width + 1
-    windows = np.ndarray((n_windows, width), np.int64, hashes, strides=hashes.strides * 2)
-    firsts = range(0, n_windows, _WINDOWS_AT_ONCE)
-    least = np.concatenate([windows[n : n + _WINDOWS_AT_ONCE].argmin(axis=1) for n in firsts])
-    is_least = np.zeros(len(hashes), bool)
-    is_least[least + np.arange(n_windows)] = True
-    (places,) = is_least.nonzero()
-
-    # Where a text repeats itself, every word would be an anchor. Two in each width still overlap.
-    chosen, cells, is_kept = hashes[places], places // width, np.ones(len(places), bool)
-    is_new = (chosen[1:] != chosen[:-1]) | (cells[1:] != cells[:-1])
-    is_kept[1:-1] = is_new[1:] | is_new[:-1]
-    return chosen[is_kept].tolist(), places[is_kept].tolist()
-
-
-def _read_words(text: bytes, places: list[int], n_words: int) -> list[bytes]:
+def _read_margins(text: bytes, places: list[int], n_words: int) -> list[bytes]:
     words = text.split()
-    return [b" ".join(words[max(place, 0) : place + n_words]) for place in places]
+    margins = (words[max(place, 0) : place + n_words] for place in places)
+    return [np.fromiter(map(crc32, margin), _CHECKSUM).tobytes() for margin in margins]
 
 
-def _cut(text: bytes | None, blocks: list[dict] | None, min_words: int) -> tuple | None:
+def _cut(
+    text: bytes | None, edges: list[int], margins: list[bytes], min_words: int
+) -> tuple | None:
     if text is None:
         return None
     words = text.split()
     is_cut, used = bytearray(len(words)), []
-    for number, block in enumerate(blocks):
-        start, end, before = block["start"], block["end"], block["before"].split()
-        start -= _n_equal(reversed(words[max(start - min_words, 0) : start]), reversed(before))
-        end += _n_equal(words[end : end + min_words], block["after"].split())
-        if end - start >= min_words:
+    for number in range(0, len(edges), 2):
+        start, end = edges[number : number + 2]
+        before, after = (np.frombuffer(side, _CHECKSUM) for side in margins[number : number + 2])
+        start -= _n_equal(reversed(words[max(start - min_words, 0) : start]), before[::-1])
+        end += _n_equal(words[end : end + min_words], after)
+        if end - start >= min_words and 0 in is_cut[start:end]:
             is_cut[start:end] = b"\1" * (end - start)
             used.append(number)
     if not used:
@@ -175,8 +135,8 @@ def _cut(text: bytes | None, blocks: list[dict] | None, min_words: int) -> tuple
     return b"\n".join(lines).decode(errors="replace"), emptied, _runs(is_cut, min_words), used
 
 
-def _n_equal(ours: Iterable[bytes], theirs: Iterable[bytes]) -> int:
-    return sum(takewhile(bool, map(eq, ours, theirs)))
+def _n_equal(words: Iterable[bytes], checksums: np.ndarray) -> int:
+    return sum(takewhile(bool, map(eq, map(crc32, words), checksums.tolist())))
 
 
 def _runs(flags: bytearray, min_length: int) -> list[tuple[int, int]]:

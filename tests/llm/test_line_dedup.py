@@ -95,12 +95,12 @@ def test_passages_inside_lines_go_to_the_word_from_fifty_words_on(spark, as_if_l
         size = 45 + first
         rows.append((n, f"{head} {prose(('passage', first), size)} {tail}"))
         if n == first or size < 50:
-            expected.append((*rows[-1], [], [], [], None))
+            expected.append((*rows[-1], [], [], [], []))
         else:
-            expected.append((n, f"{head} {tail}", [], [1 + n % 7], [1 + n % 7 + size], first))
+            expected.append((n, f"{head} {tail}", [], [1 + n % 7], [1 + n % 7 + size], [first]))
     cleaned = remove_common_blocks(documents(spark, rows + rows[:60]))
     places = ["common_passages.start", "common_passages.end"]
-    found = cleaned.selectExpr("doc_id", "text", "removed_lines", *places, "array_min(copied_from)")
+    found = cleaned.select("doc_id", "text", "removed_lines", *places, "copied_from")
     assert_same_rows(found, expected + expected[:60])
 
 
