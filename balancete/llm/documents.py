@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ROWS_AT_ONCE = 256
+_FILTER_SLOTS = 2**19
 
 
 def whole_text() -> Column:
@@ -41,6 +42,19 @@ def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") ->
     return rows.join(decisions.hint("shuffle_hash"), "key", how)
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is one of ``keys``, and some others, found without shuffling them.
+
+    The keys are broadcast as a Bloom filter of at most half a million slots. It holds back most
+    other rows up to some ten million keys, and ever fewer beyond.
+    """
+    slot = F.pmod("key", F.lit(_FILTER_SLOTS)).alias("slot")
+    mark = F.expr("shiftleft(1L, int(shiftrightunsigned(key, 58)))")
+    slots = F.broadcast(keys.groupBy(slot).agg(F.bit_or(mark).alias("marks")))
+    marked = rows.select("*", slot).join(slots, "slot").where(F.col("marks").bitwiseAND(mark) != 0)
+    return marked.select(rows.columns)
+
+
 def batched(function: Callable, result_type: str) -> Callable[..., Column]:
     """Lift a function of one row's values to columns, which travel as Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

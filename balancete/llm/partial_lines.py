@@ -21,10 +21,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import batched
+from balancete.llm.documents import batched, join_decisions, possibly_among
 from balancete.llm.holders import join_salted, salts_in_use, with_first_holder
 from balancete.llm.winnowing import anchor_words
-from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
 # Fewer words than this, just past a line break, may well agree by chance.
@@ -89,14 +88,12 @@ def _margins(edges: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
     """The ``margin`` that begins at each edge's ``place`` in the text of its ``first_key``."""
     places = edges.groupBy("first_key", "place").agg(salts_in_use())
     at = F.collect_list(F.struct("place", "salts")).alias("at")
+    wanted = stage(places.groupBy(F.col("first_key").alias("key")).agg(at))
+    earlier = join_decisions(possibly_among(texts.select("key", "text"), wanted), wanted)
     read = batched(partial(_read_margins, n_words=n_words), "array<binary>")
-    found = F.arrays_zip("at.place", "at.salts", read("text", "at.place"))
-    return (
-        Lookup(places.groupBy("first_key").agg(at), "first_key")
-        .attach(texts.selectExpr("key AS first_key", "binary(text) AS text"), "inner")
-        .select("first_key", F.inline(found).alias("place", "salts", "margin"))
-        .distinct()
-    )
+    found = F.arrays_zip("at.place", "at.salts", read(F.col("text").cast("binary"), "at.place"))
+    margins = earlier.select("key", F.inline(found))
+    return margins.toDF("first_key", "place", "salts", "margin").distinct()
 
 
 def _read_margins(text: bytes, places: list[int], n_words: int) -> list[bytes]:
