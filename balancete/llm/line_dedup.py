@@ -30,6 +30,7 @@ from balancete.scratch import stage
 
 MIN_BLOCK_WORDS = 20
 MIN_PASSAGE_WORDS = 50
+MIN_WORDS_LEFT = 10
 
 _OUTLINE = (
     "struct<numbers: array<int>, hashes: array<bigint>, sizes: array<int>, rare: array<bigint>>"
@@ -59,10 +60,12 @@ def keep_novel_lines(
     docs: DataFrame,
     min_block_words: int = MIN_BLOCK_WORDS,
     min_passage_words: int = MIN_PASSAGE_WORDS,
+    min_words_left: int = MIN_WORDS_LEFT,
 ) -> DataFrame:
-    """The rows with their remaining ``text``, but for those that have lost all their words."""
+    """The rows with their remaining ``text``, but for those cut to under ``min_words_left``."""
     cleaned = _cleaned(docs, min_block_words, min_passage_words)
-    kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD))
+    is_whole = (F.size("removed_lines") == 0) & (F.size("common_passages") == 0)
+    kept = cleaned.where(is_whole | (F.regexp_count("text", F.lit(WORD)) >= min_words_left))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 

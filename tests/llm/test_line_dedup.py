@@ -114,7 +114,7 @@ def test_rewrapped_and_monotonous_passages_go_but_a_neighbouring_line_stays_whol
         (5, f"sing {'la ' * 30_000}along"),
     ]
     left = [(2, "Quote:\nThe second ending"), (3, "one two three"), (5, "sing along")]
-    cleaned = keep_novel_lines(documents(spark, rows)).select("doc_id", "text")
+    cleaned = remove_common_blocks(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(cleaned, [rows[0], rows[3], *left])
 
 

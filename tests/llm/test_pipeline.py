@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_cases_and_passes_all_columns_on(spark, tmp_p
         (5, f"{body} more"),
         (6, f"{prose(6, 30)} {item}"),
         (7, "spam " * 50),
+        (8, f"{body.replace('a', 'A')} more"),
     ]
     docs = with_clashing_columns(documents(spark, rows + odd_documents()))
     ids, columns = [[row[0] for row in rows + odd_documents()]], docs.dtypes
@@ -49,7 +50,7 @@ def test_each_stage_removes_its_own_cases_and_passes_all_columns_on(spark, tmp_p
             assert [row.text for row in kept if row.doc_id == 2] == [prose(2, 30)]
 
     removed = [set(before) - set(after) for before, after in zip(ids, ids[1:5])]
-    assert removed == [{7, 9001, 9002, 9003, 9006, 9007, -(2**63), 2**63 - 1}, {3}, {5}, {6}]
+    assert removed == [{7, 9001, 9002, 9003, 9006, 9007, -(2**63), 2**63 - 1}, {3, 5}, {8}, {6}]
     assert (ids[2].count(9004), ids[3].count(9004)) == (2, 1)
     assert ids[5].count(9004) == 3 and set(ids[5]) <= set(ids[4])
 
