@@ -80,9 +80,9 @@ def _cleaned(docs: DataFrame, min_block_words: int, min_passage_words: int) -> D
     )
     outlines = stage(outlined.select("key", "doc_id", "outline.*", "anchors"))
     decided = join_decisions(rows, _removals(outlines, min_block_words), "left")
-    edges = partial_lines.block_edges(outlines, rows, min_passage_words)
-    cut = partial_lines.without_passages(F.col("text"), F.col("edges"), min_passage_words)
-    return _shortened(with_computed(join_decisions(decided, edges, "left"), cut=cut))
+    spans = partial_lines.common_spans(outlines, rows, min_passage_words)
+    cut = partial_lines.without_passages(F.col("text"), F.col("spans"), min_passage_words)
+    return _shortened(with_computed(join_decisions(decided, spans, "left"), cut=cut))
 
 
 def _shortened(decided: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def _shortened(decided: DataFrame) -> DataFrame:
     def united(*lists: Column | str) -> Column:
         return F.sort_array(F.array_union(*(F.coalesce(items, F.array()) for items in lists)))
 
-    sources = F.transform("cut.used_edges", lambda number: F.col("edges")[number]["first_id"])
+    sources = F.transform("cut.used_spans", lambda number: F.col("spans")[number]["first_id"])
     text, lines, removed = F.coalesce("cut.text", "text"), F.col("lines"), F.col("removed")
     numbered = with_computed(decided, removed=united("removed_lines", "cut.emptied_lines"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -1,66 +1,62 @@
 """Common blocks that begin or end inside a line, where line hashes cannot see them.
 
 Like a rare line, an anchor of ``winnowing`` pairs a document with its first holder. Anchors that
-follow each other in both documents form a block, and the block's two edges are aligned word by
-word. Only checksums of the words beyond those edges leave the earlier document.
+follow each other in both documents form a block. That holder may have just a part of a passage, so
+each window, a run of as many words as the shortest passage, that crosses a block's edge is hashed
+in both documents and finds a first holder of its own.
 
-Nothing is cut that no earlier document has. A passage is aligned with the first holders of its
-anchors only, so where those have just a part of it, the rest may stay.
+No repeated window is missed: it holds a shared anchor, and so lies in a block or crosses its edge.
+In the earliest document that has it, no block with a still earlier one can contain it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import partial
-from itertools import takewhile
-from operator import eq
-from zlib import crc32
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.documents import batched, join_decisions, possibly_among
-from balancete.llm.holders import join_salted, salts_in_use, with_first_holder
-from balancete.llm.winnowing import anchor_words
+from balancete.llm.holders import with_first_holder
+from balancete.llm.winnowing import anchor_words, edge_windows
 from balancete.scratch import stage
 
 # Fewer words than this, just past a line break, may well agree by chance.
 _LEAST_CUT = 5
 
 _SPACED_WORD = re.compile(rb"\S+\s*")
-_CHECKSUM = np.dtype("<u4")
 _CUT = """struct<
     text: string, emptied_lines: array<int>, passages: array<struct<start: int, end: int>>,
-    used_edges: array<int>
+    used_spans: array<int>
 >"""
 
 
-def block_edges(anchored: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """The ``key`` of each document that shares blocks with earlier ones, and their ``edges``.
+def common_spans(anchored: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``key`` of each document that shares passages with earlier ones, and their ``spans``.
 
-    ``anchored`` has ``key``, ``doc_id`` and ``anchors``; ``texts`` has ``key`` and ``text``. Each
-    block's start is followed by its end, and both have the ``margin`` beyond them in ``first_id``.
-    The blocks of the earliest document come first, so that a passage is credited to that one.
+    Both inputs have ``key`` and ``doc_id``; ``anchored`` has ``anchors`` and ``texts`` ``text``.
+    The words from a span's ``start`` to its ``end``, at least ``min_words``, are in ``first_id``.
+    The spans of the earliest document come first, so that a passage is credited to that one.
     """
     blocks = stage(_blocks(anchored, anchor_words(min_words)))
-    edges = blocks.selectExpr(
-        "*", f"stack(2, start, start + shift - {min_words}, end, end + shift) AS (edge, place)"
+    long_blocks = blocks.where(F.col("end") - F.col("start") >= min_words)
+    windows = with_first_holder(_windows(blocks, texts, min_words))
+    spans = long_blocks.select("key", "first_id", "start", "end").union(
+        windows.select("key", "first.doc_id", "start", "end")
     )
-    answered = join_salted(edges, _margins(edges, texts, min_words), "first_key", "place")
-    listed = F.collect_list(F.struct(F.isnull("first_id"), "first_id", "start", "edge", "margin"))
-    return answered.groupBy("key").agg(F.sort_array(listed).alias("edges"))
+    listed = F.collect_set(F.struct(F.isnull("first_id"), "first_id", "start", "end"))
+    return stage(spans.groupBy("key").agg(F.sort_array(listed).alias("spans")))
 
 
-def without_passages(text: Column, edges: Column, min_words: int) -> Column:
-    """Cut out the blocks that have ``min_words`` words once their edges are aligned.
+def without_passages(text: Column, spans: Column, min_words: int) -> Column:
+    """Cut out the words of all spans, which may overlap.
 
     The ``text`` keeps its line breaks, also those of the ``emptied_lines``. ``passages`` count
-    words from 0, the end exclusive, and begin at the ``used_edges``. Null if nothing is cut.
+    words from 0, the end exclusive, and consist of the ``used_spans``. Null if nothing is cut.
     """
     cut = batched(partial(_cut, min_words=min_words), _CUT)
-    return cut(F.when(edges.isNotNull(), text.cast("binary")), edges["edge"], edges["margin"])
+    return cut(F.when(spans.isNotNull(), text.cast("binary")), spans["start"], spans["end"])
 
 
 def _blocks(anchored: DataFrame, length: int) -> DataFrame:
@@ -84,41 +80,26 @@ def _blocks(anchored: DataFrame, length: int) -> DataFrame:
     return merged.withColumn("end", F.col("last") + length).drop("places", "last")
 
 
-def _margins(edges: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
-    """The ``margin`` that begins at each edge's ``place`` in the text of its ``first_key``."""
-    places = edges.groupBy("first_key", "place").agg(salts_in_use())
-    at = F.collect_list(F.struct("place", "salts")).alias("at")
-    wanted = stage(places.groupBy(F.col("first_key").alias("key")).agg(at))
-    earlier = join_decisions(possibly_among(texts.select("key", "text"), wanted), wanted)
-    read = batched(partial(_read_margins, n_words=n_words), "array<binary>")
-    found = F.arrays_zip("at.place", "at.salts", read(F.col("text").cast("binary"), "at.place"))
-    margins = earlier.select("key", F.inline(found))
-    return margins.toDF("first_key", "place", "salts", "margin").distinct()
-
-
-def _read_margins(text: bytes, places: list[int], n_words: int) -> list[bytes]:
-    words = text.split()
-    margins = (words[max(place, 0) : place + n_words] for place in places)
-    return [np.fromiter(map(crc32, margin), _CHECKSUM).tobytes() for margin in margins]
+def _windows(blocks: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """The windows across the edges of each block, in the later document and in the earlier one."""
+    sides = blocks.selectExpr(
+        "stack(2, key, start, end, first_key, start + shift, end + shift) AS (key, start, end)"
+    )
+    edges = F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
+    wanted = stage(sides.groupBy("key").agg(*edges))
+    holders = join_decisions(possibly_among(texts.select("key", "doc_id", "text"), wanted), wanted)
+    windows = edge_windows(F.col("text"), F.col("starts"), F.col("ends"), n_words)
+    return stage(holders.select("key", "doc_id", F.inline(windows)))
 
 
-def _cut(
-    text: bytes | None, edges: list[int], margins: list[bytes], min_words: int
-) -> tuple | None:
+def _cut(text: bytes | None, starts: list[int], ends: list[int], min_words: int) -> tuple | None:
     if text is None:
         return None
-    words = text.split()
-    is_cut, used = bytearray(len(words)), []
-    for number in range(0, len(edges), 2):
-        start, end = edges[number : number + 2]
-        before, after = (np.frombuffer(side, _CHECKSUM) for side in margins[number : number + 2])
-        start -= _n_equal(reversed(words[max(start - min_words, 0) : start]), before[::-1])
-        end += _n_equal(words[end : end + min_words], after)
-        if end - start >= min_words and 0 in is_cut[start:end]:
+    is_cut, used = bytearray(len(text.split())), []
+    for number, (start, end) in enumerate(zip(starts, ends)):
+        if 0 in is_cut[start:end]:
             is_cut[start:end] = b"\1" * (end - start)
             used.append(number)
-    if not used:
-        return None
 
     lines, emptied, first = text.split(b"\n"), [], 0
     for number, line in enumerate(lines):
@@ -132,10 +113,6 @@ def _cut(
     return b"\n".join(lines).decode(errors="replace"), emptied, _runs(is_cut, min_words), used
 
 
-def _n_equal(words: Iterable[bytes], checksums: np.ndarray) -> int:
-    return sum(takewhile(bool, map(eq, map(crc32, words), checksums.tolist())))
-
-
 def _runs(flags: bytearray, min_length: int) -> list[tuple[int, int]]:
     return [run.span() for run in re.finditer(b"\1{%d,}" % min_length, flags)]
 

@@ -7,6 +7,8 @@ pasted and however it is wrapped, and each anchor of a text overlaps the next.
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,12 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from balancete.llm.documents import runs_of_bytes
+from balancete.llm.documents import batched, runs_of_bytes
 from balancete.llm.ngrams import scramble
 
 _BYTES_AT_ONCE = 2**17
 _WINDOWS_AT_ONCE = 2**11
 _ANCHORS = pa.list_(pa.struct({"hash": pa.int64(), "place": pa.int32()}))
+_WINDOWS = "array<struct<hash: bigint, start: int, end: int>>"
 _FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
@@ -38,14 +41,24 @@ def anchors(text: Column, passage_words: int) -> Column:
     return F.arrow_udf(winnow, "array<struct<hash: bigint, place: int>>")(text.cast("binary"))
 
 
+def edge_windows(text: Column, starts: Column, ends: Column, passage_words: int) -> Column:
+    """The ``hash``, ``start`` and ``end`` of the windows that reach out of a text's blocks.
+
+    A window has ``passage_words`` words, and counts if its anchor lies inside the edge it crosses.
+    Where the text repeats such an anchor, any of its places may be the one that another text
+    shares, so all its windows count. Equal windows that touch are given as one.
+    """
+    find = batched(partial(_edge_windows, passage_words=passage_words), _WINDOWS)
+    return find(text.cast("binary"), starts, ends)
+
+
 def _winnow(texts: list[bytes], passage_words: int) -> pa.Array:
     words, starts = _hash_words(b" ".join([b"", *texts, b" " * 16]))
     if len(words) < passage_words:
         return pa.array([[]] * len(texts), _ANCHORS)
     first_words = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
     length = anchor_words(passage_words)
-    weights = scramble(np.arange(1, length + 1, dtype=np.uint64)) | 1
-    hashes = np.correlate(words, weights).view(np.int64)
+    hashes = np.correlate(words, _weights(length)).view(np.int64)
 
     width = passage_words - length + 1
     windows = sliding_window_view(hashes, width)
@@ -66,6 +79,45 @@ def _winnow(texts: list[bytes], passage_words: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(chosen, first_words).astype(np.int32), found)
 
 
+def _edge_windows(
+    text: bytes, starts: list[int], ends: list[int], passage_words: int
+) -> list[tuple[int, int, int]]:
+    words, _ = _hash_words(b" " + text + b" " * 16)
+    length = anchor_words(passage_words)
+    runs, reach = np.correlate(words, _weights(length)).view(np.int64), passage_words - length
+    least = sliding_window_view(runs, len(runs) - reach).min(axis=0)
+
+    is_inside, is_crossing = np.zeros(len(runs), bool), np.zeros(len(least), bool)
+    for start in starts:
+        is_inside[start : start + reach] = is_crossing[max(start - reach, 0) : start] = True
+    for end in ends:
+        last_runs = slice(max(end - passage_words + 1, 0), end - length + 1)
+        is_inside[last_runs] = is_crossing[last_runs] = True
+    ordered = np.sort(runs)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    places = np.flatnonzero(is_crossing | _is_among(least, repeated))
+    places = places[_is_among(least[places], np.sort(runs[is_inside]))]
+
+    # A window's first and last run together cover it.
+    hashes = scramble(runs[places].view(np.uint64)).view(np.int64) + runs[places + reach]
+    order = np.argsort(hashes, kind="stable")
+    hashes, places = hashes[order], places[order]
+    is_apart = np.ones(len(places) + 1, bool)
+    is_apart[1:-1] = (hashes[1:] != hashes[:-1]) | (places[1:] - places[:-1] > passage_words)
+    firsts, lasts = is_apart[:-1], is_apart[1:]
+    columns = hashes[firsts], places[firsts], places[lasts] + passage_words
+    return list(zip(*(column.tolist() for column in columns)))
+
+
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.searchsorted(values) < ordered.searchsorted(values, "right")
+
+
+@cache
+def _weights(length: int) -> np.ndarray:
+    return scramble(np.arange(1, length + 1, dtype=np.uint64)) | 1
+
+
 def _hash_words(padded: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Each word's hash and offset, in a text with a space before it and sixteen after it."""
     codes = np.frombuffer(padded, np.uint8)

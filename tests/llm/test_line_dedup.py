@@ -55,6 +55,20 @@ def without_seen_blocks(rows: list[tuple], min_words: int, in_passages: dict) ->
     return results
 
 
+def words_cut(cleaned) -> dict[int, set[int]]:
+    return {
+        doc_id: {place for passage in passages for place in range(*passage)}
+        for doc_id, passages in cleaned.select("doc_id", "common_passages").collect()
+    }
+
+
+def assert_cuts_every_seen_passage(spark, rows: list[tuple]):
+    cleaned, common = remove_common_blocks(documents(spark, rows)), words_in_seen_passages(rows)
+    assert words_cut(cleaned) == common
+    expected = without_seen_blocks(rows, 20, common)
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
+
+
 def test_agrees_with_trying_all_blocks_also_when_they_are_moved_or_repeated(spark, as_if_large):
     chance = random.Random(5)
     pool = ["", " "] + [prose(n, 1 + n % 11) for n in range(25)]
@@ -67,17 +81,31 @@ def test_agrees_with_trying_all_blocks_also_when_they_are_moved_or_repeated(spar
 def test_agrees_with_trying_all_blocks_on_the_sample(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     cleaned = queries.common_line_removal(spark, sample)
-    cut = {
-        doc_id: {place for passage in passages for place in range(*passage)}
-        for doc_id, passages in cleaned.select("doc_id", "common_passages").collect()
-    }
+    cut = words_cut(cleaned)
     expected = without_seen_blocks(rows, 20, cut)
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
-
-    common = words_in_seen_passages(rows)
-    assert all(cut[doc_id] <= common[doc_id] for doc_id in common)
-    assert all(cut[doc_id] for doc_id in common if common[doc_id])
-    assert sum(map(len, cut.values())) >= 0.998 * sum(map(len, common.values()))
+    assert cut == words_in_seen_passages(rows)
+
+
+def test_a_passage_goes_although_a_still_earlier_document_has_a_part_of_it(spark, as_if_large):
+    texts = []
+    for n in range(120):
+        words = prose(("passage", n), (50, 51, 55, 70, 100)[n % 5]).split()
+        # The earlier copies are made up for the test, cut short or with one word changed.
+        part = " ".join([words[:45], words[-45:], [*words[:30], "other", *words[31:]]][n % 3])
+        copies = [" ".join([prose((n, c), 3 + c), *words, prose((c, n, 1), 6)]) for c in range(3)]
+        texts += [f"{prose(n, 30)} {part} {prose(-n, 30)} {copies.pop() * (n % 4 == 0)}", *copies]
+    assert_cuts_every_seen_passage(spark, list(enumerate(texts)))
+
+
+def test_passages_of_a_few_repeated_words_go_exactly(spark):
+    chance = random.Random(7)
+    refrains = ["la ", "la di ", "da la la ", "di da ", "do "]
+    texts = (
+        "".join(chance.choice(refrains) * chance.randint(1, 45) for _ in range(1 + n % 6))
+        for n in range(400)
+    )
+    assert_cuts_every_seen_passage(spark, [(n, f"{n} {text}end") for n, text in enumerate(texts)])
 
 
 def test_a_passage_in_every_document_stays_in_the_first_and_short_lines_stay_in_all(spark):
