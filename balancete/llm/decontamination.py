@@ -4,6 +4,10 @@ Two strings within k edits share at least ``length + 1 - q * (k + 1)`` character
 k + 1 neighbouring diagonals of their alignment matrix. So shared q-grams are counted in overlapping
 bands of diagonals, and only bands that reach the bound are aligned (Rasmussen, Stoye and Myers,
 "Efficient q-gram filters for finding all ε-matches over a given length", 2006). No match is lost.
+
+A passage may begin at any character of an item. Neighbouring passages are indexed together as one
+section, in which their q-grams are counted. Where the core that they all share is within the edit
+budget too, each of them is aligned.
 """
 
 from __future__ import annotations
@@ -18,11 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.documents import batched, row_key, runs_of_bytes, whole_row, whole_text
+from balancete.llm.ngrams import scramble
 from balancete.operators.lookup import Lookup
 from balancete.scratch import stage
 
@@ -30,7 +36,7 @@ _SPACE = ord(" ")
 _CHARS_AT_ONCE = 2**17
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
-_MATCHES = "doc_id bigint, key bigint, passage_id bigint, edits int, end bigint"
+_MATCHES = "doc_id bigint, key bigint, section_id bigint, passage_id bigint, edits int, end bigint"
 
 
 @dataclass(frozen=True)
@@ -38,10 +44,11 @@ class Matching:
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of other characters than letters
-    and digits. Items are cut into passages of ``passage_chars`` that overlap by half; a shorter
-    item is one passage, and one below ``min_chars`` is ignored as too likely to occur by chance. A
+    and digits. Any ``passage_chars`` characters in a row of an item are a passage; a shorter item
+    is one passage, and one below ``min_chars`` is ignored as too likely to occur by chance. A
     passage has leaked if a document has it with at most ``edit_percent`` edits per 100 characters.
-    At most ``passages_per_index`` are broadcast at once; more take further scans of the documents.
+    At most ``passages_per_index`` sections, each a passage with those that begin in its first half,
+    are broadcast at once; more take further scans of the documents.
     """
 
     passage_chars: int = 100
@@ -66,6 +73,19 @@ class Matching:
         """A band starts every so many diagonals and is twice as wide."""
         return int(self.edit_budget(self.passage_chars)) + 1
 
+    @property
+    def passages_per_section(self) -> int:
+        return (self.passage_chars + 1) // 2
+
+    @property
+    def section_chars(self) -> int:
+        return self.passage_chars + self.passages_per_section - 1
+
+    @property
+    def core_chars(self) -> int:
+        """So many characters at the end of a section's first passage are in all its passages."""
+        return self.passage_chars - self.passages_per_section + 1
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per ``doc_id`` and leaked ``item_id``.
@@ -74,9 +94,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``end`` is where the last one ends in the text, in code points. Null and empty texts match
     nothing, and rows that share an id, null included, are reported together.
     """
-    passages = _passages(benchmark, matching)
-    items = Lookup(passages.select("passage_id", "item_id"), "passage_id")
-    leaks = items.attach(_matches(docs, passages, matching), "inner")
+    sections = _sections(benchmark, matching)
+    items = Lookup(sections.select("section_id", "item_id"), "section_id")
+    leaks = items.attach(_matches(docs, sections, matching), "inner")
     return leaks.groupBy("doc_id", "item_id").agg(
         F.count_distinct("passage_id").alias("n_passages"),
         F.min("edits").alias("min_edits"),
@@ -88,15 +108,15 @@ def keep_uncontaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, unchanged, whose own text holds no leaked passage."""
-    leaked = _matches(docs, _passages(benchmark, matching), matching).select("key").distinct()
+    leaked = _matches(docs, _sections(benchmark, matching), matching).select("key").distinct()
     rows = docs.select(whole_row(), row_key("doc_id", "text").alias("key"))
     return Lookup(leaked, "key").attach(rows, "left_anti").select("row.*")
 
 
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _sections(benchmark: DataFrame, matching: Matching) -> DataFrame:
     cut = batched(partial(_cut_item, folding=_folding(), matching=matching), "array<string>")
-    passages = benchmark.select("item_id", F.explode(cut(whole_text())).alias("passage"))
-    return stage(passages.distinct().withColumn("passage_id", F.xxhash64("passage")))
+    sections = benchmark.select("item_id", F.explode(cut(whole_text())).alias("section"))
+    return stage(sections.distinct().withColumn("section_id", F.xxhash64("section")))
 
 
 def _cut_item(text: str, folding: np.ndarray, matching: Matching) -> list[str]:
@@ -104,15 +124,15 @@ def _cut_item(text: str, folding: np.ndarray, matching: Matching) -> list[str]:
     if len(plain) < matching.min_chars:
         return []
     last = max(len(plain) - matching.passage_chars, 0)
-    starts = [*range(0, last, matching.passage_chars // 2), last]
-    return [plain[start : start + matching.passage_chars] for start in starts]
+    starts = range(0, last + 1, matching.passages_per_section)
+    return [plain[start : start + matching.section_chars] for start in starts]
 
 
-def _matches(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+def _matches(docs: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
     spark, key = docs.sparkSession, row_key("doc_id", "text").alias("key")
     texts = docs.select(F.col("doc_id").cast("long"), key, whole_text().alias("text"))
     found = [spark.createDataFrame([], _MATCHES).limit(0)]
-    for block in _blocks(passages.select("passage_id", "passage").distinct(), matching):
+    for block in _blocks(sections.select("section_id", "section").distinct(), matching):
         index = spark.sparkContext.broadcast(tuple(_Index.of(block, _folding(), matching)))
         scan = partial(_scan, index=index, matching=matching)
         found.append(stage(texts.mapInArrow(scan, _MATCHES)))
@@ -120,44 +140,49 @@ def _matches(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFr
     return reduce(DataFrame.union, found)
 
 
-def _blocks(passages: DataFrame, matching: Matching) -> Iterator[pa.Table]:
-    """All passages, in blocks that were counted to be small enough before they are fetched."""
-    n_blocks = math.ceil(passages.count() / matching.passages_per_index)
+def _blocks(sections: DataFrame, matching: Matching) -> Iterator[pa.Table]:
+    """All sections, in blocks that were counted to be small enough before they are fetched."""
+    n_blocks = math.ceil(sections.count() / matching.passages_per_index)
     while n_blocks > 1:
-        sizes = passages.groupBy(F.pmod("passage_id", F.lit(n_blocks))).count()
+        sizes = sections.groupBy(F.pmod("section_id", F.lit(n_blocks))).count()
         if sizes.where(F.col("count") > matching.passages_per_index).isEmpty():
             break
         n_blocks += 1
     for number in range(n_blocks):
-        if block := passages.where(F.pmod("passage_id", F.lit(n_blocks)) == number).toArrow():
+        if block := sections.where(F.pmod("section_id", F.lit(n_blocks)) == number).toArrow():
             yield block
 
 
 class _Index(NamedTuple):
-    """Passages as rows of code points, and the places of their q-grams by hash slot."""
+    """Sections as rows of code points, and the places of their q-grams by hash slot.
+
+    A section has ``n_passages``, each with as many characters as its entry in ``lengths``.
+    """
 
     folding: np.ndarray
     ids: np.ndarray
     lengths: np.ndarray
+    n_passages: np.ndarray
     characters: np.ndarray
     slot_starts: np.ndarray
     is_used: np.ndarray
-    gram_passages: np.ndarray
+    gram_sections: np.ndarray
     gram_offsets: np.ndarray
 
     @classmethod
-    def of(cls, passages: pa.Table, folding: np.ndarray, matching: Matching) -> _Index:
-        width, texts = matching.passage_chars, passages["passage"].to_pylist()
+    def of(cls, sections: pa.Table, folding: np.ndarray, matching: Matching) -> _Index:
+        width, texts = matching.section_chars, sections["section"].to_pylist()
         lengths = np.array([len(text) for text in texts])
-        characters = _code_points("".join(text.ljust(width) for text in texts))
+        characters = _code_points("".join(text.ljust(width, "\0") for text in texts))
         owners, offsets = np.nonzero(np.arange(width) + matching.q <= lengths[:, None])
         n_slots = min(2**22, 2 ** (16 * len(owners)).bit_length())
         slots = _slots(characters, matching.q, n_slots)[owners * width + offsets]
         sizes, by_slot = np.bincount(slots, minlength=n_slots), np.argsort(slots)
         return cls(
             folding,
-            passages["passage_id"].to_numpy(),
-            lengths,
+            sections["section_id"].to_numpy(),
+            np.minimum(lengths, matching.passage_chars),
+            np.maximum(lengths - matching.passage_chars, 0) + 1,
             characters.reshape(-1, width),
             np.r_[0, np.cumsum(sizes)].astype(np.int32),
             sizes > 0,
@@ -165,30 +190,34 @@ class _Index(NamedTuple):
             offsets[by_slot].astype(np.int32),
         )
 
+    def excerpts(self, sections: np.ndarray, offsets: np.ndarray, n_chars: int) -> np.ndarray:
+        return sliding_window_view(self.characters, n_chars, axis=1)[sections, offsets]
+
 
 def _scan(
     batches: Iterator[pa.RecordBatch], index: Broadcast, matching: Matching
 ) -> Iterator[pa.RecordBatch]:
     """Search runs of documents as one string, with gaps between them that no match can span."""
-    passages, gap = _Index(*index.value), 2 * matching.half_band
+    sections, gap = _Index(*index.value), 2 * matching.half_band
+    names = ["doc_id", "key", "section_id", "passage_id", "edits", "end"]
     for batch in batches:
         for run in runs_of_bytes(batch["text"], _CHARS_AT_ONCE):
             texts = batch["text"][run].to_pylist()
             starts = np.cumsum([0, *(len(text) + gap for text in texts)])
             ends = starts[1:]
             raw = _code_points("".join(text + " " * gap for text in texts))
-            stream, places = _normalise(raw, passages.folding, ends[:, None] - 1 - np.arange(gap))
-            for found, edits, match_ends in _search(stream, passages, matching):
-                middles = places[match_ends - passages.lengths[found] // 2]
+            stream, places = _normalise(raw, sections.folding, ends[:, None] - 1 - np.arange(gap))
+            for found, passage_ids, edits, match_ends in _search(stream, sections, matching):
+                middles = places[match_ends - sections.lengths[found] // 2]
                 rows = np.searchsorted(ends, middles, side="right")
                 end = np.minimum(places[match_ends - 1] + 1, ends[rows] - gap) - starts[rows]
                 owners = batch[run].select(["doc_id", "key"]).take(rows)
-                columns = [*owners.columns, passages.ids[found], edits.astype(np.int32), end]
-                yield pa.record_batch(columns, ["doc_id", "key", "passage_id", "edits", "end"])
+                columns = [*owners.columns, sections.ids[found], passage_ids, edits, end]
+                yield pa.record_batch(columns, names)
 
 
 def _search(stream: np.ndarray, index: _Index, matching: Matching) -> Iterator[tuple]:
-    """The passages found, their edit distances and their ends; a match may come more than once."""
+    """The section, id, edit distance and end of each passage found; it may come more than once."""
     overlap = matching.passage_chars + matching.half_band
     pieces = [(0, len(stream))]
     while pieces:
@@ -204,53 +233,87 @@ def _search(stream: np.ndarray, index: _Index, matching: Matching) -> Iterator[t
             middle = (start + end - overlap) // 2
             pieces += [(start, middle + overlap), (middle, end)]
             continue
-        passages, diagonals = _promising_bands(places, firsts, n_hits, index, matching)
-        for first in range(0, len(passages), _BANDS_AT_ONCE):
-            bands = slice(first, first + _BANDS_AT_ONCE)
-            yield _align_bands(stream, passages[bands], start + diagonals[bands], index, matching)
+        sections, diagonals = _promising_bands(places, firsts, n_hits, index, matching)
+        for bands in _portions(len(sections)):
+            close = _with_core(stream, sections[bands], start + diagonals[bands], index, matching)
+            yield from _align_passages(stream, *close, index, matching)
+
+
+def _portions(n_bands: int) -> Iterator[slice]:
+    return (slice(first, first + _BANDS_AT_ONCE) for first in range(0, n_bands, _BANDS_AT_ONCE))
 
 
 def _promising_bands(
     places: np.ndarray, firsts: np.ndarray, n_hits: np.ndarray, index: _Index, matching: Matching
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and first diagonal of each band with as many hits as a match must have."""
+    """The section and first diagonal of each band with as many hits as a match must have."""
     grams = np.repeat(firsts - np.cumsum(n_hits) + n_hits, n_hits) + np.arange(n_hits.sum())
-    diagonals = np.repeat(places + matching.passage_chars, n_hits) - index.gram_offsets[grams]
-    per_passage = np.int64(diagonals.max(initial=0) // matching.half_band + 2)
-    halves = index.gram_passages[grams] * per_passage + diagonals // matching.half_band
+    diagonals = np.repeat(places + matching.section_chars, n_hits) - index.gram_offsets[grams]
+    per_section = np.int64(diagonals.max(initial=0) // matching.half_band + 2)
+    halves = index.gram_sections[grams] * per_section + diagonals // matching.half_band
     halves, counts = np.unique(halves, return_counts=True)
-    needed = matching.min_shared(index.lengths)[halves // per_passage]
+    needed = matching.min_shared(index.lengths)[halves // per_section]
     # A half with enough hits of its own also qualifies the band that ends with it.
     ending = halves[counts >= needed] - 1
     counts[:-1] += np.where(np.diff(halves) == 1, counts[1:], 0)
     first_halves = np.union1d(ending, halves[counts >= needed])
-    passages, second_halves = np.divmod(first_halves + 1, per_passage)
-    return passages, (second_halves - 1) * matching.half_band - matching.passage_chars
+    sections, second_halves = np.divmod(first_halves + 1, per_section)
+    return sections, (second_halves - 1) * matching.half_band - matching.section_chars
+
+
+def _with_core(
+    stream: np.ndarray, sections: np.ndarray, bands: np.ndarray, index: _Index, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the bands that hold their section's core; it needs no more edits than any passage."""
+    lengths = index.lengths[sections]
+    offsets = np.maximum(lengths - matching.core_chars, 0)
+    cores = index.excerpts(sections, offsets, matching.core_chars)
+    edits, _ = _align_bands(stream, cores, lengths - offsets, bands + offsets, matching)
+    is_close = edits <= matching.edit_budget(lengths)
+    return sections[is_close], bands[is_close]
+
+
+def _align_passages(
+    stream: np.ndarray, sections: np.ndarray, bands: np.ndarray, index: _Index, matching: Matching
+) -> Iterator[tuple]:
+    """Align every passage of each band's section, and give those that are within budget."""
+    is_passage = np.arange(matching.passages_per_section) < index.n_passages[sections, None]
+    candidates = np.argwhere(is_passage)
+    weights = scramble(np.arange(1, matching.passage_chars + 1, dtype=np.uint64))
+    for portion in _portions(len(candidates)):
+        owners, offsets = candidates[portion].T
+        found, lengths = sections[owners], index.lengths[sections[owners]]
+        passages = index.excerpts(found, offsets, matching.passage_chars)
+        edits, ends = _align_bands(stream, passages, lengths, bands[owners] + offsets, matching)
+        matched = edits <= matching.edit_budget(lengths)
+        ids = (passages[matched] @ weights).view(np.int64)
+        yield found[matched], ids, edits[matched], ends[matched]
 
 
 def _align_bands(
     stream: np.ndarray,
-    passages: np.ndarray,
+    patterns: np.ndarray,
+    lengths: np.ndarray,
     diagonals: np.ndarray,
-    index: _Index,
     matching: Matching,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find the least edit distance within each band, and keep the bands that are within budget."""
-    width, lengths = 2 * matching.half_band, index.lengths[passages]
-    columns = diagonals + np.arange(matching.passage_chars + width)[:, None]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least edit distance of each pattern within its band, and where that alignment ends."""
+    width, n_rows = 2 * matching.half_band, patterns.shape[1]
+    columns = diagonals + np.arange(n_rows + width)[:, None]
     text = np.where(columns >= 0, stream.take(columns, mode="clip"), 0)
-    across = np.arange(width, dtype=np.int32)[:, None]
-    costs = np.zeros((width, len(passages)), np.int32)
-    last_row = costs.copy()
-    for row, characters in enumerate(index.characters[passages].T):
+    costs = np.zeros((width, len(patterns)), np.min_scalar_type(n_rows + width))
+    last_row, last_rows = costs.copy(), set(lengths.tolist())
+    # Any run of insertions is a sum of these.
+    steps = [2**power for power in range((width - 1).bit_length())]
+    for row, characters in enumerate(np.ascontiguousarray(patterns.T)):
         deleted = costs[1:] + 1
         costs += text[row : row + width] != characters
         np.minimum(costs[:-1], deleted, out=costs[:-1])
-        costs = np.minimum.accumulate(costs - across) + across
-        np.copyto(last_row, costs, where=lengths == row + 1)
-    edits, ends = last_row.min(axis=0), diagonals + lengths + last_row.argmin(axis=0)
-    matched = edits <= matching.edit_budget(lengths)
-    return passages[matched], edits[matched], ends[matched]
+        for step in steps:
+            np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+        if row + 1 in last_rows:
+            np.copyto(last_row, costs, where=lengths == row + 1)
+    return last_row.min(axis=0).astype(np.int32), diagonals + lengths + last_row.argmin(axis=0)
 
 
 def _slots(characters: np.ndarray, q: int, n_slots: int) -> np.ndarray:
@@ -269,6 +332,7 @@ def _normalise(
     folded = folding[raw]
     folded[gaps] = 0
     is_kept = folded != _SPACE
+    is_kept[:1] = True
     is_kept[1:] |= folded[:-1] != _SPACE
     places = np.flatnonzero(is_kept)
     return folded[places], places

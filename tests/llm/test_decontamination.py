@@ -30,6 +30,17 @@ def least_edits(passage: str, text: str) -> int:
     return int(row.min())
 
 
+def least_edits_of_each(passages: set[str], text: str) -> list[int]:
+    """The same for many passages of one length at once."""
+    letters, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
+    rows = np.zeros((len(passages), len(steps)), int)
+    for column in np.array([list(map(ord, passage)) for passage in passages]).T:
+        rows[:, 1:] = np.minimum(rows[:, :-1] + (letters != column[:, None]), rows[:, 1:] + 1)
+        rows[:, 0] += 1
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min(axis=1).tolist()
+
+
 def edited(text: str, n_edits: int, chance: random.Random) -> str:
     kinds = chance.choice(["i", "d", "s", "ids"])
     for _ in range(n_edits):
@@ -59,6 +70,29 @@ def test_the_filter_loses_no_match_and_invents_none(spark, matching):
     assert_same_rows(leaks, expected)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_an_item(spark):
+    item = prose("item", 60)
+    docs = [(n, f"12345{item[n : n + 100]}67890") for n in range(len(item) - 99)]
+    leaks = find_leaks(documents(spark, docs), items(spark, [(7, item)]))
+    assert_same_rows(leaks.select("doc_id", "min_edits"), [(n, 0) for n, _ in docs])
+
+
+def test_edited_excerpts_agree_with_trying_every_passage(spark):
+    chance, item = random.Random(4), prose("item", 40)[:205].strip()
+    passages = {item[n : n + 100] for n in range(len(item) - 99)}
+    # Excerpts are made up for the test and corrupted on purpose, some beyond the budget.
+    excerpts = (edited(item[n : n + 90 + n % 5 * 6], n % 12, chance) for n in range(110))
+    docs = [(n, prose(n, n % 3) + text + prose(-n, n % 4)) for n, text in enumerate(excerpts)]
+    expected = []
+    for doc_id, text in docs:
+        distances = least_edits_of_each(passages, plain(text))
+        if min(distances) <= 10:
+            expected.append((doc_id, sum(edits <= 10 for edits in distances), min(distances)))
+    leaks = find_leaks(documents(spark, docs), items(spark, [(7, item)]))
+    assert 40 < len(expected) < 100
+    assert_same_rows(leaks.select("doc_id", "n_passages", "min_edits"), expected)
+
+
 def test_parts_of_items_are_found_whatever_the_case_and_punctuation(spark):
     item = prose("item", 80)
     half = item[: len(item) // 2]
