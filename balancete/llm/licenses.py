@@ -17,8 +17,8 @@ from balancete.llm.patience import Pair, align
 
 MIN_COVERAGE = 0.8
 
-# So many words more than the template has, such as a holder's name, may stand between two matches.
-_MAX_INSERTION = 12
+# Even the shortest notice has room for an addition such as "terms and conditions of the".
+_LEAST_MARGIN = 6
 
 _WORD = re.compile(r"[^\W_]+")
 _MATCHES = """
@@ -33,8 +33,10 @@ def scan_licenses(
 
     A match has a ``license``, its ``category``, the share of the template's words that were aligned
     as ``coverage``, and ``start`` and ``end`` in code points. Case, punctuation and line breaks do
-    not matter. Of overlapping matches the one with most words found, less those missing, stays,
-    and on a tie the earlier template. A null or empty text has no match, and then no strictest.
+    not matter, and neither do inserted words, up to half as many as the template has or else six.
+    Of matches that share a word the one with most words found, less those missing and half those
+    in between, stays, and on a tie the earlier template. A null or empty text has no match, and
+    then no strictest.
     """
     wordings = [_Wording.of(template, min_coverage) for template in templates]
     all_cues = frozenset().union(*(wording.cues for wording in wordings))
@@ -92,44 +94,41 @@ def _find_matches(text: str, wordings: list[_Wording], all_cues: frozenset[str])
         if wording.may_occur_in(vocabulary)
         for pairs in _alignments(words, wording)
     ]
-    candidates.sort(key=lambda candidate: len(candidate[0].words) - 2 * len(candidate[1]))
+    candidates.sort(key=lambda candidate: -_score(*candidate))
 
     spans = [word.span() for word in _WORD.finditer(_lower(text))] if candidates else []
     matches, claimed = [], set()
     for wording, pairs in candidates:
-        places = range(pairs[0][0], pairs[-1][0] + 1)
+        places = [place for place, _ in pairs]
         if claimed.isdisjoint(places):
             claimed.update(places)
             start, end = spans[places[0]][0], spans[places[-1]][1]
             matches.append((*wording.template[:2], len(pairs) / len(wording.words), start, end))
-    return sorted(matches, key=lambda match: match[-1])
+    return sorted(matches, key=lambda match: match[-2])
+
+
+def _score(wording: _Wording, pairs: list[Pair]) -> float:
+    missing = len(wording.words) - len(pairs)
+    in_between = pairs[-1][0] + 1 - pairs[0][0] - len(pairs)
+    return len(pairs) - missing - in_between / 2
 
 
 def _alignments(words: list[str], wording: _Wording) -> Iterator[list[Pair]]:
     """Align the template with the text around each cue, and give the alignments that suffice.
 
     The text is taken once as long as the template, where even a licence that is repeated back to
-    back has unique words, and once with a margin for inserted words.
+    back has unique words, and then with a margin for inserted words. That of a short notice grows
+    word by word, since the text around it soon repeats its words.
     """
     length = len(wording.words)
+    margins = [0, *range(length // 2, max(length // 2, _LEAST_MARGIN) + 1)]
     starts = {
         place - offset for place, word in enumerate(words) for offset in wording.cues.get(word, ())
     }
     for start in sorted(starts):
-        for margin in (0, length // 2):
+        for margin in margins:
             first = max(start - margin, 0)
             pairs = align(words[first : start + length + margin], wording.words)
-            pairs = _longest_stretch(pairs, min(length // 4, _MAX_INSERTION))
             found = {wording.words[j] for _, j in pairs}
             if len(pairs) >= wording.min_found and wording.required <= found:
                 yield [(first + i, j) for i, j in pairs]
-
-
-def _longest_stretch(pairs: list[Pair], max_insertion: int) -> list[Pair]:
-    """Cut an alignment where too many words were inserted, and keep the largest piece."""
-    stretches = [pairs[:1]]
-    for (i, j), (next_i, next_j) in zip(pairs, pairs[1:]):
-        if (next_i - i) - (next_j - j) > max_insertion:
-            stretches.append([])
-        stretches[-1].append((next_i, next_j))
-    return max(stretches, key=len)

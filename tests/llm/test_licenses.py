@@ -31,6 +31,21 @@ def test_coverage_counts_the_words_that_are_left_in_order(spark):
     assert coverages == [[1 - changed.count("other") / len(words)], [1.0], [], []]
 
 
+def test_words_on_both_sides_of_an_insertion_count(spark):
+    # The added clauses and notices are made up for the test.
+    words = MIT.split()
+    clauses = [prose(1, 13), prose(2, 40), f"{prose(3, 10)}. All rights reserved."]
+    texts = [" ".join([*words[:40], clause, *words[40:]]) for clause in clauses] + [
+        "under the terms of the MIT License",
+        "Filed under tools, under the terms of the MIT License. The license is short.",
+        "under the terms and conditions of the MIT License",
+        "under the GNU General Public License, version 3, as in part 2",
+    ]
+    found = [[(m.license, m.coverage) for m in row.matches] for row in scan(spark, texts)]
+    mit, reserved, gpl = ("MIT", 1.0), ("All-Rights-Reserved", 1.0), ("GPL-3.0", 1.0)
+    assert found == [[mit], [mit], [mit, reserved], [mit], [mit], [mit], [gpl]]
+
+
 def test_near_misses_and_scattered_words_are_no_licence(spark):
     scattered = f"all {prose(1, 5)} rights {prose(2, 5)} reserved"
     texts = ["under the Other License", "under the Apache License, Version 1.0", scattered]
