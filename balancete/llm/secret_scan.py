@@ -74,35 +74,39 @@ _BORDER = Kind("border", r"\n[\x20\t\r]*+(?:---++|\[[^\]\n]*+\])?[\x20\t\r]*+(?=
 # A bare hexadecimal number beside a link is mostly a checksum, so those two are no pair.
 _COMPLEMENTS = (("secret", "identifier"), ("secret", "endpoint"), ("digest", "identifier"))
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, match_start: bigint>>"
 
 
 def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """One row per document: ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and ``end``.
 
-    A span covers the value, not the name it is assigned to. Places count code points from 0, and
-    the end is exclusive. A weak part is reported if a complementary one lies at most ``max_gap``
-    characters before or after it in the same scope, and if no earlier kind has the very same span.
-    A null or empty text has no spans.
+    A span covers the value; its ``match_start`` is where the whole match begins, with the name
+    that the value is assigned to. Places count code points from 0, and the end is exclusive. A weak
+    part is reported if a complementary one lies at most ``max_gap`` characters before or after it
+    in the same scope, and if no earlier kind has the very same span. A null or empty text has no
+    spans.
     """
     key = row_key("doc_id", "text").alias("key")
     rows = docs.select("doc_id", key, whole_text().alias("text"))
     scanned = stage(_with_matches(rows))
     parts = stage(_parts(scanned))
     place = ["key", "start", "end"]
-    certain = parts.where(~F.col("is_weak")).select(*place, "kind")
-    linked = _linked(parts, max_gap).groupBy(*place).agg(F.min("kind").alias("kind"))
+    certain = parts.where(~F.col("is_weak")).select(*place, "kind", "match_start")
+    linked = _linked(parts, max_gap).groupBy(*place).agg(
+        F.min("kind").alias("kind"), F.min_by("match_start", "kind").alias("match_start")
+    )
     spans = certain.unionByName(linked.join(certain.hint("merge"), place, "left_anti"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "kind", "end")))
-    named = F.transform(in_order, lambda s: F.struct(F.lit(list(KINDS))[s.kind], s.start, s.end))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "match_start")))
+    names = F.lit(list(KINDS))
+    named = F.transform(in_order, lambda s: F.struct(names[s.kind], s.start, s.end, s.match_start))
     listed = spans.groupBy("key").agg(named.cast(_SPANS).alias("spans"))
     every_row = join_decisions(scanned.select("doc_id", "key"), listed, "left")
     return every_row.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def _with_matches(rows: DataFrame) -> DataFrame:
-    """Per kind and match, the value's length and the ``step`` from the end of the match before."""
+    """Per kind and match, its length, its value's, and the ``step`` from the last match's end."""
     names = [f"values_{name}" for name in KINDS]
     valued = with_computed(rows, **dict(zip(names, map(_values, KINDS.values()))))
     has_parts = any_of(F.size(name) > 0 for name in names)
@@ -116,11 +120,17 @@ def _values(kind: Kind) -> Column:
 
 
 def _measured(kind: Kind, values: Column) -> Column:
-    def lengths(stretch: Column, value: Column) -> Column:
-        return F.struct(F.length(stretch).alias("step"), F.length(value).alias("length"))
+    texts = {
+        "step": F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{kind.pattern})"), 0),
+        "match_length": _values(kind._replace(group=0)) if kind.group else values,
+        "length": values,
+    }
+
+    def lengths(match: Column) -> Column:
+        return F.struct(*(F.length(match[name]).alias(name) for name in texts))
 
-    stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{kind.pattern})"), 0)
-    return F.when(F.size(values) > 0, F.zip_with(stretches, values, lengths))
+    matches = F.arrays_zip(*(found.alias(name) for name, found in texts.items()))
+    return F.when(F.size(values) > 0, F.transform(matches, lengths))
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
@@ -142,9 +152,10 @@ def _parts(scanned: DataFrame) -> DataFrame:
         matches.repartition("key")
         .withColumns({"end": end, "role": of_kind("role"), "is_weak": of_kind("is_weak")})
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", scope)
         .where(~is_border & (F.col("length") >= of_kind("min_length")))
-        .select("key", "scope", "kind", "role", "is_weak", "start", "end")
+        .select("key", "scope", "kind", "role", "is_weak", "start", "end", "match_start")
     )
 
 

@@ -24,7 +24,7 @@ CERTAIN = (
 
 def plain_digest(doc_id, text) -> tuple:
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(CERTAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,14 @@ def test_certain_findings_agree_with_plain_python(spark, sample, tmp_path):
     assert_same_rows(found, [plain_digest(*row[:2]) for row in rows])
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    rows = [(1, "😀 Token = '0123456789abcdef' user=alice")]
+    pq.write_table(documents_table(rows), tmp_path / "documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:27,hex:11:27,identifier:34:39"
+    assert found.base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark, as_if_large):
     expected = {
         f"{ACCESS} and {KEY}": [("access", ACCESS), ("key", KEY)],
