@@ -24,7 +24,7 @@ from balancete.operators.neighbours import nearest_neighbours
 from balancete.operators.ordered import with_serial_ids
 from balancete.plans import entries
 from balancete.plans.registry import current_rows
-from balancete.scratch import stage
+from balancete.scratch import stage, stage_model
 
 MIX_CODE_LENGTH = 3
 
@@ -169,7 +169,8 @@ def predicted_modalities(
     if len(kinds.labels) == 1:
         return insurers.select(*shown, F.lit(kinds.labels[0]).alias("predicted"))
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, seed=_SEED)
-    predictions = forest.fit(kinds.transform(training)).transform(insurers)
+    model = stage_model(training.sparkSession, forest.fit(kinds.transform(training)))
+    predictions = model.transform(insurers)
     predicted = F.lit(kinds.labels)[F.col("prediction").cast("int")]
     return predictions.select(*shown, predicted.alias("predicted"))
 

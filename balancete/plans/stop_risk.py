@@ -15,7 +15,7 @@ from balancete.functions.periods import Period, date_literal, quarter_number
 from balancete.functions.values import clamp
 from balancete.plans import entries
 from balancete.schema import REVENUE
-from balancete.scratch import stage
+from balancete.scratch import stage, stage_model
 
 # The summary accounts that the model looks at.
 _ACCOUNTS = {"revenue": REVENUE, "care_costs": "41"}
@@ -84,7 +84,7 @@ def _score(current: DataFrame, settled: DataFrame) -> DataFrame:
     stop_rate = settled.agg(F.avg("label")).first()[0]
     if stop_rate in (None, 0.0, 1.0):
         return current.withColumn("risk", F.lit(stop_rate or 0.0))
-    model = LogisticRegression(regParam=0.01).fit(settled)
+    model = stage_model(settled.sparkSession, LogisticRegression(regParam=0.01).fit(settled))
     # Sums arrive in varying order; dropping the last digits makes the score repeatable.
     risk = F.round(vector_to_array("probability")[1], 6)
     return model.transform(current).withColumn("risk", risk)

@@ -12,12 +12,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.filesystem import TemporaryFolder
 from balancete.session import is_local
 
+Model = TypeVar("Model")
+
 # Small row groups let several tasks share a file that one busy task wrote.
 _SPLITTABLE = {"parquet.block.size": str(8 * 1024 * 1024)}
 
@@ -56,6 +59,20 @@ def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, folder.size()
 
 
+def stage_model(spark: SparkSession, model: Model) -> Model:
+    """Store a fitted Spark ML model and read it back, which leaves its training summary behind.
+
+    The summary of a model of two classes holds the session. That cannot be sent to tasks once it
+    has observed a query, as every write of a table does.
+    """
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    try:
+        model.write().session(spark).save(folder.path)
+        return model.read().session(spark).load(folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """On leaving, remove what was staged inside; also serves as a decorator.

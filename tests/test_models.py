@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
@@ -17,6 +17,7 @@ from balancete.plans import anomalies, deliveries, identity, mixes, sketches, st
 from balancete.queries import ledger, models, search
 from balancete.queries.shared_sql import WITH_LEDGER
 from balancete.sources.dataset import Dataset
+from balancete.sources.tables import Table
 from tests.brute_force import components, edit_distance
 from tests.helpers import assert_same_rows, frame, line, read_rows, run_sql, tuples, write_tables
 
@@ -211,6 +212,32 @@ def test_stop_risk_separates_insurers_that_stopped(spark, large_sample):
     assert (np.sign(gaps).mean() + 1) / 2 >= 0.67
 
 
+def test_stop_risks_are_scored_in_a_session_that_wrote_a_table(spark, tmp_path):
+    rows = [
+        line(day, str(number), "0", str(moved), account)
+        for number in range(10)
+        for day in ("2022-10-01", "2023-10-01")[: 2 if number < 5 else 1]
+        for account, moved in (("3", 100), ("41", 50 + 5 * number))
+    ]
+    ledger_rows = frame(spark, "ledger_lines", rows)
+    Table(spark, str(tmp_path / "ledger")).append(ledger_rows)
+    risks = stop_risk.stop_risks(ledger_rows, date(2023, 10, 1)).sort("insurer").collect()
+    assert [row.insurer for row in risks] == list("01234")
+    assert all(0 < a.risk < b.risk < 1 for a, b in pairwise(risks))
+
+
+def test_one_of_two_kinds_is_predicted_in_a_session_that_wrote_a_table(spark, tmp_path):
+    kinds = {str(number): ("311", "411")[number // 20] for number in range(40)}
+    rows = [line("2024-01-01", key, "0", "9", kind) for key, kind in kinds.items()]
+    known = [{"id": int(key), "registro_ans": key, "modalidade": kinds[key]} for key in kinds]
+    ledger_rows = frame(spark, "ledger_lines", rows)
+    Table(spark, str(tmp_path / "ledger")).append(ledger_rows)
+    found = mixes.predicted_modalities(
+        mixes.account_mixes(ledger_rows, 2024), frame(spark, "insurer_registry", known)
+    )
+    assert_same_rows(found.select("insurer", "predicted"), kinds.items())
+
+
 def test_later_rows_influence_neither_forecast_nor_risk(spark, folder):
     rows = Dataset(spark, folder).ledger
     for learn, quarter, cutoff, name in (
