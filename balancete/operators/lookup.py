@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import column
@@ -11,6 +13,11 @@ from balancete.session import shuffle_width
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# A Bloom filter is a table of 64-bit slots. Each key sets a few bits in one of them.
+_KEYS_PER_SLOT = 5
+_BITS_PER_KEY = 4
+_MAX_SLOTS = 2**21
+
 
 class Lookup:
     """A table to look rows up in, stored once so that its size is measured and not guessed.
@@ -49,6 +56,22 @@ class Lookup:
         joined = left.drop("_salts").join(right.drop("_salts"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def sift(self, rows: DataFrame, max_slots: int = _MAX_SLOTS) -> DataFrame:
+        """Every row whose key is in the table, and some others, found without shuffling the rows.
+
+        The keys are broadcast as a Bloom filter, which lets about one in a hundred other rows
+        through. It stops growing at some ten million keys, and lets ever more through beyond.
+        """
+        n_slots = min(self.table.count() // _KEYS_PER_SLOT + 1, max_slots)
+        hashed = F.xxhash64(*self.keys)
+        slot = F.pmod(hashed, F.lit(n_slots)).alias("_slot")
+        places = (F.shiftrightunsigned(hashed, 58 - 6 * n) % 64 for n in range(_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), p.cast("int")) for p in places)
+        mark = reduce(Column.bitwiseOR, bits)
+        slots = F.broadcast(self.table.groupBy(slot).agg(F.bit_or(mark).alias("_marks")))
+        has_mark = F.col("_marks").bitwiseAND(mark) == mark
+        return rows.select("*", slot).join(slots, "_slot").where(has_mark).drop("_slot", "_marks")
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys that fill more than one of ``shares`` equal shares; there are fewer of them."""
         shares = 4 * shuffle_width(rows.sparkSession)

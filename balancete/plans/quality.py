@@ -41,17 +41,9 @@ def file_profile(ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(ledger: DataFrame) -> DataFrame:
-    """Rows whose six published values are stored more than once.
-
-    Hashes are counted first, so that only rows which may have a copy are shuffled in full.
-    """
-    hashed = ledger.select(
-        *LEDGER_COLUMNS, "source_file", "loaded_at", F.xxhash64(*LEDGER_COLUMNS).alias("hash")
-    )
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    """Rows whose six published values are stored more than once."""
     per_load = (
-        Lookup(repeated, "hash")
-        .attach(hashed, "left_semi")
+        _possible_copies(ledger, *LEDGER_COLUMNS)
         .groupBy(*LEDGER_COLUMNS, "source_file", "loaded_at")
         .count()
     )
@@ -64,6 +56,18 @@ def duplicate_rows(ledger: DataFrame) -> DataFrame:
     return groups.where(F.col("n_copies") > 1)
 
 
+def _possible_copies(rows: DataFrame, *names: str) -> DataFrame:
+    """Every row that equals another in these columns, and a few that do not.
+
+    Only hashes are shuffled to find them, so that few rows are left to be compared in full.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*names))
+    # Most hashes come once, so counting them before the shuffle would only fill memory and spill.
+    counts = hashed.select("_hash").repartition("_hash").groupBy("_hash").count()
+    repeated = counts.where(F.col("count") > 1).select("_hash")
+    return Lookup(repeated, "_hash").sift(hashed).drop("_hash")
+
+
 def registry_coverage(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registration number, what the reports' join of ledger and registry makes of it."""
 
