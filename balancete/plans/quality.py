@@ -35,9 +35,11 @@ def file_profile(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("n_loads"),
         *(F.sum(name).alias(name) for name in faults),
     )
-    distinct = ledger.select("source_file", *LEDGER_COLUMNS).distinct().groupBy("source_file")
-    profile = per_file.join(distinct.count(), "source_file")
-    return profile.withColumn("surplus_rows", F.col("n_rows") - F.col("count")).drop("count")
+    row = ["source_file", *LEDGER_COLUMNS]
+    copies = _possible_copies(ledger, *row).groupBy(*row).count().where(F.col("count") > 1)
+    surplus = copies.groupBy("source_file").agg(F.sum(F.col("count") - 1).alias("surplus_rows"))
+    profile = per_file.dropna(subset="source_file").join(surplus, "source_file", "left")
+    return profile.fillna({"surplus_rows": 0})
 
 
 def duplicate_rows(ledger: DataFrame) -> DataFrame:

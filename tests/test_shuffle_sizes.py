@@ -51,3 +51,9 @@ def test_duplicates_are_found_without_shuffling_every_row_in_full(ledger, as_if_
     found, n_bytes = rows_and_bytes_per_row(ledger, quality.duplicate_rows)
     assert [row.n_copies for row in found] == [2] * N_COPIES
     assert n_bytes < 20
+
+
+def test_surplus_rows_are_counted_without_shuffling_every_row_in_full(ledger, as_if_large):
+    (profile,), n_bytes = rows_and_bytes_per_row(ledger, quality.file_profile)
+    assert (profile.n_rows, profile.surplus_rows) == (N_ROWS + N_COPIES, N_COPIES)
+    assert n_bytes < 20
