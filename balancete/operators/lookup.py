@@ -18,6 +18,8 @@ _KEYS_PER_SLOT = 5
 _BITS_PER_KEY = 4
 _MAX_SLOTS = 2**21
 
+_MAX_COMMON_KEYS = 200_000
+
 
 class Lookup:
     """A table to look rows up in, stored once so that its size is measured and not guessed.
@@ -56,6 +58,20 @@ class Lookup:
         joined = left.drop("_salts").join(right.drop("_salts"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def attach_counted(
+        self, rows: DataFrame, count: str, max_keys: int = _MAX_COMMON_KEYS
+    ) -> DataFrame:
+        """An inner join with a table whose column ``count`` tells how many rows have each key.
+
+        Up to ``max_keys`` common keys are broadcast, however large the table is. Only the rows of
+        the other keys are shuffled, and none of those keys can be hot.
+        """
+        (n_rows,) = self.table.agg(F.sum(count)).first()
+        is_common = F.col(count) >= (n_rows or 0) / max_keys
+        common, rare = F.broadcast(self.table.where(is_common)), self.table.where(~is_common)
+        others = rows.join(common, self.keys, "left_anti").join(rare.hint("merge"), self.keys)
+        return rows.join(common, self.keys).unionByName(others)
+
     def sift(self, rows: DataFrame, max_slots: int = _MAX_SLOTS) -> DataFrame:
         """Every row whose key is in the table, and some others, found without shuffling the rows.
 

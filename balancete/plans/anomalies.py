@@ -20,6 +20,7 @@ from balancete.plans import entries
 from balancete.plans.balances import ACCOUNT_KEY, STATEMENT_KEY, current_balances
 from balancete.plans.registry import with_labels
 from balancete.scratch import stage
+from balancete.session import shuffle_width
 
 SIGNALS = ("past_distance", "peer_distance", "size_change")
 
@@ -39,10 +40,12 @@ def statement_scores(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     flagged without a score, for the ``reason`` ``dated_after_load``, ``no_usable_balance`` or
     ``no_movement``.
     """
-    movement = F.abs(entries.increase()).alias("movement")
-    accounts = stage(current_balances(ledger).select(*ACCOUNT_KEY, movement))
-    statements = stage(with_labels(_statements(ledger, accounts), registry, "modalidade"))
-    signals = stage(_signals(stage(_shapes(accounts, statements.where(F.isnull("reason"))))))
+    filed = stage(_filed(ledger))
+    large = F.broadcast(stage(_large_insurers(filed)))
+    accounts = stage(_accounts(ledger, large))
+    statements = stage(with_labels(_statements(filed, accounts), registry, "modalidade"))
+    shaped = statements.where(F.isnull("reason")).drop("reason")
+    signals = stage(_signals(stage(_shapes(accounts, shaped, large)), shaped))
     measured = signals.unpivot([], list(SIGNALS), "signal", "value")
     # In a normal distribution, the 84th percentile is one standard deviation above the median.
     norms = discrete_percentiles(measured, ["signal"], F.round("value", 3), usual=50, high=84)
@@ -56,10 +59,39 @@ def statement_scores(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return scored.unionByName(unscored, allowMissingColumns=True)
 
 
-def _statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+def _filed(ledger: DataFrame) -> DataFrame:
+    """Every statement with its number of rows and its ``last`` load."""
+    loads = ledger.groupBy("reg_ans", "data").agg(
+        F.count("*").alias("n_rows"), F.max("loaded_at").alias("last")
+    )
+    statements = entries.filed_rows(loads).groupBy(*STATEMENT_KEY)
+    return statements.agg(F.sum("n_rows").alias("n_rows"), F.max("last").alias("last"))
+
+
+def _large_insurers(filed: DataFrame) -> DataFrame:
+    """The insurers that fill more than one of ``shares`` equal shares; there are fewer of them.
+
+    Their accounts are spread over ``n_slices`` tasks. Any other insurer's stay together, where they
+    compress well and add up to whole statements before a shuffle.
+    """
+    shares = 4 * shuffle_width(filed.sparkSession)
+    counts = filed.groupBy("insurer").agg(F.sum("n_rows").alias("count"))
+    filled = F.col("count") * shares / filed.agg(F.sum("n_rows")).scalar()
+    sliced = counts.select("insurer", F.ceil(filled).cast("int").alias("n_slices"))
+    return sliced.where(F.col("n_slices") > 1)
+
+
+def _accounts(ledger: DataFrame, large: DataFrame) -> DataFrame:
+    """The ``movement`` in each account's current row."""
+    rows = entries.with_insurer(ledger)
+    together = current_balances(rows.join(large, "insurer", "left_anti"), by_insurer=True)
+    spread = current_balances(rows.join(large, "insurer", "left_semi"))
+    movement = F.abs(entries.increase()).alias("movement")
+    return together.unionByName(spread).select(*ACCOUNT_KEY, movement)
+
+
+def _statements(filed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every statement with its ``size``, and the ``reason`` if it cannot be scored."""
-    loads = ledger.groupBy("reg_ans", "data").agg(F.max("loaded_at").alias("loaded_at"))
-    filed = entries.filed_rows(loads).groupBy(*STATEMENT_KEY).agg(F.max("loaded_at").alias("last"))
     sizes = accounts.groupBy(*STATEMENT_KEY).agg(F.sum("movement").cast("double").alias("size"))
     reason = (
         F.when(F.col("quarter_start") > F.col("last").cast("date"), "dated_after_load")
@@ -70,49 +102,66 @@ def _statements(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return sized.select(*STATEMENT_KEY, "size", reason.alias("reason"))
 
 
-def _shapes(accounts: DataFrame, statements: DataFrame) -> DataFrame:
+def _shapes(accounts: DataFrame, statements: DataFrame, large: DataFrame) -> DataFrame:
     """Per account of a statement, the ``root`` of its share and the sum of its earlier roots.
 
-    No step gathers an insurer's accounts, of which there may be very many.
+    Each slice of an insurer's accounts meets all of its statements, so the join and the sums over
+    time share one shuffle. No step gathers a large insurer's accounts.
     """
-    n_past = F.count("*").over(_earlier("insurer"))
-    whole = Lookup(statements.drop("reason").withColumn("n_past", n_past), *STATEMENT_KEY)
+    place, n_slices = ["insurer", "slice"], F.coalesce("n_slices", F.lit(1))
+    by_quarter = F.collect_list(F.struct("quarter_start", F.struct("size", "n_past")))
+    histories = (
+        statements.withColumn("n_past", F.count("*").over(_earlier("insurer")))
+        .groupBy("insurer", "modalidade")
+        .agg(F.map_from_entries(by_quarter).alias("history"))
+        .join(large, "insurer", "left")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    )
+    own = F.try_element_at("history", "quarter_start")
     return (
-        whole.attach(accounts.where(F.col("movement") > 0), "inner")
-        .withColumn("root", F.sqrt(F.col("movement") / F.col("size")))
-        .withColumn("past_roots", F.sum("root").over(_earlier("insurer", "account")))
+        accounts.where(F.col("movement") > 0)
+        .join(large, "insurer", "left")
+        .select(*accounts.columns, F.pmod(F.hash("account"), n_slices).alias("slice"))
+        .join(histories.hint("shuffle_hash"), place)
+        .withColumns({"root": F.sqrt(F.col("movement") / own["size"]), "n_past": own["n_past"]})
+        .dropna(subset="n_past")
+        .withColumn("past_roots", F.sum("root").over(_earlier(*place, "account")))
         .fillna({"past_roots": 0.0})
-        .drop("movement")
+        .select(*ACCOUNT_KEY, "modalidade", "n_past", "root", "past_roots")
     )
 
 
-def _signals(shapes: DataFrame) -> DataFrame:
+def _signals(shapes: DataFrame, statements: DataFrame) -> DataFrame:
     """Distances follow from dot products, so accounts that a statement lacks need no rows."""
     root = F.col("root")
-    per_account = shapes.groupBy(*_PEER_GROUP, "account")
-    sums = stage(per_account.agg(F.sum(root).alias("roots"), F.sum(root * root).alias("shares")))
+    sums = stage(
+        shapes.groupBy(*_PEER_GROUP, "account").agg(
+            F.sum(root).alias("roots"), F.sum(root * root).alias("shares"), F.count("*").alias("n")
+        )
+    )
     # Each statement's shares add up to 1, so the group's add up to its number of statements.
     groups = sums.groupBy(*_PEER_GROUP).agg(
         F.sum("shares").alias("n_peers"),
         (F.sum(F.pow("roots", 2)) / F.pow(F.sum("shares"), 2)).alias("peer_square"),
     )
-    peers = Lookup(groups, *_PEER_GROUP).attach(sums)
-    peers = peers.selectExpr(*_PEER_GROUP, "account", "peer_square", "roots / n_peers AS peer_root")
-    compared = Lookup(peers, *_PEER_GROUP, "account").attach(shapes)
+    groups = Lookup(groups, *_PEER_GROUP)
+    peer_root = (F.col("roots") / F.col("n_peers")).alias("peer_root")
+    peers = groups.attach(sums).select(*_PEER_GROUP, "account", "n", peer_root)
+    compared = Lookup(peers, *_PEER_GROUP, "account").attach_counted(shapes, "n")
 
     expected = F.coalesce(F.try_divide("past_roots", "n_past"), "peer_root")
     excess = F.struct(F.round(root - expected, 9), "account")
-    statements = compared.groupBy(*STATEMENT_KEY, "modalidade", "size", "n_past").agg(
-        F.max("peer_square").alias("peer_square"),
+    dots = compared.groupBy(*STATEMENT_KEY, "n_past").agg(
         F.sum(root * F.col("past_roots")).alias("past_dot"),
         F.sum(root * F.col("peer_root")).alias("peer_dot"),
         F.max_by("account", excess).alias("odd_account"),
     )
+    measured = groups.attach(statements).join(dots.hint("merge"), list(STATEMENT_KEY))
 
     # Adding a unit vector to a sum raises its squared length by 1 plus twice their dot product.
     past_square = F.sum(1 + 2 * F.col("past_dot")).over(_earlier("insurer"))
     usual_size = median(F.collect_list("size").over(_earlier("insurer")))
-    return statements.select(
+    return measured.select(
         *STATEMENT_KEY,
         "modalidade",
         _distance(

@@ -37,10 +37,16 @@ def account_rows(ledger: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     return rows.select(*ACCOUNT_KEY, "opening", "closing", "loaded_at")
 
 
-def current_balances(ledger: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """Each account's current row, and in ``n_rows`` how many rows it stands for."""
+def current_balances(
+    ledger: DataFrame, period: Period = ALL_TIME, by_insurer: bool = False
+) -> DataFrame:
+    """Each account's current row, and in ``n_rows`` how many rows it stands for.
+
+    ``by_insurer`` keeps each insurer's rows together in one task, so none should be very large.
+    """
+    rows = account_rows(ledger, period)
     return (
-        account_rows(ledger, period)
+        (rows.repartition("insurer") if by_insurer else rows)
         .groupBy(*ACCOUNT_KEY)
         .agg(F.max(F.struct(*RECENCY)).alias("row"), F.count("*").alias("n_rows"))
         .select(*ACCOUNT_KEY, "row.opening", "row.closing", "row.loaded_at", "n_rows")

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
-from balancete.plans import quality
-from tests.helpers import CLAIM, LOADED_AT, shuffled_bytes
+from balancete.plans import anomalies, quality
+from tests.helpers import CLAIM, LOADED_AT, assert_same_rows, frame, shuffled_bytes
 
 N_ROWS = 100_000
 N_COPIES = 1000
@@ -57,3 +57,20 @@ def test_surplus_rows_are_counted_without_shuffling_every_row_in_full(ledger, as
     (profile,), n_bytes = rows_and_bytes_per_row(ledger, quality.file_profile)
     assert (profile.n_rows, profile.surplus_rows) == (N_ROWS + N_COPIES, N_COPIES)
     assert n_bytes < 20
+
+
+@pytest.mark.parametrize("max_keys", [1, 20, 1000])
+def test_common_and_rare_keys_are_joined_alike(spark, max_keys):
+    rows = spark.range(400).withColumn("key", F.nullif(F.floor(F.sqrt("id")), F.lit(15)))
+    counts = rows.groupBy("key").count()
+    joined = Lookup(counts, "key").attach_counted(rows, "count", max_keys)
+    assert_same_rows(joined, rows.join(counts, "key"))
+
+
+def test_statements_are_scored_with_two_shuffles_of_their_accounts(spark, ledger, as_if_large):
+    def score(rows):
+        return anomalies.statement_scores(rows, frame(spark, "insurer_registry", []))
+
+    scores, n_bytes = rows_and_bytes_per_row(ledger, score)
+    assert sum(row.score is not None for row in scores) == N_ROWS / 25
+    assert n_bytes < 90
