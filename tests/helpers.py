@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from balancete.filesystem import Location
 from balancete.sources.dataset import SCHEMAS
@@ -123,18 +124,31 @@ def plan_of(rows) -> str:
 
 
 def shuffled_bytes(spark, work) -> int:
-    """The bytes that the jobs of ``work`` write to shuffles."""
+    """The bytes that the jobs of ``work`` write to shuffles.
+
+    A long session forgets stages: first the skipped ones, which wrote nothing, then the oldest.
+    So the sum is whole as long as a stage that ran just before the work is still known.
+    """
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
+        spark.range(1).collect()
         work()
     finally:
         context.removeJobTag(tag)
-    inner = context._jsc.sc()
+    inner, tracker = context._jsc.sc(), context.statusTracker()
     inner.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    jobs = map(tracker.getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    just_before, *stages = sorted({stage for job in jobs for stage in job.stageIds})
+    n_bytes = 0
+    for stage in stages:
+        try:
+            n_bytes += inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes()
+        except Py4JJavaError:
+            if tracker.getStageInfo(stage):
+                raise
+    assert tracker.getStageInfo(just_before), "stages that ran may have been forgotten"
+    return n_bytes
 
 
 @contextmanager

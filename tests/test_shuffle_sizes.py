@@ -74,3 +74,16 @@ def test_statements_are_scored_with_two_shuffles_of_their_accounts(spark, ledger
     scores, n_bytes = rows_and_bytes_per_row(ledger, score)
     assert sum(row.score is not None for row in scores) == N_ROWS / 25
     assert n_bytes < 90
+
+
+def test_all_bytes_are_counted_when_the_session_forgets_skipped_stages(spark):
+    def collect(times: int) -> None:
+        rows = spark.range(0, 2, numPartitions=2).withColumn("n", F.col("id"))
+        for _ in range(20):
+            rows = rows.groupBy((F.col("id") + 1).alias("id")).agg(F.sum("n").alias("n"))
+        for _ in range(times):
+            rows.collect()
+
+    # Each repeat skips the 20 shuffles, and a session remembers 1,000 stages.
+    once = shuffled_bytes(spark, lambda: collect(1))
+    assert shuffled_bytes(spark, lambda: collect(70)) == once > 0
